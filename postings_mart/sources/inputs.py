@@ -55,6 +55,14 @@ class Inputs:
         rows, cores = self.read(table), self.spark.sparkContext.defaultParallelism
         return rows if 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores, table.row_id)
 
+    def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
+        """The files of a table as they arrive anywhere below its subfolder."""
+        self.require(table)
+        found = self.format_of(table)
+        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        options = {"recursiveFileLookup": "true", **FORMATS[found], **limit}
+        return self.spark.readStream.load(self.path(table, found), found, ddl(table.columns), **options)
+
     def write(self, table: Table, rows: DataFrame, file_format: str = "parquet") -> None:
         """Add rows to the folder as new files of a table, the way a fetcher lands them."""
         rows.write.options(**FORMATS[file_format]).save(self.path(table, file_format), file_format, "append")
@@ -64,12 +72,3 @@ def local_table(spark: SparkSession, rows: Sequence[tuple], columns: Mapping[str
     """A few literal rows as a table whose size the planner knows."""
     records = constant([dict(zip(columns, row)) for row in rows], f"array<struct<{ddl(columns)}>>")
     return spark.range(1, numPartitions=1).select(F.inline(records))
-
-
-def read_stream(
-    spark: SparkSession, folder: str, table: Table, file_format: str = "parquet", files_per_batch: int | None = None
-) -> DataFrame:
-    """The files of a table as they arrive anywhere below `folder`."""
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    options = {"recursiveFileLookup": "true", **FORMATS[file_format], **limit}
-    return spark.readStream.load(folder, file_format, ddl(table.columns), **options)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postings_mart.schemas import Table
 from postings_mart.sources import files
-from postings_mart.sources.inputs import Inputs, read_stream
+from postings_mart.sources.inputs import Inputs
 from postings_mart.sources.scratch import new_folder
 
 DELIVERIES = 3
@@ -21,9 +21,10 @@ def replay(inputs: Inputs, table: Table, deliveries: int = DELIVERIES) -> Iterat
     spark, folder = inputs.spark, new_folder(inputs.spark, f"replay-{table.name}")
     turn = F.pmod(F.xxhash64(table.row_id), F.lit(deliveries))
     inputs.read(table).withColumn("turn", turn).write.partitionBy("turn").parquet(f"{folder}/waiting")
-    files.make_folder(spark, f"{folder}/inbox")
+    inbox = Inputs(spark, folder)
+    files.make_folder(spark, inbox.path(table))
     for number in range(deliveries):
         waiting = f"{folder}/waiting/turn={number}"
         if files.exists(spark, waiting):
-            files.move(spark, waiting, f"{folder}/inbox/{number}")
-        yield read_stream(spark, f"{folder}/inbox", table)
+            files.move(spark, waiting, f"{inbox.path(table)}/{number}")
+        yield inbox.stream(table)
