@@ -14,9 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from postings_mart.plans import backfill, daily, landing, maintenance, monitoring, staging, star_schema, title_model
 from postings_mart.plans.publishing import adopt_tables
 from postings_mart.queries import data_quality, fetching, loads, marts, relevance, star, streams, text_rules
-from postings_mart.schemas import JOB_DETAILS, JOB_SKILLS, LAYERS, RAW_JOBS, REJECTED_TITLES, SEARCH_PAGES, STAGING, Table
+from postings_mart.schemas import (
+    JOB_DETAILS,
+    JOB_SKILLS,
+    LAYERS,
+    RAW_JOBS,
+    REJECTED_TITLES,
+    SEARCH_PAGES,
+    STAGING,
+    Table,
+)
 from postings_mart.session import start_session
 from postings_mart.settings import FieldNames, Settings, TitleRules
+from postings_mart.sources import scratch
 from postings_mart.sources.inputs import Inputs
 from postings_mart.sources.warehouse import Warehouse
 from postings_mart.streaming.pages import ingest_pages, match_details, suppress_repeats, upsert_landing
@@ -71,8 +81,10 @@ OPTIONS = {
     "--retrain": {"action": "store_true", "help": "replace a saved model"},
     "--files-per-batch": {"type": int, "help": "most files to take into one batch"},
     "--max-lateness": {"type": lambda days: timedelta(float(days)), "metavar": "DAYS", "help": "let older state go"},
+    "--keep-versions": {"type": int, "default": 10, "help": "versions that readers may still have open"},
     "query": {"choices": sorted(QUERIES), "metavar": "QUERY", "help": "one of: %(choices)s"},
     "table": {"metavar": "TABLE"},
+    "statement": {"metavar": "SQL"},
 }
 FOLDERS = ("--inputs", "--warehouse")
 STREAM = (*FOLDERS, "--files-per-batch")
@@ -241,6 +253,19 @@ def _export(run: Run):
     run.deliver(run.warehouse.read(run.args.table))
 
 
+@command("sql", "statement", "--warehouse", "--output", "--format")
+def _sql(run: Run):
+    """Show or save the result of a Spark SQL query over the warehouse's tables."""
+    run.warehouse.create_views()
+    run.deliver(run.spark.sql(run.args.statement))
+
+
+@command("unused", "--warehouse", "--keep-versions")
+def _unused(run: Run):
+    """List the folders that only older versions or failed jobs used."""
+    return run.warehouse.unused_folders(run.args.keep_versions)
+
+
 def _terms(text: str) -> list[str]:
     return [term.strip().lower() for term in text.split(",") if term.strip()]
 
@@ -294,6 +319,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger(__package__).setLevel(logging.INFO)
 
     action, _ = COMMANDS[args.command]
-    counts = action(Run(SparkSession.getActiveSession() or start_session(args.master), settings, args))
+    spark = SparkSession.getActiveSession() or start_session(args.master)
+    try:
+        counts = action(Run(spark, settings, args))
+    finally:
+        scratch.clean_up(spark)
     if counts is not None:
         print(json.dumps(counts))

@@ -16,6 +16,13 @@ class Band(NamedTuple):
     high: int | None
     label: str
 
+    @property
+    def span(self) -> str:
+        return f"{self.low}+" if self.high is None else f"{self.low}-{self.high}"
+
+    def holds(self, value: Column) -> Column:
+        return value >= self.low if self.high is None else value.between(self.low, self.high)
+
 
 # Bands of days since posting, and of the number of applications.
 AGE_BANDS = (
@@ -42,9 +49,7 @@ TOP_BAND_END = TOP_BAND_START + BAND_WIDTH - 1
 
 
 def band_key(value: Column, bands: tuple[Band, ...]) -> Column:
-    return first_label(
-        {band.key: value >= band.low if band.high is None else value.between(band.low, band.high) for band in bands}
-    )
+    return first_label({band.key: band.holds(value) for band in bands})
 
 
 def salary_average() -> Column:

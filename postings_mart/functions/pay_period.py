@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from postings_mart.functions.basics import first_answer, first_label, let
-from postings_mart.functions.patterns import has_cue, opening_of, regex
+from postings_mart.functions.patterns import has_substring, has_word, opening_of, regex
 from postings_mart.functions.salary import figure_value
 
 # Ways to write each pay period next to a number, in the order in which periods are tried.
@@ -16,7 +16,7 @@ PERIOD_UNITS = {
     "per week": (r"per\s*week", r"pw\b", "p/w", "/week"),
     "per month": (r"per\s*month", "pcm", r"p\.c\.m", "/month", "monthly"),
 }
-YEARLY_CUES = ("per annum", r"p\.a\.?", "per year", "per annual")
+YEARLY_WORDS = ("per annum", "p.a", "per year", "per annual")
 NUMBER_START = r"(?=[£p\d])\b[£p]?"
 WHOLE_NUMBER = r"\d+(?:,\d{3})*"
 
@@ -27,21 +27,32 @@ LOWEST_YEARLY = 5001
 DAILY_SPANS = ((51, 200), (201, 5000))
 
 
+def _names_period(wording: Column, period: str) -> Column:
+    units = PERIOD_UNITS[period]
+    unit = f"(?:{'|'.join(units)})"
+    trailing = regex(rf"{NUMBER_START}({WHOLE_NUMBER}\.?\d*)\s*{unit}")
+    leading = regex(rf"{opening_of(units)}(?={unit})\b{unit}\s*[£p]?({WHOLE_NUMBER})")
+    if period not in ("per hour", "per day"):
+        return wording.rlike(trailing) | wording.rlike(leading)
+    first, second = (figure_value(F.regexp_extract(wording, pattern, 1)) for pattern in (trailing, leading))
+    return (first < HIGHEST_DAILY) | (second < HIGHEST_DAILY)
+
+
+def _may_name_period(wording: Column) -> Column:
+    """One quick scan that spares most postings eight slow ones.
+
+    It looks for a digit with a unit after it, or with a unit's last letters or a wide gap before it.
+    """
+    units = [unit.removesuffix(r"\b") for units in PERIOD_UNITS.values() for unit in units]
+    endings = dict.fromkeys(unit[-2:] for unit in units)
+    return wording.rlike(regex(rf"\d(\.?\s*({'|'.join(units)})|(?<=({'|'.join(endings)}|\s\s)\s?[£p]?\d))"))
+
+
 def stated_period(wording: Column) -> Column:
     """The period named next to a number, or a yearly cue; too large an hourly or daily rate is passed over."""
-
-    def names(period: str) -> Column:
-        units = PERIOD_UNITS[period]
-        unit = f"(?:{'|'.join(units)})"
-        trailing = regex(rf"{NUMBER_START}({WHOLE_NUMBER}\.?\d*)\s*{unit}")
-        leading = regex(rf"{opening_of(units)}(?={unit})\b{unit}\s*[£p]?({WHOLE_NUMBER})")
-        if period not in ("per hour", "per day"):
-            return wording.rlike(trailing) | wording.rlike(leading)
-        first, second = (figure_value(F.regexp_extract(wording, pattern, 1)) for pattern in (trailing, leading))
-        return (first < HIGHEST_DAILY) | (second < HIGHEST_DAILY)
-
-    yearly = has_cue(wording, YEARLY_CUES) | wording.contains("annually")
-    return first_label({period: names(period) for period in PERIOD_UNITS} | {"per annum": yearly})
+    named = first_label({period: _names_period(wording, period) for period in PERIOD_UNITS})
+    yearly = wording.contains("annually") | (has_substring(wording, YEARLY_WORDS) & has_word(wording, YEARLY_WORDS))
+    return F.coalesce(F.when(_may_name_period(wording), named), F.when(yearly, "per annum"))
 
 
 def _period_of_bounds(low: Column, high: Column) -> Column:

@@ -1,6 +1,7 @@
 """Tidying text values."""
 
 import html
+import re
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -12,6 +13,8 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+_ENTITY = re.compile("&(?:#0*(?P<decimal>[0-9]+)|#[xX]0*(?P<hex>[0-9a-fA-F]+)|[a-zA-Z0-9]+);?")
+
 
 def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
@@ -47,8 +50,15 @@ def capitalized(text: Column | str) -> Column:
 def decode_entities(text: Column) -> Column:
     """Replace HTML5 named and numeric entities, once. Only texts with an ampersand leave the JVM."""
 
+    def characters(entity: re.Match) -> str:
+        if not entity.lastgroup:
+            return html.unescape(entity[0])
+        # Nine digits are already beyond Unicode. Python drops the control characters that HTML5 keeps.
+        code = int(entity[entity.lastgroup][:9], 16 if entity.lastgroup == "hex" else 10)
+        return html.unescape(f"&#{code};") or chr(code)
+
     @F.arrow_udf("string")
     def unescape(texts: pa.Array) -> pa.Array:
-        return pa.array([value and html.unescape(value) for value in texts.to_pylist()], pa.string())
+        return pa.array([value and _ENTITY.sub(characters, value) for value in texts.to_pylist()], pa.string())
 
     return F.coalesce(unescape(F.when(text.contains("&"), text)), text)

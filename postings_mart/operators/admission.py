@@ -41,7 +41,7 @@ def screen(
         "title": ~let(posting_title(), title_test),
         "expired": let(parse_instant(field(settings.fields.expires)), lambda expiry: is_expired(expiry, clock)),
     }
-    return computed_once(postings, verdict=first_label(stops, "passed"))
+    return computed_once(postings, "verdict", first_label(stops, "passed"))
 
 
 def apply_blocklist(screened: DataFrame, blocked: DataFrame) -> DataFrame:

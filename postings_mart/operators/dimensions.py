@@ -11,14 +11,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postings_mart.functions.basics import constant
-from postings_mart.functions.measures import AGE_BANDS, BAND_WIDTH, DEMAND_BANDS, Band, band_opened
+from postings_mart.functions.measures import AGE_BANDS, BAND_WIDTH, DEMAND_BANDS, band_opened
 from postings_mart.functions.skill_levels import UNKNOWN
 from postings_mart.functions.text import capitalized, cleaned
 from postings_mart.functions.titles import job_type
 from postings_mart.functions.working_terms import working_pattern
 from postings_mart.operators.lookup import lookup
 from postings_mart.operators.ranking import row_numbers
+from postings_mart.sources.inputs import local_table
 from postings_mart.sources.scratch import materialized_apart
 
 # Tables by the name of a surrogate key.
@@ -37,15 +37,18 @@ LABEL_DIMENSIONS = {
 _NO_LOCATION_ID = "none"
 
 
+def _contract_labels() -> dict[str, Column]:
+    pattern = working_pattern(F.col("full_time"), F.col("part_time"))
+    return {"contract_type": cleaned("contract_type"), "working_pattern": pattern}
+
+
 def job_labels(default_source: str) -> dict[str, Column]:
     """The labels of a staged job as dimensions and facts both spell them."""
     return {
         "source_name": cleaned("source_name", default_source),
         "seniority_label": cleaned("seniority_level"),
         "salary_type": cleaned("salary_type"),
-        "contract_type": cleaned("contract_type"),
-        "working_pattern": working_pattern(F.col("full_time"), F.col("part_time")),
-    }
+    } | _contract_labels()
 
 
 def skill_labels() -> dict[str, Column]:
@@ -71,10 +74,10 @@ def job_members(jobs: DataFrame, default_source: str) -> Members:
     labelled = jobs.withColumns(job_labels(default_source))
     return {
         "employer_key": employers(jobs),
-        "location_key": _places(jobs).select("location_id"),
+        "location_key": locations(jobs),
         "source_key": labelled.select("source_name"),
         "seniority_key": labelled.select("seniority_label").dropna(),
-        "contract_key": labelled.select("contract_type", "working_pattern"),
+        "contract_key": contracts(jobs),
         "salarytype_key": labelled.select("salary_type").dropna(),
         "salaryband_key": salary_bands(jobs),
     }
@@ -93,6 +96,14 @@ def employers(jobs: DataFrame) -> DataFrame:
     return jobs.select("employer_id", "employer_name").dropna()
 
 
+def locations(jobs: DataFrame) -> DataFrame:
+    return _places(jobs).select("location_id")
+
+
+def contracts(jobs: DataFrame) -> DataFrame:
+    return jobs.select(*(label.alias(name) for name, label in _contract_labels().items()))
+
+
 def salary_bands(jobs: DataFrame) -> DataFrame:
     return jobs.select(band_opened().alias("band_start"))
 
@@ -115,10 +126,8 @@ def extend_dimension(published: DataFrame, members: DataFrame, key: str) -> Data
     """Add the members that a published dimension lacks, numbered on from its last key and marked `is_new`."""
     newcomers = numbered(members.distinct().join(published, members.columns, "left_anti"), key)
     last_key = published.select(F.coalesce(F.max(key), F.lit(0))).scalar()
-    return (
-        published.select(key, *members.columns, F.lit(False).alias("is_new"))
-        .unionByName(newcomers.withColumns({key: F.col(key) + last_key, "is_new": F.lit(True)}))
-    )
+    added = newcomers.withColumns({key: F.col(key) + last_key, "is_new": F.lit(True)})
+    return published.select(key, *members.columns, F.lit(False).alias("is_new")).unionByName(added)
 
 
 def dim_location(jobs: DataFrame, location_keys: DataFrame) -> DataFrame:
@@ -152,36 +161,15 @@ def dim_job_text(jobs: DataFrame) -> DataFrame:
     return jobs.select("job_id", "job_title", "job_description")
 
 
-def _with_each_band(rows: DataFrame, bands: tuple[Band, ...], *columns: str) -> DataFrame:
-    listed = constant([band._asdict() for band in bands], "array<struct<key:int,low:int,high:int,label:string>>")
-    return rows.withColumn("band", F.explode(listed)).selectExpr("*", *columns).drop("band")
-
-
-def with_age_bands(rows: DataFrame) -> DataFrame:
-    """Every row once for each age band."""
-    columns = ("band.key AS ageband_key", "band.label AS ageband_label", "band.low AS min_days", "band.high AS max_days")
-    return _with_each_band(rows, AGE_BANDS, *columns)
-
-
-def with_demand_bands(rows: DataFrame) -> DataFrame:
-    """Every row once for each demand band."""
-    return _with_each_band(
-        rows,
-        DEMAND_BANDS,
-        "band.key AS demandband_key",
-        "band.low AS min_applications",
-        "band.high AS max_applications",
-        "concat(band.low, coalesce(concat('-', band.high), '+')) AS demand_range",
-        "band.label AS demand_label",
-    )
-
-
 def dim_ageband(spark: SparkSession) -> DataFrame:
-    return with_age_bands(spark.range(1, numPartitions=1).select()).withColumn("sort_order", F.col("ageband_key"))
+    rows = [(band.key, band.label, band.low, band.high, band.key) for band in AGE_BANDS]
+    return local_table(spark, rows, "ageband_key int, ageband_label string, min_days int, max_days int, sort_order int")
 
 
 def dim_demandband(spark: SparkSession) -> DataFrame:
-    return with_demand_bands(spark.range(1, numPartitions=1).select()).withColumn("sort_order", F.col("demandband_key"))
+    rows = [(band.key, band.low, band.high, band.span, band.label, band.key) for band in DEMAND_BANDS]
+    columns = "demandband_key int, min_val int, max_val int, band_key string, band_label string, sort_order int"
+    return local_table(spark, rows, columns)
 
 
 def all_dimensions(jobs: DataFrame, keys: Members) -> dict[str, DataFrame]:

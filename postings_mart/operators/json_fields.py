@@ -9,20 +9,19 @@ from postings_mart.functions.json_values import is_object, parse_object
 FIELDS = "json_fields"
 
 
-def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns that later steps filter on.
+def computed_once(rows: DataFrame, name: str, column: Column) -> DataFrame:
+    """Add a costly column that later steps filter on.
 
     Spark copies a projected expression into every filter that it pushes down, and would parse each text
-    twice. It cannot push a filter below a generator, so the columns come from one that yields a single row.
+    twice. It cannot push a filter below a generator, so the column comes from one that yields a single row.
     """
-    record = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(record)))
+    return rows.withColumn(name, F.explode(F.array(column)))
 
 
 def with_fields(rows: DataFrame, json_column: str, *names: str) -> DataFrame:
     """Make the named top-level fields available to `field`."""
     wanted = StructType([StructField(name, StringType()) for name in dict.fromkeys(names)])
-    parsed = computed_once(rows.drop(FIELDS), **{FIELDS: parse_object(json_column, wanted)})
+    parsed = computed_once(rows, FIELDS, parse_object(json_column, wanted))
     return parsed.withColumn(FIELDS, F.when(is_object(F.col(FIELDS)), F.col(FIELDS)["content"]))
 
 

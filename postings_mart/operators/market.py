@@ -5,15 +5,16 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postings_mart.functions.measures import band_opened, band_reached, job_measures, pay
+from postings_mart.functions.measures import AGE_BANDS, DEMAND_BANDS, band_opened, band_reached, job_measures, pay
 from postings_mart.functions.text import cleaned
 from postings_mart.operators.components import lowest_connected
 from postings_mart.operators.dedup import current_rows
-from postings_mart.operators.dimensions import dim_ageband, dim_salaryband, numbered, with_demand_bands
+from postings_mart.operators.dimensions import dim_salaryband, numbered
 from postings_mart.operators.lookup import lookup
 from postings_mart.operators.ranking import exact_median, rank_by_count, row_numbers
 from postings_mart.operators.skill_demand import distinct_skills
 from postings_mart.schemas import JOB_KEY, STAGED_JOBS
+from postings_mart.sources.inputs import local_table
 from postings_mart.sources.scratch import checkpointed
 
 TOP_SKILLS = 3
@@ -36,7 +37,7 @@ def salary_band_distribution(jobs: DataFrame, today: date) -> DataFrame:
         )
     )
     bands = dim_salaryband(numbered(cells.selectExpr("opened AS band_start"), "salaryband_key"))
-    unbanded = jobs.sparkSession.range(1, numPartitions=1).select()
+    unbanded = local_table(jobs.sparkSession, [(0,)], "salaryband_key bigint")
     return (
         cells.join(F.broadcast(bands), "band_start", "left")
         .unionByName(bands, allowMissingColumns=True)
@@ -57,7 +58,11 @@ def age_demand_matrix(jobs: DataFrame, today: date) -> DataFrame:
         .groupBy(*cell)
         .agg(F.count("*").alias("postings"), F.avg("apps_per_day").alias("mean_apps_per_day"))
     )
-    grid = with_demand_bands(dim_ageband(jobs.sparkSession)).select(*cell, "ageband_label", "demand_range", "demand_label")
+    grid = local_table(
+        jobs.sparkSession,
+        [(age.key, demand.key, age.label, demand.span, demand.label) for age in AGE_BANDS for demand in DEMAND_BANDS],
+        "ageband_key int, demandband_key int, ageband_label string, demand_range string, demand_label string",
+    )
     return grid.join(filled, cell, "left").fillna(0, "postings")
 
 
@@ -65,10 +70,12 @@ def salary_by_role_seniority(jobs: DataFrame) -> DataFrame:
     """Mean and exact median pay of current jobs by role and seniority, with 'ALL' subtotals."""
     group = ["role", "seniority"]
     labels = (_label("job_role_category", "role"), _label("seniority_level", "seniority"))
+    grand_total = local_table(jobs.sparkSession, [(0,)], "jobs bigint")
     histogram = (
         current_rows(jobs, STAGED_JOBS, *labels, pay().alias("pay"))
         .groupingSets([[*group, "pay"], ["role", "pay"], ["seniority", "pay"], ["pay"]], *group, "pay")
         .agg(F.count("*").alias("jobs"))
+        .unionByName(grand_total, allowMissingColumns=True)
         .fillna("ALL", group)
         .transform(checkpointed)
     )

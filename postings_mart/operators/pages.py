@@ -42,18 +42,18 @@ def parse_pages(pages: DataFrame, names: FieldNames) -> DataFrame:
             "not_a_json_object": ~let(parse_object(body, StructType()), is_object),
         }
     )
-    parsed = computed_once(pages, fault=fault, envelope=envelope(StringType()))
-    good = F.when(F.col("fault").isNull(), F.col("envelope"))
+    checked = computed_once(pages, "fault", fault)
+    parsed = checked.withColumn("envelope", F.when(F.col("fault").isNull(), envelope(StringType())))
 
     # Read as text, a string that starts with a brace looks like an object; such rare pages are read again.
     def unless_string(text: Column, value: Column) -> Column:
         return F.when(~F.schema_of_variant(value).eqNullSafe("STRING"), text)
 
-    results = good[names.results]
+    results = F.col("envelope")[names.results]
     without_strings = F.zip_with(results, F.coalesce(envelope(VariantType())[names.results], F.array()), unless_string)
     return parsed.withColumns(
         {
-            "total_results": _total(good[names.total]),
+            "total_results": _total(F.col("envelope")[names.total]),
             "results": F.when(body.contains('"{') | body.contains('"\\u007'), without_strings).otherwise(results),
             "items": F.coalesce(F.array_size(results), F.lit(0)),
         }
@@ -127,12 +127,13 @@ def page_window(summaries: DataFrame, runs: DataFrame) -> DataFrame:
     extents = _run_extents(summaries, runs).where("has_first")
     limits = extents.selectExpr("run_id", "max_results", "least(expected_pages, first_empty - 1) AS last_page")
     visited = lookup(summaries.where("is_good"), limits, ["run_id"], spread_by=["page_no"], how="inner")
-    pages = visited.where("page_no BETWEEN 1 AND last_page").select("run_id", "page_no", "page_id", "items", "max_results")
+    columns = ["run_id", "page_no", "page_id", "items"]
+    pages = visited.where("page_no BETWEEN 1 AND last_page").select(*columns, "max_results")
     return (
         running_total(pages, F.col("items"), ["page_no"], ["run_id"])
         .withColumn("items_before", F.expr("running_total - items"))
         .where("coalesce(max_results, 0) <= 0 OR items_before < max_results")
-        .select("run_id", "page_no", "page_id", "items", "items_before")
+        .select(*columns, "items_before")
     )
 
 

@@ -20,6 +20,7 @@ from postings_mart.operators.json_fields import field, with_fields
 from postings_mart.operators.skills import SHORTEST_TERM, with_matches
 from postings_mart.schemas import JOB_KEY, RAW_JOBS
 from postings_mart.settings import Settings, TitleRules
+from postings_mart.sources.inputs import local_table
 
 log = logging.getLogger(__name__)
 
@@ -146,10 +147,10 @@ def _for_all(profiles: DataFrame, defaults: Settings, scan: Callable[[Sequence[P
 
 def _joint_dictionary(profiles: Sequence[Profile], terms: DataFrame, aliases: DataFrame) -> DataFrame:
     """Every term of any profile once, with the skill that it stands for in each, null where it is not used."""
-    typed_in = constant([term for profile in profiles for term in profile.skill_terms or ()], "array<string>")
+    typed_in = [(term, False) for profile in profiles for term in profile.skill_terms or ()]
     known = (
         terms.select("term", F.lit(True).alias("is_default"))
-        .union(terms.sparkSession.range(1, numPartitions=1).select(F.explode(typed_in), F.lit(False)))
+        .union(local_table(terms.sparkSession, typed_in, "term string, is_default boolean"))
         .groupBy("term")
         .agg(F.bool_or("is_default").alias("is_default"))
         .join(aliases.withColumnRenamed("variation", "term"), "term", "left")

@@ -10,6 +10,7 @@ from postings_mart.functions.basics import first_label
 from postings_mart.functions.descriptions import ADEQUATE_LENGTH, SHORTEST_WHOLE, SNIPPET_LENGTH
 from postings_mart.operators.ranking import row_numbers
 from postings_mart.schemas import JOB_KEY, LAYERS, SKILL_KEY
+from postings_mart.sources.inputs import local_table
 
 # Description lengths in characters: barely a text, longer than a search snippet, and typical cut-offs.
 VERY_SHORT = 50
@@ -64,10 +65,8 @@ def duplicate_report(layers: Layers) -> DataFrame:
         .groupBy("table_name")
         .agg(F.sort_array(F.collect_list(F.struct("place", sample.alias("text"))))["text"].alias("samples"))
     )
-    names = F.explode(F.lit([table.name for table in LAYERS])).alias("table_name")
     return (
-        layers.landing.sparkSession.range(1, numPartitions=1)
-        .select(names)
+        local_table(counts.sparkSession, [(table.name,) for table in LAYERS], "table_name string")
         .join(totals.join(samples, "table_name", "left"), "table_name", "left")
         .fillna(0)
         .selectExpr(

@@ -79,7 +79,7 @@ def skill_pay_premium(jobs: DataFrame, skills: DataFrame) -> DataFrame:
         .groupBy("role", "skill")
         .agg(F.count("*").alias("jobs_with"), F.sum("pay").alias("pay_with"))
     )
-    return lookup(asked, roles, ["role"], spread_by=["skill"]).selectExpr(
+    return asked.join(roles, "role").selectExpr(
         "role",
         "skill",
         "jobs_with",
@@ -118,8 +118,8 @@ def skill_pairs(skills: DataFrame) -> DataFrame:
         .agg(F.sum("jobs").alias("jobs_both"))
     )
     alone = sets.select(F.explode("members").alias("skill"), "jobs").groupBy("skill").agg(F.sum("jobs"))
-    with_first = lookup(together, alone.toDF("skill_a", "jobs_a"), ["skill_a"], spread_by=["skill_b"])
-    with_both = lookup(with_first, alone.toDF("skill_b", "jobs_b"), ["skill_b"], spread_by=["skill_a"], keys=together)
+    with_first = together.join(alone.toDF("skill_a", "jobs_a"), "skill_a")
+    with_both = with_first.join(alone.toDF("skill_b", "jobs_b"), "skill_b")
     all_jobs = sets.select(F.sum("jobs").cast("double")).scalar()
     lift = F.col("jobs_both") * all_jobs / F.expr("double(jobs_a) * jobs_b")
     return with_both.select("skill_a", "skill_b", "jobs_both", "jobs_a", "jobs_b", lift.alias("lift"))
@@ -140,11 +140,11 @@ def skill_weekly_trend(jobs: DataFrame, skills: DataFrame) -> DataFrame:
     weeks = dated.groupBy("week_start").agg(F.count("*").alias("week_jobs"))
     week_before = Window.partitionBy("skill").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
     return (
-        lookup(_weekly_counts(dated, skills), weeks, ["week_start"], spread_by=["skill"])
+        _weekly_counts(dated, skills)
+        .join(weeks, "week_start")
+        .selectExpr("skill", "week_start", "jobs", "jobs / week_jobs AS week_share")
         .withColumn("previous_jobs", F.coalesce(F.sum("jobs").over(week_before), F.lit(0)))
-        .selectExpr(
-            "skill", "week_start", "jobs", "jobs / week_jobs AS week_share", "previous_jobs", "jobs - previous_jobs AS job_change"
-        )
+        .withColumn("job_change", F.expr("jobs - previous_jobs"))
     )
 
 
@@ -193,8 +193,6 @@ def skill_reach(jobs: DataFrame, skills: DataFrame) -> DataFrame:
     def estimate(sketches: str) -> Column:
         return F.hll_sketch_estimate(F.hll_union_agg(sketches)).alias(f"{sketches}_estimate")
 
-    def with_total(sketches: DataFrame, *measures: Column) -> DataFrame:
-        return sketches.rollup("skill").agg(*measures).fillna("ALL", "skill")
-
-    reach = with_total(by_jobs, F.sum("skill_rows").alias("skill_rows"), estimate("jobs"))
-    return reach.join(with_total(by_employers, estimate("employers")), "skill", "left").fillna(0)
+    sketches = checkpointed(by_jobs.unionByName(by_employers, allowMissingColumns=True))
+    measures = F.coalesce(F.sum("skill_rows"), F.lit(0)).alias("skill_rows"), estimate("jobs"), estimate("employers")
+    return sketches.groupBy("skill").agg(*measures).union(sketches.select(F.lit("ALL"), *measures))

@@ -1,9 +1,13 @@
 """Finding dictionary skills in descriptions."""
 
+import re
+from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from postings_mart.functions.basics import constant, let
 from postings_mart.functions.patterns import WORD, regex, whole_words
@@ -16,6 +20,8 @@ SHORTEST_TERM = 3
 UNCATEGORIZED = "uncategorized"
 MAX_INLINE_TERMS = 1000
 
+_BETWEEN_WORDS = "[^a-z]+"
+
 
 def skill_dictionary(terms: DataFrame, aliases: DataFrame) -> DataFrame:
     """One row per term: whether it is long enough to be `usable`, and the `skill` and `category` it reports.
@@ -37,6 +43,29 @@ def skill_dictionary(terms: DataFrame, aliases: DataFrame) -> DataFrame:
     )
 
 
+def _matches_in_row(entries: Sequence[Row], shape: StructType, text: Column) -> Column:
+    """For a small dictionary, which travels in the plan and needs no shuffle.
+
+    The text is split into words once, and a term's pattern runs only if its longest word is among them.
+    """
+    rules = [
+        {
+            "entry": entry.asDict(),
+            "word": max(re.split(_BETWEEN_WORDS, entry.needle), key=len),
+            "pattern": whole_words([entry.needle]),
+        }
+        for entry in entries
+    ]
+    listed = constant(rules, f"array<struct<entry:{shape.simpleString()},word:string,pattern:string>>")
+    words = F.array_intersect(F.split(text, _BETWEEN_WORDS), listed["word"])
+
+    def matching(present: Column) -> Column:
+        return F.filter(listed, lambda rule: F.array_contains(present, rule["word"]) & F.rlike(text, rule["pattern"]))
+
+    # A term without Latin letters has the empty word, and is always tried.
+    return let(F.array_append(words, ""), matching)["entry"]
+
+
 def _matches_by_join(texts: DataFrame, entries: DataFrame) -> DataFrame:
     """For a large dictionary: join the text's phrases to it, at a cost that does not grow with its size.
 
@@ -63,24 +92,14 @@ def _matches_by_join(texts: DataFrame, entries: DataFrame) -> DataFrame:
 def with_matches(postings: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Add the `lowered` description and its `matches`: the usable dictionary rows whose term is in it.
 
-    A term matches as whole words in any case, whatever other terms overlap it. A small dictionary travels
-    in the plan and needs no shuffle: a byte search rules most terms out before any pattern runs.
+    A term matches as whole words in any case, whatever other terms overlap it.
     """
     texts = postings.withColumn("lowered", F.lower(field("jobDescription")))
     entries = dictionary.where("usable").drop("usable").withColumn("needle", F.lower("term"))
     few = rows_if_few(entries, MAX_INLINE_TERMS)
     if few is None:
         return _matches_by_join(texts, entries)
-
-    rules = constant(
-        [{"entry": entry.asDict(), "pattern": whole_words([entry.needle])} for entry in few],
-        f"array<struct<entry:{entries.schema.simpleString()},pattern:string>>",
-    )
-
-    def matching(text: Column) -> Column:
-        return F.filter(rules, lambda rule: text.contains(rule["entry"]["needle"]) & F.rlike(text, rule["pattern"]))
-
-    return texts.withColumn("matches", let(F.col("lowered"), matching)["entry"])
+    return texts.withColumn("matches", let(F.col("lowered"), partial(_matches_in_row, few, entries.schema)))
 
 
 def extract_skills(postings: DataFrame, dictionary: DataFrame) -> DataFrame:

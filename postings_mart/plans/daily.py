@@ -5,7 +5,7 @@ import logging
 from postings_mart.plans.landing import load_landing
 from postings_mart.plans.monitoring import write_quality_reports
 from postings_mart.plans.staging import stage
-from postings_mart.schemas import FETCH_RUNS, SEARCH_PAGES
+from postings_mart.schemas import FETCH_RUNS, SEARCH_PAGES, ddl
 from postings_mart.settings import Settings
 from postings_mart.sources.inputs import Inputs, local_table
 from postings_mart.sources.scratch import shared_folder
@@ -30,7 +30,7 @@ def daily_ingest(warehouse: Warehouse, inputs: Inputs, settings: Settings) -> di
         write_quality_reports(warehouse)
 
     columns = {"ran_at": "timestamp"} | dict.fromkeys(counts, "bigint")
-    entry = local_table(warehouse.spark, [(settings.now.isoformat(), *counts.values())], columns)
+    entry = local_table(warehouse.spark, [(settings.now.isoformat(), *counts.values())], ddl(columns))
     with warehouse.commit() as commit:
         commit.merge(RUN_LOG, entry, ["ran_at"])
     log.info("ingest finished: %s", counts)

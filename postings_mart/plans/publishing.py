@@ -19,9 +19,10 @@ log = logging.getLogger(__name__)
 
 def adopt_tables(warehouse: Warehouse, inputs: Inputs, tables: Sequence[Table]) -> None:
     """Start the warehouse from tables that earlier loads left in the input folder, without copying them."""
-    inputs.require(*tables)
     with warehouse.commit() as commit:
         for table in tables:
+            if inputs.format_of(table) != "parquet":
+                raise FileNotFoundError(f"there is no table to adopt at {inputs.path(table)}")
             if table.name not in commit:
                 commit.adopt(table.name, inputs.path(table), table.columns)
 

@@ -86,7 +86,7 @@ def build_star_schema(source: Snapshot, target: Warehouse, settings: Settings) -
             raise RuntimeError(f"fact_jobs has {written['fact_jobs'].count} rows for {checks['staged']} staged rows")
     log.info("published %d tables over %d jobs", len(written), checks["staged"])
     summary = [(name, table.count, checks["unmatched"].get(name)) for name, table in written.items()]
-    return local_table(target.spark, summary, {"table_name": "string", "row_count": "bigint", "unmatched_fact_rows": "bigint"})
+    return local_table(target.spark, summary, "table_name string, row_count bigint, unmatched_fact_rows bigint")
 
 
 def refresh_salary_audit(warehouse: Warehouse, settings: Settings) -> Written:

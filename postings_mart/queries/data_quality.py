@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postings_mart.operators import quality
+from postings_mart.operators import audits, quality
 from postings_mart.plans.monitoring import SOURCE_REPORT, write_quality_reports
-from postings_mart.queries.context import trial_warehouse
-from postings_mart.schemas import LAYERS, STAGED_JOBS
+from postings_mart.plans.staging import dictionary_of
+from postings_mart.queries.context import FIXED, trial_warehouse
+from postings_mart.schemas import LAYERS, POSTCODE_AREAS, RAW_JOBS, STAGED_JOBS
+from postings_mart.settings import Settings
 from postings_mart.sources.inputs import Inputs
 
 
@@ -50,3 +52,20 @@ def description_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def truncation_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Description lengths so common that the texts were probably cut."""
     return quality.truncation_risk(_lengths(spark, data_dir))
+
+
+def label_drift(spark: SparkSession, data_dir: str, settings: Settings = FIXED) -> DataFrame:
+    """The labels that restaging would change, as job counts per stored and freshly derived value."""
+    layers = _layers(spark, data_dir)
+    return audits.label_drift(layers.landing, layers.staged, Inputs(spark, data_dir).read(POSTCODE_AREAS), settings)
+
+
+def pay_period_conflicts(spark: SparkSession, data_dir: str, settings: Settings = FIXED) -> DataFrame:
+    """Jobs whose yearly pay rests on a pay period that the board itself contradicts."""
+    return audits.pay_period_conflicts(Inputs(spark, data_dir).read(RAW_JOBS), settings)
+
+
+def stale_skills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored skills that a job's current posting and the dictionary no longer give."""
+    layers = _layers(spark, data_dir)
+    return audits.stale_skills(layers.landing, layers.skills, dictionary_of(Inputs(spark, data_dir)))

@@ -13,10 +13,7 @@ from postings_mart.queries.context import EARLIER, FIXED, trial_warehouse
 from postings_mart.schemas import JOB_SKILLS, RAW_JOBS, STAGED_JOBS
 from postings_mart.settings import Settings
 from postings_mart.sources.inputs import Inputs
-
-
-def _job_keys(jobs: DataFrame, key: str) -> DataFrame:
-    return dimensions.numbered(dimensions.job_members(jobs, FIXED.default_source)[key], key)
+from postings_mart.sources.scratch import materialized
 
 
 def _skill_keys(skills: DataFrame) -> DataFrame:
@@ -51,7 +48,7 @@ def bridge_job_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bridge between staged job ids and skill keys."""
     inputs = Inputs(spark, data_dir)
     skills = inputs.read(JOB_SKILLS)
-    return facts.bridge_job_skill(skills, inputs.read(STAGED_JOBS), _skill_keys(skills))
+    return facts.bridge_job_skill(skills, inputs.read(STAGED_JOBS), materialized(_skill_keys(skills)))
 
 
 def fact_salary_audit(spark: SparkSession, data_dir: str, settings: Settings = FIXED) -> DataFrame:
@@ -81,12 +78,12 @@ def dim_employer_extend(spark: SparkSession, data_dir: str, published_at: dateti
 def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every place and work mode, with a hashed id and a key."""
     jobs = Inputs(spark, data_dir).read(STAGED_JOBS)
-    return dimensions.dim_location(jobs, _job_keys(jobs, "location_key"))
+    return dimensions.dim_location(jobs, materialized(dimensions.numbered(dimensions.locations(jobs), "location_key")))
 
 
 def dim_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every contract type and working pattern."""
-    return _job_keys(Inputs(spark, data_dir).read(STAGED_JOBS), "contract_key")
+    return dimensions.numbered(dimensions.contracts(Inputs(spark, data_dir).read(STAGED_JOBS)), "contract_key")
 
 
 def dim_salaryband(spark: SparkSession, data_dir: str) -> DataFrame:

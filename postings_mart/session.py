@@ -17,6 +17,11 @@ SPARK_OPTIONS = {
     # Unlike the INT96 default, these timestamps carry statistics, so expiry filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams remember every key that they have seen, which belongs on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a Python call site costs a millisecond per expression, and the text rules have hundreds.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

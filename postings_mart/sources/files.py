@@ -1,5 +1,6 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+import re
 from contextlib import closing
 from uuid import uuid4
 
@@ -21,11 +22,17 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The path that sorts last among those matching a glob."""
-    system, location = _locate(spark, pattern)
-    matches = system.globStatus(location)
-    return matches[len(matches) - 1].getPath().toString() if matches else None
+def absolute(spark: SparkSession, path: str) -> str:
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def matching(spark: SparkSession, folder: str, pattern: str, last: int | None = None) -> list[str]:
+    """The sorted paths below a folder that match a glob, or only the `last` few of them."""
+    literal_folder = re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)
+    system, location = _locate(spark, f"{literal_folder}/{pattern}")
+    matches = system.globStatus(location) or []
+    return [matches[index].getPath().toString() for index in range(len(matches))[-(last or 0) :]]
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -42,6 +49,11 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise FileExistsError(f"cannot move {source} to {target}")
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+
+
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a file that appears complete or not at all."""
     draft = f"{path}.{uuid4().hex}.draft"

@@ -1,16 +1,20 @@
 """Input tables, read with their declared schemas as a batch or as a stream of files."""
 
-from collections.abc import Mapping, Sequence
+import logging
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from postings_mart.functions.basics import constant
 from postings_mart.schemas import BLOCKED_JOBS, JOB_DETAILS, Table, ddl
 from postings_mart.sources import files
 from postings_mart.sources.starter_rules import STARTER_ROWS
 
+log = logging.getLogger(__name__)
+
 # A page file has one JSON line per page, with the answer as text in body_json so that a broken answer still
 # fits. A line that is itself unreadable means a damaged file, and stops the job.
 FORMATS = {
@@ -48,7 +52,8 @@ class Inputs:
             return self.spark.read.load(self.path(table, found), found, ddl(table.columns), **FORMATS[found])
         if table.name not in _ROWS_IF_MISSING:
             self.require(table)
-        return local_table(self.spark, _ROWS_IF_MISSING[table.name], table.columns)
+        log.info("%s has no table %s, so the default applies", self.folder, table.name)
+        return local_table(self.spark, _ROWS_IF_MISSING[table.name], ddl(table.columns))
 
     def read_spread(self, table: Table) -> DataFrame:
         """For work that is heavy per row. Only a table with too few splits to fill the cores is shuffled."""
@@ -68,7 +73,8 @@ class Inputs:
         rows.write.options(**FORMATS[file_format]).save(self.path(table, file_format), file_format, "append")
 
 
-def local_table(spark: SparkSession, rows: Sequence[tuple], columns: Mapping[str, str]) -> DataFrame:
-    """A few literal rows as a table whose size the planner knows."""
-    records = constant([dict(zip(columns, row)) for row in rows], f"array<struct<{ddl(columns)}>>")
+def local_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A few literal rows. Unlike `createDataFrame`, this starts no Python task and has a known size."""
+    names = StructType.fromDDL(schema).names
+    records = constant([dict(zip(names, row)) for row in rows], f"array<struct<{schema}>>")
     return spark.range(1, numPartitions=1).select(F.inline(records))

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postings_mart.sources import files
 
+_folders_made: list[str] = []
+
 
 @cache
 def _own_temporary_folder() -> str:
@@ -30,7 +32,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
+    folder = f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
+    _folders_made.append(folder)
+    return folder
+
+
+def clean_up(spark: SparkSession) -> None:
+    """Remove the folders that this process made with `new_folder`, once no result needs them any more."""
+    while _folders_made:
+        files.remove_folder(spark, _folders_made.pop())
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import dataclass
 from functools import reduce
+from operator import itemgetter
 from typing import Any
 from uuid import uuid4
 
@@ -27,6 +28,7 @@ from postings_mart.sources import files
 DELETED = "is_deleted"
 MAX_CHANGE_SETS = 8
 MAX_CHANGED_SHARE = 0.25
+MAX_APPENDED_PARTS = 64
 
 _PARTITION = "part"
 
@@ -78,6 +80,11 @@ class Snapshot:
             rows = rows.where(F.col(column).eqNullSafe(value))
         return rows
 
+    def create_views(self) -> None:
+        """Make every table available to `spark.sql` under its name."""
+        for name in self.tables:
+            self.read(name).createOrReplaceTempView(name)
+
     def _net_changes(self, name: str, equal_to: Mapping[str, Any]) -> DataFrame:
         table = self.tables[name]
         columns = table["columns"] | {DELETED: "boolean"}
@@ -112,10 +119,10 @@ class Commit(Snapshot):
         for column, kind in table.columns.items():
             self.tables[table.name]["columns"].setdefault(column, kind)
 
-    def adopt(self, name: str, path: str, columns: Mapping[str, str] | None = None) -> None:
+    def adopt(self, name: str, path: str, columns: Mapping[str, str]) -> None:
         """Start a table from existing Parquet files, which are neither copied nor changed."""
-        columns = dict(columns or self.spark.read.parquet(path).dtypes)
-        self._define(name, columns, (), [{"adopted": path, "columns": columns, "partition_by": None}])
+        part = {"adopted": files.absolute(self.spark, path), "columns": dict(columns), "partition_by": None}
+        self._define(name, columns, (), [part])
 
     def replace(
         self,
@@ -137,14 +144,22 @@ class Commit(Snapshot):
         return written
 
     def append(self, name: str, rows: DataFrame) -> Written:
-        """Add rows, and any new columns that they bring, without looking at keys."""
+        """Add rows, and any new columns that they bring, without looking at keys.
+
+        When many appends have piled up, the smaller half of them is rewritten as one.
+        """
         self.ensure(Table(name, dict(rows.dtypes)))
         if self.tables[name]["changes"]:
             self.replace(name, self.read(name))
-        part, written = self._write(name, rows, None, None)
+        part, written = self._write(name, rows)
+        table = self.tables[name]
         if written.count:
-            self.tables[name]["parts"].append(part)
-            self.tables[name]["key"] = []
+            table.update(parts=[*table["parts"], part], key=[])
+        appended = sorted((part for part in table["parts"] if "folder" in part), key=itemgetter("rows"))
+        if len(appended) > MAX_APPENDED_PARTS:
+            small = appended[: len(appended) // 2 + 1]
+            folded, _ = self._write(name, self._read_parts(small, table["columns"], {}))
+            table["parts"] = [part for part in table["parts"] if part not in small] + [folded]
         return written
 
     def merge(self, name: str, changes: DataFrame, key: Sequence[str], *, partition_by: str | None = None) -> Written:
@@ -162,7 +177,7 @@ class Commit(Snapshot):
             raise ValueError(f"{name} is not known to be unique by {list(key)}; replace it first")
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
-        part, written = self._write(name, changes, partition_by, None)
+        part, written = self._write(name, changes, partition_by)
         if written.count:
             table["changes"].append(part)
         if len(table["changes"]) > MAX_CHANGE_SETS:
@@ -170,14 +185,14 @@ class Commit(Snapshot):
             if changed > MAX_CHANGED_SHARE * stored:
                 self.replace(name, self.read(name), key=key, partition_by=partition_by)
             else:
-                table["changes"] = [self._write(name, self._net_changes(name, {}), partition_by, None)[0]]
+                table["changes"] = [self._write(name, self._net_changes(name, {}), partition_by)[0]]
         return written
 
     def _define(self, name: str, columns: Mapping[str, str], key: Sequence[str], parts: list[dict]) -> None:
         self.tables[name] = {"columns": dict(columns), "key": list(key), "parts": parts, "changes": []}
 
     def _write(
-        self, name: str, rows: DataFrame, partition_by: str | None, figures: Mapping[str, Column] | None
+        self, name: str, rows: DataFrame, partition_by: str | None = None, figures: Mapping[str, Column] | None = None
     ) -> tuple[dict, Written]:
         part = {"folder": f"{name}/{uuid4().hex}", "columns": dict(rows.dtypes), "partition_by": partition_by}
         if partition_by:
@@ -191,6 +206,10 @@ class Commit(Snapshot):
         return part, Written(self._read_parts([part], part["columns"], {}), part["rows"], taken)
 
 
+def _last_versions(spark: SparkSession, root: str, count: int) -> list[dict]:
+    return [json.loads(files.read_text(spark, path)) for path in files.matching(spark, root, "_versions/*.json", count)]
+
+
 class Warehouse(Snapshot):
     """The latest published version under `root`, as of opening; its own commits move it forward."""
 
@@ -198,10 +217,20 @@ class Warehouse(Snapshot):
         root = str(root).rstrip("/")
         if not root.strip():
             raise ValueError("a warehouse needs a folder")
-        latest = files.last_match(spark, f"{root}/_versions/*.json")
-        state = json.loads(files.read_text(spark, latest)) if latest else {}
-        super().__init__(spark, root, state.get("tables", {}), state.get("marks", {}))
-        self.version = state.get("version", 0)
+        (state,) = _last_versions(spark, root, 1) or [{"version": 0, "tables": {}, "marks": {}}]
+        super().__init__(spark, root, state["tables"], state["marks"])
+        self.version = state["version"]
+
+    def unused_folders(self, keep_versions: int) -> list[str]:
+        """The data folders that none of the last versions names. They are safe to delete while no job writes."""
+        used = {
+            part.get("folder")
+            for state in _last_versions(self.spark, self.root, max(keep_versions, 1))
+            for table in state["tables"].values()
+            for part in table["parts"] + table["changes"]
+        }
+        stored = files.matching(self.spark, self.root, "[^_]*/" + "[0-9a-f]" * 32)
+        return [path for path in stored if "/".join(path.split("/")[-2:]) not in used]
 
     @contextmanager
     def commit(self) -> Iterator[Commit]:

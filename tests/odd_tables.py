@@ -81,6 +81,7 @@ def _posting(random: Random, job_id: str) -> dict:
         "dateModified": DATES,
         "jobDescription": [description(random)],
         "contractType": ["Temporary", "", None],
+        "salaryType": ["per annum", " Per Day", "", None],
         "fullTime": [True, "Yes", " OFF ", 0, "maybe", None],
         "partTime": [True, False, None],
         "JobId": ["wrong case"],

@@ -42,6 +42,17 @@ def test_from_pages_to_an_exported_fact(spark, tmp_path, capsys):
     (row,) = (row for path in (tmp_path / "fact").glob("*.csv") for row in csv.DictReader(path.read_text().splitlines()))
     assert (row["job_title"], row["salary_min"]) == ("Chef", "36000.0")
 
+    main(["sql", "SELECT d.salary_type FROM fact_jobs JOIN dim_salarytype d USING (salarytype_key)", *shared])
+    assert "per month" in capsys.readouterr().out
+
+
+def test_a_stream_reads_a_table_that_is_a_single_file(spark, tmp_path, capsys):
+    write_table(tmp_path, SEARCH_PAGES, [page(1, posting(1, "Data Steward"))])
+    warehouse = ["--warehouse", str(tmp_path / "warehouse")]
+    main(["stream-pages", "--inputs", str(tmp_path), *warehouse])
+    main(["export", "fetched_postings", *warehouse])
+    assert "Data Steward" in capsys.readouterr().out
+
 
 def test_a_query_takes_the_settings(spark, tmp_path, capsys):
     write_table(tmp_path, SEARCH_PAGES, [page(1, posting(1, expirationDate="2020-01-02"))])

@@ -119,6 +119,7 @@ def test_entities_are_decoded_once(spark):
         "&pound;5&nbsp;&#x1F6B2;&#163;": "£5\xa0🚲£",
         "&amp;pound;": "&pound;",
         "&poundx &#150; &#0;": "£x – �",
+        f"&#1;&#{'0' * 5000}65;&#{'9' * 5000}": "\x01A\N{REPLACEMENT CHARACTER}",
         "<b>R&D &nosuch;": "<b>R&D &nosuch;",
         None: None,
     }

@@ -1,22 +1,23 @@
 """Tables change all or nothing, and intermediate results go to the shared folder."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from postings_mart.schemas import Table
+from postings_mart.schemas import Table, ddl
 from postings_mart.sources import warehouse as storage
 from postings_mart.sources.inputs import local_table
-from postings_mart.sources.scratch import checkpointed, materialized, shared_folder
+from postings_mart.sources.scratch import checkpointed, clean_up, materialized, shared_folder
 from postings_mart.sources.warehouse import DELETED, Warehouse
 
 COLUMNS = {"key": "string", "value": "int"}
 
 
 def pairs(spark, *rows):
-    return local_table(spark, rows, COLUMNS)
+    return local_table(spark, rows, ddl(COLUMNS))
 
 
 def reopened(warehouse):
@@ -65,7 +66,7 @@ def test_missing_columns_are_added_without_rewriting_rows(spark, warehouse):
     assert warehouse.version == 2 and warehouse.read("table").inputFiles() == files
 
     with warehouse.commit() as commit:
-        commit.append("table", local_table(spark, [("b", 2, True)], wider.columns))
+        commit.append("table", local_table(spark, [("b", 2, True)], ddl(wider.columns)))
     assert sorted(reopened(warehouse).read("table").collect()) == [("a", 1, None), ("b", 2, True)]
 
 
@@ -95,13 +96,31 @@ def test_change_sets_overlay_the_table_and_are_folded_in_time(spark, warehouse,
         expected |= {"k0": -step, f"new{step}": step}
         del expected[f"k{step + 1}"]
         with warehouse.commit() as commit:
-            commit.merge("table", local_table(spark, changes, COLUMNS | {DELETED: "boolean"}), ["key"])
+            commit.merge("table", local_table(spark, changes, ddl(COLUMNS | {DELETED: "boolean"})), ["key"])
         assert sorted(reopened(warehouse).read("table").collect()) == sorted(expected.items())
         assert len(warehouse.tables["table"]["changes"]) <= 2
         rewritten.append(warehouse.tables["table"]["parts"] != stored)
     assert rewritten == [False, False, False, False, True]
 
 
+def test_many_appends_are_folded(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(storage, "MAX_APPENDED_PARTS", 2)
+    for _ in range(5):
+        with warehouse.commit() as commit:
+            commit.append("table", pairs(spark, ("a", 1)))
+    assert len(warehouse.tables["table"]["parts"]) <= 2
+    assert warehouse.read("table").collect() == [("a", 1)] * 5
+
+
+def test_unused_folders_are_listed_and_left_alone(spark, warehouse):
+    folders = []
+    for value in range(3):
+        with warehouse.commit() as commit:
+            folders.append(commit.replace("table", pairs(spark, ("a", value))).rows.inputFiles()[0].split("/")[-2])
+    assert [path.split("/")[-1] for path in warehouse.unused_folders(keep_versions=2)] == folders[:1]
+    assert len(warehouse.unused_folders(keep_versions=0)) == 2
+
+
 def test_changes_cannot_be_merged_into_a_table_whose_keys_may_repeat(spark, warehouse):
     with pytest.raises(ValueError, match="not known to be unique"), warehouse.commit() as commit:
         commit.append("table", pairs(spark, ("a", 1), ("a", 2)))
@@ -114,6 +133,14 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert checkpointed(spark.range(3)).count() == 3 and named in spark.sparkContext.getCheckpointDir()
 
 
+def test_cleaning_up_removes_only_what_this_process_made(spark):
+    shared = Path(shared_folder(spark))
+    (shared / "rows-of-another-job").mkdir()
+    materialized(spark.range(3))
+    clean_up(spark)
+    assert [path.name for path in shared.glob("rows-*")] == ["rows-of-another-job"]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     unset = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
