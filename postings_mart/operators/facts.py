@@ -73,7 +73,8 @@ def bridge_job_skill(skills: DataFrame, jobs: DataFrame, skill_keys: DataFrame)
 
 def fact_salary_audit(landing: DataFrame, settings: Settings) -> DataFrame:
     """The pay of every active job before (`_old`) and after it is made yearly, with its salary band."""
-    active = current_rows(landing, RAW_JOBS, "raw_json", "expires_at").where(~is_expired(F.col("expires_at"), settings.now))
+    current = current_rows(landing, RAW_JOBS, "raw_json", "expires_at")
+    active = current.where(~is_expired(F.col("expires_at"), settings.now))
     paid = with_pay(with_typed_fields(eligible(active, settings.titles)), settings.periods_per_year)
     amounts = checkpointed(
         paid.selectExpr(

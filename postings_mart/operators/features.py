@@ -28,6 +28,7 @@ TYPED_FIELDS = {
     "partTime": ("part_time", as_flag),
 }
 STAGED_FIELDS = (*TEXT_FIELDS, *TYPED_FIELDS, "employerName", "locationName", "jobUrl", "contractType")
+LANDED_TIMES = ("posted_at", "expires_at", "ingested_at")
 STAGED_COLUMNS = tuple(column for column in STAGING.columns if column != STAGING.row_id)
 
 

@@ -89,7 +89,9 @@ def salary_by_role_seniority(jobs: DataFrame) -> DataFrame:
 
 def salary_quantiles(jobs: DataFrame) -> DataFrame:
     """Estimated pay quantiles by role and work mode, from mergeable sketches."""
-    paid = jobs.select(_label("job_role_category", "role"), _label("work_location_type", "work_mode"), pay().alias("pay"))
+    paid = jobs.select(
+        _label("job_role_category", "role"), _label("work_location_type", "work_mode"), pay().alias("pay")
+    )
     quantiles = F.percentile_approx("pay", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
         paid.dropna(subset="pay")
@@ -151,14 +153,18 @@ def employer_groups(jobs: DataFrame) -> DataFrame:
         .join(roots.withColumnRenamed("high", "employer_id"), "employer_id", "left")
         .select("employer_id", F.coalesce("low", "employer_id").alias("group_id"), "postings")
     )
-    groups = members.groupBy("group_id").agg(F.count("*").alias("group_size"), F.sum("postings").alias("group_postings"))
+    groups = members.groupBy("group_id").agg(
+        F.count("*").alias("group_size"), F.sum("postings").alias("group_postings")
+    )
     return lookup(members, groups, ["group_id"], spread_by=["employer_id"]).select("employer_id", *groups.columns)
 
 
 def location_market(jobs: DataFrame, skills: DataFrame) -> DataFrame:
     """Each place's current jobs and employers, its share of remote or hybrid work, and its top skills."""
     flexible = cleaned("work_location_type", "").isin("remote", "hybrid").cast("int")
-    current = current_rows(jobs, STAGED_JOBS, _label("location_name", "place"), "employer_id", flexible.alias("flexible"))
+    current = current_rows(
+        jobs, STAGED_JOBS, _label("location_name", "place"), "employer_id", flexible.alias("flexible")
+    )
     sizes = current.groupBy("place").agg(
         F.count("*").alias("jobs"),
         F.count_distinct("employer_id").alias("employers"),

@@ -131,7 +131,9 @@ class Profile:
         listed = None if "skill_groups" in parsed.malformed else terms("skill_patterns", None)
         return cls(
             parsed.profile_name,
-            TitleRules(terms("title_include", defaults.titles.include), terms("title_exclude", defaults.titles.exclude)),
+            TitleRules(
+                terms("title_include", defaults.titles.include), terms("title_exclude", defaults.titles.exclude)
+            ),
             defaults.roles if parsed.role_categories is None else roles,
             terms("skill_groups", listed),
             None if parsed.alias_pairs is None else dict(parsed.alias_pairs),
@@ -166,7 +168,9 @@ def _joint_dictionary(profiles: Sequence[Profile], terms: DataFrame, aliases: Da
     return known.select(term, usable.alias("usable"), F.array(*map(skill, profiles)).alias("skills"))
 
 
-def restage(landing: DataFrame, profiles: DataFrame, terms: DataFrame, aliases: DataFrame, defaults: Settings) -> DataFrame:
+def restage(
+    landing: DataFrame, profiles: DataFrame, terms: DataFrame, aliases: DataFrame, defaults: Settings
+) -> DataFrame:
     """The jobs that each profile keeps, with its role category and skills; a text is searched once for all."""
     jobs = with_fields(current_rows(landing, RAW_JOBS, "raw_json"), "raw_json", *TEXT_FIELDS).where(has_text())
     title = field("jobTitle")

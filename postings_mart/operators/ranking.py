@@ -69,7 +69,9 @@ def rank_by_count(rows: DataFrame, count: str, name: str) -> DataFrame:
     return rows.join(F.broadcast(ranks.select(count, F.expr("running_total - tied + 1").alias(name))), count)
 
 
-def exact_median(rows: DataFrame, value: str, within: Sequence[str], name: str, weight: Column | None = None) -> DataFrame:
+def exact_median(
+    rows: DataFrame, value: str, within: Sequence[str], name: str, weight: Column | None = None
+) -> DataFrame:
     """The median of each group's non-null values: the mean of the middle two for an even count."""
     times = F.count("*") if weight is None else F.sum(weight)
     histogram = rows.where(F.col(value).isNotNull()).groupBy(*within, value).agg(times.alias("times"))

@@ -117,7 +117,10 @@ def skill_mentions(postings: DataFrame, dictionary: DataFrame) -> DataFrame:
 
     mentions = F.inline(let(F.split("lowered", r"\."), in_context))
     term, context = F.col("needle"), F.col("context")
-    levels = {"importance_level": IMPORTANCE.level(term, context), "proficiency_level": PROFICIENCY.level(term, context)}
+    levels = {
+        "importance_level": IMPORTANCE.level(term, context),
+        "proficiency_level": PROFICIENCY.level(term, context),
+    }
     found = with_matches(postings, dictionary).select("row_id", *JOB_KEY, mentions)
     return found.withColumns(levels).drop("needle", "context")
 

@@ -13,7 +13,16 @@ from postings_mart.operators.landing import latest_postings
 from postings_mart.operators.lookup import lookup
 from postings_mart.plans.landing import land, quarantine_writes
 from postings_mart.plans.title_model import title_test
-from postings_mart.schemas import BLOCKED_JOBS, FETCH_ORDER, FETCH_RUNS, JOB_DETAILS, JOB_KEY, LANDING, SEARCH_PAGES, Table
+from postings_mart.schemas import (
+    BLOCKED_JOBS,
+    FETCH_ORDER,
+    FETCH_RUNS,
+    JOB_DETAILS,
+    JOB_KEY,
+    LANDING,
+    SEARCH_PAGES,
+    Table,
+)
 from postings_mart.session import side_by_side
 from postings_mart.settings import Settings
 from postings_mart.sources.inputs import Inputs
@@ -38,7 +47,9 @@ def _load_runs(
     details = inputs.read(JOB_DETAILS)
     with warehouse.commit() as commit:
         writes = {
-            "landing": partial(land, commit, latest, details, settings, loaded_at=clock, newer_by=("ingested_at", "run_id")),
+            "landing": partial(
+                land, commit, latest, details, settings, loaded_at=clock, newer_by=("ingested_at", "run_id")
+            ),
             "loads": partial(commit.append, RUN_LOADS.name, admitted.select(*RUN_LOADS.columns).distinct()),
             "runs": partial(commit.append, FINISHED_RUNS.name, runs.select(*FINISHED_RUNS.columns)),
         }

@@ -31,7 +31,8 @@ def delete_expired(warehouse: Warehouse, settings: Settings) -> int:
     if deleted:
         with warehouse.commit() as commit:
             commit.marks.setdefault(last_id_mark(STAGING), last_id)
-            commit.replace(STAGING.name, staged.where(~expired), key=STAGING.key if commit.is_keyed(STAGING.name) else ())
+            key = STAGING.key if commit.is_keyed(STAGING.name) else ()
+            commit.replace(STAGING.name, staged.where(~expired), key=key)
     log.info("deleted %d expired jobs", deleted)
     return deleted
 
@@ -67,4 +68,5 @@ def remove_duplicates(warehouse: Warehouse) -> dict[str, Written]:
     The written files are checked to hold one row per key before they are published.
     """
     with warehouse.commit() as commit:
-        return side_by_side(warehouse.spark, {table.name: partial(_without_duplicates, commit, table) for table in LAYERS})
+        writes = {table.name: partial(_without_duplicates, commit, table) for table in LAYERS}
+        return side_by_side(warehouse.spark, writes)

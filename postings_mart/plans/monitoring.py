@@ -48,4 +48,5 @@ def write_quality_reports(warehouse: Warehouse, *, detailed: bool = True) -> dic
             "report_employers": quality.employer_consistency(layers.staged),
         }
     with warehouse.commit() as commit:
-        return side_by_side(warehouse.spark, {name: partial(_publish, commit, name, rows) for name, rows in reports.items()})
+        writes = {name: partial(_publish, commit, name, report) for name, report in reports.items()}
+        return side_by_side(warehouse.spark, writes)

@@ -7,7 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postings_mart.functions.dates import is_expired
-from postings_mart.operators.features import TEXT_FIELDS, TYPED_FIELDS, eligible, has_text, staging_rows, with_typed_fields
+from postings_mart.operators.features import (
+    LANDED_TIMES,
+    TEXT_FIELDS,
+    TYPED_FIELDS,
+    eligible,
+    has_text,
+    staging_rows,
+    with_typed_fields,
+)
 from postings_mart.operators.json_fields import with_fields
 from postings_mart.operators.profiles import restage
 from postings_mart.operators.skills import job_skill_rows, skill_dictionary
@@ -40,7 +48,7 @@ def dictionary_of(inputs: Inputs) -> DataFrame:
 
 
 def _transformed(snapshot: Snapshot, inputs: Inputs, settings: Settings) -> DataFrame:
-    landing = current_table(snapshot, LANDING, "raw_json", "posted_at", "expires_at", "ingested_at")
+    landing = current_table(snapshot, LANDING, "raw_json", *LANDED_TIMES)
     return staging_rows(eligible(landing, settings.titles), inputs.read(POSTCODE_AREAS), settings)
 
 
@@ -59,7 +67,8 @@ def rebuild_staging(warehouse: Warehouse, inputs: Inputs, settings: Settings) ->
             figures={"last_id": F.max(STAGING.row_id)},
         )
         commit.marks[last_id_mark(STAGING)] = staged.figures["last_id"] or 0
-        unreadable = commit.replace(UNREADABLE_VALUES, staged.rows.where("size(bad_fields) > 0").select(*JOB_KEY, "bad_fields"))
+        bad = staged.rows.where("size(bad_fields) > 0").select(*JOB_KEY, "bad_fields")
+        unreadable = commit.replace(UNREADABLE_VALUES, bad)
     log.info("staged %d jobs", staged.count)
     if unreadable.count:
         log.warning("%d staged jobs have unreadable values; see the table %s", unreadable.count, UNREADABLE_VALUES)
@@ -70,7 +79,9 @@ def merge_jobs(commit: Commit, rows: DataFrame, settings: Settings, *, rewrite:
     """Upsert transformed rows into staging. Expired jobs go in the same write, if the settings say so."""
     expired = is_expired(F.col("expires_at"), settings.now) if settings.sweep_expired else None
     unreadable = {"unreadable": F.count_if(F.size("bad_fields") > 0)}
-    return upsert_table(commit, STAGING, rows, keep=["ingested_at"], delete_where=expired, rewrite=rewrite, figures=unreadable)
+    return upsert_table(
+        commit, STAGING, rows, keep=["ingested_at"], delete_where=expired, rewrite=rewrite, figures=unreadable
+    )
 
 
 def merge_skills(commit: Commit, postings: DataFrame, inputs: Inputs, settings: Settings, *, rewrite: bool) -> Written:
@@ -93,8 +104,11 @@ def upsert_skills(commit: Commit, inputs: Inputs, settings: Settings) -> Written
 def stage(warehouse: Warehouse, inputs: Inputs, settings: Settings) -> dict[str, int]:
     """Bring the staging and skill tables up to date with landing and the rules, both or neither."""
     with warehouse.commit() as commit:
-        steps = {"jobs": upsert_jobs, "skills": upsert_skills}
-        done = side_by_side(warehouse.spark, {name: partial(step, commit, inputs, settings) for name, step in steps.items()})
+        writes = {
+            "jobs": partial(upsert_jobs, commit, inputs, settings),
+            "skills": partial(upsert_skills, commit, inputs, settings),
+        }
+        done = side_by_side(warehouse.spark, writes)
     jobs, skills = done["jobs"].figures, done["skills"].figures
     return {
         "staged": jobs["inserted"] + jobs["updated"],
@@ -125,12 +139,15 @@ def check_landed_values(warehouse: Warehouse, landing: DataFrame) -> DataFrame:
         )
         bad = checked.rows.dropna(subset="raw_json").select("row_id", "bad_fields", "raw_json")
         quarantined = commit.replace(QUARANTINED_POSTINGS, bad)
-    log.info("%d rows lack a title or description; %d have bad values", checked.figures["without_text"], quarantined.count)
+    log.info(
+        "%d rows lack a title or description; %d have bad values", checked.figures["without_text"], quarantined.count
+    )
     return checked.rows.where("has_text").select(*values)
 
 
 def restage_with_profiles(warehouse: Warehouse, inputs: Inputs, settings: Settings) -> Written:
     """Transform landing under every rule profile, into a table that is partitioned by profile."""
     rules = (inputs.read(table) for table in (RULE_PROFILES, SKILL_TERMS, SKILL_ALIASES))
+    restaged = restage(warehouse.read(LANDING.name), *rules, settings)
     with warehouse.commit() as commit:
-        return commit.replace(PROFILE_JOBS, restage(commit.read(LANDING.name), *rules, settings), partition_by="profile_name")
+        return commit.replace(PROFILE_JOBS, restaged, partition_by="profile_name")

@@ -1,7 +1,6 @@
 """Publishing the star schema that reports read."""
 
 import logging
-from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -40,29 +39,31 @@ FOREIGN_KEYS = {
 }
 
 
-def check_fact_keys(tables: Snapshot) -> Mapping[str, int]:
+def check_fact_keys(tables: Snapshot) -> dict[str, int]:
     """The fact rows without a key, by dimension. Raises if a fact has a key that its dimension lacks."""
-    used, defined = [], []
+    stacks, unmatched = [], {}
     for fact, keys in FOREIGN_KEYS.items():
-        columns = tables.read(fact).selectExpr(*(f"bigint({key}) AS {dimension}" for key, dimension in keys.items()))
-        used.append(columns.unpivot([], None, "dimension", "key"))
-        defined += [tables.read(dimension).selectExpr(f"'{dimension}'", f"bigint({key})") for key, dimension in keys.items()]
+        used = tables.read(fact).selectExpr(*(f"bigint({key}) AS {dimension}" for key, dimension in keys.items()))
+        stacks.append(used.unpivot([], None, "dimension", "key").withColumn("in_fact", F.lit(True)))
+        for key, dimension in keys.items():
+            stacks.append(tables.read(dimension).selectExpr(f"'{dimension}'", f"bigint({key})", "false"))
+            unmatched[dimension] = 0
 
-    uses = reduce(DataFrame.union, used).withColumn("is_use", F.lit(True))
     found = (
-        uses.union(reduce(DataFrame.union, defined).withColumn("is_use", F.lit(False)))
+        reduce(DataFrame.union, stacks)
         .groupBy("dimension", "key")
-        .agg(F.count_if("is_use").alias("uses"), F.bool_and("is_use").alias("undefined"))
+        .agg(F.count_if("in_fact").alias("uses"), F.bool_and("in_fact").alias("undefined"))
         .groupBy("dimension")
-        .agg(F.expr("sum(IF(key IS NULL, uses, 0)) AS unmatched"), F.expr("count_if(undefined AND key IS NOT NULL) AS dangling"))
+        .agg(
+            F.expr("sum(IF(key IS NULL, uses, 0)) AS unmatched"),
+            F.expr("count_if(undefined AND key IS NOT NULL) AS dangling"),
+        )
         .collect()
     )
     dangling = {row.dimension: row.dangling for row in found if row.dangling}
     if dangling:
         raise RuntimeError(f"facts use keys that their dimensions lack: {dangling}")
-    return {dimension: 0 for keys in FOREIGN_KEYS.values() for dimension in keys.values()} | {
-        row.dimension: row.unmatched for row in found
-    }
+    return unmatched | {row.dimension: row.unmatched for row in found}
 
 
 def build_star_schema(source: Snapshot, target: Warehouse, settings: Settings) -> DataFrame:
@@ -80,7 +81,8 @@ def build_star_schema(source: Snapshot, target: Warehouse, settings: Settings) -
     } | dimensions.all_dimensions(jobs, keys)
 
     with target.commit() as commit:
-        written = side_by_side(target.spark, {name: partial(commit.replace, name, rows) for name, rows in tables.items()})
+        writes = {name: partial(commit.replace, name, rows) for name, rows in tables.items()}
+        written = side_by_side(target.spark, writes)
         checks = side_by_side(target.spark, {"unmatched": partial(check_fact_keys, commit), "staged": jobs.count})
         if written["fact_jobs"].count != checks["staged"]:
             raise RuntimeError(f"fact_jobs has {written['fact_jobs'].count} rows for {checks['staged']} staged rows")

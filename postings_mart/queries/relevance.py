@@ -32,7 +32,8 @@ def title_model_score(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     model = load_or_train(trial_warehouse(inputs), *_examples(inputs))
     titles = inputs.read_spread(RAW_JOBS).select("row_id", "title").where("title != ''")
-    return titles.withColumn("confidence", model.confidence("title")).withColumn("is_relevant", F.col("confidence") >= 0.5)
+    scored = titles.withColumn("confidence", model.confidence("title"))
+    return scored.withColumn("is_relevant", F.col("confidence") >= 0.5)
 
 
 def title_model_retrain(
@@ -66,7 +67,8 @@ def classifier_admission(spark: SparkSession, data_dir: str, settings: Settings
         .where("title != ''")
         .withColumns({"confidence": confidence, "rules_keep": is_kept("title", settings.titles)})
         .withColumn("model_keeps", F.coalesce(F.col("confidence") >= settings.title_threshold, "rules_keep"))
-        .selectExpr(*POSTING_KEY, "job_id", "confidence", "model_keeps", "rules_keep", "model_keeps AND rules_keep AS both_keep")
+        .withColumn("both_keep", F.col("model_keeps") & F.col("rules_keep"))
+        .select(*POSTING_KEY, "job_id", "confidence", "model_keeps", "rules_keep", "both_keep")
     )
 
 

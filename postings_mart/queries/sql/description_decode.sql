@@ -9,7 +9,8 @@ WITH texts AS {{landed_texts}}, pieces AS (
 ), decoded_pieces AS (
     SELECT row_id, piece_no, regexp_extract(piece, '^#(\d+|[xX][0-9a-fA-F]+);?') AS number,
            CASE WHEN piece_no = 1 THEN piece
-                WHEN number != '' THEN chr(replace(lower(trim(number, '#;')), 'x', '0x')::INT) || piece[len(number) + 1:]
+                WHEN number != '' THEN chr(replace(lower(trim(number, '#;')), 'x', '0x')::INT)
+                    || piece[len(number) + 1:]
                 ELSE coalesce(replaced, '&' || piece) END AS text
     FROM pieces LEFT JOIN named USING (row_id, piece_no)
 )

@@ -1,5 +1,6 @@
 WITH cues AS (
-    SELECT row_id, lower(posting ->> 'contractType') AS given_contract, full_time AS given_full, part_time AS given_part,
+    SELECT row_id, lower(posting ->> 'contractType') AS given_contract, full_time AS given_full,
+           part_time AS given_part,
            CASE WHEN regexp_matches(wording, 'permanent|perm (role|position|basis)') THEN 'permanent'
                 WHEN regexp_matches(wording, 'fixed[ -]term|ftc') THEN 'fixed term'
                 WHEN regexp_matches(wording, 'contract (role|position|basis)|on contract') THEN 'contract'

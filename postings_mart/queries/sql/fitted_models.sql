@@ -1,6 +1,7 @@
 -- One model for each `model` of the enclosing query's `training` documents.
 WITH titles AS (SELECT title FROM training), counted AS (
-    SELECT * FROM (SELECT *, count(*) OVER (PARTITION BY model) AS n FROM training) JOIN {{term_occurrences}} USING (title)
+    SELECT * FROM (SELECT *, count(*) OVER (PARTITION BY model) AS n FROM training)
+    JOIN {{term_occurrences}} USING (title)
 ), vocabulary AS (
     SELECT model, term, count(*) AS doc_count, ln((1 + n) / (1 + count(*))) + 1 AS idf
     FROM counted

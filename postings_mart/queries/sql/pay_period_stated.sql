@@ -4,7 +4,8 @@ WITH rates AS (
                regexp_extract(
                    wording,
                    '(?:^|[^\pL\pN_])p?(\d+(?:,\d{3})*\.?\d*)'
-                   || '(?:[\s\pZ]*(?:per[\s\pZ]*hour|ph(?:[^\pL\pN_]|$)|p/h|/hour|hourly)|[.\s\pZ][\s\pZ]*hour[\s\pZ]*rate)',
+                   || '(?:[\s\pZ]*(?:per[\s\pZ]*hour|ph(?:[^\pL\pN_]|$)|p/h|/hour|hourly)'
+                   || '|[.\s\pZ][\s\pZ]*hour[\s\pZ]*rate)',
                    1
                ),
                regexp_extract(

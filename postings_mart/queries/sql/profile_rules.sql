@@ -16,7 +16,8 @@ WITH typed_in AS (
     FROM (SELECT *, [{{stripped_text}} FOR text IN string_split(lower(typed), ',')] AS parts FROM settings)
     WHERE NOT is_json AND NOT uses_default
 ), pairs AS (
-    SELECT *, [{{stripped_text}} FOR text IN [left(item, strpos(item, '->') - 1), item[strpos(item, '->') + 2:]]] AS sides
+    SELECT *, [{{stripped_text}} FOR text IN [left(item, strpos(item, '->') - 1), item[strpos(item, '->') + 2:]]]
+               AS sides
     FROM items
     WHERE setting = 'alias_pairs' AND contains(item, '->')
 ), grouped AS (

@@ -6,7 +6,8 @@ WITH titles AS (
 ), listed AS (
     SELECT profile_name, unnest(if(uses_default, (SELECT list(term) FROM skill_terms), [term])) AS term FROM chosen
 ), dictionary AS (
-    SELECT l.profile_name, lower(l.term) AS needle, coalesce(if(alias_pairs != '', own.target, canonical), l.term) AS skill
+    SELECT l.profile_name, lower(l.term) AS needle,
+           coalesce(if(alias_pairs != '', own.target, canonical), l.term) AS skill
     FROM listed l
     JOIN rule_profiles p ON l.profile_name = p.profile_name
     LEFT JOIN own ON own.profile_name = l.profile_name AND own.setting = 'alias_pairs' AND own.term = l.term

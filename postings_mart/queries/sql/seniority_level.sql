@@ -9,7 +9,8 @@ WITH found AS (
                 WHEN regexp_matches(text, '[^\pL\pN_](junior|jr|graduate|grad|associate)[^\pL\pN_]') THEN 'junior'
                 WHEN regexp_matches(text, '[^\pL\pN_](entry.?level|trainee|intern|apprentice)[^\pL\pN_]') THEN 'entry'
            END AS by_title,
-           TRY_CAST(regexp_extract(wording, '(\d+)\+?[\s\pZ]*(years?|yrs?)[\s\pZ]+(of[\s\pZ]+)?experience', 1) AS DOUBLE)
+           TRY_CAST(regexp_extract(wording, '(\d+)\+?[\s\pZ]*(years?|yrs?)[\s\pZ]+(of[\s\pZ]+)?experience', 1)
+               AS DOUBLE)
                AS asked
     FROM {{landed_texts}}
 )

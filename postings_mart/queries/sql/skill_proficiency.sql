@@ -11,6 +11,7 @@ SELECT row_id, term, skill,
             || '|solid (knowledge|understanding|experience) ((of|in|with) )?'
             || '|strong ((skills?|knowledge|understanding) )?((in|with|of) )?|experience ((with|in|using) )?'
             || '|knowledge of )<S>'],
-           ['basic', '((basic|fundamental)[^.]{0,50}|familiarit(y|ies) ((with|in) )?|(exposure to|understanding of) )<S>']
+           ['basic',
+            '((basic|fundamental)[^.]{0,50}|familiarit(y|ies) ((with|in) )?|(exposure to|understanding of) )<S>']
        ] IF regexp_matches(text, replace(level[2], '<S>', literal))][1], 'unknown') AS proficiency_level
 FROM {{term_mentions}}

@@ -2,7 +2,8 @@
 WITH tidy AS (
     SELECT row_id, {{stripped_text}} AS place, upper(place) AS capitals,
            regexp_matches(capitals, 'REMOTE|WORK FROM HOME|WFH|HYBRID|FLEXIBLE') AS is_remote,
-           len(capitals) BETWEEN 5 AND 8 AND regexp_matches(capitals, '\p{Nd}') AND regexp_matches(capitals, '\pL') AS is_code
+           len(capitals) BETWEEN 5 AND 8 AND regexp_matches(capitals, '\p{Nd}') AND regexp_matches(capitals, '\pL')
+               AS is_code
     FROM places
 ), cities AS (
     SELECT row_id, arg_max(city, len(area_prefix)) AS city

@@ -1,7 +1,8 @@
 SELECT row_id,
        CASE WHEN regexp_matches(
                 wording,
-                '(^|[^\pL\pN_])(hybrid|\d+[\s\pZ]*days?[\s\pZ]+((in|at|in the|per)[\s\pZ]+(the )?office|remote|home|wfh)'
+                '(^|[^\pL\pN_])(hybrid'
+                || '|\d+[\s\pZ]*days?[\s\pZ]+((in|at|in the|per)[\s\pZ]+(the )?office|remote|home|wfh)'
                 || '|flexible[\s\pZ]+work(ing)?|part.?remote|combination of (remote|home) and office'
                 || '|remotely or on.?site|on.?site or remotely|office and remote|remote and office)([^\pL\pN_]|$)'
             ) THEN 'hybrid'

@@ -12,7 +12,8 @@ def _html_entities() -> str:
     listed = " ".join(f"{name}={'+'.join(str(ord(c)) for c in characters)}" for name, characters in html5.items())
     return f"""
         SELECT split_part(entity, '=', 1) AS name,
-               array_to_string([chr(code::INT) FOR code IN string_split(split_part(entity, '=', 2), '+')], '') AS characters
+               array_to_string([chr(code::INT) FOR code IN string_split(split_part(entity, '=', 2), '+')], '')
+                   AS characters
         FROM (SELECT unnest(string_split('{listed}', ' ')) AS entity)
     """
 

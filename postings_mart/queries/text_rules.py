@@ -48,7 +48,8 @@ def role_category(spark: SparkSession, data_dir: str, settings: Settings = FIXED
 
 def seniority_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seniority from the title, else from the years of experience asked for."""
-    found = _landed(spark, data_dir).withColumn("found", titles.seniority(field("jobTitle"), features.posting_wording()))
+    level = titles.seniority(field("jobTitle"), features.posting_wording())
+    found = _landed(spark, data_dir).withColumn("found", level)
     return found.selectExpr("row_id", "found.value AS seniority_level", "found.rule AS basis")
 
 
@@ -70,7 +71,8 @@ def employment_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def standard_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location with remote notes under one label and postcodes under their city."""
     inputs = Inputs(spark, data_dir)
-    located = with_standard_location(inputs.read(RAW_JOBS), F.col("location_name"), inputs.read(POSTCODE_AREAS), ["row_id"])
+    landing, areas = inputs.read(RAW_JOBS), inputs.read(POSTCODE_AREAS)
+    located = with_standard_location(landing, F.col("location_name"), areas, ["row_id"])
     return located.select("row_id", "standard_name", "rule")
 
 
@@ -91,7 +93,8 @@ def salary_range_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def salary_single_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-sided or headline salary that a description states, and the rule that found it."""
     amount = let(F.lower("decoded"), lambda lowered: salary.stated_amount(F.col("decoded"), lowered))
-    return _decoded(spark, data_dir).withColumn("found", amount).selectExpr("row_id", "found.rule", "found.value AS amount")
+    found = _decoded(spark, data_dir).withColumn("found", amount)
+    return found.selectExpr("row_id", "found.rule", "found.value AS amount")
 
 
 def salary_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +110,8 @@ def salary_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pay_period_stated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pay period that a posting states in words."""
-    return _landed(spark, data_dir).select("row_id", let(features.posting_wording(), stated_period).alias("stated_period"))
+    period = let(features.posting_wording(), stated_period)
+    return _landed(spark, data_dir).select("row_id", period.alias("stated_period"))
 
 
 def pay_period(spark: SparkSession, data_dir: str, settings: Settings = FIXED) -> DataFrame:
@@ -117,7 +121,8 @@ def pay_period(spark: SparkSession, data_dir: str, settings: Settings = FIXED) -
 
 def annual_salary(spark: SparkSession, data_dir: str, settings: Settings = FIXED) -> DataFrame:
     """Pay as quoted and as a yearly amount; the description stands in where the board gives none."""
-    return _paid(spark, data_dir, settings).select("row_id", "salary_type", "base_min", "base_max", "salary_min", "salary_max")
+    paid = _paid(spark, data_dir, settings)
+    return paid.select("row_id", "salary_type", "base_min", "base_max", "salary_min", "salary_max")
 
 
 def skill_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from postings_mart.functions.basics import let
 from postings_mart.functions.descriptions import needs_detail
 from postings_mart.functions.json_values import canonical_json, content_hash
 from postings_mart.functions.text import or_empty, stripped
-from postings_mart.operators.admission import TITLE_FIELDS, apply_blocklist, screen
+from postings_mart.operators.admission import TITLE_FIELDS, screen
 from postings_mart.operators.enrichment import own_text
 from postings_mart.operators.json_fields import field
 from postings_mart.operators.landing import latest_postings
@@ -56,8 +56,7 @@ def upsert_landing(warehouse: Warehouse, pages: DataFrame, inputs: Inputs, setti
     names, keeps_title = settings.fields, title_test(warehouse, inputs, settings)
 
     def step(commit: Commit, passed: DataFrame) -> None:
-        judged = apply_blocklist(latest_postings(passed).withColumn("verdict", F.lit("passed")), inputs.read(BLOCKED_JOBS))
-        latest = materialized(judged.where("verdict = 'admitted'"))
+        latest = materialized(latest_postings(passed).join(inputs.read(BLOCKED_JOBS), "job_id", "left_anti"))
         details = inputs.read(JOB_DETAILS).join(latest, list(JOB_KEY), "left_semi")
         land(commit, latest, details, settings, newer_by=FETCH_ORDER)
 

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from postings_mart.operators.dedup import current_rows
-from postings_mart.operators.features import eligible, staging_rows
+from postings_mart.operators.features import LANDED_TIMES, eligible, staging_rows
 from postings_mart.operators.json_fields import FIELDS
 from postings_mart.plans.staging import merge_jobs, merge_skills
 from postings_mart.schemas import JOB_KEY, JOB_SKILLS, LANDING, POSTCODE_AREAS, STAGING, Table
@@ -25,10 +25,15 @@ def stage_batch(inputs: Inputs, settings: Settings, commit: Commit, postings: Da
     postings = materialized(postings)
     key = list(JOB_KEY)
     known = commit.read(STAGED_VERSIONS.name).join(postings.select(*key).distinct(), key, "left_semi")
-    newer = current_rows(postings, LANDING).join(known, key, "left").where("staged_row_id IS NULL OR row_id > staged_row_id")
+    latest = current_rows(postings, LANDING).join(known, key, "left")
+    newer = latest.where("staged_row_id IS NULL OR row_id > staged_row_id")
     versions = newer.selectExpr(*key, "row_id AS staged_row_id")
+
+    def stage_jobs() -> None:
+        merge_jobs(commit, staging_rows(newer, inputs.read(POSTCODE_AREAS), settings), settings, rewrite=False)
+
     writes = {
-        "jobs": lambda: merge_jobs(commit, staging_rows(newer, inputs.read(POSTCODE_AREAS), settings), settings, rewrite=False),
+        "jobs": stage_jobs,
         "skills": partial(merge_skills, commit, postings, inputs, settings, rewrite=False),
         "versions": partial(commit.merge, STAGED_VERSIONS.name, versions, key),
     }
@@ -37,5 +42,5 @@ def stage_batch(inputs: Inputs, settings: Settings, commit: Commit, postings: Da
 
 def upsert_staging(warehouse: Warehouse, landed: DataFrame, inputs: Inputs, settings: Settings) -> None:
     """Transform landing rows as they arrive. Of a job's eligible rows the greatest id wins, in any order."""
-    postings = eligible(landed, settings.titles).select(*JOB_KEY, "row_id", "posted_at", "expires_at", "ingested_at", FIELDS)
+    postings = eligible(landed, settings.titles).select(*JOB_KEY, "row_id", *LANDED_TIMES, FIELDS)
     drain(warehouse, [STAGING, JOB_SKILLS, STAGED_VERSIONS], postings, partial(stage_batch, inputs, settings))

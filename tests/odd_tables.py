@@ -21,24 +21,27 @@ TITLES = [
     "Trainee Data Analyst", "Database Admin", "Big-Dataé Chef", "Data  Protection Lead", "𝐀data nurse", "", " ", None,
 ]
 PLACES = [
-    "London", " london ", "st-orlen o'tarrow", "QA1 2BC", "qb12cd", "QA9", "Q9 9ZZ", "ZZ1 1AA", "Quay 12", "Work from Home",
-    "\xa0Évren (hybrid)\n", "WFH 123", "a|b", "a", "", None,
+    "London", " london ", "st-orlen o'tarrow", "QA1 2BC", "qb12cd", "QA9", "Q9 9ZZ", "ZZ1 1AA", "Quay 12",
+    "Work from Home", "\xa0Évren (hybrid)\n", "WFH 123", "a|b", "a", "", None,
 ]
 PHRASES = [
-    "Salary: £40,000 - £50,000", "£40-50k", "between £30k and £35K", "from 20000 up to 25000", "Pay £45 000 to £50 000",
-    "up to £50000", "up to 25 days", "from 45k", "- £75,000", "/ £0k", "&pound;62,000", "&#163;61k", "&#xA3;9,999",
-    "£80,000 in 2 weeks", "&amp;pound;70000", "£&nbsp;33,000&ndash;£34,000", "&poundx &unknown; R&D", "salary 0 - 0",
-    "£12.50 per hour", "£6,000 per day", "day rate £450", "900pw", "p3,000 pcm", "x/month 2", "ph£20", "per annum", "P.A.",
-    "200.5", "50.5", "GBP", "10+ years of experience", "3\xa0yrs experience", "1 year experience", "hybrid",
-    "2 days in the office", "remote role", "home\nbased", "on-site", "based in 3 places", "based at Évren", "permanent",
-    "part-time", "FTC", "contract role", "interim", "full time", "Essential\n skills: SQL and node.js", "python is required",
-    "ideally some nosql", "bonus points for C++17", "c++ would be a plus", "expert in Émberflow", "sql tuning at an advanced",
-    "working knowledge of marrow", "exposure to marrowdb", "𝐀python", "R and Go", "🚲" * 9, "数据组", "and so on " * 12, ".", ".",
+    "Salary: £40,000 - £50,000", "£40-50k", "between £30k and £35K", "from 20000 up to 25000",
+    "Pay £45 000 to £50 000", "up to £50000", "up to 25 days", "from 45k", "- £75,000", "/ £0k", "&pound;62,000",
+    "&#163;61k", "&#xA3;9,999", "£80,000 in 2 weeks", "&amp;pound;70000", "£&nbsp;33,000&ndash;£34,000",
+    "&poundx &unknown; R&D", "salary 0 - 0", "£12.50 per hour", "£6,000 per day", "day rate £450", "900pw",
+    "p3,000 pcm", "x/month 2", "ph£20", "per annum", "P.A.", "200.5", "50.5", "GBP", "10+ years of experience",
+    "3\xa0yrs experience", "1 year experience", "hybrid", "2 days in the office", "remote role", "home\nbased",
+    "on-site", "based in 3 places", "based at Évren", "permanent", "part-time", "FTC", "contract role", "interim",
+    "full time", "Essential\n skills: SQL and node.js", "python is required", "ideally some nosql",
+    "bonus points for C++17", "c++ would be a plus", "expert in Émberflow", "sql tuning at an advanced",
+    "working knowledge of marrow", "exposure to marrowdb", "𝐀python", "R and Go", "🚲" * 9, "数据组", "and so on " * 12,
+    ".", ".",
 ]
 ENDINGS = ["", "", "...", "…", " Read MORE", " already", "\xa0 "]
 DATES = [
-    "2026-03-20", "20260401", "1/4/2026", "2026-03-15T00:00Z", "2026-03-14 23:30-01:00", "2026-03-18T10:00:00.1234567+02:00",
-    "2026-03-14T23:59:59", "10/03/2026", "31/02/2026", "2026", "2026-03", " 1/4/2026", "2026-03-20\n", "soon", "", None,
+    "2026-03-20", "20260401", "1/4/2026", "2026-03-15T00:00Z", "2026-03-14 23:30-01:00",
+    "2026-03-18T10:00:00.1234567+02:00", "2026-03-14T23:59:59", "10/03/2026", "31/02/2026", "2026", "2026-03",
+    " 1/4/2026", "2026-03-20\n", "soon", "", None,
 ]
 AMOUNTS = [None, None, None, 0, 12.5, 400, 5000.5, 45000.0, "52000", " 1e3 ", "£9", "", -5, "1e999", True]
 SKILLS = ["sql", "SQL", " sql ", "python", "Python", "nosql", "émberflow", "marrowdb", "zebra", "all", "", " "]
@@ -157,7 +160,20 @@ def _write_rules(folder: Path) -> None:
     def write(table: schemas.Table, rows: list[tuple]) -> None:
         write_table(folder, table, [dict(zip(table.columns, row)) for row in rows])
 
-    terms = ["SQL", "python", "r", "c++", "node.js", "sql", "sql tuning", "nosql", "marrow", "marrowdb", "émberflow", "python"]
+    terms = [
+        "SQL",
+        "python",
+        "r",
+        "c++",
+        "node.js",
+        "sql",
+        "sql tuning",
+        "nosql",
+        "marrow",
+        "marrowdb",
+        "émberflow",
+        "python",
+    ]
     write(schemas.SKILL_TERMS, [(n, "languages" if n < 5 else "stores", term) for n, term in enumerate(terms)])
     write(schemas.SKILL_ALIASES, [("marrow", "marrowdb"), ("node.js", "nodejs"), ("nodejs", "js"), ("py", "python")])
     write(schemas.POSTCODE_AREAS, [("Q", "Faldmouth"), ("QA", "Drovwick"), ("QA1", "Veltrum"), ("W", "Ixnmere")])
@@ -167,7 +183,8 @@ def _write_rules(folder: Path) -> None:
             ("plain", None, None, None, None, None, None),
             ("", "", " Chef,\xa0nurse ,,", "", "", "", ""),
             ("own", "DATA,(ml),data", " , ", '{"a": ["Python", "go"], "b": ["Python", "marrow"], "c": []}', "nosql",
-             "marrow->x, no arrow,MARROW -> y->z,->w", '{"Last": ["engineer"], "Capital": ["Analyst"], "First": ["data"]}'),
+             "marrow->x, no arrow,MARROW -> y->z,->w",
+             '{"Last": ["engineer"], "Capital": ["Analyst"], "First": ["data"]}'),
             ("listed", None, None, None, " SQL,c++,r", None, "[]"),
             ("broken", "bi", None, '{"a": ["sql"', "nosql", "no arrow", '{"a": ["data", 1]}'),
             ("hollow", None, None, "{}", "sql", None, '{"a": null}'),
@@ -188,7 +205,8 @@ def write_odd_tables(folder: Path, seed: int = 1) -> None:
         }
         for run_id in range(1, 15)
     ]
-    asked = [(1, page_no) for page_no in range(1, 32)] + [(run, page_no) for run in range(3, 16) for page_no in range(4)]
+    asked = [(1, page_no) for page_no in range(1, 32)]
+    asked += [(run, page_no) for run in range(3, 16) for page_no in range(4)]
     delivered = random.sample(asked, 76) + random.choices(asked, k=14)
     details = [
         _job(random)

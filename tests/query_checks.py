@@ -13,7 +13,12 @@ from pyspark.sql import SparkSession
 from postings_mart.cli import QUERIES
 from tests.support import assert_same_rows, rows_of, stated, without
 
-DETAIL_FIELDS = {"contractType": "contract_type", "fullTime": "full_time", "partTime": "part_time", "salaryType": "salary_type"}
+DETAIL_FIELDS = {
+    "contractType": "contract_type",
+    "fullTime": "full_time",
+    "partTime": "part_time",
+    "salaryType": "salary_type",
+}
 
 
 def _hash(posting: dict) -> str:
@@ -63,7 +68,9 @@ def _posting_changes(rows: list[dict], folder: Path) -> None:
 
 def _landing_load(rows: list[dict], folder: Path) -> None:
     kept = {row["page_id"] for row in stated("page_window", folder)}
-    admitted = [row for row in stated("shaped_postings", folder) if row["verdict"] == "admitted" and row["page_id"] in kept]
+    admitted = [
+        row for row in stated("shaped_postings", folder) if row["verdict"] == "admitted" and row["page_id"] in kept
+    ]
     stored = {job: row["content_hash"] for job, row in _by_job(stated("current_landing", folder)).items()}
     hashes = stored | _latest_merged_hashes(admitted, folder)
     expected = [row | {"content_hash": hashes[job]} for job, row in _by_job(stated("loaded_landing", folder)).items()]

@@ -29,7 +29,11 @@ def test_bad_settings_are_refused(capsys, arguments, complaint):
 
 def test_from_pages_to_an_exported_fact(spark, tmp_path, capsys):
     write_table(tmp_path, FETCH_RUNS, [run(1)])
-    write_table(tmp_path, SEARCH_PAGES, [page(1, posting(1, "Chef", minimumSalary=3000, jobDescription="£3,000 pcm"), posting(2))])
+    write_table(
+        tmp_path,
+        SEARCH_PAGES,
+        [page(1, posting(1, "Chef", minimumSalary=3000, jobDescription="£3,000 pcm"), posting(2))],
+    )
     shared = ["--warehouse", str(tmp_path / "warehouse"), "--now", "2026-03-15T00:00Z"]
     rules = ["--include", " Chef,cook", "--periods-per-year", '{"per month": 12}', "--no-monitor"]
 
@@ -39,7 +43,9 @@ def test_from_pages_to_an_exported_fact(spark, tmp_path, capsys):
     assert len(json.loads(capsys.readouterr().out)) == 17
     main(["export", "fact_jobs", *shared, "--output", str(tmp_path / "fact"), "--format", "csv"])
 
-    (row,) = (row for path in (tmp_path / "fact").glob("*.csv") for row in csv.DictReader(path.read_text().splitlines()))
+    (row,) = (
+        row for path in (tmp_path / "fact").glob("*.csv") for row in csv.DictReader(path.read_text().splitlines())
+    )
     assert (row["job_title"], row["salary_min"]) == ("Chef", "36000.0")
 
     main(["sql", "SELECT d.salary_type FROM fact_jobs JOIN dim_salarytype d USING (salarytype_key)", *shared])

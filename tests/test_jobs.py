@@ -14,7 +14,16 @@ from postings_mart.plans import backfill, landing, maintenance, monitoring, stag
 from postings_mart.plans.daily import RUN_LOG, daily_ingest
 from postings_mart.plans.publishing import adopt_tables
 from postings_mart.queries.context import FIXED
-from postings_mart.schemas import FETCH_RUNS, JOB_DETAILS, JOB_SKILLS, LAYERS, RAW_JOBS, REJECTED_TITLES, SEARCH_PAGES, STAGED_JOBS
+from postings_mart.schemas import (
+    FETCH_RUNS,
+    JOB_DETAILS,
+    JOB_SKILLS,
+    LAYERS,
+    RAW_JOBS,
+    REJECTED_TITLES,
+    SEARCH_PAGES,
+    STAGED_JOBS,
+)
 from postings_mart.settings import FieldNames, TitleRules
 from postings_mart.sources import files
 from postings_mart.sources.inputs import Inputs
@@ -80,7 +89,13 @@ def test_two_days_from_nothing_with_the_starter_rules(spark, warehouse, tmp_path
     monday = feed(
         spark,
         tmp_path / "monday",
-        page(1, posting(1, locationName="B11 1AD"), posting(2, expirationDate="15/03/2026"), posting(3, "Chef"), posting(None)),
+        page(
+            1,
+            posting(1, locationName="B11 1AD"),
+            posting(2, expirationDate="15/03/2026"),
+            posting(3, "Chef"),
+            posting(None),
+        ),
         page(2, http_status=503),
     )
     quiet = replace(FIXED, monitor=False)
@@ -117,7 +132,9 @@ def test_json_page_files_of_a_board_with_its_own_field_names(spark, warehouse, t
     delivered = page(1, fetched="2026-03-10T01:02:03.456789", body_json=json.dumps({"hits": [content], "found": 1}))
     inputs.write(SEARCH_PAGES, frame(spark, SEARCH_PAGES, [delivered]), "json")
     write_table(tmp_path, FETCH_RUNS, [run(1)])
-    write_table(tmp_path, JOB_DETAILS, [{"call_id": 1, "source_name": "board_a", "job_id": "9", "job_description": "Full"}])
+    write_table(
+        tmp_path, JOB_DETAILS, [{"call_id": 1, "source_name": "board_a", "job_id": "9", "job_description": "Full"}]
+    )
 
     names = FieldNames(results="hits", total="found", job_id="job.no", expires="ends")
     landing.load_landing(warehouse, inputs, replace(FIXED, fields=names, enrich=False))

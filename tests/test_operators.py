@@ -21,7 +21,10 @@ ROWS = 3000
 def skewed(as_if_large):
     """Half of the rows have the key 0 and a tenth have none."""
     random = Random(3)
-    rows = [(n, random.choice([0] * 5 + [None] + random.sample(range(1, 200), 4)), random.randrange(500)) for n in range(ROWS)]
+    rows = [
+        (n, random.choice([0] * 5 + [None] + random.sample(range(1, 200), 4)), random.randrange(500))
+        for n in range(ROWS)
+    ]
     return rows, as_if_large.createDataFrame(rows, "id int, key int, amount int").checkpoint()
 
 
@@ -31,7 +34,8 @@ def largest_partition(rows) -> int:
 
 def test_keep_latest_keeps_the_nulls_of_the_last_row(spark):
     rows = spark.createDataFrame([("a", 1, "old"), ("a", 2, None), ("b", 1, "only")], "key string, no int, text string")
-    assert sorted(keep_latest(rows, ["key"], ["no"], copies=F.count("*")).collect()) == [("a", 2, None, 2), ("b", 1, "only", 1)]
+    latest = keep_latest(rows, ["key"], ["no"], copies=F.count("*"))
+    assert sorted(latest.collect()) == [("a", 2, None, 2), ("b", 1, "only", 1)]
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
@@ -71,7 +75,9 @@ def test_running_totals_carry_across_slices(skewed):
 def test_row_numbers_follow_a_global_order(skewed):
     listed, rows = skewed
     found = row_numbers(rows, "place", [F.desc("amount"), "id"]).select("place", "id").collect()
-    assert sorted(found) == [(place, row[0]) for place, row in enumerate(sorted(listed, key=lambda r: (-r[2], r[0])), 1)]
+    assert sorted(found) == [
+        (place, row[0]) for place, row in enumerate(sorted(listed, key=lambda r: (-r[2], r[0])), 1)
+    ]
 
 
 def test_ties_share_a_rank(skewed):
@@ -90,7 +96,9 @@ def test_medians_are_exact(skewed):
 def test_upsert_actions(spark):
     shape = "id bigint, key string, text string, first_seen int, version int"
     stored = spark.createDataFrame([(1, "kept", "a", 1, 1), (2, "set", "b", 1, None), (3, "late", "c", 1, 5)], shape)
-    updates = spark.createDataFrame([(None, "set", None, 2, 2), (None, "late", "x", 2, 4), (None, "new", "d", 2, 2)], shape)
+    updates = spark.createDataFrame(
+        [(None, "set", None, 2, 2), (None, "late", "x", 2, 4), (None, "new", "d", 2, 2)], shape
+    )
     merged = upsert(stored, updates, ["key"], keep=["first_seen"], newer_by=["version"], row_id="id", last_id=3)
 
     *old, new = sorted(merged.collect())

@@ -68,7 +68,9 @@ def test_a_late_page_does_not_overwrite_newer_content(warehouse, inbox, deliver)
 
 
 def test_a_swept_job_keeps_its_skills_and_is_not_brought_back_by_an_older_version(warehouse, inbox, deliver):
-    first = deliver(RAW_JOBS, landed(5, posting(1), "2026-03-01"), landed(6, posting(2), "2026-03-16"), landed(7, posting(3)))
+    first = deliver(
+        RAW_JOBS, landed(5, posting(1), "2026-03-01"), landed(6, posting(2), "2026-03-16"), landed(7, posting(3))
+    )
     staging.upsert_staging(warehouse, first, inbox, FIXED)
     assert contents(warehouse, STAGED_JOBS.name, "job_id") == [("2",), ("3",)]
 
@@ -84,7 +86,9 @@ def test_a_repeat_is_suppressed_after_a_restart_and_changed_content_passes(wareh
     pages.suppress_repeats(warehouse, deliver(SEARCH_PAGES, page(1, posting(1), posting(1), posting(2))), FIXED)
     forget_last_batch(warehouse)
     reordered = dict(reversed(posting(1).items()))
-    pages.suppress_repeats(warehouse, deliver(SEARCH_PAGES, page(2, reordered, posting(2, "BI"), fetched="2020-01-01")), FIXED)
+    pages.suppress_repeats(
+        warehouse, deliver(SEARCH_PAGES, page(2, reordered, posting(2, "BI"), fetched="2020-01-01")), FIXED
+    )
     assert contents(warehouse, pages.POSTING_VERSIONS, "job_id") == [("1",), ("2",), ("2",)]
 
 
@@ -97,7 +101,10 @@ def test_detail_answers_match_within_a_day_whichever_side_comes_first(warehouse,
     too_early, just_in_time, too_late = "2026-03-10T11:59:59", "2026-03-11T12:00", "2026-03-11T12:00:00.000001"
     for arrived, answers in (
         (page(1, posting(1), fetched=noon), [answer(1, "2", noon), answer(2, "1", too_early)]),
-        (page(2, posting(2), fetched=noon), [answer(1, "2", noon), answer(3, "1", just_in_time), answer(4, "1", too_late)]),
+        (
+            page(2, posting(2), fetched=noon),
+            [answer(1, "2", noon), answer(3, "1", just_in_time), answer(4, "1", too_late)],
+        ),
     ):
         sides = deliver(SEARCH_PAGES, arrived), deliver(JOB_DETAILS, *answers)
         pages.match_details(warehouse, *sides, FIXED, max_lateness=max_lateness)
@@ -107,9 +114,16 @@ def test_detail_answers_match_within_a_day_whichever_side_comes_first(warehouse,
 @pytest.mark.parametrize(("max_lateness", "on_first_day"), [(None, 2), (timedelta(days=3), 1)])
 def test_late_skill_rows_count_on_their_own_day_unless_too_late(warehouse, deliver, max_lateness, on_first_day):
     def row(job_id: str, skill: str, day: int) -> dict:
-        return {"source_name": "board_a", "job_id": job_id, "skill": skill, "extracted_at": at(f"2026-03-{day:02}T23:00")}
-
-    for rows in ([row("1", "sql", 1), row("1", "sql", 10)], [row("2", " SQL", 1), row("1", "SQL", 10), row("1", "sql", 8)]):
+        return {
+            "source_name": "board_a",
+            "job_id": job_id,
+            "skill": skill,
+            "extracted_at": at(f"2026-03-{day:02}T23:00"),
+        }
+
+    first = [row("1", "sql", 1), row("1", "sql", 10)]
+    second = [row("2", " SQL", 1), row("1", "SQL", 10), row("1", "sql", 8)]
+    for rows in (first, second):
         skill_demand.count_skill_demand(warehouse, deliver(JOB_SKILLS, *rows), max_lateness=max_lateness)
     expected = [(date(2026, 3, 1), on_first_day), (date(2026, 3, 8), 1), (date(2026, 3, 10), 1)]
     assert contents(warehouse, skill_demand.DAILY_SKILL_DEMAND, "extracted_date", "jobs") == expected

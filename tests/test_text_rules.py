@@ -162,13 +162,23 @@ def test_skill_cues_reach_across_a_bounded_gap_within_a_sentence(spark):
         "bonus: cc": "unknown",
     }
     check(spark, lambda context: IMPORTANCE.level(F.lit("c++"), context), importance)
-    proficiency = {"essential knowledge of sql": "intermediate", "deep understanding of sql": "expert", "basic nosql": "basic"}
+    proficiency = {
+        "essential knowledge of sql": "intermediate",
+        "deep understanding of sql": "expert",
+        "basic nosql": "basic",
+    }
     check(spark, lambda context: PROFICIENCY.level(F.lit("sql"), context), proficiency)
 
 
 def test_cut_descriptions(spark):
     filler = "x" * 300
-    examples = {"x" * 199: True, "x" * 200: False, "🚲" * 453: True, f"{filler} DOWNLOAD": True, f"{filler} already": False}
+    examples = {
+        "x" * 199: True,
+        "x" * 200: False,
+        "🚲" * 453: True,
+        f"{filler} DOWNLOAD": True,
+        f"{filler} already": False,
+    }
     check(spark, descriptions.needs_detail, examples | {f"{filler}…": True, f"{filler * 2}…": False})
 
 
@@ -180,7 +190,16 @@ def test_dates_do_not_depend_on_the_time_zone(as_if_large):
         "2025-12-04T10:00:05.9999999999Z": at("2025-12-04T10:00:05.999999"),
         "4/1/2026": at("2026-01-04"),
     }
-    unreadable = ["2025", "2025-12", "2025-1204", "31/02/2026", "03/27/2026", "2025-12-04\n", "2025-12-04T24:00", "0000-01-01"]
+    unreadable = [
+        "2025",
+        "2025-12",
+        "2025-1204",
+        "31/02/2026",
+        "03/27/2026",
+        "2025-12-04\n",
+        "2025-12-04T24:00",
+        "0000-01-01",
+    ]
     check(as_if_large, dates.parse_instant, readable | dict.fromkeys([*unreadable, "today", "", None]))
 
 

@@ -35,14 +35,15 @@ def test_stated_period(spark):
         yearly = re.search(r"\b(per annum|p\.a\.?|per year|per annual)\b|annually", text)
         return next(accepted, yearly and "per annum")
 
-    pieces = "per|hour|ph|p/h|/hour|hourly|rate|day|pd|p/d|daily|/week|pw|pcm|p.c.m|month|per annum|p.a|£|p|12|40|5|6,000"
-    texts = jumbles(pieces, 20_000)
+    units = "per|hour|ph|p/h|/hour|hourly|rate|day|pd|p/d|daily|/week|pw|pcm|p.c.m|month|per annum|p.a"
+    texts = jumbles(units + "|£|p|12|40|5|6,000", 20_000)
     assert values(spark, pay_period.stated_period(F.col("text")), texts) == list(map(plainly, texts))
 
 
 def test_work_mode(spark):
     def plainly(text: str) -> str:
-        return next((mode for mode, cues in WORK_MODE_CUES.items() if re.search(rf"\b({'|'.join(cues)})\b", text)), "unknown")
+        found = (mode for mode, cues in WORK_MODE_CUES.items() if re.search(rf"\b({'|'.join(cues)})\b", text))
+        return next(found, "unknown")
 
     texts = jumbles("hybrid|2|days|in|the|office|remote|home|based|at|on|site|part|100%|first|role|x", 20_000)
     assert values(spark, work_mode(F.col("text")), texts) == list(map(plainly, texts))
