@@ -6,7 +6,7 @@ from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields
 from datetime import date, datetime, timedelta
-from functools import cached_property
+from functools import cached_property, partial
 from inspect import getmembers, isfunction
 
 from pyspark.sql import DataFrame, SparkSession
@@ -286,8 +286,12 @@ def _parser() -> ArgumentParser:
     setting("--fields", type=_json_object, help='JSON field names of the board, such as {"job_id": "id"}')
     setting("--default-source", help="the source that a blank source name stands for")
     setting("--title-threshold", type=float, help="confidence from which the title model keeps a title")
-    for switch in ("--use-title-model", "--enrich", "--sweep-expired", "--monitor"):
-        setting(switch, action=BooleanOptionalAction)
+    switch = partial(setting, action=BooleanOptionalAction)
+    switch("--use-title-model", help="admit titles by the model instead of the term lists; default: off")
+    switch("--enrich", help="repair cut descriptions from the detail answers; default: on")
+    switch("--restage-all", help="transform all of landing, not only the newly landed rows; default: on")
+    switch("--sweep-expired", help="delete expired jobs from staging; default: on")
+    switch("--monitor", help="write the quality reports after a daily run; default: on")
 
     parser = ArgumentParser(prog="postings_mart", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")

@@ -1,7 +1,7 @@
 """From a landed posting to a flat job row. Every step works within the row; nothing here shuffles."""
 
 from collections.abc import Mapping
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +44,19 @@ def decoded_description() -> Column:
     return decode_entities(field("jobDescription"))
 
 
+@cache
+def _text_rules() -> dict[str, Column]:
+    """The rules that no setting changes. Building them takes about a second, which streams would pay per batch."""
+    text = F.col("wording")
+    return {
+        "in_text": salary_bounds(F.col("decoded")),
+        "period": pay_period(text, F.col("telling_min"), F.col("telling_max")),
+        "terms": employment_terms(text, field("contractType"), F.col("full_time"), F.col("part_time")),
+        "mode": work_mode(text),
+        "level": seniority(field("jobTitle"), text)["value"],
+    }
+
+
 def eligible(landing: DataFrame, titles: TitleRules, fields: tuple[str, ...] = STAGED_FIELDS) -> DataFrame:
     """The landing rows that can be staged, parsed: they have a description and a title that the rules keep."""
     return with_fields(landing, "raw_json", *fields).where(has_text() & is_kept(field("jobTitle"), titles))
@@ -79,9 +92,9 @@ def with_pay(typed: DataFrame, periods_per_year: Mapping[str, float]) -> DataFra
     }
     return (
         typed.withColumns({"decoded": decoded_description(), "wording": posting_wording()})
-        .withColumn("in_text", salary_bounds(F.col("decoded")))
+        .withColumn("in_text", _text_rules()["in_text"])
         .withColumns(bounds)
-        .withColumn("period", pay_period(F.col("wording"), F.col("telling_min"), F.col("telling_max")))
+        .withColumn("period", _text_rules()["period"])
         .withColumns(yearly)
         .drop("decoded", "in_text", "telling_min", "telling_max", "period")
     )
@@ -91,8 +104,7 @@ def staging_rows(postings: DataFrame, areas: DataFrame, settings: Settings) -> D
     """The staged columns of `eligible` postings, with the landing `row_id` and any `bad_fields`."""
     located = with_standard_location(postings, field("locationName"), areas, JOB_KEY)
     paid = with_pay(with_typed_fields(located), settings.periods_per_year)
-    title, text = field("jobTitle"), F.col("wording")
-    terms = employment_terms(text, field("contractType"), F.col("full_time"), F.col("part_time"))
+    title, rules = field("jobTitle"), _text_rules()
     derived = {
         "job_title": title,
         "employer_name": field("employerName"),
@@ -100,11 +112,12 @@ def staging_rows(postings: DataFrame, areas: DataFrame, settings: Settings) -> D
         "job_url": field("jobUrl"),
         "job_description": field("jobDescription"),
         "updated_at": F.lit(settings.now),
-        "work_location_type": work_mode(text),
-        "seniority_level": seniority(title, text)["value"],
+        "work_location_type": rules["mode"],
+        "seniority_level": rules["level"],
         "job_role_category": role_category(title, settings.roles),
         "contract_type": F.col("terms.contract_type"),
         "full_time": F.col("terms.full_time"),
         "part_time": F.col("terms.part_time"),
     }
-    return paid.withColumn("terms", terms).withColumns(derived).select(*STAGED_COLUMNS, "row_id", "bad_fields")
+    staged = paid.withColumn("terms", rules["terms"]).withColumns(derived)
+    return staged.select(*STAGED_COLUMNS, "row_id", "bad_fields")

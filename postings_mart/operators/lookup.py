@@ -11,10 +11,14 @@ ROWS_PER_SALT = 100_000
 MAX_HOT_KEYS = 10_000
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    options = table.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(table) <= options.autoBroadcastJoinThreshold()
 
 
 def rows_if_few(table: DataFrame, most: int) -> list[Row] | None:
@@ -23,6 +27,15 @@ def rows_if_few(table: DataFrame, most: int) -> list[Row] | None:
     return rows if len(rows) <= most else None
 
 
+def narrowed_to(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Drop the rows of a large table that a small batch will not match, before anything is shuffled.
+
+    If the batch's keys are too many to broadcast, the table is left whole.
+    """
+    keys = batch.select(*key)
+    return table.join(F.broadcast(keys), list(key), "left_semi") if fits_broadcast(keys) else table
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

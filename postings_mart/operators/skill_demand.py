@@ -176,23 +176,24 @@ def skill_demand_forecast(jobs: DataFrame, skills: DataFrame, today: date) -> Da
 
 
 def skill_reach(jobs: DataFrame, skills: DataFrame) -> DataFrame:
-    """Estimated jobs and employers per skill; the 'ALL' row merges the skills' sketches."""
-    per_job = named_skills(skills).groupBy(*SKILL_KEY).count()
-    by_jobs = per_job.groupBy("skill").agg(
-        F.sum("count").alias("skill_rows"), F.hll_sketch_agg(F.xxhash64(*JOB_KEY), SKETCH_BITS).alias("jobs")
-    )
-    skill_lists = per_job.groupBy(*JOB_KEY).agg(F.collect_list("skill").alias("skills"))
-    employers = jobs.select(*JOB_KEY, "employer_id").dropna().distinct()
-    by_employers = (
-        lookup(employers, skill_lists, JOB_KEY, spread_by=["employer_id"], how="inner")
-        .select(F.explode("skills").alias("skill"), "employer_id")
+    """Estimated jobs and employers per skill; the 'ALL' row merges the skills' sketches.
+
+    A job's employers travel as one sketch, so its skill rows are not multiplied by its staged rows.
+    """
+    employers = jobs.groupBy(*JOB_KEY).agg(F.hll_sketch_agg("employer_id", SKETCH_BITS).alias("employers"))
+    asked = named_skills(skills).groupBy(*SKILL_KEY).count()
+    sketches = checkpointed(
+        lookup(asked, employers, JOB_KEY, spread_by=["skill"])
         .groupBy("skill")
-        .agg(F.hll_sketch_agg("employer_id", SKETCH_BITS).alias("employers"))
+        .agg(
+            F.sum("count").alias("skill_rows"),
+            F.hll_sketch_agg(F.xxhash64(*JOB_KEY), SKETCH_BITS).alias("jobs"),
+            # The union of no sketches has Spark's default size, and would not merge with the others.
+            F.when(F.count("employers") > 0, F.hll_union_agg("employers")).alias("employers"),
+        )
     )
-
-    def estimate(sketches: str) -> Column:
-        return F.hll_sketch_estimate(F.hll_union_agg(sketches)).alias(f"{sketches}_estimate")
-
-    sketches = checkpointed(by_jobs.unionByName(by_employers, allowMissingColumns=True))
-    measures = F.coalesce(F.sum("skill_rows"), F.lit(0)).alias("skill_rows"), estimate("jobs"), estimate("employers")
+    measures = [
+        F.coalesce(F.sum("skill_rows"), F.lit(0)).alias("skill_rows"),
+        *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"{name}_estimate") for name in ("jobs", "employers")),
+    ]
     return sketches.groupBy("skill").agg(*measures).union(sketches.select(F.lit("ALL"), *measures))

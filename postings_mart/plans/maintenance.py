@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from postings_mart.functions.dates import is_expired
 from postings_mart.operators.dedup import keep_latest
 from postings_mart.operators.quality import Layers, duplicate_report
-from postings_mart.plans.publishing import last_id_mark
+from postings_mart.plans.publishing import note_last_id
 from postings_mart.schemas import LAYERS, STAGING, Table
 from postings_mart.session import side_by_side
 from postings_mart.settings import Settings
@@ -30,7 +30,7 @@ def delete_expired(warehouse: Warehouse, settings: Settings) -> int:
     deleted, last_id = staged.select(F.count_if(expired), F.max(STAGING.row_id)).first()
     if deleted:
         with warehouse.commit() as commit:
-            commit.marks.setdefault(last_id_mark(STAGING), last_id)
+            note_last_id(commit, STAGING, last_id)
             key = STAGING.key if commit.is_keyed(STAGING.name) else ()
             commit.replace(STAGING.name, staged.where(~expired), key=key)
     log.info("deleted %d expired jobs", deleted)

@@ -35,9 +35,17 @@ def current_table(snapshot: Snapshot, table: Table, *columns: str) -> DataFrame:
     return rows if snapshot.is_keyed(table.name) else current_rows(rows, table)
 
 
-def last_id_mark(table: Table) -> str:
-    """The mark with the highest id ever given, so that the id of a deleted row is not given again."""
-    return f"last_id/{table.name}"
+def note_last_id(commit: Commit, table: Table, row_id: int | None) -> None:
+    """Remember the highest id that a table has ever held, so that the id of a deleted row is not given again."""
+    mark = f"last_id/{table.name}"
+    commit.marks[mark] = max(commit.marks.get(mark, 0), row_id or 0)
+
+
+def _last_id(commit: Commit, table: Table) -> Column | int:
+    noted = commit.marks.get(f"last_id/{table.name}")
+    if noted is not None:
+        return noted
+    return commit.read(table.name).select(F.greatest(F.max(table.row_id), F.lit(0))).scalar()
 
 
 def upsert_table(
@@ -63,11 +71,9 @@ def upsert_table(
     whole = rewrite or not commit.is_keyed(table.name)
     commit.ensure(table)
     stored = current_table(commit, table)
-    columns = dict(commit.read(table.name).dtypes) | table.columns
+    columns = commit.columns(table.name) | table.columns
     audit = {column: kind for column, kind in updates.dtypes if column not in columns}
     keep = [column for column in columns if column in keep or column not in updates.columns]
-    last_id = commit.marks.get(last_id_mark(table))
-    highest_id = commit.read(table.name).select(F.greatest(F.max(table.row_id), F.lit(0))).scalar()
     doomed = F.lit(False) if delete_where is None else delete_where
 
     stored = stored.withColumn(DELETED, doomed)
@@ -83,7 +89,7 @@ def upsert_table(
         keep=keep,
         newer_by=newer_by,
         row_id=table.row_id,
-        last_id=highest_id if last_id is None else last_id,
+        last_id=_last_id(commit, table),
     )
 
     seen = Observation()
@@ -100,6 +106,6 @@ def upsert_table(
         written = commit.merge(table.name, changes, table.key, partition_by=table.partition_by)
 
     taken = seen.get
-    commit.marks[last_id_mark(table)] = max(last_id or 0, taken.pop("last_id") or 0)
-    log.info("%s: %s", table.name, ", ".join(f"{count} {name}" for name, count in taken.items()))
+    note_last_id(commit, table, taken.pop("last_id"))
+    log.info("upsert into %s: %s", table.name, taken)
     return replace(written, figures=taken)

@@ -1,6 +1,7 @@
 """Transforming the landing table into the flat job table and the skill table."""
 
 import logging
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -19,7 +20,8 @@ from postings_mart.operators.features import (
 from postings_mart.operators.json_fields import with_fields
 from postings_mart.operators.profiles import restage
 from postings_mart.operators.skills import job_skill_rows, skill_dictionary
-from postings_mart.plans.publishing import current_table, last_id_mark, upsert_table
+from postings_mart.plans.landing import UNSTAGED_SINCE
+from postings_mart.plans.publishing import current_table, note_last_id, upsert_table
 from postings_mart.schemas import (
     JOB_KEY,
     JOB_SKILLS,
@@ -47,8 +49,12 @@ def dictionary_of(inputs: Inputs) -> DataFrame:
     return skill_dictionary(inputs.read(SKILL_TERMS), inputs.read(SKILL_ALIASES))
 
 
-def _transformed(snapshot: Snapshot, inputs: Inputs, settings: Settings) -> DataFrame:
+def _landed(snapshot: Snapshot, since: datetime | None = None) -> DataFrame:
     landing = current_table(snapshot, LANDING, "raw_json", *LANDED_TIMES)
+    return landing.where(F.col("ingested_at") >= since) if since else landing
+
+
+def _transformed(landing: DataFrame, inputs: Inputs, settings: Settings) -> DataFrame:
     return staging_rows(eligible(landing, settings.titles), inputs.read(POSTCODE_AREAS), settings)
 
 
@@ -57,7 +63,7 @@ def rebuild_staging(warehouse: Warehouse, inputs: Inputs, settings: Settings) ->
 
     An unreadable value does not stop the job: it is staged as null and listed in a table of its own.
     """
-    rows = _transformed(warehouse, inputs, settings).withColumnRenamed(LANDING.row_id, STAGING.row_id)
+    rows = _transformed(_landed(warehouse), inputs, settings).withColumnRenamed(LANDING.row_id, STAGING.row_id)
     with warehouse.commit() as commit:
         staged = commit.replace(
             STAGING.name,
@@ -66,7 +72,7 @@ def rebuild_staging(warehouse: Warehouse, inputs: Inputs, settings: Settings) ->
             audit=["bad_fields"],
             figures={"last_id": F.max(STAGING.row_id)},
         )
-        commit.marks[last_id_mark(STAGING)] = staged.figures["last_id"] or 0
+        note_last_id(commit, STAGING, staged.figures["last_id"])
         bad = staged.rows.where("size(bad_fields) > 0").select(*JOB_KEY, "bad_fields")
         unreadable = commit.replace(UNREADABLE_VALUES, bad)
     log.info("staged %d jobs", staged.count)
@@ -90,25 +96,32 @@ def merge_skills(commit: Commit, postings: DataFrame, inputs: Inputs, settings:
     return upsert_table(commit, JOB_SKILLS, rows, keep=["importance_level", "proficiency_level"], rewrite=rewrite)
 
 
-def upsert_jobs(commit: Commit, inputs: Inputs, settings: Settings) -> Written:
-    """Transform all of landing into staging. Rows keep their id and first load time; none is dropped by title."""
-    return merge_jobs(commit, _transformed(commit, inputs, settings), settings, rewrite=True)
+def upsert_jobs(commit: Commit, inputs: Inputs, settings: Settings, since: datetime | None = None) -> Written:
+    """Transform landing, or what was landed `since`, into staging. Rows keep their id and first load time."""
+    return merge_jobs(commit, _transformed(_landed(commit, since), inputs, settings), settings, rewrite=not since)
 
 
-def upsert_skills(commit: Commit, inputs: Inputs, settings: Settings) -> Written:
-    """Extract the skills of all of landing into the skill table."""
-    postings = eligible(current_table(commit, LANDING, "raw_json"), settings.titles, TEXT_FIELDS)
-    return merge_skills(commit, postings, inputs, settings, rewrite=True)
+def upsert_skills(commit: Commit, inputs: Inputs, settings: Settings, since: datetime | None = None) -> Written:
+    """Extract the skills of landing, or of what was landed `since`, into the skill table."""
+    postings = eligible(_landed(commit, since), settings.titles, TEXT_FIELDS)
+    return merge_skills(commit, postings, inputs, settings, rewrite=not since)
 
 
 def stage(warehouse: Warehouse, inputs: Inputs, settings: Settings) -> dict[str, int]:
-    """Bring the staging and skill tables up to date with landing and the rules, both or neither."""
+    """Bring the staging and skill tables up to date with landing, both or neither.
+
+    All of landing is transformed, so changed rules reach old rows. With `restage_all` off only the rows landed
+    since the last staging are, and the work is that of one load rather than of the whole history.
+    """
+    pending = None if settings.restage_all else warehouse.marks.get(UNSTAGED_SINCE)
+    since = None if pending is None else datetime.fromtimestamp(pending, UTC)
     with warehouse.commit() as commit:
         writes = {
-            "jobs": partial(upsert_jobs, commit, inputs, settings),
-            "skills": partial(upsert_skills, commit, inputs, settings),
+            "jobs": partial(upsert_jobs, commit, inputs, settings, since),
+            "skills": partial(upsert_skills, commit, inputs, settings, since),
         }
         done = side_by_side(warehouse.spark, writes)
+        commit.marks[UNSTAGED_SINCE] = int(settings.now.timestamp()) + 1
     jobs, skills = done["jobs"].figures, done["skills"].figures
     return {
         "staged": jobs["inserted"] + jobs["updated"],
@@ -122,7 +135,9 @@ def append_staged_rows(warehouse: Warehouse, rows: DataFrame) -> Written:
     """Add rows to staging as they are. An older table first gains the columns that it lacks, as nulls."""
     with warehouse.commit() as commit:
         commit.ensure(STAGING)
-        return commit.append(STAGING.name, rows)
+        added = commit.append(STAGING.name, rows)
+        note_last_id(commit, STAGING, commit.read(STAGING.name).select(F.max(STAGING.row_id)).first()[0])
+    return added
 
 
 def check_landed_values(warehouse: Warehouse, landing: DataFrame) -> DataFrame:

@@ -148,7 +148,7 @@ def skill_proficiency(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_profile_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed-in rule settings as clean rule rows. A malformed setting is logged and falls back to the default."""
     parsed = profiles.parse_profiles(Inputs(spark, data_dir).read(RULE_PROFILES))
-    for profile in parsed.select("profile_name", "malformed").toLocalIterator():
+    for profile in parsed.select("profile_name", "malformed").where("size(malformed) > 0").toLocalIterator():
         profiles.warn_if_malformed(profile)
     return profiles.rule_terms(parsed)
 

@@ -30,6 +30,8 @@ def ddl(columns: Mapping[str, str]) -> str:
 
 def conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Exactly the given columns and types; a column that `rows` lacks is null."""
+    if rows.dtypes == list(columns.items()):
+        return rows
     present = {name: f"`{name}`" for name in rows.columns}
     return rows.selectExpr(
         *(f"CAST({present.get(name, 'NULL')} AS {kind}) AS `{name}`" for name, kind in columns.items())

@@ -70,6 +70,7 @@ class Settings:
     use_title_model: bool = False
     title_threshold: float = 0.7
     enrich: bool = True
+    restage_all: bool = True
     sweep_expired: bool = True
     monitor: bool = True
 

@@ -61,6 +61,9 @@ class Snapshot:
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
+    def columns(self, name: str) -> dict[str, str]:
+        return dict(self.tables[name]["columns"])
+
     def is_keyed(self, name: str) -> bool:
         """Whether the table is known to hold one row per key."""
         return name in self and bool(self.tables[name]["key"])

@@ -14,6 +14,7 @@ from postings_mart.operators.admission import TITLE_FIELDS, screen
 from postings_mart.operators.enrichment import own_text
 from postings_mart.operators.json_fields import field
 from postings_mart.operators.landing import latest_postings
+from postings_mart.operators.lookup import narrowed_to
 from postings_mart.operators.pages import fetched_postings, parse_pages, postings_of, quarantined
 from postings_mart.plans.landing import land, quarantine_pages
 from postings_mart.plans.title_model import title_test
@@ -56,8 +57,9 @@ def upsert_landing(warehouse: Warehouse, pages: DataFrame, inputs: Inputs, setti
     names, keeps_title = settings.fields, title_test(warehouse, inputs, settings)
 
     def step(commit: Commit, passed: DataFrame) -> None:
-        latest = materialized(latest_postings(passed).join(inputs.read(BLOCKED_JOBS), "job_id", "left_anti"))
-        details = inputs.read(JOB_DETAILS).join(latest, list(JOB_KEY), "left_semi")
+        blocked = inputs.read(BLOCKED_JOBS).distinct()
+        latest = materialized(latest_postings(passed).join(blocked, "job_id", "left_anti"))
+        details = narrowed_to(inputs.read(JOB_DETAILS), latest, JOB_KEY)
         land(commit, latest, details, settings, newer_by=FETCH_ORDER)
 
     screened = screen(fetched_postings(pages, names, names.expires, *TITLE_FIELDS), settings, keeps_title)

@@ -2,15 +2,31 @@
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postings_mart.operators.lookup import estimated_bytes
 from postings_mart.schemas import Table
 from postings_mart.sources import files
 from postings_mart.sources.inputs import Inputs
 from postings_mart.sources.scratch import new_folder
 
 DELIVERIES = 3
+SMALLEST_PARTITION, LARGEST_PARTITION = 1 << 20, 1 << 30
+
+
+def _session_sized_for(rows: DataFrame) -> SparkSession:
+    """A copy of the session with shuffle partitions to suit the table.
+
+    Spark never merges the partitions of a stream's state, and every one writes files in every batch.
+    """
+    spark, size = rows.sparkSession, estimated_bytes(rows)
+    sized = spark.newSession()
+    for option, value in spark.conf.getAll.items() - sized.conf.getAll.items():
+        sized.conf.set(option, value)
+    busy_cores = min(size // SMALLEST_PARTITION + 1, spark.sparkContext.defaultParallelism)
+    sized.conf.set("spark.sql.shuffle.partitions", max(busy_cores, size // LARGEST_PARTITION + 1))
+    return sized
 
 
 def replay(inputs: Inputs, table: Table, deliveries: int = DELIVERIES) -> Iterator[DataFrame]:
@@ -18,13 +34,13 @@ def replay(inputs: Inputs, table: Table, deliveries: int = DELIVERIES) -> Iterat
 
     Rows are dealt out by a hash of their id, so they arrive in no particular order.
     """
-    spark, folder = inputs.spark, new_folder(inputs.spark, f"replay-{table.name}")
+    spark, rows = inputs.spark, inputs.read(table)
+    inbox = Inputs(_session_sized_for(rows), new_folder(spark, f"replay-{table.name}"))
     turn = F.pmod(F.xxhash64(table.row_id), F.lit(deliveries))
-    inputs.read(table).withColumn("turn", turn).write.partitionBy("turn").parquet(f"{folder}/waiting")
-    inbox = Inputs(spark, folder)
+    rows.withColumn("turn", turn).write.partitionBy("turn").parquet(f"{inbox.folder}/waiting")
     files.make_folder(spark, inbox.path(table))
     for number in range(deliveries):
-        waiting = f"{folder}/waiting/turn={number}"
+        waiting = f"{inbox.folder}/waiting/turn={number}"
         if files.exists(spark, waiting):
             files.move(spark, waiting, f"{inbox.path(table)}/{number}")
         yield inbox.stream(table)

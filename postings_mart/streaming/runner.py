@@ -15,7 +15,10 @@ type BatchStep = Callable[[Commit, DataFrame], object]
 def apply_once(warehouse: Warehouse, name: str, step: BatchStep, batch: DataFrame, batch_id: int) -> None:
     """Publish a batch's writes together with its number, so that a replayed batch changes nothing."""
     mark = f"last_batch/{name}"
-    if batch_id <= warehouse.marks.get(mark, -1):
+    published = warehouse.marks.get(mark, -1)
+    if batch_id < published:
+        raise RuntimeError(f"the saved progress of {name} is lost: batch {batch_id} came after batch {published}")
+    if batch_id == published:
         # Stateful operators rebuild their state only if the batch is read to its end.
         batch.write.save(format="noop", mode="append")
         return

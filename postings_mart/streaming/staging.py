@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from postings_mart.operators.dedup import current_rows
 from postings_mart.operators.features import LANDED_TIMES, eligible, staging_rows
 from postings_mart.operators.json_fields import FIELDS
+from postings_mart.operators.lookup import narrowed_to
 from postings_mart.plans.staging import merge_jobs, merge_skills
 from postings_mart.schemas import JOB_KEY, JOB_SKILLS, LANDING, POSTCODE_AREAS, STAGING, Table
 from postings_mart.session import side_by_side
@@ -24,7 +25,7 @@ def stage_batch(inputs: Inputs, settings: Settings, commit: Commit, postings: Da
     """Stage the postings that are their job's latest so far, sweep expired jobs, and add everyone's skills."""
     postings = materialized(postings)
     key = list(JOB_KEY)
-    known = commit.read(STAGED_VERSIONS.name).join(postings.select(*key).distinct(), key, "left_semi")
+    known = narrowed_to(commit.read(STAGED_VERSIONS.name), postings, key)
     latest = current_rows(postings, LANDING).join(known, key, "left")
     newer = latest.where("staged_row_id IS NULL OR row_id > staged_row_id")
     versions = newer.selectExpr(*key, "row_id AS staged_row_id")

@@ -120,6 +120,22 @@ def test_two_days_from_nothing_with_the_starter_rules(spark, warehouse, tmp_path
     ]
 
 
+def test_incremental_staging_takes_only_new_rows_backfilled_ones_too(spark, warehouse, tmp_path):
+    lean = replace(FIXED, monitor=False, restage_all=False)
+    today = feed(spark, tmp_path / "today", page(1, posting(1), posting(2, expirationDate="15/03/2026")))
+    assert daily_ingest(warehouse, today, lean)["staged"] == 2
+
+    later = replace(lean, now=at("2026-03-16"))
+    counts = daily_ingest(warehouse, feed(spark, tmp_path / "later", page(2, posting(3))), later)
+    assert (counts["staged"], counts["skill_matches"], counts["expired"]) == (1, 1, 1)
+
+    past = feed(spark, tmp_path / "past", page(3, posting(4)))
+    backfill.backfill(warehouse, past, later, date(2026, 3, 10), date(2026, 3, 10))
+    staging.stage(warehouse, past, later)
+    assert by_job(warehouse, STAGED_JOBS, "job_title").keys() == {"1", "3", "4"}
+    assert by_job(warehouse, JOB_SKILLS, "skill").keys() == {"1", "2", "3", "4"}
+
+
 def test_a_run_without_its_inputs_fails_before_it_writes(spark, warehouse, tmp_path):
     with pytest.raises(FileNotFoundError, match="fetch_runs, search_pages"):
         daily_ingest(warehouse, Inputs(spark, str(tmp_path)), FIXED)

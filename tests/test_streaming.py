@@ -13,6 +13,7 @@ from postings_mart.schemas import JOB_DETAILS, JOB_SKILLS, RAW_JOBS, SEARCH_PAGE
 from postings_mart.sources.inputs import Inputs
 from postings_mart.sources.warehouse import Warehouse
 from postings_mart.streaming import pages, skill_demand, staging
+from postings_mart.streaming.runner import apply_once
 from tests.postings import landed, page, posting
 from tests.support import at, write_table
 
@@ -54,6 +55,15 @@ def test_postings_are_appended_exactly_once(warehouse, deliver):
     assert contents(warehouse, QUARANTINED_PAGES, "page_id", "fault") == [(2, "not_a_json_object")]
 
 
+def test_lost_progress_stops_the_stream_instead_of_skipping_batches(spark, warehouse):
+    def step(commit, batch):
+        commit.append("numbers", batch)
+
+    apply_once(warehouse, "numbers", step, spark.range(1), batch_id=5)
+    with pytest.raises(RuntimeError, match="progress of numbers is lost"):
+        apply_once(warehouse, "numbers", step, spark.range(1), batch_id=0)
+
+
 def test_a_late_page_does_not_overwrite_newer_content(warehouse, inbox, deliver):
     deliver(SEARCH_PAGES, page(1, posting(1, "Data B"), posting(2, "Data B"), fetched="2026-03-02"))
     deliver(SEARCH_PAGES, page(2, posting(1, "Data A"), posting(3, "Data A"), fetched="2026-03-01"))
