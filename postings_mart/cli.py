@@ -25,7 +25,7 @@ from postings_mart.schemas import (
     Table,
 )
 from postings_mart.session import start_session
-from postings_mart.settings import FieldNames, Settings, TitleRules
+from postings_mart.settings import PERIODS_PER_YEAR, FieldNames, Settings, TitleRules
 from postings_mart.sources import scratch
 from postings_mart.sources.inputs import Inputs
 from postings_mart.sources.warehouse import Warehouse
@@ -282,7 +282,7 @@ def _parser() -> ArgumentParser:
     setting("--include", type=_terms, help="comma list of words that make a title relevant")
     setting("--exclude", type=_terms, help="comma list of words that rule a title out")
     setting("--roles", type=_json_object, help='role keywords, such as {"Analyst": ["analyst", "bi"]}')
-    setting("--periods-per-year", type=_json_object, help='factors for yearly pay, such as {"per month": 12}')
+    setting("--periods-per-year", type=_json_object, help='pay factors to add or change, such as {"per month": 12}')
     setting("--fields", type=_json_object, help='JSON field names of the board, such as {"job_id": "id"}')
     setting("--default-source", help="the source that a blank source name stands for")
     setting("--title-threshold", type=float, help="confidence from which the title model keeps a title")
@@ -307,7 +307,11 @@ def _settings(args: Namespace) -> Settings:
         named = {setting.name: getattr(args, setting.name, None) for setting in fields(kind)}
         return {name: value for name, value in named.items() if value is not None}
 
-    nested = {"titles": TitleRules(**given(TitleRules)), "fields": FieldNames(**args.fields or {})}
+    nested = {
+        "titles": TitleRules(**given(TitleRules)),
+        "fields": FieldNames(**args.fields or {}),
+        "periods_per_year": PERIODS_PER_YEAR | (args.periods_per_year or {}),
+    }
     return Settings(**given(Settings) | nested)
 
 

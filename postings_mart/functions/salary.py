@@ -14,13 +14,13 @@ from postings_mart.functions.patterns import has_substring, regex
 FIGURE = r"((?:\d{1,3}(?:[, ]\d{3})+|\d+)k?)"
 AMOUNT = rf"£?\s?{FIGURE}"
 DASH = r"\s*(?:to|-|–|—)\s*"
-PAY_WORDS = ("salary", "compensation", "package", "pay", "remuneration")
-# Ranges by the words that open them, in the order in which they are tried.
+LABEL = r"(?:salary|compensation|package|pay|remuneration)[\s:]*(?:circa|approx\.?|approximately)?\s*"
+# Ranges in the order in which they are tried, each with the words that a quick search must find first.
 RANGES = {
-    PAY_WORDS: rf"[\s:]*(?:circa|approx\.?|approximately)?\s*{AMOUNT}{DASH}{AMOUNT}",
-    ("£",): rf"\s?{FIGURE}{DASH}{AMOUNT}",
-    ("between",): rf"\s+{AMOUNT}\s+and\s+{AMOUNT}",
-    ("from",): rf"\s+{AMOUNT}\s+(?:to|up to)\s+{AMOUNT}",
+    rf"{LABEL}{AMOUNT}{DASH}{AMOUNT}": ("salary", "compensation", "package", "pay", "remuneration"),
+    rf"£\s?{FIGURE}{DASH}{AMOUNT}": ("£",),
+    rf"between\s+{AMOUNT}\s+and\s+{AMOUNT}": ("between",),
+    rf"from\s+{AMOUNT}\s+(?:to|up to)\s+{AMOUNT}": ("from",),
 }
 ONE_SIDED = {
     "up_to": r"up to\s+£?\s?(\d{1,3}(?:[ ,]\d{3})?k?)",
@@ -51,13 +51,13 @@ def _salary_sized(figure: Column) -> Column:
 def stated_range(lowered: Column) -> Column:
     """The number (`rule`) of the first range pattern that succeeds, and its sorted bounds (`value`)."""
 
-    def bounds(openings: tuple[str, ...]) -> Column:
-        pattern = regex(f"(?:{'|'.join(openings)}){RANGES[openings]}")
-        match = F.when(has_substring(lowered, openings), F.regexp_extract(lowered, pattern, 0))
+    def bounds(written: str) -> Column:
+        pattern = regex(written)
+        match = F.when(has_substring(lowered, RANGES[written]), F.regexp_extract(lowered, pattern, 0))
         values = F.array_compact(F.transform(F.split(F.regexp_replace(match, pattern, "$1/$2"), "/"), figure_value))
         return let(values, lambda pair: F.when(F.size(pair) == 2, F.sort_array(pair)))
 
-    return first_answer({number: bounds(openings) for number, openings in enumerate(RANGES, 1)})
+    return first_answer({number: bounds(written) for number, written in enumerate(RANGES, 1)})
 
 
 def stated_amount(text: Column, lowered: Column) -> Column:

@@ -5,6 +5,7 @@ ever lower ids, and neither adds links. A chain of n ids takes about log n passe
 """
 
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -14,14 +15,16 @@ from pyspark.sql import functions as F
 from postings_mart.operators.lookup import lookup
 from postings_mart.sources.scratch import materialized
 
+BATCHES_PER_CHUNK = 100
 
-def _shortcut_within_batches(links: DataFrame) -> DataFrame:
-    """Replace each Arrow batch of links by links to the lowest id that the batch connects, saving passes."""
+
+def _shortcut_within_chunks(links: DataFrame) -> DataFrame:
+    """Replace each bounded chunk of links by links to the lowest id that the chunk connects, saving passes."""
 
     def shortcut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, ends = np.unique(np.concatenate([batch["high"], batch["low"]]), return_inverse=True)
-            ends = ends.reshape(2, len(batch))
+        for chunk in map(pa.Table.from_batches, batched(batches, BATCHES_PER_CHUNK)):
+            ids, ends = np.unique(np.concatenate([chunk["high"], chunk["low"]]), return_inverse=True)
+            ends = ends.reshape(2, len(chunk))
             root = np.arange(len(ids))
             while not np.array_equal(*root[ends]):
                 np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
@@ -57,7 +60,7 @@ def _is_settled(links: DataFrame) -> bool:
 
 def lowest_connected(links: DataFrame) -> DataFrame:
     """One link from every id to the lowest id of its component; the lowest ids themselves have none."""
-    links = materialized(_shortcut_within_batches(links.select("high", "low").where("high != low").distinct()))
+    links = materialized(_shortcut_within_chunks(links.select("high", "low").where("high != low").distinct()))
     while not _is_settled(links):
         for step in (_large_star, _small_star):
             links = materialized(step(links).distinct())

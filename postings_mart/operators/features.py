@@ -40,10 +40,6 @@ def posting_wording() -> Column:
     return wording(field("jobTitle"), field("jobDescription"))
 
 
-def decoded_description() -> Column:
-    return decode_entities(field("jobDescription"))
-
-
 @cache
 def _text_rules() -> dict[str, Column]:
     """The rules that no setting changes. Building them takes about a second, which streams would pay per batch."""
@@ -72,8 +68,8 @@ def with_typed_fields(postings: DataFrame) -> DataFrame:
 def with_pay(typed: DataFrame, periods_per_year: Mapping[str, float]) -> DataFrame:
     """Add the pay as quoted (`base_min`, `base_max`), its period and that period's `basis`, and yearly amounts.
 
-    The description stands in for a bound that the board does not give. A given 0 is stored as 0, but says
-    nothing about the period.
+    The description is searched only for a bound that the board does not give. A given 0 is stored as 0, but
+    says nothing about the period.
     """
     given_low, given_high = F.col("minimum_salary"), F.col("maximum_salary")
     text_low, text_high = F.col("in_text.low"), F.col("in_text.high")
@@ -90,8 +86,9 @@ def with_pay(typed: DataFrame, periods_per_year: Mapping[str, float]) -> DataFra
         "salary_min": yearly_amount(F.col("base_min"), period, periods_per_year),
         "salary_max": yearly_amount(F.col("base_max"), period, periods_per_year),
     }
+    text_if_needed = F.when((given_low != 0) & (given_high != 0), None).otherwise(field("jobDescription"))
     return (
-        typed.withColumns({"decoded": decoded_description(), "wording": posting_wording()})
+        typed.withColumns({"decoded": decode_entities(text_if_needed), "wording": posting_wording()})
         .withColumn("in_text", _text_rules()["in_text"])
         .withColumns(bounds)
         .withColumn("period", _text_rules()["period"])

@@ -41,6 +41,8 @@ def running_total(
         )
         .where("slices > 1")
     )
+    if sliced.rdd.getNumPartitions() <= 1:
+        carried = carried.limit(0)
 
     own_slice = Window.partitionBy("group_id", SLICE).orderBy(*order)
     so_far = F.sum(amount).over(own_slice.rowsBetween(Window.unboundedPreceding, 0))

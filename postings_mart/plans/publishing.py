@@ -66,17 +66,16 @@ def upsert_table(
     `action`, are written for audit only. The result's figures count inserted, updated and deleted rows.
 
     Normally just the changed rows are written, and only narrow columns of the table are read. The whole
-    table is written if its keys may still repeat, or with `rewrite` when most rows are expected to change.
+    table is written if its keys may still repeat or a type changes, or with `rewrite` when most rows will.
     """
-    whole = rewrite or not commit.is_keyed(table.name)
     commit.ensure(table)
-    stored = current_table(commit, table)
     columns = commit.columns(table.name) | table.columns
+    whole = rewrite or not commit.is_keyed(table.name) or columns != commit.columns(table.name)
     audit = {column: kind for column, kind in updates.dtypes if column not in columns}
     keep = [column for column in columns if column in keep or column not in updates.columns]
     doomed = F.lit(False) if delete_where is None else delete_where
 
-    stored = stored.withColumn(DELETED, doomed)
+    stored = current_table(commit, table).withColumn(DELETED, doomed)
     if not whole:
         updates = materialized(updates)
         touched = stored.join(updates.select(*table.key, F.lit(True).alias("touched")), list(table.key), "left")

@@ -17,7 +17,7 @@ from postings_mart.operators.features import (
     staging_rows,
     with_typed_fields,
 )
-from postings_mart.operators.json_fields import with_fields
+from postings_mart.operators.json_fields import FIELDS, with_fields
 from postings_mart.operators.profiles import restage
 from postings_mart.operators.skills import job_skill_rows, skill_dictionary
 from postings_mart.plans.landing import UNSTAGED_SINCE
@@ -54,20 +54,16 @@ def _landed(snapshot: Snapshot, since: datetime | None = None) -> DataFrame:
     return landing.where(F.col("ingested_at") >= since) if since else landing
 
 
-def _transformed(landing: DataFrame, inputs: Inputs, settings: Settings) -> DataFrame:
-    return staging_rows(eligible(landing, settings.titles), inputs.read(POSTCODE_AREAS), settings)
-
-
 def rebuild_staging(warehouse: Warehouse, inputs: Inputs, settings: Settings) -> Written:
     """Replace the staging table by the transform of landing; rows take their landing row's id.
 
     An unreadable value does not stop the job: it is staged as null and listed in a table of its own.
     """
-    rows = _transformed(_landed(warehouse), inputs, settings).withColumnRenamed(LANDING.row_id, STAGING.row_id)
+    rows = staging_rows(eligible(_landed(warehouse), settings.titles), inputs.read(POSTCODE_AREAS), settings)
     with warehouse.commit() as commit:
         staged = commit.replace(
             STAGING.name,
-            rows.select(*STAGING.columns, "bad_fields"),
+            rows.withColumnRenamed(LANDING.row_id, STAGING.row_id).select(*STAGING.columns, "bad_fields"),
             key=JOB_KEY,
             audit=["bad_fields"],
             figures={"last_id": F.max(STAGING.row_id)},
@@ -81,9 +77,17 @@ def rebuild_staging(warehouse: Warehouse, inputs: Inputs, settings: Settings) ->
     return staged
 
 
-def merge_jobs(commit: Commit, rows: DataFrame, settings: Settings, *, rewrite: bool) -> Written:
-    """Upsert transformed rows into staging. Expired jobs go in the same write, if the settings say so."""
-    expired = is_expired(F.col("expires_at"), settings.now) if settings.sweep_expired else None
+def merge_jobs(commit: Commit, postings: DataFrame, inputs: Inputs, settings: Settings, *, rewrite: bool) -> Written:
+    """Transform eligible postings and upsert them into staging.
+
+    If the settings say so, expired jobs go in the same write. They are most of a long history, so their
+    texts are neither searched nor shuffled.
+    """
+    expired = None
+    if settings.sweep_expired:
+        expired = is_expired(F.col("expires_at"), settings.now)
+        postings = postings.withColumn(FIELDS, F.when(~expired, F.col(FIELDS)))
+    rows = staging_rows(postings, inputs.read(POSTCODE_AREAS), settings)
     unreadable = {"unreadable": F.count_if(F.size("bad_fields") > 0)}
     return upsert_table(
         commit, STAGING, rows, keep=["ingested_at"], delete_where=expired, rewrite=rewrite, figures=unreadable
@@ -98,7 +102,7 @@ def merge_skills(commit: Commit, postings: DataFrame, inputs: Inputs, settings:
 
 def upsert_jobs(commit: Commit, inputs: Inputs, settings: Settings, since: datetime | None = None) -> Written:
     """Transform landing, or what was landed `since`, into staging. Rows keep their id and first load time."""
-    return merge_jobs(commit, _transformed(_landed(commit, since), inputs, settings), settings, rewrite=not since)
+    return merge_jobs(commit, eligible(_landed(commit, since), settings.titles), inputs, settings, rewrite=not since)
 
 
 def upsert_skills(commit: Commit, inputs: Inputs, settings: Settings, since: datetime | None = None) -> Written:

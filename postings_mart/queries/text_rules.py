@@ -7,6 +7,7 @@ from postings_mart.functions import salary, titles, working_terms
 from postings_mart.functions.basics import let
 from postings_mart.functions.json_values import as_flag
 from postings_mart.functions.pay_period import stated_period
+from postings_mart.functions.text import decode_entities
 from postings_mart.operators import features, profiles, skills
 from postings_mart.operators.json_fields import field, with_fields
 from postings_mart.operators.locations import with_standard_location
@@ -22,7 +23,7 @@ def _landed(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
 
 
 def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _landed(spark, data_dir).withColumn("decoded", features.decoded_description())
+    return _landed(spark, data_dir).withColumn("decoded", decode_entities(field("jobDescription")))
 
 
 def _paid(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:

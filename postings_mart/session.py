@@ -3,14 +3,13 @@
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_ACTIONS = 8
 
 SPARK_OPTIONS = {
     "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -24,14 +23,25 @@ SPARK_OPTIONS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A job compiles more than the default 100 classes, and a stream would compile them again in every batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site costs a millisecond per expression, and the text rules have hundreds.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def start_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
-    """A session tuned for these jobs. Results do not depend on the options; any session will do."""
-    builder = SparkSession.builder.appName("postings-mart").config(map={**SPARK_OPTIONS, **(options or {})})
+    """A session with `SPARK_OPTIONS` wherever neither `options` nor spark-submit says otherwise.
+
+    They only tune the jobs: results are the same in any session.
+    """
+    chosen = list((options or {}).items())
+    # What spark-submit was given can be read only once the JVM is attached.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen))
+    conf = SparkConf().setAll(chosen)
+    for option, value in SPARK_OPTIONS.items():
+        conf.setIfMissing(option, value)
+    builder = SparkSession.builder.config(conf=conf).appName("postings-mart")
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -7,57 +7,53 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system and path object of a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     system.mkdirs(location)
 
 
 def absolute(spark: SparkSession, path: str) -> str:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.makeQualified(location).toString()
 
 
 def matching(spark: SparkSession, folder: str, pattern: str, last: int | None = None) -> list[str]:
     """The sorted paths below a folder that match a glob, or only the `last` few of them."""
     literal_folder = re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)
-    system, location = _locate(spark, f"{literal_folder}/{pattern}")
+    system, location = locate(spark, f"{literal_folder}/{pattern}")
     matches = system.globStatus(location) or []
     return [matches[index].getPath().toString() for index in range(len(matches))[-(last or 0) :]]
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     with closing(system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder; an existing target is never replaced."""
-    system, origin = _locate(spark, source)
-    _, destination = _locate(spark, target)
+    system, origin = locate(spark, source)
+    _, destination = locate(spark, target)
     if system.exists(destination) or not system.rename(origin, destination):
         raise FileExistsError(f"cannot move {source} to {target}")
 
 
-def remove_folder(spark: SparkSession, path: str) -> None:
-    system, location = _locate(spark, path)
-    system.delete(location, True)
-
-
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a file that appears complete or not at all."""
     draft = f"{path}.{uuid4().hex}.draft"
-    system, location = _locate(spark, draft)
+    system, location = locate(spark, draft)
     with closing(system.create(location, False)) as stream:
         stream.write(bytearray(text.encode()))
     move(spark, draft, path)

@@ -40,7 +40,8 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def clean_up(spark: SparkSession) -> None:
     """Remove the folders that this process made with `new_folder`, once no result needs them any more."""
     while _folders_made:
-        files.remove_folder(spark, _folders_made.pop())
+        system, own_folder = files.locate(spark, _folders_made.pop())
+        system.delete(own_folder, True)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

@@ -68,7 +68,7 @@ OFF_TOPIC_TITLES = (
     "Billing Manager", "Billing Clerk", "Administrator", "Office Administrator", "System Administrator",
     "Receptionist", "HR Administrator", "Finance Administrator", "Sales Executive", "Business Development Manager",
     "Sales Manager", "Trainee Accountant", "Junior Accountant", "Accounts Assistant", "Fabric Maintenance Engineer",
-    "Building Maintenance Engineer", "Fabric Cutter", "Warehouse Manager",
+    "Building Maintenance Engineer", "Fabric Cutter", "Fabric Supervisor", "Warehouse Manager",
 )
 
 _TERMS = [(category, term) for category, terms in SKILL_GROUPS.items() for term in terms]

@@ -5,11 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from postings_mart.operators.dedup import current_rows
-from postings_mart.operators.features import LANDED_TIMES, eligible, staging_rows
+from postings_mart.operators.features import LANDED_TIMES, eligible
 from postings_mart.operators.json_fields import FIELDS
 from postings_mart.operators.lookup import narrowed_to
 from postings_mart.plans.staging import merge_jobs, merge_skills
-from postings_mart.schemas import JOB_KEY, JOB_SKILLS, LANDING, POSTCODE_AREAS, STAGING, Table
+from postings_mart.schemas import JOB_KEY, JOB_SKILLS, LANDING, STAGING, Table
 from postings_mart.session import side_by_side
 from postings_mart.settings import Settings
 from postings_mart.sources.inputs import Inputs
@@ -29,12 +29,8 @@ def stage_batch(inputs: Inputs, settings: Settings, commit: Commit, postings: Da
     latest = current_rows(postings, LANDING).join(known, key, "left")
     newer = latest.where("staged_row_id IS NULL OR row_id > staged_row_id")
     versions = newer.selectExpr(*key, "row_id AS staged_row_id")
-
-    def stage_jobs() -> None:
-        merge_jobs(commit, staging_rows(newer, inputs.read(POSTCODE_AREAS), settings), settings, rewrite=False)
-
     writes = {
-        "jobs": stage_jobs,
+        "jobs": partial(merge_jobs, commit, newer, inputs, settings, rewrite=False),
         "skills": partial(merge_skills, commit, postings, inputs, settings, rewrite=False),
         "versions": partial(commit.merge, STAGED_VERSIONS.name, versions, key),
     }

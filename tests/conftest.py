@@ -13,8 +13,13 @@ from tests.odd_tables import write_odd_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
-    options = {"spark.sql.shuffle.partitions": "8", "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch"))}
-    session = start_session("local[*]", options | {"spark.driver.memory": "4g"})
+    options = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
+        "spark.driver.memory": "4g",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = start_session("local[*]", options)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
