@@ -7,6 +7,7 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructType, Varia
 from postings_mart.functions.basics import first_label, let
 from postings_mart.functions.dates import parse_instant, utc_date
 from postings_mart.functions.json_values import is_object, parse_object
+from postings_mart.functions.patterns import has_substring
 from postings_mart.operators.dedup import keep_latest
 from postings_mart.operators.json_fields import computed_once, field, with_fields
 from postings_mart.operators.lookup import lookup
@@ -26,38 +27,41 @@ def _total(value: Column) -> Column:
     return F.when((kind == "BIGINT") | ((kind == "STRING") & text.rlike(r"^\d+\z")), text.try_cast("bigint"))
 
 
-def parse_pages(pages: DataFrame, names: FieldNames) -> DataFrame:
-    """Add `fault`, null for a good page, and a good page's `total_results`, `results` and number of `items`."""
-    body, status = F.col("body_json"), F.col("http_status")
-
-    def envelope(element: DataType) -> Column:
-        fields = StructType().add(names.results, ArrayType(element)).add(names.total, VariantType())
-        return parse_object(body, fields)["content"]
-
-    fault = first_label(
-        {
-            "no_answer": status.isNull(),
-            "http_error": status != 200,
-            "no_body": body.isNull(),
-            "not_a_json_object": ~let(parse_object(body, StructType()), is_object),
-        }
-    )
-    checked = computed_once(pages, "fault", fault)
-    parsed = checked.withColumn("envelope", F.when(F.col("fault").isNull(), envelope(StringType())))
+def _envelope(names: FieldNames, element: DataType) -> Column:
+    fields = StructType().add(names.results, ArrayType(element)).add(names.total, VariantType())
+    return parse_object("body_json", fields)
+
+
+def _without_strings(results: Column, names: FieldNames) -> Column:
+    """Read as text, a string that starts with a brace looks like an object. Such rare pages are read again."""
 
-    # Read as text, a string that starts with a brace looks like an object; such rare pages are read again.
     def unless_string(text: Column, value: Column) -> Column:
         return F.when(~F.schema_of_variant(value).eqNullSafe("STRING"), text)
 
-    results = F.col("envelope")[names.results]
-    without_strings = F.zip_with(results, F.coalesce(envelope(VariantType())[names.results], F.array()), unless_string)
-    return parsed.withColumns(
-        {
-            "total_results": _total(F.col("envelope")[names.total]),
-            "results": F.when(body.contains('"{') | body.contains('"\\u007'), without_strings).otherwise(results),
-            "items": F.coalesce(F.array_size(results), F.lit(0)),
-        }
-    ).drop("envelope")
+    values = F.coalesce(_envelope(names, VariantType())["content"][names.results], F.array())
+    suspect = has_substring(F.col("body_json"), ('"{', '"\\u007'))
+    return F.when(suspect, F.zip_with(results, values, unless_string)).otherwise(results)
+
+
+def parse_pages(pages: DataFrame, names: FieldNames) -> DataFrame:
+    """Add `fault`, null for a good page, and a good page's `total_results`, `results` and number of `items`."""
+    status, envelope = F.col("http_status"), F.col("envelope")
+    # A body that does not fit the envelope is still good if it is a JSON object of another shape.
+    is_json_object = is_object(envelope) | let(parse_object("body_json", StructType()), is_object)
+    faults = {
+        "no_answer": status.isNull(),
+        "http_error": status != 200,
+        "no_body": F.isnull("body_json"),
+        "not_a_json_object": ~is_json_object,
+    }
+    content = F.when(F.isnull("fault"), envelope["content"])
+    unpacked = {
+        "total_results": _total(content[names.total]),
+        "results": _without_strings(content[names.results], names),
+        "items": F.coalesce(F.array_size(content[names.results]), F.lit(0)),
+    }
+    parsed = computed_once(pages, "envelope", _envelope(names, StringType()))
+    return parsed.withColumn("fault", first_label(faults)).withColumns(unpacked).drop("envelope")
 
 
 def quarantined(parsed: DataFrame) -> DataFrame:

@@ -20,8 +20,6 @@ SHORTEST_TERM = 3
 UNCATEGORIZED = "uncategorized"
 MAX_INLINE_TERMS = 1000
 
-_BETWEEN_WORDS = "[^a-z]+"
-
 
 def skill_dictionary(terms: DataFrame, aliases: DataFrame) -> DataFrame:
     """One row per term: whether it is long enough to be `usable`, and the `skill` and `category` it reports.
@@ -46,23 +44,24 @@ def skill_dictionary(terms: DataFrame, aliases: DataFrame) -> DataFrame:
 def _matches_in_row(entries: Sequence[Row], shape: StructType, text: Column) -> Column:
     """For a small dictionary, which travels in the plan and needs no shuffle.
 
-    The text is split into words once, and a term's pattern runs only if its longest word is among them.
+    The text is split into words once. That settles the terms of one word; any other term's pattern runs
+    only if its longest word is there.
     """
-    rules = [
-        {
-            "entry": entry.asDict(),
-            "word": max(re.split(_BETWEEN_WORDS, entry.needle), key=len),
-            "pattern": whole_words([entry.needle]),
-        }
-        for entry in entries
-    ]
-    listed = constant(rules, f"array<struct<entry:{shape.simpleString()},word:string,pattern:string>>")
-    words = F.array_intersect(F.split(text, _BETWEEN_WORDS), listed["word"])
+
+    def rule_for(entry: Row) -> dict:
+        word = max(re.split(r"\W+", entry.needle), key=len)
+        pattern = None if word == entry.needle else whole_words([entry.needle])
+        return {"entry": entry.asDict(), "word": word, "pattern": pattern}
+
+    kind = f"array<struct<entry:{shape.simpleString()},word:string,pattern:string>>"
+    rules = constant([rule_for(entry) for entry in entries], kind)
 
     def matching(present: Column) -> Column:
-        return F.filter(listed, lambda rule: F.array_contains(present, rule["word"]) & F.rlike(text, rule["pattern"]))
+        candidates = F.filter(rules, lambda rule: F.array_contains(present, rule["word"]))
+        return F.filter(candidates, lambda rule: rule["pattern"].isNull() | F.rlike(text, rule["pattern"]))
 
-    # A term without Latin letters has the empty word, and is always tried.
+    # A term of punctuation alone has the empty word, and is always tried.
+    words = F.array_intersect(F.regexp_extract_all(text, F.lit(f"{WORD}+"), 0), rules["word"])
     return let(F.array_append(words, ""), matching)["entry"]
 
 

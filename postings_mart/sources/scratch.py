@@ -47,8 +47,9 @@ def clean_up(spark: SparkSession) -> None:
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and freeze them, along with their split into partitions."""
     spark = rows.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    folder = files.absolute(spark, shared_folder(spark))
+    if not (spark.sparkContext.getCheckpointDir() or "").startswith(folder):
+        spark.sparkContext.setCheckpointDir(folder)
     return rows.checkpoint()
 
 

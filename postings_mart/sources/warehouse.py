@@ -13,7 +13,6 @@ from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import dataclass
 from functools import reduce
-from operator import itemgetter
 from typing import Any
 from uuid import uuid4
 
@@ -28,7 +27,6 @@ from postings_mart.sources import files
 DELETED = "is_deleted"
 MAX_CHANGE_SETS = 8
 MAX_CHANGED_SHARE = 0.25
-MAX_APPENDED_PARTS = 64
 
 _PARTITION = "part"
 
@@ -50,7 +48,11 @@ def _partition_label(value: Column) -> Column:
 
 
 class Snapshot:
-    """The tables and progress marks of a warehouse at one moment."""
+    """The tables and progress marks of a warehouse at one moment.
+
+    A table is its `columns`, the `key` by which it is unique if any, the folders that hold its rows (`parts`),
+    and the folders of later `changes` to them.
+    """
 
     def __init__(self, spark: SparkSession, root: str, tables: dict, marks: dict):
         self.spark = spark
@@ -147,22 +149,14 @@ class Commit(Snapshot):
         return written
 
     def append(self, name: str, rows: DataFrame) -> Written:
-        """Add rows, and any new columns that they bring, without looking at keys.
-
-        When many appends have piled up, the smaller half of them is rewritten as one.
-        """
+        """Add rows, and any new columns that they bring, without looking at keys."""
         self.ensure(Table(name, dict(rows.dtypes)))
         if self.tables[name]["changes"]:
             self.replace(name, self.read(name))
         part, written = self._write(name, rows)
-        table = self.tables[name]
         if written.count:
-            table.update(parts=[*table["parts"], part], key=[])
-        appended = sorted((part for part in table["parts"] if "folder" in part), key=itemgetter("rows"))
-        if len(appended) > MAX_APPENDED_PARTS:
-            small = appended[: len(appended) // 2 + 1]
-            folded, _ = self._write(name, self._read_parts(small, table["columns"], {}))
-            table["parts"] = [part for part in table["parts"] if part not in small] + [folded]
+            self.tables[name]["parts"].append(part)
+            self.tables[name]["key"] = []
         return written
 
     def merge(self, name: str, changes: DataFrame, key: Sequence[str], *, partition_by: str | None = None) -> Written:

@@ -1,7 +1,6 @@
 """Jobs on the stream of search pages."""
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,17 +15,17 @@ from postings_mart.operators.json_fields import field
 from postings_mart.operators.landing import latest_postings
 from postings_mart.operators.lookup import narrowed_to
 from postings_mart.operators.pages import fetched_postings, parse_pages, postings_of, quarantined
-from postings_mart.plans.landing import land, quarantine_pages
+from postings_mart.plans.landing import land
 from postings_mart.plans.title_model import title_test
 from postings_mart.schemas import BLOCKED_JOBS, FETCH_ORDER, JOB_DETAILS, JOB_KEY, LANDING, POSTING_KEY
-from postings_mart.session import side_by_side
 from postings_mart.settings import Settings
 from postings_mart.sources.inputs import Inputs
 from postings_mart.sources.scratch import materialized
 from postings_mart.sources.warehouse import Commit, Warehouse
-from postings_mart.streaming.runner import append_stream, drain, first_occurrences, shaped_like
+from postings_mart.streaming.runner import append_streams, first_occurrences, update_tables
 
 FETCHED_POSTINGS = "fetched_postings"
+QUARANTINED_STREAM_PAGES = "quarantined_stream_pages"
 POSTING_VERSIONS = "posting_versions"
 DETAIL_MATCHES = "detail_matches"
 
@@ -35,21 +34,11 @@ DETAIL_WAIT = timedelta(hours=24)
 
 def ingest_pages(warehouse: Warehouse, pages: DataFrame, settings: Settings) -> None:
     """Append the postings of new page files exactly once, and quarantine the pages that are not good."""
-
-    def postings(parsed: DataFrame) -> DataFrame:
-        columns = (*POSTING_KEY, "run_id", "source_name", "fetched_at", "job_id", field("jobTitle").alias("job_title"))
-        return postings_of(parsed, settings.fields, "jobTitle").select(*columns)
-
-    def step(commit: Commit, batch: DataFrame) -> None:
-        parsed = parse_pages(batch, settings.fields)
-        writes = {
-            "postings": partial(commit.append, FETCHED_POSTINGS, postings(parsed)),
-            "failed": partial(quarantine_pages, commit, quarantined(parsed)),
-        }
-        side_by_side(commit.spark, writes)
-
-    output = shaped_like(FETCHED_POSTINGS, postings(parse_pages(pages, settings.fields)))
-    drain(warehouse, [output], pages, step)
+    parsed = parse_pages(pages, settings.fields)
+    postings = postings_of(parsed, settings.fields, "jobTitle").select(
+        *POSTING_KEY, "run_id", "source_name", "fetched_at", "job_id", field("jobTitle").alias("job_title")
+    )
+    append_streams(warehouse, {FETCHED_POSTINGS: postings, QUARANTINED_STREAM_PAGES: quarantined(parsed)})
 
 
 def upsert_landing(warehouse: Warehouse, pages: DataFrame, inputs: Inputs, settings: Settings) -> None:
@@ -64,7 +53,7 @@ def upsert_landing(warehouse: Warehouse, pages: DataFrame, inputs: Inputs, setti
 
     screened = screen(fetched_postings(pages, names, names.expires, *TITLE_FIELDS), settings, keeps_title)
     passed = screened.where("verdict = 'passed'").select(*JOB_KEY, "run_id", *FETCH_ORDER, "posting")
-    drain(warehouse, [LANDING], passed, step)
+    update_tables(warehouse, [LANDING], passed, step)
 
 
 def suppress_repeats(warehouse: Warehouse, pages: DataFrame, settings: Settings) -> None:
@@ -74,7 +63,7 @@ def suppress_repeats(warehouse: Warehouse, pages: DataFrame, settings: Settings)
     """
     postings = fetched_postings(pages, settings.fields).dropna(subset="job_id")
     versions = postings.select(*JOB_KEY, content_hash(canonical_json("posting")).alias("content_hash"))
-    append_stream(warehouse, POSTING_VERSIONS, first_occurrences(versions))
+    append_streams(warehouse, {POSTING_VERSIONS: first_occurrences(versions)})
 
 
 def match_details(
@@ -126,4 +115,4 @@ def match_details(
             "greatest(answer_length, own_length) AS text_length",
         )
     )
-    append_stream(warehouse, DETAIL_MATCHES, matches)
+    append_streams(warehouse, {DETAIL_MATCHES: matches})

@@ -1,17 +1,41 @@
-"""Running a stream into a warehouse exactly once."""
+"""Running a stream into a warehouse exactly once.
 
-from collections.abc import Callable, Iterator, Sequence
+A stream processes what has arrived since its last start and then ends. Its progress and state are kept inside
+the warehouse under the name of its table, so that they are backed up and restored along with it.
+"""
+
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
 from postings_mart.schemas import Table
+from postings_mart.session import side_by_side
 from postings_mart.sources.warehouse import Commit, Warehouse
 
 type BatchStep = Callable[[Commit, DataFrame], object]
 
 
+def _run(warehouse: Warehouse, name: str, writer: DataStreamWriter) -> None:
+    progress = f"{warehouse.root}/_streams/{name}"
+    writer.option("checkpointLocation", progress).trigger(availableNow=True).start().awaitTermination()
+
+
+def append_streams(warehouse: Warehouse, streams: Mapping[str, DataFrame]) -> None:
+    """Append each stream to the table of its name through Spark's file sink, which writes no batch twice."""
+    folders = {name: f"{warehouse.root}/{name}/appended" for name in streams}
+    runs = {
+        name: partial(_run, warehouse, name, stream.writeStream.format("parquet").option("path", folders[name]))
+        for name, stream in streams.items()
+    }
+    side_by_side(warehouse.spark, runs)
+    with warehouse.commit() as commit:
+        for name, stream in streams.items():
+            commit.adopt(name, folders[name], dict(stream.dtypes))
+
+
 def apply_once(warehouse: Warehouse, name: str, step: BatchStep, batch: DataFrame, batch_id: int) -> None:
     """Publish a batch's writes together with its number, so that a replayed batch changes nothing."""
     mark = f"last_batch/{name}"
@@ -27,34 +51,16 @@ def apply_once(warehouse: Warehouse, name: str, step: BatchStep, batch: DataFram
         commit.marks[mark] = batch_id
 
 
-def shaped_like(name: str, rows: DataFrame) -> Table:
-    return Table(name, dict(rows.dtypes))
-
-
-def drain(
-    warehouse: Warehouse, outputs: Sequence[Table], stream: DataFrame, step: BatchStep, output_mode: str = "append"
+def update_tables(
+    warehouse: Warehouse, tables: Sequence[Table], stream: DataFrame, step: BatchStep, output_mode: str = "append"
 ) -> None:
-    """Create the output tables if they are missing, process what has arrived since the last start, and end.
-
-    Progress and state are kept inside the warehouse under the first output's name, so that they are moved
-    and restored along with the tables.
-    """
+    """Create the tables if they are missing, and let `step` change them for each batch, all or none."""
     with warehouse.commit() as commit:
-        for table in outputs:
+        for table in tables:
             commit.ensure(table)
-    name = outputs[0].name
-    query = (
-        stream.writeStream.foreachBatch(partial(apply_once, warehouse, name, step))
-        .outputMode(output_mode)
-        .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-
-
-def append_stream(warehouse: Warehouse, name: str, stream: DataFrame) -> None:
-    drain(warehouse, [shaped_like(name, stream)], stream, lambda commit, batch: commit.append(name, batch))
+    name = tables[0].name
+    each_batch = partial(apply_once, warehouse, name, step)
+    _run(warehouse, name, stream.writeStream.outputMode(output_mode).foreachBatch(each_batch))
 
 
 def first_occurrences(stream: DataFrame, watermark: tuple[str, str] | None = None) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from postings_mart.functions.dates import SECONDS_PER_DAY, utc_date
 from postings_mart.operators.skill_demand import named_skills
-from postings_mart.schemas import SKILL_KEY
+from postings_mart.schemas import SKILL_KEY, Table
 from postings_mart.sources.warehouse import Commit, Warehouse
-from postings_mart.streaming.runner import drain, first_occurrences, shaped_like
+from postings_mart.streaming.runner import first_occurrences, update_tables
 
 DAILY_SKILL_DEMAND = "daily_skill_demand"
 
@@ -32,4 +32,4 @@ def count_skill_demand(warehouse: Warehouse, skills: DataFrame, *, max_lateness:
     def step(commit: Commit, changed: DataFrame) -> None:
         commit.merge(DAILY_SKILL_DEMAND, changed, ["extracted_date", "skill"])
 
-    drain(warehouse, [shaped_like(DAILY_SKILL_DEMAND, counts)], counts, step, "update")
+    update_tables(warehouse, [Table(DAILY_SKILL_DEMAND, dict(counts.dtypes))], counts, step, "update")

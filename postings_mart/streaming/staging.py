@@ -15,7 +15,7 @@ from postings_mart.settings import Settings
 from postings_mart.sources.inputs import Inputs
 from postings_mart.sources.scratch import materialized
 from postings_mart.sources.warehouse import Commit, Warehouse
-from postings_mart.streaming.runner import drain
+from postings_mart.streaming.runner import update_tables
 
 # The landing row behind each job. It outlives a swept job, so that an older version cannot bring it back.
 STAGED_VERSIONS = Table("staged_versions", {"source_name": "string", "job_id": "string", "staged_row_id": "bigint"})
@@ -40,4 +40,4 @@ def stage_batch(inputs: Inputs, settings: Settings, commit: Commit, postings: Da
 def upsert_staging(warehouse: Warehouse, landed: DataFrame, inputs: Inputs, settings: Settings) -> None:
     """Transform landing rows as they arrive. Of a job's eligible rows the greatest id wins, in any order."""
     postings = eligible(landed, settings.titles).select(*JOB_KEY, "row_id", *LANDED_TIMES, FIELDS)
-    drain(warehouse, [STAGING, JOB_SKILLS, STAGED_VERSIONS], postings, partial(stage_batch, inputs, settings))
+    update_tables(warehouse, [STAGING, JOB_SKILLS, STAGED_VERSIONS], postings, partial(stage_batch, inputs, settings))

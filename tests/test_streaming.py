@@ -7,7 +7,6 @@ from pathlib import Path
 
 import pytest
 
-from postings_mart.plans.landing import QUARANTINED_PAGES
 from postings_mart.queries.context import FIXED
 from postings_mart.schemas import JOB_DETAILS, JOB_SKILLS, RAW_JOBS, SEARCH_PAGES, STAGED_JOBS
 from postings_mart.sources.inputs import Inputs
@@ -36,10 +35,12 @@ def deliver(inbox):
 
 def forget_last_batch(warehouse: Warehouse) -> None:
     """As if the job had died after publishing a batch, but before Spark had noted it as done."""
-    (commits,) = Path(warehouse.root).glob("_streams/*/commits")
-    last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
-    for name in (str(last), f".{last}.crc"):
-        (commits / name).unlink()
+    streams = list(Path(warehouse.root).glob("_streams/*/commits"))
+    assert streams
+    for commits in streams:
+        last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
+        for name in (str(last), f".{last}.crc"):
+            (commits / name).unlink()
 
 
 def contents(warehouse: Warehouse, name: str, *columns: str) -> list:
@@ -52,7 +53,7 @@ def test_postings_are_appended_exactly_once(warehouse, deliver):
     pages.ingest_pages(warehouse, deliver(SEARCH_PAGES, page(3, posting(1), posting(2))), FIXED)
 
     assert contents(warehouse, pages.FETCHED_POSTINGS, "page_id", "pos") == [(1, 0), (3, 0), (3, 1)]
-    assert contents(warehouse, QUARANTINED_PAGES, "page_id", "fault") == [(2, "not_a_json_object")]
+    assert contents(warehouse, pages.QUARANTINED_STREAM_PAGES, "page_id", "fault") == [(2, "not_a_json_object")]
 
 
 def test_lost_progress_stops_the_stream_instead_of_skipping_batches(spark, warehouse):
@@ -135,5 +136,6 @@ def test_late_skill_rows_count_on_their_own_day_unless_too_late(warehouse, deliv
     second = [row("2", " SQL", 1), row("1", "SQL", 10), row("1", "sql", 8)]
     for rows in (first, second):
         skill_demand.count_skill_demand(warehouse, deliver(JOB_SKILLS, *rows), max_lateness=max_lateness)
+        forget_last_batch(warehouse)
     expected = [(date(2026, 3, 1), on_first_day), (date(2026, 3, 8), 1), (date(2026, 3, 10), 1)]
     assert contents(warehouse, skill_demand.DAILY_SKILL_DEMAND, "extracted_date", "jobs") == expected

@@ -103,15 +103,6 @@ def test_change_sets_overlay_the_table_and_are_folded_in_time(spark, warehouse,
     assert rewritten == [False, False, False, False, True]
 
 
-def test_many_appends_are_folded(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(storage, "MAX_APPENDED_PARTS", 2)
-    for _ in range(5):
-        with warehouse.commit() as commit:
-            commit.append("table", pairs(spark, ("a", 1)))
-    assert len(warehouse.tables["table"]["parts"]) <= 2
-    assert warehouse.read("table").collect() == [("a", 1)] * 5
-
-
 def test_unused_folders_are_listed_and_left_alone(spark, warehouse):
     folders = []
     for value in range(3):
