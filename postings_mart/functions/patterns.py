@@ -3,6 +3,9 @@ r"""Regular expressions with the same Unicode meaning on every JVM.
 Patterns in this package are written plainly and passed through `regex`. In them `\s` is any Unicode white
 space, `.` is anything but a line feed, and `\b` is the edge of a run of letters, digits and underscores.
 Java's own `\s` misses the no-break space, and its `\b` changed meaning between releases.
+
+Possessive repeats (`*+`, `++`) change no match here. They keep a long run of digits or spaces in one posting
+from taking quadratic time and stalling its task.
 """
 
 import re

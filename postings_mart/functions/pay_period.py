@@ -18,7 +18,7 @@ PERIOD_UNITS = {
 }
 YEARLY_WORDS = ("per annum", "p.a", "per year", "per annual")
 NUMBER_START = r"(?=[£p\d])\b[£p]?"
-WHOLE_NUMBER = r"\d+(?:,\d{3})*"
+WHOLE_NUMBER = r"\d++(?:,\d{3})*+"
 
 # What an amount of a given size is taken to pay for.
 HIGHEST_HOURLY = 50

@@ -14,7 +14,7 @@ from postings_mart.functions.patterns import has_substring, regex
 FIGURE = r"((?:\d{1,3}(?:[, ]\d{3})+|\d+)k?)"
 AMOUNT = rf"£?\s?{FIGURE}"
 DASH = r"\s*(?:to|-|–|—)\s*"
-LABEL = r"(?:salary|compensation|package|pay|remuneration)[\s:]*(?:circa|approx\.?|approximately)?\s*"
+LABEL = r"(?:salary|compensation|package|pay|remuneration)[\s:]*+(?:circa|approx\.?|approximately)?\s*"
 # Ranges in the order in which they are tried, each with the words that a quick search must find first.
 RANGES = {
     rf"{LABEL}{AMOUNT}{DASH}{AMOUNT}": ("salary", "compensation", "package", "pay", "remuneration"),

@@ -20,7 +20,8 @@ SENIORITY_CUES = {
     "junior": ("junior", "jr", "graduate", "grad", "associate"),
     "entry": ("entry.?level", "trainee", "intern", "apprentice"),
 }
-YEARS_OF_EXPERIENCE = r"(\d+)\+?\s*(years?|yrs?)\s+(of\s+)?experience"
+# The number is tried only from its first digit.
+YEARS_OF_EXPERIENCE = r"(\d(?<!\d\d)\d*+)\+?\s*(years?|yrs?)\s+(of\s+)?experience"
 # The fewest years of experience at each level.
 YEARS_BY_LEVEL = {"senior": 10, "mid": 2, "junior": 0}
 

@@ -1,6 +1,7 @@
 """The text rules take shortcuts for speed. On made-up jumbles of cues they must agree with a plain search."""
 
 import re
+import time
 from random import Random
 
 import pytest
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 from postings_mart.functions import pay_period, salary
 from postings_mart.functions.skill_levels import IMPORTANCE, PROFICIENCY
 from postings_mart.functions.working_terms import WORK_MODE_CUES, work_mode
-from postings_mart.operators import skills
+from postings_mart.operators import features, skills
 from postings_mart.operators.json_fields import with_fields
-from postings_mart.schemas import RAW_JOBS, SKILL_ALIASES, SKILL_TERMS
+from postings_mart.queries.context import FIXED
+from postings_mart.schemas import POSTCODE_AREAS, RAW_JOBS, SKILL_ALIASES, SKILL_TERMS
 from tests.postings import landed, posting
 from tests.support import frame, values
 
@@ -86,3 +88,15 @@ def test_skill_mentions(spark, monkeypatch, inline_terms):
     dictionary = skills.skill_dictionary(entered, frame(spark, SKILL_ALIASES, []))
     found = skills.skill_mentions(with_fields(landing, "raw_json", "jobDescription"), dictionary)
     assert sorted(found.select("row_id", "term", "importance_level", "proficiency_level").collect()) == sorted(expected)
+
+
+def test_cues_are_found_promptly_after_very_long_runs(spark):
+    runs = ["9" * 50_000, "salary" + " " * 50_000, "🚲" * 50_000, "based in " + "a " * 25_000, "Some words. " * 100_000]
+    texts = [f"{run}; wfh, 12 years experience, £400-£450 per day" for run in runs]
+    landing = frame(spark, RAW_JOBS, [landed(n, posting(n, jobDescription=text)) for n, text in enumerate(texts)])
+    staged = features.staging_rows(features.eligible(landing, FIXED.titles), frame(spark, POSTCODE_AREAS, []), FIXED)
+
+    started = time.monotonic()
+    found = staged.select("work_location_type", "seniority_level", "salary_min").collect()
+    assert found == [("remote", "senior", 400 * 260)] * len(runs)
+    assert time.monotonic() - started < 60
