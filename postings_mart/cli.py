@@ -220,10 +220,10 @@ def _stream_staging(run: Run):
     upsert_staging(run.warehouse, run.stream(RAW_JOBS), run.inputs, run.settings)
 
 
-@command("stream-versions", *STREAM)
+@command("stream-versions", *STREAM, "--max-lateness")
 def _stream_versions(run: Run):
     """Append each version of a posting when it is first seen."""
-    suppress_repeats(run.warehouse, run.stream(SEARCH_PAGES), run.settings)
+    suppress_repeats(run.warehouse, run.stream(SEARCH_PAGES), run.settings, max_lateness=run.args.max_lateness)
 
 
 @command("stream-details", *STREAM, "--max-lateness")

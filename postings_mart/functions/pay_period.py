@@ -66,9 +66,9 @@ def _period_of_bounds(low: Column, high: Column) -> Column:
 
 def _period_of_first_number(wording: Column) -> Column:
     def by_size(number: Column) -> Column:
-        low, high = (number.between(*span) for span in DAILY_SPANS)
+        daily = number.between(*DAILY_SPANS[0]) | number.between(*DAILY_SPANS[1])
         return first_label(
-            {"per hour": number <= HIGHEST_HOURLY, "per day": low | high, "per annum": number >= LOWEST_YEARLY}
+            {"per hour": number <= HIGHEST_HOURLY, "per day": daily, "per annum": number >= LOWEST_YEARLY}
         )
 
     first = figure_value(F.regexp_extract(wording, rf"{WHOLE_NUMBER}(?:\.\d+)?", 0))

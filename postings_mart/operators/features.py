@@ -1,4 +1,8 @@
-"""From a landed posting to a flat job row. Every step works within the row; nothing here shuffles."""
+"""From a landed posting to a flat job row. The text rules work within the row and need no shuffle.
+
+The expressions that no setting changes are cached: building them takes a second, which a stream would
+otherwise spend in every batch.
+"""
 
 from collections.abc import Mapping
 from functools import cache, partial
@@ -6,6 +10,7 @@ from functools import cache, partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postings_mart.functions.basics import let
 from postings_mart.functions.json_values import as_amount, as_flag, as_integer
 from postings_mart.functions.pay_period import pay_period, yearly_amount
 from postings_mart.functions.salary import salary_bounds
@@ -40,19 +45,6 @@ def posting_wording() -> Column:
     return wording(field("jobTitle"), field("jobDescription"))
 
 
-@cache
-def _text_rules() -> dict[str, Column]:
-    """The rules that no setting changes. Building them takes about a second, which streams would pay per batch."""
-    text = F.col("wording")
-    return {
-        "in_text": salary_bounds(F.col("decoded")),
-        "period": pay_period(text, F.col("telling_min"), F.col("telling_max")),
-        "terms": employment_terms(text, field("contractType"), F.col("full_time"), F.col("part_time")),
-        "mode": work_mode(text),
-        "level": seniority(field("jobTitle"), text)["value"],
-    }
-
-
 def eligible(landing: DataFrame, titles: TitleRules, fields: tuple[str, ...] = STAGED_FIELDS) -> DataFrame:
     """The landing rows that can be staged, parsed: they have a description and a title that the rules keep."""
     return with_fields(landing, "raw_json", *fields).where(has_text() & is_kept(field("jobTitle"), titles))
@@ -65,56 +57,65 @@ def with_typed_fields(postings: DataFrame) -> DataFrame:
     return typed.withColumn("bad_fields", F.array_compact(F.array(*bad)))
 
 
+@cache
+def _quoted_pay() -> Column:
+    """A struct of the bounds as quoted and their `period`. A given 0 is kept, but says nothing about the period."""
+    given = {"low": F.col("minimum_salary"), "high": F.col("maximum_salary")}
+
+    def settle(in_text: Column) -> Column:
+        quoted = (F.coalesce(amount, in_text[bound]).alias(bound) for bound, amount in given.items())
+        telling = (F.when(amount != 0, amount).otherwise(in_text[bound]) for bound, amount in given.items())
+        return F.struct(*quoted, pay_period(F.col("wording"), *telling).alias("period"))
+
+    return let(salary_bounds(F.col("decoded")), settle)
+
+
 def with_pay(typed: DataFrame, periods_per_year: Mapping[str, float]) -> DataFrame:
     """Add the pay as quoted (`base_min`, `base_max`), its period and that period's `basis`, and yearly amounts.
 
-    The description is searched only for a bound that the board does not give. A given 0 is stored as 0, but
-    says nothing about the period.
+    The description is searched only for a bound that the board does not give.
     """
-    given_low, given_high = F.col("minimum_salary"), F.col("maximum_salary")
-    text_low, text_high = F.col("in_text.low"), F.col("in_text.high")
-    bounds = {
-        "base_min": F.coalesce(given_low, text_low),
-        "base_max": F.coalesce(given_high, text_high),
-        "telling_min": F.when(given_low != 0, given_low).otherwise(text_low),
-        "telling_max": F.when(given_high != 0, given_high).otherwise(text_high),
+    both_given = (F.col("minimum_salary") != 0) & (F.col("maximum_salary") != 0)
+    texts = {
+        "decoded": decode_entities(F.when(both_given, None).otherwise(field("jobDescription"))),
+        "wording": posting_wording(),
     }
-    period = F.col("period.value")
-    yearly = {
+    low, high, period = F.col("pay.low"), F.col("pay.high"), F.col("pay.period.value")
+    amounts = {
+        "base_min": low,
+        "base_max": high,
         "salary_type": period,
-        "basis": F.col("period.rule"),
-        "salary_min": yearly_amount(F.col("base_min"), period, periods_per_year),
-        "salary_max": yearly_amount(F.col("base_max"), period, periods_per_year),
+        "basis": F.col("pay.period.rule"),
+        "salary_min": yearly_amount(low, period, periods_per_year),
+        "salary_max": yearly_amount(high, period, periods_per_year),
+    }
+    return typed.withColumns(texts).withColumn("pay", _quoted_pay()).withColumns(amounts).drop("decoded", "pay")
+
+
+@cache
+def _worded_labels() -> dict[str, Column]:
+    text = F.col("wording")
+    return {
+        "work_location_type": work_mode(text),
+        "seniority_level": seniority(field("jobTitle"), text)["value"],
+        "terms": employment_terms(text, field("contractType"), F.col("full_time"), F.col("part_time")),
     }
-    text_if_needed = F.when((given_low != 0) & (given_high != 0), None).otherwise(field("jobDescription"))
-    return (
-        typed.withColumns({"decoded": decode_entities(text_if_needed), "wording": posting_wording()})
-        .withColumn("in_text", _text_rules()["in_text"])
-        .withColumns(bounds)
-        .withColumn("period", _text_rules()["period"])
-        .withColumns(yearly)
-        .drop("decoded", "in_text", "telling_min", "telling_max", "period")
-    )
 
 
 def staging_rows(postings: DataFrame, areas: DataFrame, settings: Settings) -> DataFrame:
     """The staged columns of `eligible` postings, with the landing `row_id` and any `bad_fields`."""
     located = with_standard_location(postings, field("locationName"), areas, JOB_KEY)
-    paid = with_pay(with_typed_fields(located), settings.periods_per_year)
-    title, rules = field("jobTitle"), _text_rules()
-    derived = {
-        "job_title": title,
+    labelled = with_pay(with_typed_fields(located), settings.periods_per_year).withColumns(_worded_labels())
+    staged = {
+        "job_title": field("jobTitle"),
         "employer_name": field("employerName"),
         "location_name": F.col("standard_name"),
         "job_url": field("jobUrl"),
         "job_description": field("jobDescription"),
         "updated_at": F.lit(settings.now),
-        "work_location_type": rules["mode"],
-        "seniority_level": rules["level"],
-        "job_role_category": role_category(title, settings.roles),
+        "job_role_category": role_category(field("jobTitle"), settings.roles),
         "contract_type": F.col("terms.contract_type"),
         "full_time": F.col("terms.full_time"),
         "part_time": F.col("terms.part_time"),
     }
-    staged = paid.withColumn("terms", rules["terms"]).withColumns(derived)
-    return staged.select(*STAGED_COLUMNS, "row_id", "bad_fields")
+    return labelled.withColumns(staged).select(*STAGED_COLUMNS, "row_id", "bad_fields")

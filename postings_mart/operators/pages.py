@@ -100,12 +100,15 @@ def _run_extents(summaries: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def missing_pages(summaries: DataFrame, runs: DataFrame) -> DataFrame:
-    """The expected page numbers without a good delivery: 'failed' if any was attempted, else 'absent'."""
+    """The expected page numbers without a good delivery: 'failed' if any was attempted, else 'absent'.
+
+    A run's numbers are dealt out in blocks before they are listed, however large a total it claims.
+    """
     last = f"least(expected_pages, {HIGHEST_PAGE_NO})"
     expected = (
         _run_extents(summaries, runs)
         .selectExpr("run_id", "expected_pages", f"explode(sequence(1, {last}, {PAGES_PER_BLOCK}L)) AS block")
-        .repartition("run_id", "block")
+        .repartition(runs.sparkSession.sparkContext.defaultParallelism, "run_id", "block")
         .selectExpr("*", f"explode(sequence(block, least(block + {PAGES_PER_BLOCK - 1}, {last}))) AS page_no")
         .withColumn("page_no", F.col("page_no").cast("int"))
     )

@@ -1,6 +1,7 @@
 -- Staging after a whole daily run, in which the loaded landing table takes the place of raw_jobs.
-WITH landed
-    AS MATERIALIZED (SELECT row_number() OVER (ORDER BY source_name, job_id) AS row_id, * FROM {{loaded_landing}})
+WITH landed AS MATERIALIZED (
+    SELECT row_number() OVER (ORDER BY source_name, job_id) AS row_id, * FROM {{loaded_landing}}
+)
 SELECT * FROM (
     WITH raw_jobs AS (SELECT * FROM landed)
     SELECT staged.* EXCLUDE (action), coalesce(skill_rows, 0) AS skill_rows

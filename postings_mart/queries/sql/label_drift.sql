@@ -1,6 +1,7 @@
 WITH sides AS (
-    SELECT 'stored' AS side, * FROM {{current_jobs}} UNION ALL BY NAME SELECT 'derived' AS side,
-           * FROM {{staging_rebuild}}
+    SELECT 'stored' AS side, * FROM {{current_jobs}}
+    UNION ALL BY NAME
+    SELECT 'derived' AS side, * FROM {{staging_rebuild}}
 ), labels AS (
     SELECT * FROM (
         SELECT side, source_name, job_id, work_location_type, seniority_level, job_role_category, contract_type,

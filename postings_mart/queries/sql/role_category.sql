@@ -1,8 +1,8 @@
 WITH titles AS (SELECT row_id, ' ' || lower(title) || ' ' AS text FROM {{landed_texts}})
 SELECT row_id,
-       CASE WHEN regexp_matches(text,
-           '[^\pL\pN_](engineer|engineering|developer|devops|infrastructure|platform)[^\pL\pN_]')
-            THEN 'Engineering'
+       CASE WHEN regexp_matches(
+                text, '[^\pL\pN_](engineer|engineering|developer|devops|infrastructure|platform)[^\pL\pN_]'
+            ) THEN 'Engineering'
             WHEN regexp_matches(text, '[^\pL\pN_](analyst|analytics|business intelligence|bi|data analyst)[^\pL\pN_]')
             THEN 'Analyst'
             WHEN regexp_matches(text, '[^\pL\pN_](scientist|research|machine learning|ml engineer)[^\pL\pN_]')

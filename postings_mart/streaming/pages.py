@@ -22,7 +22,7 @@ from postings_mart.settings import Settings
 from postings_mart.sources.inputs import Inputs
 from postings_mart.sources.scratch import materialized
 from postings_mart.sources.warehouse import Commit, Warehouse
-from postings_mart.streaming.runner import append_streams, first_occurrences, update_tables
+from postings_mart.streaming.runner import append_streams, thinned, update_tables, watermarked
 
 FETCHED_POSTINGS = "fetched_postings"
 QUARANTINED_STREAM_PAGES = "quarantined_stream_pages"
@@ -56,14 +56,23 @@ def upsert_landing(warehouse: Warehouse, pages: DataFrame, inputs: Inputs, setti
     update_tables(warehouse, [LANDING], passed, step)
 
 
-def suppress_repeats(warehouse: Warehouse, pages: DataFrame, settings: Settings) -> None:
+def suppress_repeats(
+    warehouse: Warehouse, pages: DataFrame, settings: Settings, *, max_lateness: timedelta | None = None
+) -> None:
     """Append each version of a posting when it is first seen.
 
-    A repeat can come at any later time, so there is no watermark; the state holds one short key per version.
+    The state holds one short key per version, for good. With `max_lateness` a version is forgotten after that
+    long, so that a later repeat passes again, and pages that come later still are ignored.
     """
     postings = fetched_postings(pages, settings.fields).dropna(subset="job_id")
-    versions = postings.select(*JOB_KEY, content_hash(canonical_json("posting")).alias("content_hash"))
-    append_streams(warehouse, {POSTING_VERSIONS: first_occurrences(versions)})
+    hashed = postings.withColumn("content_hash", content_hash(canonical_json("posting")))
+    version = [*JOB_KEY, "content_hash"]
+    if max_lateness is None:
+        first_seen = thinned(hashed.select(*version)).dropDuplicates()
+    else:
+        timed = watermarked(thinned(hashed.select(*version, "fetched_at")), "fetched_at", max_lateness)
+        first_seen = timed.dropDuplicatesWithinWatermark(version).select(*version)
+    append_streams(warehouse, {POSTING_VERSIONS: first_seen})
 
 
 def match_details(
@@ -87,7 +96,6 @@ def match_details(
     def period(instant: Column) -> Column:
         return F.floor(F.unix_seconds(instant) / DETAIL_WAIT.total_seconds())
 
-    delay = max_lateness and f"{int(max_lateness.total_seconds())} seconds"
     asked, answered = F.col("fetched_at"), F.col("answered_at")
     cut = (
         fetched_postings(pages, settings.fields, "jobDescription")
@@ -98,12 +106,13 @@ def match_details(
     answer_length = F.length(stripped(or_empty("job_description"))).alias("answer_length")
     calls = details.select("call_id", *JOB_KEY, asked.alias("answered_at"), "contract_type", answer_length)
     answers = (
-        first_occurrences(calls, delay and ("answered_at", delay))
+        watermarked(thinned(calls), "answered_at", max_lateness)
+        .dropDuplicates()
         .withColumn("period", F.explode(F.array(period(answered) - 1, period(answered))))
         .withColumn("salt", F.explode(F.lit(list(range(salts)))))
     )
     matches = (
-        (cut.withWatermark("fetched_at", delay) if delay else cut)
+        watermarked(cut, "fetched_at", max_lateness)
         .join(answers, [*JOB_KEY, "period", "salt"])
         .where(answered.between(asked, asked + F.lit(DETAIL_WAIT)))
         .selectExpr(

@@ -12,7 +12,8 @@ from postings_mart.sources.inputs import Inputs
 from postings_mart.sources.scratch import new_folder
 
 DELIVERIES = 3
-SMALLEST_PARTITION, LARGEST_PARTITION = 1 << 20, 1 << 30
+MIN_PARTITION_BYTES = 2**20
+MAX_PARTITION_BYTES = 256 * 2**20
 
 
 def _session_sized_for(rows: DataFrame) -> SparkSession:
@@ -24,8 +25,8 @@ def _session_sized_for(rows: DataFrame) -> SparkSession:
     sized = spark.newSession()
     for option, value in spark.conf.getAll.items() - sized.conf.getAll.items():
         sized.conf.set(option, value)
-    busy_cores = min(size // SMALLEST_PARTITION + 1, spark.sparkContext.defaultParallelism)
-    sized.conf.set("spark.sql.shuffle.partitions", max(busy_cores, size // LARGEST_PARTITION + 1))
+    busy_cores = min(size // MIN_PARTITION_BYTES + 1, spark.sparkContext.defaultParallelism)
+    sized.conf.set("spark.sql.shuffle.partitions", max(busy_cores, size // MAX_PARTITION_BYTES + 1))
     return sized
 
 

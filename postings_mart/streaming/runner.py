@@ -5,6 +5,7 @@ the warehouse under the name of its table, so that they are backed up and restor
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from datetime import timedelta
 from functools import partial
 
 import pyarrow as pa
@@ -63,16 +64,21 @@ def update_tables(
     _run(warehouse, name, stream.writeStream.outputMode(output_mode).foreachBatch(each_batch))
 
 
-def first_occurrences(stream: DataFrame, watermark: tuple[str, str] | None = None) -> DataFrame:
-    """Each distinct row once over the life of the stream, or until the optional watermark passes it.
+def watermarked(stream: DataFrame, column: str, max_lateness: timedelta | None) -> DataFrame:
+    """Let state go once it is older than `max_lateness`. Without a limit it is kept, and no late row is lost."""
+    if max_lateness is None:
+        return stream
+    return stream.withWatermark(column, f"{int(max_lateness.total_seconds())} seconds")
 
-    Streaming `dropDuplicates` shuffles every copy to the task that holds its state. Dropping the copies
-    within each Arrow batch first keeps a much repeated row from flooding that task.
+
+def thinned(stream: DataFrame) -> DataFrame:
+    """Drop the copies within each Arrow batch, ahead of a streaming `dropDuplicates`.
+
+    That operator shuffles every copy to the task that holds its state, which a much repeated row would flood.
     """
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
 
-    thinned = stream.mapInArrow(distinct, stream.schema)
-    return (thinned.withWatermark(*watermark) if watermark else thinned).dropDuplicates()
+    return stream.mapInArrow(distinct, stream.schema)

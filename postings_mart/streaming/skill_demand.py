@@ -9,7 +9,7 @@ from postings_mart.functions.dates import SECONDS_PER_DAY, utc_date
 from postings_mart.operators.skill_demand import named_skills
 from postings_mart.schemas import SKILL_KEY, Table
 from postings_mart.sources.warehouse import Commit, Warehouse
-from postings_mart.streaming.runner import first_occurrences, update_tables
+from postings_mart.streaming.runner import thinned, update_tables, watermarked
 
 DAILY_SKILL_DEMAND = "daily_skill_demand"
 
@@ -21,9 +21,11 @@ def count_skill_demand(warehouse: Warehouse, skills: DataFrame, *, max_lateness:
     come later still are ignored.
     """
     day = F.timestamp_seconds(F.unix_date(utc_date("extracted_at")).cast("bigint") * SECONDS_PER_DAY)
-    watermark = max_lateness and ("day", f"{int(max_lateness.total_seconds()) + SECONDS_PER_DAY} seconds")
+    mentions = thinned(named_skills(skills).select(day.alias("day"), *SKILL_KEY))
+    since_start_of_day = None if max_lateness is None else max_lateness + timedelta(days=1)
     counts = (
-        first_occurrences(named_skills(skills).select(day.alias("day"), *SKILL_KEY), watermark)
+        watermarked(mentions, "day", since_start_of_day)
+        .dropDuplicates()
         .groupBy("day", "skill")
         .agg(F.count("*").alias("jobs"))
         .select(utc_date("day").alias("extracted_date"), "skill", "jobs")

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from postings_mart.operators import locations, lookup, skill_demand, skills
+from postings_mart.operators import components, locations, lookup, profiles, skill_demand, skills
 from postings_mart.session import start_session
 from postings_mart.sources.warehouse import Warehouse
 from tests.odd_tables import write_odd_tables
@@ -38,6 +38,8 @@ def as_if_large(spark) -> Iterator[SparkSession]:
         patch.setattr(skills, "MAX_INLINE_TERMS", 2)
         patch.setattr(locations, "MAX_INLINE_AREAS", 2)
         patch.setattr(skill_demand, "SKILLS_PER_TILE", 2)
+        patch.setattr(profiles, "PROFILES_PER_SCAN", 4)
+        patch.setattr(components, "BATCHES_PER_CHUNK", 2)
         yield session
 
 

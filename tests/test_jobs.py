@@ -249,6 +249,14 @@ def test_a_star_schema_that_fails_its_checks_is_not_published(adopted, monkeypat
     assert Warehouse(adopted.spark, adopted.root).tables.keys() == {table.name for table in LAYERS}
 
 
+def test_a_salary_band_reads_alone(adopted):
+    audit = star_schema.refresh_salary_audit(adopted, FIXED).rows
+    for key in (1, None):
+        band = rows_of(adopted.read(star_schema.SALARY_AUDIT, salaryband_key=key))
+        assert band
+        assert_same_rows(band, audit.where(F.col("salaryband_key").eqNullSafe(key)))
+
+
 def test_published_employer_keys_never_change(spark, warehouse):
     def extend(*ids: int) -> list:
         jobs = frame(spark, STAGED_JOBS, [{"employer_id": n, "employer_name": "Firm"} for n in ids])

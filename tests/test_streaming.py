@@ -103,6 +103,13 @@ def test_a_repeat_is_suppressed_after_a_restart_and_changed_content_passes(wareh
     assert contents(warehouse, pages.POSTING_VERSIONS, "job_id") == [("1",), ("2",), ("2",)]
 
 
+def test_with_a_lateness_limit_old_versions_are_forgotten(warehouse, deliver):
+    for page_id, (job_id, day) in enumerate([(1, 1), (1, 2), (2, 10), (2, 11), (1, 12)]):
+        arrived = deliver(SEARCH_PAGES, page(page_id, posting(job_id), fetched=f"2026-03-{day:02}"))
+        pages.suppress_repeats(warehouse, arrived, FIXED, max_lateness=timedelta(days=3))
+    assert contents(warehouse, pages.POSTING_VERSIONS, "job_id") == [("1",), ("1",), ("2",)]
+
+
 @pytest.mark.parametrize("max_lateness", [None, timedelta(days=3)])
 def test_detail_answers_match_within_a_day_whichever_side_comes_first(warehouse, deliver, max_lateness):
     def answer(call_id: int, job_id: str, time: str) -> dict:
