@@ -54,7 +54,7 @@ def apply_blocklist(screened: DataFrame, blocked: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Intake:
-    """A set of pages taken apart: those that failed, those that count, and the latter's judged postings."""
+    """A set of pages taken apart: those that failed, those that count, and their postings with verdicts."""
 
     failed_pages: DataFrame
     kept_pages: DataFrame

@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from postings_mart.functions.pay_period import yearly_amount
 from postings_mart.functions.text import cleaned
 from postings_mart.operators.dedup import current_rows
-from postings_mart.operators.features import STAGED_FIELDS, eligible, staging_rows, with_pay, with_typed_fields
+from postings_mart.operators.features import (
+    LANDED_TIMES,
+    STAGED_FIELDS,
+    eligible,
+    staging_rows,
+    with_pay,
+    with_typed_fields,
+)
 from postings_mart.operators.json_fields import computed_once, field, with_fields
 from postings_mart.operators.lookup import lookup
 from postings_mart.operators.skills import with_matches
@@ -18,7 +25,7 @@ from postings_mart.sources.scratch import materialized
 def label_drift(landing: DataFrame, staged: DataFrame, areas: DataFrame, settings: Settings) -> DataFrame:
     """How many jobs a restage would move from one value of a label to another; case and padding aside."""
     labels = F.array(*(cleaned(F.col(label).cast("string")) for label in LABEL_COLUMNS))
-    postings = eligible(current_rows(landing, RAW_JOBS), settings.titles)
+    postings = eligible(current_rows(landing, RAW_JOBS, "raw_json", *LANDED_TIMES), settings.titles)
     derived = staging_rows(postings, areas, settings).select(*JOB_KEY, labels.alias("derived"))
     return (
         current_rows(staged, STAGED_JOBS, labels.alias("stored"))

@@ -108,6 +108,11 @@ def salary_bands(jobs: DataFrame) -> DataFrame:
     return jobs.select(band_opened().alias("band_start"))
 
 
+def job_types(jobs: DataFrame) -> DataFrame:
+    """The job types that occur, with their numbers of postings; no fact points to this dimension."""
+    return jobs.groupBy(job_type("job_title").alias("job_type")).agg(F.count("*").alias("postings")).dropna()
+
+
 def numbered(members: DataFrame, key: str, within: tuple[str, ...] = ()) -> DataFrame:
     """The distinct members numbered from 1 in the order of their columns, nulls last."""
     order = [F.asc_nulls_last(column) for column in members.columns if column not in within]
@@ -151,11 +156,6 @@ def dim_skill(skill_keys: DataFrame) -> DataFrame:
     return skill_keys.withColumn("skill_id", F.md5("skill_name"))
 
 
-def dim_jobtype(jobs: DataFrame) -> DataFrame:
-    types = jobs.groupBy(job_type("job_title").alias("job_type")).agg(F.count("*").alias("postings")).dropna()
-    return row_numbers(types, "jobtype_key", ["job_type"]).select("jobtype_key", "job_type", "postings")
-
-
 def dim_job_text(jobs: DataFrame) -> DataFrame:
     """The long texts, for reports that load the fact without them."""
     return jobs.select("job_id", "job_title", "job_description")
@@ -180,7 +180,7 @@ def all_dimensions(jobs: DataFrame, keys: Members) -> dict[str, DataFrame]:
         "dim_location": dim_location(jobs, keys["location_key"]),
         "dim_salaryband": dim_salaryband(keys["salaryband_key"]),
         "dim_skill": dim_skill(keys["skill_key"]),
-        "dim_jobtype": dim_jobtype(jobs),
+        "dim_jobtype": keys["jobtype_key"],
         "dim_job_text": dim_job_text(jobs),
         "dim_ageband": dim_ageband(jobs.sparkSession),
         "dim_demandband": dim_demandband(jobs.sparkSession),

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from postings_mart.sources.scratch import checkpointed
 
-ROWS_PER_SALT = 100_000
+ROWS_PER_SALT = 10_000
+MAX_SALTS = 100_000
 MAX_HOT_KEYS = 10_000
 
 
@@ -58,7 +59,8 @@ def lookup(
     key = F.xxhash64(*on)
     counts = (rows if keys is None else keys).groupBy(key.alias("hot_key")).count()
     hottest = counts.where(F.col("count") > ROWS_PER_SALT).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    hot = F.broadcast(checkpointed(hottest.select("hot_key", F.ceil(F.col("count") / ROWS_PER_SALT).alias("salts"))))
+    needed = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTS))
+    hot = F.broadcast(checkpointed(hottest.select("hot_key", needed.alias("salts"))))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         return side.join(hot, key == F.col("hot_key"), "left").withColumn("salt", salt).drop("hot_key", "salts")

@@ -28,6 +28,7 @@ def named_skills(skills: DataFrame) -> DataFrame:
 
 
 def distinct_skills(skills: DataFrame) -> DataFrame:
+    """Each job's skills once, so that however many rows a job has, it brings at most the vocabulary to a join."""
     return named_skills(skills).select(*SKILL_KEY).distinct()
 
 

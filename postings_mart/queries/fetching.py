@@ -67,8 +67,9 @@ def lookback_postings(spark: SparkSession, data_dir: str, settings: Settings = F
 def posting_admission(spark: SparkSession, data_dir: str, settings: Settings = FIXED) -> DataFrame:
     """For each posting 'admitted', or the first filter that stops it: title, expiry, block list or missing id."""
     postings = _postings(spark, data_dir, settings, settings.fields.expires, *admission.TITLE_FIELDS)
-    judged = admission.apply_blocklist(admission.screen(postings, settings), Inputs(spark, data_dir).read(BLOCKED_JOBS))
-    return judged.select(*POSTING_KEY, *JOB_KEY, "verdict")
+    blocked = Inputs(spark, data_dir).read(BLOCKED_JOBS)
+    decided = admission.apply_blocklist(admission.screen(postings, settings), blocked)
+    return decided.select(*POSTING_KEY, *JOB_KEY, "verdict")
 
 
 def truncated_descriptions(spark: SparkSession, data_dir: str, settings: Settings = FIXED) -> DataFrame:

@@ -111,7 +111,7 @@ def dim_skill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_jobtype(spark: SparkSession, data_dir: str) -> DataFrame:
     """The job types that titles map to, with their numbers of postings."""
-    return dimensions.dim_jobtype(Inputs(spark, data_dir).read(STAGED_JOBS))
+    return dimensions.numbered(dimensions.job_types(Inputs(spark, data_dir).read(STAGED_JOBS)), "jobtype_key")
 
 
 def dim_job_text(spark: SparkSession, data_dir: str) -> DataFrame:
