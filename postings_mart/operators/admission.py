@@ -1,6 +1,6 @@
 """Which fetched postings may be loaded, and how many of each run survive every filter."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +11,7 @@ from postings_mart.functions.dates import is_expired, parse_instant
 from postings_mart.functions.descriptions import needs_detail
 from postings_mart.functions.text import first_filled
 from postings_mart.functions.titles import is_kept
+from postings_mart.operators.dedup import keep_latest
 from postings_mart.operators.enrichment import latest_details, own_text
 from postings_mart.operators.json_fields import FIELDS, computed_once, field, with_fields
 from postings_mart.operators.lookup import lookup
@@ -54,11 +55,30 @@ def apply_blocklist(screened: DataFrame, blocked: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Intake:
-    """A set of pages taken apart: those that failed, those that count, and their postings with verdicts."""
+    """A set of pages taken apart: those that failed, those that count, and their `postings` with verdicts.
+
+    Decisions are made on these narrow rows. The JSON stays behind in `passed` until it is known whose is needed.
+    """
 
     failed_pages: DataFrame
     kept_pages: DataFrame
     postings: DataFrame
+    passed: DataFrame
+
+    @property
+    def admitted(self) -> DataFrame:
+        return self.postings.where("verdict = 'admitted'")
+
+    def latest_admitted(self, order: Sequence[str] = FETCH_ORDER) -> DataFrame:
+        """Each job's last admitted posting, with its JSON."""
+        winners = keep_latest(self.admitted.select(*JOB_KEY, *order), JOB_KEY, order)
+        return self.passed.join(winners, list(POSTING_KEY), "left_semi")
+
+    def without_id(self) -> DataFrame:
+        """The postings that only a missing id stops, with their JSON."""
+        stopped = self.postings.where("verdict = 'no_id'")
+        unidentified = self.passed.where("job_id IS NULL").join(stopped, list(POSTING_KEY), "left_semi")
+        return unidentified.select(*POSTING_KEY, "run_id", "source_name", "posting")
 
 
 def take_in(
@@ -88,23 +108,24 @@ def take_in(
     }
     unpacked = materialized(screen(parsed, settings, title_test, now).withColumns(lightened).drop("results", FIELDS))
 
-    kept = materialized(page_window(page_summaries(unpacked.where("coalesce(pos, 0) = 0")), runs))
-    postings = unpacked.where("verdict IS NOT NULL").join(kept.select("page_id"), "page_id", "left_semi")
-    return Intake(quarantined(unpacked), kept, apply_blocklist(postings, blocked))
+    kept = page_window(page_summaries(unpacked.where("coalesce(pos, 0) = 0")), runs)
+    screened = unpacked.where("verdict IS NOT NULL").drop("http_status", "body_json", "fault", "total_results", "items")
+    counted = screened.drop("posting").join(kept.select("page_id"), "page_id", "left_semi")
+    decided = materialized(apply_blocklist(counted, blocked))
+    return Intake(quarantined(unpacked), kept, decided, screened.where("verdict = 'passed'"))
 
 
 def run_funnel(intake: Intake, runs: DataFrame, details: DataFrame, settings: Settings) -> DataFrame:
     """One row per run: its pages, and the postings left after each stage from fetching to staging."""
-    marked = with_fields(intake.postings, "posting", "jobTitle", "jobDescription").withColumns(
-        {
-            "passes": F.col("verdict").isin("no_id", "admitted"),
-            "is_cut": let(own_text(), needs_detail),
-            "state": F.struct(
-                is_kept(field("jobTitle"), settings.titles).alias("title_kept"),
-                field("jobDescription").isNotNull().alias("described"),
-            ),
-        }
+    state = F.struct(
+        is_kept(field("jobTitle"), settings.titles).alias("title_kept"),
+        field("jobDescription").isNotNull().alias("described"),
+    )
+    signs = with_fields(intake.passed, "posting", "jobTitle", "jobDescription").select(
+        *POSTING_KEY, let(own_text(), needs_detail).alias("is_cut"), state.alias("state")
     )
+    passes = F.col("verdict").isin("no_id", "admitted")
+    marked = intake.postings.withColumn("passes", passes).join(signs, list(POSTING_KEY), "left")
     jobs = marked.groupBy("run_id", *JOB_KEY).agg(
         F.count("*").alias("fetched"),
         F.expr("count_if(verdict != 'title') AS title_kept"),

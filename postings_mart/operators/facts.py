@@ -16,7 +16,7 @@ from postings_mart.operators.dimensions import (
     skill_labels,
 )
 from postings_mart.operators.features import eligible, with_pay, with_typed_fields
-from postings_mart.operators.lookup import lookup
+from postings_mart.operators.lookup import fits_broadcast, lookup
 from postings_mart.schemas import JOB_KEY, RAW_JOBS
 from postings_mart.settings import Settings
 from postings_mart.sources.scratch import checkpointed
@@ -52,7 +52,12 @@ def fact_jobs(jobs: DataFrame, keys: Members, settings: Settings) -> DataFrame:
         | {bound: F.col(bound).cast("double") for bound in ("salary_min", "salary_max")}
     )
     employers = keys["employer_key"].groupBy("employer_id").agg(F.min("employer_key").alias("employer_key"))
-    return _with_keys(facts, {**keys, "employer_key": employers}, "staging_id").select(*FACT_JOBS_COLUMNS)
+    keys = {**keys, "employer_key": employers}
+    keyed = _with_keys(facts, keys, "staging_id")
+    if sum(not fits_broadcast(members) for members in keys.values()) > 1:
+        # Each large dimension costs a shuffle. Keys alone go through those, and the long texts move once.
+        keyed = facts.join(keyed.select("staging_id", *keys), "staging_id")
+    return keyed.select(*FACT_JOBS_COLUMNS)
 
 
 def fact_job_skill(skills: DataFrame, keys: Members) -> DataFrame:

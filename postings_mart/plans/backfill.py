@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from postings_mart.functions.dates import utc_date
 from postings_mart.operators.admission import TitleTest, take_in
-from postings_mart.operators.landing import latest_postings
 from postings_mart.operators.lookup import lookup
 from postings_mart.plans.landing import land, quarantine_writes
 from postings_mart.plans.title_model import title_test
@@ -42,15 +41,14 @@ def _load_runs(
     clock = F.col("started_at")
     timed = lookup(pages, runs.select(*RUN_ORDER), ["run_id"], spread_by=["page_id"], how="inner")
     intake = take_in(timed, runs, inputs.read(BLOCKED_JOBS), settings, keeps_title, clock)
-    admitted = intake.postings.where("verdict = 'admitted'")
-    latest = latest_postings(admitted, (*RUN_ORDER, *FETCH_ORDER))
+    latest = intake.latest_admitted((*RUN_ORDER, *FETCH_ORDER))
     details = inputs.read(JOB_DETAILS)
     with warehouse.commit() as commit:
         writes = {
             "landing": partial(
                 land, commit, latest, details, settings, loaded_at=clock, newer_by=("ingested_at", "run_id")
             ),
-            "loads": partial(commit.append, RUN_LOADS.name, admitted.select(*RUN_LOADS.columns).distinct()),
+            "loads": partial(commit.append, RUN_LOADS.name, intake.admitted.select(*RUN_LOADS.columns).distinct()),
             "runs": partial(commit.append, FINISHED_RUNS.name, runs.select(*FINISHED_RUNS.columns)),
         }
         return side_by_side(warehouse.spark, writes | quarantine_writes(commit, intake))["runs"].count
