@@ -56,7 +56,9 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
 
-    key = F.xxhash64(*on)
+    # Equal keys of different types hash differently, so both sides are hashed in their common type.
+    common = rows.select(*on).union(table.select(*on)).schema
+    key = F.xxhash64(*(F.col(column.name).cast(column.dataType) for column in common))
     counts = (rows if keys is None else keys).groupBy(key.alias("hot_key")).count()
     hottest = counts.where(F.col("count") > ROWS_PER_SALT).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
     needed = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTS))

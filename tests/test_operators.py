@@ -50,6 +50,13 @@ def test_lookup_spreads_a_hot_key_and_changes_no_row(skewed, how):
     assert largest_partition(joined) < 0.3 * ROWS < largest_partition(plain)
 
 
+def test_lookup_matches_hot_keys_of_another_type(skewed):
+    listed, rows = skewed
+    table = rows.sparkSession.range(200).selectExpr("id AS key")
+    joined = lookup(rows, table, ["key"], spread_by=["id"], how="inner")
+    assert joined.count() == sum(key is not None for _, key, _ in listed)
+
+
 def test_only_small_tables_are_broadcast_or_collected(spark):
     assert fits_broadcast(spark.range(1000)) and not fits_broadcast(spark.range(10**9))
     assert len(rows_if_few(spark.range(3), 3)) == 3
