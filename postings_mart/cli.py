@@ -328,9 +328,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     action, _ = COMMANDS[args.command]
     spark = SparkSession.getActiveSession() or start_session(args.master)
-    try:
+    with scratch.released_afterwards(spark):
         counts = action(Run(spark, settings, args))
-    finally:
-        scratch.clean_up(spark)
     if counts is not None:
         print(json.dumps(counts))

@@ -36,10 +36,10 @@ def matching(spark: SparkSession, folder: str, pattern: str, last: int | None =
     return [matches[index].getPath().toString() for index in range(len(matches))[-(last or 0) :]]
 
 
-def read_text(spark: SparkSession, path: str) -> str:
+def read_bytes(spark: SparkSession, path: str) -> bytes:
     system, location = locate(spark, path)
     with closing(system.open(location)) as stream:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -50,10 +50,10 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise FileExistsError(f"cannot move {source} to {target}")
 
 
-def publish_text(spark: SparkSession, path: str, text: str) -> None:
+def publish(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file that appears complete or not at all."""
     draft = f"{path}.{uuid4().hex}.draft"
     system, location = locate(spark, draft)
     with closing(system.create(location, False)) as stream:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     move(spark, draft, path)

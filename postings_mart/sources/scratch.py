@@ -3,7 +3,9 @@
 import atexit
 import shutil
 import tempfile
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -11,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postings_mart.sources import files
 
-_folders_made: list[str] = []
+_folders_to_release: ContextVar[list[str]] = ContextVar("folders_to_release")
 
 
 @cache
@@ -31,17 +33,25 @@ def shared_folder(spark: SparkSession) -> str:
     return _own_temporary_folder()
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    folder = f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
-    _folders_made.append(folder)
+def new_folder(spark: SparkSession, purpose: str, below: str | None = None) -> str:
+    """A folder name that nothing else uses, in the shared folder unless `below` names another."""
+    folder = f"{below or shared_folder(spark)}/{purpose}-{uuid4().hex}"
+    _folders_to_release.get([]).append(folder)
     return folder
 
 
-def clean_up(spark: SparkSession) -> None:
-    """Remove the folders that this process made with `new_folder`, once no result needs them any more."""
-    while _folders_made:
-        system, own_folder = files.locate(spark, _folders_made.pop())
-        system.delete(own_folder, True)
+@contextmanager
+def released_afterwards(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders and checkpoints made within the block when it ends, and nothing else."""
+    made: list[str] = []
+    outer = _folders_to_release.set(made)
+    try:
+        yield
+    finally:
+        _folders_to_release.reset(outer)
+        for folder in made:
+            system, own_folder = files.locate(spark, folder)
+            system.delete(own_folder, True)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -50,16 +60,28 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     folder = files.absolute(spark, shared_folder(spark))
     if not (spark.sparkContext.getCheckpointDir() or "").startswith(folder):
         spark.sparkContext.setCheckpointDir(folder)
-    return rows.checkpoint()
+    frozen = rows.checkpoint()
+    _folders_to_release.get([]).append(frozen._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
+    return frozen
 
 
-def materialized(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into Parquet: later steps read only their columns and know the true size."""
-    path = new_folder(rows.sparkSession, "rows")
-    rows.write.parquet(path)
+def _stored(rows: DataFrame, path: str, **options: str) -> DataFrame:
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialized(rows: DataFrame, **options: str) -> DataFrame:
+    """Compute `rows` once into Parquet: later steps read only their columns and know the true size."""
+    return _stored(rows, new_folder(rows.sparkSession, "rows"), **options)
+
+
+def result_only(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `compute` returns, and release the scratch space that it took on the way."""
+    path = new_folder(spark, "rows")
+    with released_afterwards(spark):
+        return _stored(compute(), path)
+
+
 def materialized_apart(rows: DataFrame, column: str, names: Iterable[str]) -> dict[str, DataFrame]:
     """Like `materialized`, but one write gives a table of its own for each name in `column`."""
     spark = rows.sparkSession

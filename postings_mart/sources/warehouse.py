@@ -204,7 +204,8 @@ class Commit(Snapshot):
 
 
 def _last_versions(spark: SparkSession, root: str, count: int) -> list[dict]:
-    return [json.loads(files.read_text(spark, path)) for path in files.matching(spark, root, "_versions/*.json", count)]
+    paths = files.matching(spark, root, "_versions/*.json", count)
+    return [json.loads(files.read_bytes(spark, path)) for path in paths]
 
 
 class Warehouse(Snapshot):
@@ -239,7 +240,7 @@ class Warehouse(Snapshot):
             return
         state = {"version": version, "tables": pending.tables, "marks": pending.marks}
         try:
-            files.publish_text(self.spark, f"{self.root}/_versions/{version:012d}.json", json.dumps(state))
+            files.publish(self.spark, f"{self.root}/_versions/{version:012d}.json", json.dumps(state).encode())
         except FileExistsError as error:
             raise RuntimeError(f"another job has changed {self.root} since it was opened") from error
         self.version, self.tables, self.marks = version, pending.tables, pending.marks

@@ -60,12 +60,16 @@ def values(spark: SparkSession, expression: Column, texts: Iterable[str | None])
     return [row["value"] for row in rows_of(spark.createDataFrame(table).select(expression.alias("value")))]
 
 
-def stated(name: str, data_dir: str | Path) -> list[dict]:
+def sql_rows(sql: str, data_dir: str | Path) -> list[dict]:
     """The rows of a DuckDB statement over the tables in a folder."""
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):
             database.read_parquet(str(path)).create_view(path.stem)
-        return _plain(database.sql(statement(name)).to_arrow_table())
+        return _plain(database.sql(sql).to_arrow_table())
+
+
+def stated(name: str, data_dir: str | Path) -> list[dict]:
+    return sql_rows(statement(name), data_dir)
 
 
 def without(rows: Iterable[dict], *columns: str) -> list[dict]:

@@ -37,14 +37,14 @@ class Stopped(Exception):
 
 
 def stop_every_other_commit(monkeypatch):
-    publish, calls = files.publish_text, count()
+    publish, calls = files.publish, count()
 
     def unreliable(*arguments):
         if next(calls) % 2:
             raise Stopped
         publish(*arguments)
 
-    monkeypatch.setattr(files, "publish_text", unreliable)
+    monkeypatch.setattr(files, "publish", unreliable)
 
 
 def feed(spark, folder, *pages, runs=None) -> Inputs:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from postings_mart.schemas import Table, ddl
 from postings_mart.sources import warehouse as storage
 from postings_mart.sources.inputs import local_table
-from postings_mart.sources.scratch import checkpointed, clean_up, materialized, shared_folder
+from postings_mart.sources.scratch import checkpointed, materialized, result_only, shared_folder
 from postings_mart.sources.warehouse import DELETED, Warehouse
 
 COLUMNS = {"key": "string", "value": "int"}
@@ -124,12 +124,13 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert checkpointed(spark.range(3)).count() == 3 and named in spark.sparkContext.getCheckpointDir()
 
 
-def test_cleaning_up_removes_only_what_this_process_made(spark):
+def test_a_computation_releases_its_own_scratch_space_and_no_other(spark):
     shared = Path(shared_folder(spark))
-    (shared / "rows-of-another-job").mkdir()
-    materialized(spark.range(3))
-    clean_up(spark)
-    assert [path.name for path in shared.glob("rows-*")] == ["rows-of-another-job"]
+    earlier = materialized(spark.range(3))
+    before = set(shared.glob("rows-*")) | set(shared.glob("*/rdd-*"))
+    result = result_only(spark, lambda: checkpointed(materialized(earlier)))
+    assert len((set(shared.glob("rows-*")) | set(shared.glob("*/rdd-*"))) - before) == 1
+    assert result.count() == earlier.count() == 3
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
