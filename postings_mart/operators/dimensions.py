@@ -5,12 +5,14 @@ order. `job_members` and `skill_members` name the natural keys, `surrogate_keys`
 and the dimensions and facts are shaped from the numbered members.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postings_mart.functions.basics import first_label
 from postings_mart.functions.measures import AGE_BANDS, BAND_WIDTH, DEMAND_BANDS, band_opened
 from postings_mart.functions.skill_levels import UNKNOWN
 from postings_mart.functions.text import capitalized, cleaned
@@ -22,7 +24,7 @@ from postings_mart.sources.inputs import local_table
 from postings_mart.sources.scratch import materialized_apart
 
 # Tables by the name of a surrogate key.
-type Members = Mapping[str, DataFrame]
+type KeyTables = Mapping[str, DataFrame]
 
 # The surrogate key of each dimension that is just a label.
 LABEL_DIMENSIONS = {
@@ -64,48 +66,108 @@ def location_id(place: Column, mode: Column) -> Column:
     return F.md5(F.concat(place, F.lit("|"), mode))
 
 
+@dataclass(frozen=True)
+class NaturalKey:
+    """The columns that make a member. A row with a null in them gives none, unless it `allows_null`."""
+
+    columns: Mapping[str, Column]
+    allows_null: bool = False
+
+    @property
+    def is_member(self) -> Column:
+        required = () if self.allows_null else self.columns.values()
+        return reduce(lambda so_far, column: so_far & column.isNotNull(), required, F.lit(True))
+
+    def members_in(self, rows: DataFrame) -> DataFrame:
+        return rows.where(self.is_member).select(*(column.alias(name) for name, column in self.columns.items()))
+
+
+@dataclass(frozen=True)
+class Members:
+    """A table, and the natural keys that dimensions take from it by the name of their surrogate key."""
+
+    rows: DataFrame
+    keys: Mapping[str, NaturalKey]
+
+    def only(self, *names: str) -> "Members":
+        return Members(self.rows, {name: key for name, key in self.keys.items() if name in names})
+
+    def stacked(self) -> DataFrame:
+        """The members of all these dimensions from one scan, by `key_name`, with the others' columns null."""
+        every_column = {name: column for key in self.keys.values() for name, column in key.columns.items()}
+
+        def member(key_name: str, key: NaturalKey) -> Column:
+            values = (F.when(F.lit(name in key.columns), column).alias(name) for name, column in every_column.items())
+            return F.struct(F.when(key.is_member, key_name).alias("key_name"), *values)
+
+        members = F.inline(F.array(*(member(name, key) for name, key in self.keys.items())))
+        return self.rows.select(members).dropna(subset="key_name")
+
+
+def _numbering_id(place: Column, mode: Column) -> Column:
+    return F.when(place.isNotNull(), F.coalesce(location_id(place, mode), F.lit(_NO_LOCATION_ID)))
+
+
 def _places(jobs: DataFrame) -> DataFrame:
     places = jobs.select(cleaned("location_name").alias("place"), cleaned("work_location_type").alias("mode"))
-    identity = F.coalesce(location_id(F.col("place"), F.col("mode")), F.lit(_NO_LOCATION_ID))
-    return places.dropna(subset="place").withColumn("location_id", identity)
+    return places.dropna(subset="place").withColumn("location_id", _numbering_id(F.col("place"), F.col("mode")))
+
+
+def _employer() -> NaturalKey:
+    return NaturalKey({name: F.col(name) for name in ("employer_id", "employer_name")})
+
+
+def _location() -> NaturalKey:
+    return NaturalKey({"location_id": _numbering_id(cleaned("location_name"), cleaned("work_location_type"))})
+
+
+def _contract() -> NaturalKey:
+    return NaturalKey(_contract_labels(), allows_null=True)
+
+
+def _salary_band() -> NaturalKey:
+    return NaturalKey({"band_start": band_opened()}, allows_null=True)
 
 
 def job_members(jobs: DataFrame, default_source: str) -> Members:
-    labelled = jobs.withColumns(job_labels(default_source))
-    return {
-        "employer_key": employers(jobs),
-        "location_key": locations(jobs),
-        "source_key": labelled.select("source_name"),
-        "seniority_key": labelled.select("seniority_label").dropna(),
-        "contract_key": contracts(jobs),
-        "salarytype_key": labelled.select("salary_type").dropna(),
-        "salaryband_key": salary_bands(jobs),
+    labels = {name: NaturalKey({name: label}) for name, label in job_labels(default_source).items()}
+    keys = {
+        "employer_key": _employer(),
+        "location_key": _location(),
+        "source_key": labels["source_name"],
+        "seniority_key": labels["seniority_label"],
+        "contract_key": _contract(),
+        "salarytype_key": labels["salary_type"],
+        "salaryband_key": _salary_band(),
     }
+    return Members(jobs, keys)
 
 
 def skill_members(skills: DataFrame) -> Members:
-    labelled = skills.withColumns(skill_labels())
-    return {
-        "skill_key": labelled.select("skill_name").dropna(),
-        "importance_key": labelled.select("importance_level"),
-        "proficiency_key": labelled.select("proficiency_level"),
-    }
+    labels = {name: NaturalKey({name: label}) for name, label in skill_labels().items()}
+    keys = {"skill_key": "skill_name", "importance_key": "importance_level", "proficiency_key": "proficiency_level"}
+    return Members(skills, {key: labels[name] for key, name in keys.items()})
+
+
+def job_type_members(jobs: DataFrame) -> Members:
+    counted = job_types(jobs)
+    return Members(counted, {"jobtype_key": NaturalKey({name: F.col(name) for name in counted.columns})})
 
 
 def employers(jobs: DataFrame) -> DataFrame:
-    return jobs.select("employer_id", "employer_name").dropna()
+    return _employer().members_in(jobs)
 
 
 def locations(jobs: DataFrame) -> DataFrame:
-    return _places(jobs).select("location_id")
+    return _location().members_in(jobs)
 
 
 def contracts(jobs: DataFrame) -> DataFrame:
-    return jobs.select(*(label.alias(name) for name, label in _contract_labels().items()))
+    return _contract().members_in(jobs)
 
 
 def salary_bands(jobs: DataFrame) -> DataFrame:
-    return jobs.select(band_opened().alias("band_start"))
+    return _salary_band().members_in(jobs)
 
 
 def job_types(jobs: DataFrame) -> DataFrame:
@@ -119,12 +181,23 @@ def numbered(members: DataFrame, key: str, within: tuple[str, ...] = ()) -> Data
     return row_numbers(members.distinct(), key, order, within).select(key, *members.columns)
 
 
-def surrogate_keys(members: Members) -> Members:
+def _stacked(sources: Iterable[Members]) -> DataFrame:
+    return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), map(Members.stacked, sources))
+
+
+def surrogate_keys(*sources: Members) -> KeyTables:
     """`numbered` for several dimensions in one sort. Each result is stored, so joins know its true size."""
-    tagged = (rows.withColumn("key_name", F.lit(key)) for key, rows in members.items())
-    stacked = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), tagged)
-    stored = materialized_apart(numbered(stacked, "member_no", ("key_name",)), "key_name", members)
-    return {key: stored[key].select(F.col("member_no").alias(key), *rows.columns) for key, rows in members.items()}
+    keys = {name: key for source in sources for name, key in source.keys.items()}
+    stored = materialized_apart(numbered(_stacked(sources), "member_no", ("key_name",)), "key_name", keys)
+    return {name: stored[name].select(F.col("member_no").alias(name), *key.columns) for name, key in keys.items()}
+
+
+def label_dimensions(*sources: Members) -> DataFrame:
+    """The members of all single-label dimensions in one table."""
+    labels = _stacked(source.only(*LABEL_DIMENSIONS.values()) for source in sources)
+    dimension = first_label({name: F.col("key_name") == key for name, key in LABEL_DIMENSIONS.items()})
+    named = labels.select(dimension.alias("dimension"), F.coalesce(*labels.drop("key_name").columns).alias("label"))
+    return numbered(named, "label_key", ("dimension",)).select("dimension", "label", "label_key")
 
 
 def extend_dimension(published: DataFrame, members: DataFrame, key: str) -> DataFrame:
@@ -172,7 +245,7 @@ def dim_demandband(spark: SparkSession) -> DataFrame:
     return local_table(spark, rows, columns)
 
 
-def all_dimensions(jobs: DataFrame, keys: Members) -> dict[str, DataFrame]:
+def all_dimensions(jobs: DataFrame, keys: KeyTables) -> dict[str, DataFrame]:
     """The fourteen dimension tables by name."""
     return {name: keys[key] for name, key in LABEL_DIMENSIONS.items()} | {
         "dim_employer": keys["employer_key"],

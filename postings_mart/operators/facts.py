@@ -7,7 +7,7 @@ from postings_mart.functions.dates import is_expired
 from postings_mart.functions.measures import band_reached, job_measures, salary_average
 from postings_mart.operators.dedup import current_rows, keep_latest
 from postings_mart.operators.dimensions import (
-    Members,
+    KeyTables,
     dim_salaryband,
     job_labels,
     location_id,
@@ -16,7 +16,7 @@ from postings_mart.operators.dimensions import (
     skill_labels,
 )
 from postings_mart.operators.features import eligible, with_pay, with_typed_fields
-from postings_mart.operators.lookup import fits_broadcast, lookup
+from postings_mart.operators.lookup import lookup
 from postings_mart.schemas import JOB_KEY, RAW_JOBS
 from postings_mart.settings import Settings
 from postings_mart.sources.scratch import checkpointed
@@ -33,7 +33,7 @@ FACT_JOBS_COLUMNS = (
 )
 
 
-def _with_keys(facts: DataFrame, keys: Members, row_id: str) -> DataFrame:
+def _with_keys(facts: DataFrame, keys: KeyTables, row_id: str) -> DataFrame:
     """Look up each surrogate key by the other columns of its table; a null matches nothing."""
     keyed = facts
     for key, members in keys.items():
@@ -42,7 +42,7 @@ def _with_keys(facts: DataFrame, keys: Members, row_id: str) -> DataFrame:
     return keyed
 
 
-def fact_jobs(jobs: DataFrame, keys: Members, settings: Settings) -> DataFrame:
+def fact_jobs(jobs: DataFrame, keys: KeyTables, settings: Settings) -> DataFrame:
     """One row per staged row, with the numbered `job_members` as keys. An employer id takes its lowest key."""
     place, mode = (F.lower(F.trim(column)) for column in ("location_name", "work_location_type"))
     facts = jobs.withColumns(
@@ -52,15 +52,10 @@ def fact_jobs(jobs: DataFrame, keys: Members, settings: Settings) -> DataFrame:
         | {bound: F.col(bound).cast("double") for bound in ("salary_min", "salary_max")}
     )
     employers = keys["employer_key"].groupBy("employer_id").agg(F.min("employer_key").alias("employer_key"))
-    keys = {**keys, "employer_key": employers}
-    keyed = _with_keys(facts, keys, "staging_id")
-    if sum(not fits_broadcast(members) for members in keys.values()) > 1:
-        # Each large dimension costs a shuffle. Keys alone go through those, and the long texts move once.
-        keyed = facts.join(keyed.select("staging_id", *keys), "staging_id")
-    return keyed.select(*FACT_JOBS_COLUMNS)
+    return _with_keys(facts, {**keys, "employer_key": employers}, "staging_id").select(*FACT_JOBS_COLUMNS)
 
 
-def fact_job_skill(skills: DataFrame, keys: Members) -> DataFrame:
+def fact_job_skill(skills: DataFrame, keys: KeyTables) -> DataFrame:
     """One row per job and cleaned skill, with the numbered `skill_members` as keys; the last row counts."""
     labels = skill_labels()
     rows = skills.withColumns(labels).select(*JOB_KEY, *labels, "extracted_at", "skill_row_id")

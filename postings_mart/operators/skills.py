@@ -15,6 +15,7 @@ from postings_mart.functions.skill_levels import IMPORTANCE, PROFICIENCY, contex
 from postings_mart.operators.json_fields import field
 from postings_mart.operators.lookup import lookup, rows_if_few
 from postings_mart.schemas import JOB_KEY, SKILL_KEY
+from postings_mart.sources.scratch import materialized
 
 SHORTEST_TERM = 3
 UNCATEGORIZED = "uncategorized"
@@ -47,21 +48,20 @@ def _matches_in_row(entries: Sequence[Row], shape: StructType, text: Column) ->
     The text is split into words once. That settles the terms of one word; any other term's pattern runs
     only if its longest word is there.
     """
+    longest_words = [max(re.split(r"\W+", entry.needle), key=len) for entry in entries]
+    rules = [{"entry": entry.asDict(), "word": word} for entry, word in zip(entries, longest_words)]
+    listed = constant(rules, f"array<struct<entry:{shape.simpleString()},word:string>>")
+    phrases = sorted({entry.needle for entry, word in zip(entries, longest_words) if entry.needle != word})
 
-    def rule_for(entry: Row) -> dict:
-        word = max(re.split(r"\W+", entry.needle), key=len)
-        pattern = None if word == entry.needle else whole_words([entry.needle])
-        return {"entry": entry.asDict(), "word": word, "pattern": pattern}
-
-    kind = f"array<struct<entry:{shape.simpleString()},word:string,pattern:string>>"
-    rules = constant([rule_for(entry) for entry in entries], kind)
+    def confirmed(rule: Column) -> Column:
+        needle = rule["entry"]["needle"]
+        return F.coalesce(*(F.when(needle == term, text.rlike(whole_words([term]))) for term in phrases), F.lit(True))
 
     def matching(present: Column) -> Column:
-        candidates = F.filter(rules, lambda rule: F.array_contains(present, rule["word"]))
-        return F.filter(candidates, lambda rule: rule["pattern"].isNull() | F.rlike(text, rule["pattern"]))
+        return F.filter(F.filter(listed, lambda rule: F.array_contains(present, rule["word"])), confirmed)
 
     # A term of punctuation alone has the empty word, and is always tried.
-    words = F.array_intersect(F.regexp_extract_all(text, F.lit(f"{WORD}+"), 0), rules["word"])
+    words = F.array_intersect(F.regexp_extract_all(text, F.lit(f"{WORD}+"), 0), listed["word"])
     return let(F.array_append(words, ""), matching)["entry"]
 
 
@@ -69,7 +69,7 @@ def _matches_by_join(texts: DataFrame, entries: DataFrame) -> DataFrame:
     """For a large dictionary: join the text's phrases to it, at a cost that does not grow with its size.
 
     A term lies between word boundaries exactly if it equals some consecutive runs of word and non-word
-    characters of the text.
+    characters of the text. Matches find their way back by a digest of the text, so rows need no unique id.
     """
     other = f"[^{WORD[1:]}"
     term_runs = F.regexp_count("needle", F.lit(f"{WORD}+|{other}+"))
@@ -82,10 +82,12 @@ def _matches_by_join(texts: DataFrame, entries: DataFrame) -> DataFrame:
         return F.array_distinct(F.flatten(F.transform(lengths, of_length)))
 
     text_runs = F.regexp_extract_all("lowered", F.lit(regex(f"{WORD}+|(?<={WORD}){other}+(?={WORD})")), 0)
-    candidates = texts.select("row_id", F.explode(let(text_runs, phrases)).alias("needle"))
-    found = lookup(candidates, entries, ["needle"], spread_by=["row_id"], how="inner")
-    matches = found.groupBy("row_id").agg(F.collect_list(F.struct(*entries.columns)).alias("matches"))
-    return texts.join(matches, "row_id", "left").withColumn("matches", F.coalesce("matches", F.array()))
+    digested = materialized(texts.withColumn("digest", F.unhex(F.sha2("lowered", 256))))
+    candidates = digested.select("digest", F.explode(let(text_runs, phrases)).alias("needle"))
+    found = lookup(candidates, materialized(entries), ["needle"], spread_by=["digest"], how="inner")
+    matches = materialized(found.groupBy("digest").agg(F.collect_set(F.struct(*entries.columns)).alias("matches")))
+    matched = lookup(digested, matches, ["digest"], spread_by=[*JOB_KEY, "row_id"]).drop("digest")
+    return matched.withColumn("matches", F.coalesce("matches", F.array()))
 
 
 def with_matches(postings: DataFrame, dictionary: DataFrame) -> DataFrame:

@@ -73,10 +73,10 @@ def build_star_schema(source: Snapshot, target: Warehouse, settings: Settings) -
     """
     jobs, skills = source.read(STAGING.name), source.read(JOB_SKILLS.name)
     of_jobs, of_skills = dimensions.job_members(jobs, settings.default_source), dimensions.skill_members(skills)
-    keys = dimensions.surrogate_keys({**of_jobs, **of_skills, "jobtype_key": dimensions.job_types(jobs)})
+    keys = dimensions.surrogate_keys(of_jobs, of_skills, dimensions.job_type_members(jobs))
     tables = {
-        "fact_jobs": facts.fact_jobs(jobs, {key: keys[key] for key in of_jobs}, settings),
-        "fact_job_skill": facts.fact_job_skill(skills, {key: keys[key] for key in of_skills}),
+        "fact_jobs": facts.fact_jobs(jobs, {key: keys[key] for key in of_jobs.keys}, settings),
+        "fact_job_skill": facts.fact_job_skill(skills, {key: keys[key] for key in of_skills.keys}),
         "bridge_job_skill": facts.bridge_job_skill(skills, jobs, keys["skill_key"]),
     } | dimensions.all_dimensions(jobs, keys)
 

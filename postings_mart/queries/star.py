@@ -1,7 +1,6 @@
 """Queries for the dimensions and facts of the star schema."""
 
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from postings_mart.sources.scratch import materialized
 
 
 def _skill_keys(skills: DataFrame) -> DataFrame:
-    return dimensions.numbered(dimensions.skill_members(skills)["skill_key"], "skill_key")
+    return dimensions.numbered(dimensions.skill_members(skills).keys["skill_key"].members_in(skills), "skill_key")
 
 
 def star_schema_build(spark: SparkSession, data_dir: str, settings: Settings = FIXED) -> DataFrame:
@@ -95,13 +94,8 @@ def dim_salaryband(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_labels(spark: SparkSession, data_dir: str, settings: Settings = FIXED) -> DataFrame:
     """The members of the source, seniority, pay period, importance and proficiency dimensions."""
     inputs = Inputs(spark, data_dir)
-    members = {
-        **dimensions.job_members(inputs.read(STAGED_JOBS), settings.default_source),
-        **dimensions.skill_members(inputs.read(JOB_SKILLS)),
-    }
-    labels = (members[key].select(F.lit(name), "*") for name, key in dimensions.LABEL_DIMENSIONS.items())
-    stacked = reduce(DataFrame.union, labels).toDF("dimension", "label")
-    return dimensions.numbered(stacked, "label_key", ("dimension",)).select("dimension", "label", "label_key")
+    of_jobs = dimensions.job_members(inputs.read(STAGED_JOBS), settings.default_source)
+    return dimensions.label_dimensions(of_jobs, dimensions.skill_members(inputs.read(JOB_SKILLS)))
 
 
 def dim_skill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,3 +75,8 @@ def test_the_duplicate_check_reads_only_keys(inputs, plan_of):
     plan = plan_of(quality.duplicate_report(quality.Layers(*map(inputs.read, LAYERS))))
     read = {column for schema in re.findall("ReadSchema: struct<(.*)>", plan) for column in schema.split(",")}
     assert read == {"source_name:string", "job_id:string", "skill:string"}
+
+
+def test_the_members_of_all_job_dimensions_come_from_one_scan(inputs, plan_of):
+    plan = plan_of(dimensions.job_members(inputs.read(STAGED_JOBS), FIXED.default_source).stacked())
+    assert plan.count("FileScan") == 1 and "job_description" not in plan
