@@ -179,20 +179,23 @@ def skill_demand_forecast(jobs: DataFrame, skills: DataFrame, today: date) -> Da
 def skill_reach(jobs: DataFrame, skills: DataFrame) -> DataFrame:
     """Estimated jobs and employers per skill; the 'ALL' row merges the skills' sketches.
 
-    A job's employers travel as one sketch, so its skill rows are not multiplied by its staged rows.
+    Rows and jobs are counted and sketched straight from the scan. Only employers need a join, in which a job is
+    a 64-bit hash with one row of distinct skills, so its skill rows are not multiplied by its staged rows.
     """
-    employers = jobs.groupBy(*JOB_KEY).agg(F.hll_sketch_agg("employer_id", SKETCH_BITS).alias("employers"))
-    asked = named_skills(skills).groupBy(*SKILL_KEY).count()
-    sketches = checkpointed(
-        lookup(asked, employers, JOB_KEY, spread_by=["skill"])
+    job = F.xxhash64(*JOB_KEY).alias("job")
+    asked = named_skills(skills).select(job, "skill")
+    of_jobs = asked.groupBy("skill").agg(
+        F.count("*").alias("skill_rows"), F.hll_sketch_agg("job", SKETCH_BITS).alias("jobs")
+    )
+    employed = jobs.select(job, "employer_id", "staging_id").dropna(subset="employer_id")
+    skill_sets = asked.groupBy("job").agg(F.collect_set("skill").alias("skills"))
+    of_employers = (
+        lookup(employed, skill_sets, ["job"], spread_by=["staging_id"], how="inner")
+        .select(F.explode("skills").alias("skill"), "employer_id")
         .groupBy("skill")
-        .agg(
-            F.sum("count").alias("skill_rows"),
-            F.hll_sketch_agg(F.xxhash64(*JOB_KEY), SKETCH_BITS).alias("jobs"),
-            # The union of no sketches has Spark's default size, and would not merge with the others.
-            F.when(F.count("employers") > 0, F.hll_union_agg("employers")).alias("employers"),
-        )
+        .agg(F.hll_sketch_agg("employer_id", SKETCH_BITS).alias("employers"))
     )
+    sketches = checkpointed(of_jobs.unionByName(of_employers, allowMissingColumns=True))
     measures = [
         F.coalesce(F.sum("skill_rows"), F.lit(0)).alias("skill_rows"),
         *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"{name}_estimate") for name in ("jobs", "employers")),
