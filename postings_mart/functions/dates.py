@@ -8,25 +8,32 @@ from pyspark.sql import functions as F
 SECONDS_PER_DAY = 86_400
 
 _YEAR = r"(?!0000)\d{4}"
-_TIME = r"[T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d:\d\d)?"
+_TIME = r"[T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?"
 _READABLE = rf"^({_YEAR}(-\d\d-\d\d|\d{{4}})({_TIME})?|\d\d?/\d\d?/{_YEAR})\z"
+_OFFSET = r"[+-]\d\d:\d\d$"
 
-# Rewrites that bring every readable form to year-month-day, a time with seconds, and an offset.
+# Rewrites that bring every readable form to year-month-day and a time with seconds, read as if it were UTC.
 _COMPLETIONS = (
+    (rf"Z$|{_OFFSET}", ""),
     (r"^(\d+)/(\d+)/(\d+)", "$3-$2-$1"),
     (r"^(\d{4})(\d\d)(\d\d)", "$1-$2-$3"),
     (r"^[\d-]+$", "$0T00:00"),
     (r"[T ]\d\d:\d\d(?!:)", "$0:00"),
-    (r"[T ][\d:.]+$", "$0Z"),
+    (r"\d$", "$0Z"),
 )
 
 
 def parse_instant(text: Column) -> Column:
-    """An ISO or day-first date, with or without a time; null for anything else. No offset means UTC."""
+    """An ISO or day-first date, with or without a time; null for anything else. No offset means UTC.
+
+    The offset is subtracted here, since Spark's own parser stops at 18 hours.
+    """
     complete = text
     for pattern, replacement in _COMPLETIONS:
         complete = F.regexp_replace(complete, pattern, replacement)
-    return F.when(text.rlike(_READABLE), complete.try_cast("timestamp_ltz"))
+    offset = F.coalesce(F.regexp_substr(text, F.lit(_OFFSET)), F.lit("00:00")).try_cast("interval hour to minute")
+    shift = offset.cast("bigint") * 60_000_000
+    return F.when(text.rlike(_READABLE), F.timestamp_micros(F.unix_micros(complete.try_cast("timestamp_ltz")) - shift))
 
 
 def utc_date(instant: Column | str) -> Column:

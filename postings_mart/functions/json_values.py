@@ -1,11 +1,14 @@
 """Reading values out of posting JSON, and writing a posting in one canonical form."""
 
 import json
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, MapType, StringType, StructType
+from pyspark.sql.types import MapType, StringType, StructType
+
+from postings_mart.functions.basics import let
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -13,21 +16,47 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 TRUE_WORDS = ("true", "t", "yes", "y", "on", "1")
 FALSE_WORDS = ("false", "f", "no", "n", "off", "0")
 
+# Names that no text can know, for the members that `parse_object` puts around it and the numbers that it guards.
+_OUTER, _LAST, NUMBER_MARK = (f"mark{uuid4().hex[:12]}" for _ in range(3))
+
+# Spark hands out a number's text as Java prints its value, which leaves only these forms as they were written.
+_PRINTED_AS_WRITTEN = r"(?:0|-?[1-9]\d*+|-?\d{1,7}\.(?:0|\d{0,2}[1-9]))(?![\d.eE])"
+_RESPELLED = rf"(?!{_PRINTED_AS_WRITTEN})-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?(?=\s*+[,\]}}])"
+_OTHER_TOKEN = rf'[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!{_RESPELLED})[\d-][-+.eE\d]*+'
+
+
+def numbers_guarded(text: Column | str) -> Column:
+    """JSON text with the numbers that parsing would respell, such as 1.50 or 1e3, turned into marked strings."""
+    return F.regexp_replace(text, rf"(?s)\G((?:{_OTHER_TOKEN})*+)({_RESPELLED})", f'$1"{NUMBER_MARK}$2"')
+
+
+def numbers_restored(value: Column) -> Column:
+    """The text of a value that was parsed from `numbers_guarded` text, with its numbers as they were written."""
+    restored = F.regexp_replace(value, rf'"?{NUMBER_MARK}([-+.eE\d]+)"?', "$1")
+    return F.when(value.contains(NUMBER_MARK), restored).otherwise(value)
+
 
 def parse_object(text: Column | str, fields: StructType | MapType) -> Column:
     """Parse JSON text into a struct whose `content` counts only where `is_object` holds.
 
     `from_json` alone returns the start of a text that was cut off and ignores whatever follows the closing
-    brace. Nesting the text in an outer object with a last field of its own brings both to light.
+    brace. As the first of exactly two members of an outer object, the text can hide neither.
     """
-    outer = StructType().add("content", fields).add("complete", BooleanType()).add("fault", StringType())
-    nested = F.concat(F.lit('{"content":'), text, F.lit(',"complete":true}'))
-    return F.from_json(nested, outer, STRICT_JSON | {"columnNameOfCorruptRecord": "fault"})
+
+    def checked(parsed: Column) -> Column:
+        members = parsed[_OUTER]
+        whole = parsed["fault"].isNull() & F.map_keys(members).eqNullSafe(F.lit(["content", _LAST]))
+        content = F.get(F.map_values(members), 0)
+        return F.struct(content.alias("content"), (whole & content.isNotNull()).alias("is_object"))
+
+    outer = StructType().add(_OUTER, MapType(StringType(), fields)).add("fault", StringType())
+    nested = F.concat(F.lit(f'{{"{_OUTER}":{{"content":'), text, F.lit(f',"{_LAST}":null}}}}'))
+    return let(F.from_json(nested, outer, STRICT_JSON | {"columnNameOfCorruptRecord": "fault"}), checked)
 
 
 def is_object(parsed: Column) -> Column:
     """Whether the text behind a `parse_object` result was exactly one complete JSON object."""
-    return parsed["fault"].isNull() & parsed["complete"].isNotNull() & parsed["content"].isNotNull()
+    return parsed["is_object"]
 
 
 def as_integer(text: Column | str, kind: str) -> Column:

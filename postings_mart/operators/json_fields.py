@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from postings_mart.functions.json_values import is_object, parse_object
+from postings_mart.functions.basics import let
+from postings_mart.functions.json_values import is_object, numbers_guarded, numbers_restored, parse_object
 
 FIELDS = "json_fields"
 
@@ -21,8 +22,12 @@ def computed_once(rows: DataFrame, name: str, column: Column) -> DataFrame:
 def with_fields(rows: DataFrame, json_column: str, *names: str) -> DataFrame:
     """Make the named top-level fields available to `field`."""
     wanted = StructType([StructField(name, StringType()) for name in dict.fromkeys(names)])
-    parsed = computed_once(rows, FIELDS, parse_object(json_column, wanted))
-    return parsed.withColumn(FIELDS, F.when(is_object(F.col(FIELDS)), F.col(FIELDS)["content"]))
+
+    def texts(parsed: Column) -> Column:
+        values = (numbers_restored(parsed["content"][name]).alias(name) for name in wanted.names)
+        return F.when(is_object(parsed), F.struct(*values))
+
+    return computed_once(rows, FIELDS, let(parse_object(numbers_guarded(json_column), wanted), texts))
 
 
 def field(name: str) -> Column:

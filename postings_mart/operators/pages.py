@@ -6,7 +6,7 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructType, Varia
 
 from postings_mart.functions.basics import first_label, let
 from postings_mart.functions.dates import parse_instant, utc_date
-from postings_mart.functions.json_values import is_object, parse_object
+from postings_mart.functions.json_values import NUMBER_MARK, is_object, numbers_guarded, numbers_restored, parse_object
 from postings_mart.functions.patterns import has_substring
 from postings_mart.operators.dedup import keep_latest
 from postings_mart.operators.json_fields import computed_once, field, with_fields
@@ -24,12 +24,13 @@ PAGES_PER_BLOCK = 65_536
 def _total(value: Column) -> Column:
     """A JSON integer or a string of digits, else null."""
     kind, text = F.schema_of_variant(value), value.try_cast("string")
-    return F.when((kind == "BIGINT") | ((kind == "STRING") & text.rlike(r"^\d+\z")), text.try_cast("bigint"))
+    is_integer = (kind == "BIGINT") | ((kind == "STRING") & text.rlike(rf"^(\d+|{NUMBER_MARK}-0)\z"))
+    return F.when(is_integer, numbers_restored(text).try_cast("bigint"))
 
 
 def _envelope(names: FieldNames, element: DataType) -> Column:
     fields = StructType().add(names.results, ArrayType(element)).add(names.total, VariantType())
-    return parse_object("body_json", fields)
+    return parse_object(numbers_guarded("body_json"), fields)
 
 
 def _without_strings(results: Column, names: FieldNames) -> Column:
@@ -57,7 +58,7 @@ def parse_pages(pages: DataFrame, names: FieldNames) -> DataFrame:
     content = F.when(F.isnull("fault"), envelope["content"])
     unpacked = {
         "total_results": _total(content[names.total]),
-        "results": _without_strings(content[names.results], names),
+        "results": F.transform(_without_strings(content[names.results], names), numbers_restored),
         "items": F.coalesce(F.array_size(content[names.results]), F.lit(0)),
     }
     parsed = computed_once(pages, "envelope", _envelope(names, StringType()))

@@ -15,7 +15,8 @@ def parsed(spark, rows):
 
 def test_a_body_cut_anywhere_or_followed_by_anything_is_not_good(spark):
     body = json.dumps({"totalResults": 2, "results": [posting(1, tags={"a": [1, "}"]}), posting(2)], "more": {}})
-    bodies = [body[:length] for length in range(len(body))] + [body + tail for tail in ("}", "]", ",", " x", body)]
+    tails = ("}", "]", ",", " x", body, ',"x":1', ',"x":null', f',"content":{body}', '},"x":{"y":1', "}} x")
+    bodies = [body[:length] for length in range(len(body))] + [body + tail for tail in tails]
     found = parsed(spark, [page(n, body_json=text) for n, text in enumerate([f" {body}\n", *bodies])])
     assert [row.page_id for row in found.where("fault IS NULL").collect()] == [0]
     assert pages.postings_of(found, FieldNames()).select("page_id", "job_id").collect() == [(0, "1"), (0, "2")]
@@ -29,6 +30,19 @@ def test_only_objects_are_postings_but_every_element_has_a_position(spark):
     ]
 
 
+def test_a_number_read_as_text_stays_as_it_was_written(spark):
+    written = ["12345678.0", "1.50", "1e3", "-0", "0.00001", "1e999", "2.5", "7", '[1.50,{"a":"1.50 \\" 1e3,"},-1E+2]']
+    postings = ",".join(f'{{"jobId": {number} }}' for number in written)
+    found = parsed(spark, [page(1, body_json=f'{{"results": [{postings}], "totalResults": -0}}')])
+    rows = pages.postings_of(found, FieldNames()).select("job_id", "posting", "total_results").collect()
+    assert rows == [(number, f'{{"jobId":{number}}}', 0) for number in written]
+
+
+def test_guarding_numbers_mends_no_broken_page(spark):
+    bodies = ['{"a": 01.50}', '{"a": 1.}', "{1.50: 2}", '{"a": 1.50.0}', '{"a": +1.50}']
+    assert parsed(spark, [page(n, body_json=body) for n, body in enumerate(bodies)]).where("fault IS NULL").isEmpty()
+
+
 def test_the_total_is_an_integer_or_a_string_of_digits(spark):
     totals = {"7": 7, '"007"': 7, "-7": -7, '"-7"': None, "7.0": None, '"many"': None, "9" * 30: None, "[7]": None}
     found = parsed(spark, [page(n, body_json=f'{{"totalResults": {total}}}') for n, total in enumerate(totals)])

@@ -189,6 +189,9 @@ def test_dates_do_not_depend_on_the_time_zone(as_if_large):
         "2025-12-04 10:00+01:30": at("2025-12-04T08:30"),
         "2025-12-04T10:00:05.9999999999Z": at("2025-12-04T10:00:05.999999"),
         "4/1/2026": at("2026-01-04"),
+        "2026-03-01T10:00+19:00": at("2026-02-28T15:00"),
+        "20260301 10:00:30-23:59": at("2026-03-02T09:59:30"),
+        "2026-03-01T10:00-00:30": at("2026-03-01T10:30"),
     }
     unreadable = [
         "2025",
@@ -199,6 +202,8 @@ def test_dates_do_not_depend_on_the_time_zone(as_if_large):
         "2025-12-04\n",
         "2025-12-04T24:00",
         "0000-01-01",
+        "2025-12-04T10:00+24:00",
+        "2025-12-04T10:00+01:60",
     ]
     check(as_if_large, dates.parse_instant, readable | dict.fromkeys([*unreadable, "today", "", None]))
 
@@ -214,6 +219,7 @@ def test_canonical_json(spark):
     examples = {
         '{ "b": 45000.00, "a": [2, {"y": null, "x": 1e3}] }': '{"a":[2,{"x":1000.0,"y":null}],"b":45000.0}',
         '{"t": "é\\/🚲\\u000a"}': r'{"t":"\u00e9/\ud83d\udeb2\n"}',
+        '{"n": [0.00001, 0.0001, 1e16, -0, -0.0, -1e999]}': '{"n":[1e-05,0.0001,1e+16,0,-0.0,-Infinity]}',
     }
     check(spark, json_values.canonical_json, examples)
 
