@@ -52,7 +52,10 @@ class Inputs:
             return self.spark.read.load(self.path(table, found), found, ddl(table.columns), **FORMATS[found])
         if table.name not in _ROWS_IF_MISSING:
             self.require(table)
-        log.info("%s has no table %s, so the default applies", self.folder, table.name)
+        if table.name in STARTER_ROWS:
+            log.info("%s has no table %s, so the starter rules apply", self.folder, table.name)
+        else:
+            log.warning("%s has no table %s, so it counts as empty", self.folder, table.name)
         return local_table(self.spark, _ROWS_IF_MISSING[table.name], ddl(table.columns))
 
     def read_spread(self, table: Table) -> DataFrame:
