@@ -5,16 +5,29 @@ import logging
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 from functools import cached_property, partial
 from inspect import getmembers, isfunction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postings_mart.plans import backfill, daily, landing, maintenance, monitoring, staging, star_schema, title_model
+from postings_mart.plans import (
+    backfill,
+    daily,
+    landing,
+    maintenance,
+    monitoring,
+    repairs,
+    reports,
+    rules,
+    staging,
+    star_schema,
+    title_model,
+)
 from postings_mart.plans.publishing import adopt_tables
 from postings_mart.queries import data_quality, fetching, loads, marts, relevance, star, streams, text_rules
 from postings_mart.schemas import (
+    BLOCKED_JOBS,
     JOB_DETAILS,
     JOB_SKILLS,
     LAYERS,
@@ -29,6 +42,7 @@ from postings_mart.settings import PERIODS_PER_YEAR, FieldNames, Settings, Title
 from postings_mart.sources import scratch
 from postings_mart.sources.inputs import Inputs
 from postings_mart.sources.warehouse import Warehouse
+from postings_mart.streaming.daily import ingest_stream
 from postings_mart.streaming.pages import ingest_pages, match_details, suppress_repeats, upsert_landing
 from postings_mart.streaming.skill_demand import count_skill_demand
 from postings_mart.streaming.staging import upsert_staging
@@ -80,9 +94,11 @@ OPTIONS = {
     "--detect-only": {"action": "store_true", "help": "count repeated keys and write nothing"},
     "--retrain": {"action": "store_true", "help": "replace a saved model"},
     "--files-per-batch": {"type": int, "help": "most files to take into one batch"},
-    "--max-lateness": {"type": lambda days: timedelta(float(days)), "metavar": "DAYS", "help": "let older state go"},
+    "--profile": {"help": "name of the stored rule profile whose titles, roles and skills apply"},
+    "--rules": {"help": "folder of the rule tables, which label_drift and stale_skills need"},
     "--keep-versions": {"type": int, "default": 10, "help": "versions that readers may still have open"},
     "query": {"choices": sorted(QUERIES), "metavar": "QUERY", "help": "one of: %(choices)s"},
+    "reports": {"nargs": "*", "choices": sorted(reports.REPORTS), "metavar": "REPORT", "help": "any of: %(choices)s"},
     "table": {"metavar": "TABLE"},
     "statement": {"metavar": "SQL"},
 }
@@ -106,13 +122,13 @@ def _adopt(run: Run):
     adopt_tables(run.warehouse, run.inputs, LAYERS)
 
 
-@command("ingest", *FOLDERS)
+@command("ingest", *FOLDERS, "--profile")
 def _ingest(run: Run):
     """The scheduled run: load, stage, drop expired jobs and report."""
     return daily.daily_ingest(run.warehouse, run.inputs, run.settings)
 
 
-@command("load", *FOLDERS)
+@command("load", *FOLDERS, "--profile")
 def _load(run: Run):
     """Load search pages into landing."""
     return landing.load_landing(run.warehouse, run.inputs, run.settings).figures
@@ -131,16 +147,16 @@ def _changes(run: Run):
     return dict(landing.list_changes(run.warehouse, run.inputs, run.settings).groupBy("status").count().collect())
 
 
-@command("stage", *FOLDERS)
+@command("stage", *FOLDERS, "--profile")
 def _stage(run: Run):
-    """Merge the transform of landing into the staging and skill tables."""
+    """Merge the transform of landing into the staging and skill tables, as after a change of rules."""
     return staging.stage(run.warehouse, run.inputs, run.settings)
 
 
-@command("rebuild", *FOLDERS)
+@command("rebuild", *FOLDERS, "--profile")
 def _rebuild(run: Run):
-    """Replace staging by the transform of landing, as after a change of rules."""
-    return {"staged": staging.rebuild_staging(run.warehouse, run.inputs, run.settings).count}
+    """Start staging afresh from landing, with new ids; staged jobs that landing does not give are dropped."""
+    return staging.rebuild_staging(run.warehouse, run.inputs, run.settings).figures
 
 
 @command("profiles", *FOLDERS)
@@ -169,6 +185,34 @@ def _dedupe(run: Run):
     return {name: table.figures["removed"] for name, table in maintenance.remove_duplicates(run.warehouse).items()}
 
 
+@command("purge", *FOLDERS, "--profile")
+def _purge(run: Run):
+    """Remove the stored jobs that are blocked or whose staged title the rules do not keep."""
+    removed, _ = maintenance.purge_excluded(run.warehouse, run.inputs.read(BLOCKED_JOBS), run.settings)
+    return removed
+
+
+@command("repair", *FOLDERS, "--profile")
+def _repair(run: Run):
+    """Repair landed postings that are still cut from the detail answers, and restage them."""
+    counts, _ = repairs.repair_descriptions(run.warehouse, run.inputs, run.settings)
+    return counts
+
+
+@command("rate-skills", *FOLDERS, "--profile")
+def _rate_skills(run: Run):
+    """Write the importance and proficiency that the current descriptions give into the stored skill rows."""
+    return repairs.backfill_skill_levels(run.warehouse, run.inputs, run.settings).figures
+
+
+@command("report", "reports", "--warehouse", "--rules")
+def _report(run: Run):
+    """Publish market reports or audits of the loaded tables by name; without names, the five usual ones."""
+    names, rule_tables = run.args.reports or reports.USUAL_REPORTS, run.args.rules and Inputs(run.spark, run.args.rules)
+    published = reports.publish_reports(run.warehouse, run.settings, names, rule_tables)
+    return {name: report.count for name, report in published.items()}
+
+
 @command("monitor", "--warehouse")
 def _monitor(run: Run):
     """Write the quality reports."""
@@ -202,41 +246,47 @@ def _train(run: Run):
     return {"terms": len(title_model.load_or_train(run.warehouse, *titles, retrain=run.args.retrain).rows)}
 
 
+@command("stream-ingest", *STREAM, "--profile")
+def _stream_ingest(run: Run):
+    """Take new page files through landing into staging and skills."""
+    ingest_stream(run.warehouse, run.stream(SEARCH_PAGES), run.inputs, run.settings)
+
+
 @command("stream-pages", *STREAM)
 def _stream_pages(run: Run):
     """Append the postings of new page files."""
     ingest_pages(run.warehouse, run.stream(SEARCH_PAGES), run.settings)
 
 
-@command("stream-landing", *STREAM)
+@command("stream-landing", *STREAM, "--profile")
 def _stream_landing(run: Run):
     """Upsert landing from new page files."""
     upsert_landing(run.warehouse, run.stream(SEARCH_PAGES), run.inputs, run.settings)
 
 
-@command("stream-staging", *STREAM)
+@command("stream-staging", *STREAM, "--profile")
 def _stream_staging(run: Run):
     """Upsert staging and skills from new files of landing rows."""
     upsert_staging(run.warehouse, run.stream(RAW_JOBS), run.inputs, run.settings)
 
 
-@command("stream-versions", *STREAM, "--max-lateness")
+@command("stream-versions", *STREAM)
 def _stream_versions(run: Run):
     """Append each version of a posting when it is first seen."""
-    suppress_repeats(run.warehouse, run.stream(SEARCH_PAGES), run.settings, max_lateness=run.args.max_lateness)
+    suppress_repeats(run.warehouse, run.stream(SEARCH_PAGES), run.settings)
 
 
-@command("stream-details", *STREAM, "--max-lateness")
+@command("stream-details", *STREAM)
 def _stream_details(run: Run):
     """Match cut postings with the detail answers that follow them."""
     sides = run.stream(SEARCH_PAGES), run.stream(JOB_DETAILS)
-    match_details(run.warehouse, *sides, run.settings, max_lateness=run.args.max_lateness)
+    match_details(run.warehouse, *sides, run.settings)
 
 
-@command("stream-skill-demand", *STREAM, "--max-lateness")
+@command("stream-skill-demand", *STREAM)
 def _stream_skill_demand(run: Run):
     """Update the daily skill counts from new files of skill rows."""
-    count_skill_demand(run.warehouse, run.stream(JOB_SKILLS), max_lateness=run.args.max_lateness)
+    count_skill_demand(run.warehouse, run.stream(JOB_SKILLS))
 
 
 @command("query", "query", "--inputs", "--output", "--format")
@@ -282,6 +332,10 @@ def _parser() -> ArgumentParser:
     setting("--include", type=_terms, help="comma list of words that make a title relevant")
     setting("--exclude", type=_terms, help="comma list of words that rule a title out")
     setting("--roles", type=_json_object, help='role keywords, such as {"Analyst": ["analyst", "bi"]}')
+    setting("--skill-terms", type=_terms, help="comma list of skills to look for, in place of the dictionary's")
+    setting("--skill-aliases", type=_json_object, help='names to report skills under, such as {"postgres": "sql"}')
+    setting("--runs-from", type=datetime.fromisoformat, help="load only the runs that started at this time or later")
+    setting("--runs-before", type=datetime.fromisoformat, help="load only the runs that started before this time")
     setting("--periods-per-year", type=_json_object, help='pay factors to add or change, such as {"per month": 12}')
     setting("--fields", type=_json_object, help='JSON field names of the board, such as {"job_id": "id"}')
     setting("--default-source", help="the source that a blank source name stands for")
@@ -289,6 +343,7 @@ def _parser() -> ArgumentParser:
     switch = partial(setting, action=BooleanOptionalAction)
     switch("--use-title-model", help="admit titles by the model instead of the term lists; default: off")
     switch("--enrich", help="repair cut descriptions from the detail answers; default: on")
+    switch("--skip-unchanged", help="let a daily run land and stage only new and changed postings; default: off")
     switch("--restage-all", help="transform all of landing, not only the newly landed rows; default: on")
     switch("--sweep-expired", help="delete expired jobs from staging; default: on")
     switch("--monitor", help="write the quality reports after a daily run; default: on")
@@ -328,6 +383,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     action, _ = COMMANDS[args.command]
     spark = SparkSession.getActiveSession() or start_session(args.master)
+    if getattr(args, "profile", None) is not None:
+        try:
+            settings = rules.under_profile(settings, Inputs(spark, args.inputs), args.profile)
+        except rules.UnknownProfile as error:
+            parser.error(str(error))
     with scratch.released_afterwards(spark):
         counts = action(Run(spark, settings, args))
     if counts is not None:

@@ -15,7 +15,7 @@ from postings_mart.operators.dedup import keep_latest
 from postings_mart.operators.enrichment import latest_details, own_text
 from postings_mart.operators.json_fields import FIELDS, computed_once, field, with_fields
 from postings_mart.operators.lookup import lookup
-from postings_mart.operators.pages import page_summaries, page_window, parse_pages, quarantined
+from postings_mart.operators.pages import elements_of, page_summaries, page_window, parse_pages, quarantined
 from postings_mart.schemas import FETCH_ORDER, JOB_KEY, POSTING_KEY
 from postings_mart.settings import Settings
 from postings_mart.sources.scratch import materialized
@@ -46,7 +46,7 @@ def screen(
 
 
 def apply_blocklist(screened: DataFrame, blocked: DataFrame) -> DataFrame:
-    """Turn the verdict 'passed' into 'blocked', 'no_id' or 'admitted'."""
+    """Turn the verdict 'passed' into 'blocked', 'no_id' or 'admitted'. `screened` should be stored rows."""
     ids = blocked.select("job_id").distinct().withColumn("is_blocked", F.lit(True))
     by_id = first_label({"blocked": F.col("is_blocked"), "no_id": F.col("job_id").isNull()}, "admitted")
     verdict = F.when(F.col("verdict") == "passed", by_id).otherwise(F.col("verdict"))
@@ -74,6 +74,10 @@ class Intake:
         winners = keep_latest(self.admitted.select(*JOB_KEY, *order), JOB_KEY, order)
         return self.passed.join(winners, list(POSTING_KEY), "left_semi")
 
+    def every_admitted(self) -> DataFrame:
+        """All admitted postings, repeats included, with their JSON."""
+        return self.passed.join(self.admitted, list(POSTING_KEY), "left_semi")
+
     def without_id(self) -> DataFrame:
         """The postings that only a missing id stops, with their JSON."""
         stopped = self.postings.where("verdict = 'no_id'")
@@ -83,7 +87,7 @@ class Intake:
 
 def take_in(
     pages: DataFrame,
-    runs: DataFrame,
+    runs: DataFrame | None,
     blocked: DataFrame,
     settings: Settings,
     title_test: TitleTest | None = None,
@@ -92,25 +96,22 @@ def take_in(
     """Parse and screen the pages in one pass, which everything in the result then reads.
 
     That pass keeps a row for every page, but the JSON only of failed pages and of postings still in the race.
+    The `runs` decide which pages count; without them, every page does.
     """
     names = settings.fields
-    is_posting = F.col("posting").startswith("{")
-    elements = (
-        parse_pages(pages, names)
-        .withColumn("body_json", F.when(F.col("fault").isNotNull(), F.col("body_json")))
-        .select("*", F.posexplode_outer("results").alias("pos", "posting"))
-    )
-    parsed = with_fields(elements, "posting", names.job_id, names.expires, *TITLE_FIELDS)
+    elements = elements_of(parse_pages(pages, names), names, names.expires, *TITLE_FIELDS)
     lightened = {
-        "job_id": field(names.job_id),
-        "verdict": F.when(is_posting, F.col("verdict")),
+        "verdict": F.when(F.col("is_posting"), F.col("verdict")),
         "posting": F.when(F.col("verdict") == "passed", F.col("posting")),
     }
-    unpacked = materialized(screen(parsed, settings, title_test, now).withColumns(lightened).drop("results", FIELDS))
+    judged = screen(elements, settings, title_test, now).withColumns(lightened)
+    unpacked = materialized(judged.drop("is_posting", FIELDS))
 
-    kept = page_window(page_summaries(unpacked.where("coalesce(pos, 0) = 0")), runs)
     screened = unpacked.where("verdict IS NOT NULL").drop("http_status", "body_json", "fault", "total_results", "items")
-    counted = screened.drop("posting").join(kept.select("page_id"), "page_id", "left_semi")
+    kept, counted = unpacked.where("coalesce(pos, 0) = 0"), screened.drop("posting")
+    if runs is not None:
+        kept = page_window(page_summaries(kept), runs)
+        counted = counted.join(kept.select("page_id"), "page_id", "left_semi")
     decided = materialized(apply_blocklist(counted, blocked))
     return Intake(quarantined(unpacked), kept, decided, screened.where("verdict = 'passed'"))
 

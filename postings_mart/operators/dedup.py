@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postings_mart.operators.lookup import fits_broadcast
 from postings_mart.schemas import Table
+from postings_mart.sources.scratch import materialized
 
 
 def keep_latest(rows: DataFrame, key: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
@@ -24,3 +26,21 @@ def current_rows(rows: DataFrame, table: Table, *columns: str | Column) -> DataF
     """The row written last for each of the table's keys, narrowed to `columns` if any are given."""
     narrowed = rows.select(*table.key, table.row_id, *columns) if columns else rows
     return keep_latest(narrowed, table.key, [table.row_id])
+
+
+def repeated_keys(rows: DataFrame, table: Table) -> DataFrame:
+    """Each repeated key, as the struct `repeated_key`, with its number of `copies`. Only keys are read."""
+    counts = rows.groupBy(*table.key).agg(F.count("*").alias("copies")).where("copies > 1")
+    return materialized(counts.select(F.struct(*table.key).alias("repeated_key"), "copies"))
+
+
+def without_repeats(rows: DataFrame, table: Table, repeats: DataFrame, **totals: Column) -> DataFrame:
+    """`current_rows` for wide rows. If the `repeated_keys` are few enough to broadcast, only their rows move.
+
+    `totals` are as in `keep_latest`, but may be null for a key that does not repeat.
+    """
+    if not fits_broadcast(repeats):
+        return keep_latest(rows, table.key, [table.row_id], **totals).select(*rows.columns, *totals)
+    is_repeated = F.struct(*table.key) == F.col("repeated_key")
+    single, repeated = (rows.join(F.broadcast(repeats), is_repeated, how) for how in ("left_anti", "left_semi"))
+    return single.unionByName(keep_latest(repeated, table.key, [table.row_id], **totals), allowMissingColumns=True)

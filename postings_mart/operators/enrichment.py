@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postings_mart.functions.basics import first_label
+from postings_mart.functions.basics import first_label, let
 from postings_mart.functions.descriptions import needs_detail
 from postings_mart.functions.json_values import as_flag, canonical_json
 from postings_mart.functions.text import or_empty, stripped
@@ -11,6 +11,7 @@ from postings_mart.operators.dedup import current_rows
 from postings_mart.operators.json_fields import field
 from postings_mart.operators.lookup import lookup
 from postings_mart.schemas import JOB_DETAILS, JOB_KEY, POSTING_KEY
+from postings_mart.sources.scratch import materialized
 
 # The posting field that each column of a detail answer sets.
 DETAIL_FIELDS = {
@@ -37,21 +38,24 @@ def with_details(postings: DataFrame, details: DataFrame, *, one_per_job: bool =
     """Add the `outcome` of the lookup, and the `detail` and `detail_text` that a posting is to take.
 
     Only a posting with a cut description takes the detail fields, and it takes the text only if that is
-    longer than its own. The postings need their jobDescription field.
+    longer than its own. The postings need their jobDescription field. Unless they are `one_per_job`, they are
+    stored first, so that they are computed once and only the cut ones go through the join.
     """
     answers = latest_details(details)
+    marked = postings.withColumn("is_cut", let(own_text(), needs_detail))
     if one_per_job:
-        joined = postings.join(answers, list(JOB_KEY), "left")
+        joined = marked.join(answers, list(JOB_KEY), "left")
     else:
-        joined = lookup(postings, answers, JOB_KEY, spread_by=POSTING_KEY)
-    text = F.col("own_text")
-    outcome = first_label({"not_needed": ~needs_detail(text), "no_detail": F.col("detail").isNull()}, "enriched")
+        stored = materialized(marked)
+        looked_up = lookup(stored.where("is_cut"), answers, JOB_KEY, spread_by=POSTING_KEY)
+        joined = looked_up.unionByName(stored.where("NOT is_cut"), allowMissingColumns=True)
+    outcome = first_label({"not_needed": ~F.col("is_cut"), "no_detail": F.col("detail").isNull()}, "enriched")
     enriched = F.col("outcome") == "enriched"
     taken = {
         "detail": F.when(enriched, F.col("detail")),
-        "detail_text": F.when(enriched & (F.length("detail_text") > F.length(text)), F.col("detail_text")),
+        "detail_text": F.when(enriched & (F.length("detail_text") > F.length(own_text())), F.col("detail_text")),
     }
-    return joined.withColumn("own_text", own_text()).withColumn("outcome", outcome).withColumns(taken).drop("own_text")
+    return joined.withColumn("outcome", outcome).withColumns(taken).drop("is_cut")
 
 
 def merged_fields() -> dict[str, Column]:

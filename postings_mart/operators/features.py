@@ -17,9 +17,10 @@ from postings_mart.functions.salary import salary_bounds
 from postings_mart.functions.text import decode_entities, wording
 from postings_mart.functions.titles import is_kept, role_category, seniority
 from postings_mart.functions.working_terms import employment_terms, work_mode
-from postings_mart.operators.json_fields import field, with_fields
+from postings_mart.operators.dedup import current_rows
+from postings_mart.operators.json_fields import FIELDS, field, with_fields
 from postings_mart.operators.locations import with_standard_location
-from postings_mart.schemas import JOB_KEY, STAGING
+from postings_mart.schemas import JOB_KEY, RAW_JOBS, STAGING
 from postings_mart.settings import Settings, TitleRules
 
 TEXT_FIELDS = ("jobTitle", "jobDescription")
@@ -45,9 +46,19 @@ def posting_wording() -> Column:
     return wording(field("jobTitle"), field("jobDescription"))
 
 
+def _is_eligible(titles: TitleRules) -> Column:
+    return has_text() & is_kept(field("jobTitle"), titles)
+
+
 def eligible(landing: DataFrame, titles: TitleRules, fields: tuple[str, ...] = STAGED_FIELDS) -> DataFrame:
     """The landing rows that can be staged, parsed: they have a description and a title that the rules keep."""
-    return with_fields(landing, "raw_json", *fields).where(has_text() & is_kept(field("jobTitle"), titles))
+    return with_fields(landing, "raw_json", *fields).where(_is_eligible(titles))
+
+
+def current_eligible(landing: DataFrame, titles: TitleRules, fields: tuple[str, ...] = STAGED_FIELDS) -> DataFrame:
+    """`eligible` for each job's current row, without its JSON. Of the other rows only the key is shuffled."""
+    parsed = with_fields(landing, "raw_json", *fields).withColumn(FIELDS, F.when(_is_eligible(titles), F.col(FIELDS)))
+    return current_rows(parsed, RAW_JOBS, *LANDED_TIMES, FIELDS).where(F.col(FIELDS).isNotNull())
 
 
 def with_typed_fields(postings: DataFrame) -> DataFrame:

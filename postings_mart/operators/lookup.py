@@ -46,10 +46,10 @@ def lookup(
     how: str = "left",
     keys: DataFrame | None = None,
 ) -> DataFrame:
-    """Join `rows` to a `table` that has one row per value of `on`.
+    """Join `rows` to a `table` that has one row, or a few, per value of `on`.
 
     A small table is broadcast. Otherwise the most frequent keys, null among them, are found first. Their
-    rows are salted by a hash of `spread_by`, and their one table row is copied once per salt; all other
+    rows are salted by a hash of `spread_by`, and their table rows are copied once per salt; all other
     keys join as they are. `keys` is a cheaper source of the `on` values of `rows`, if there is one.
     """
     on = list(on)

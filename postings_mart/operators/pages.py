@@ -9,11 +9,12 @@ from postings_mart.functions.dates import parse_instant, utc_date
 from postings_mart.functions.json_values import NUMBER_MARK, is_object, numbers_guarded, numbers_restored, parse_object
 from postings_mart.functions.patterns import has_substring
 from postings_mart.operators.dedup import keep_latest
-from postings_mart.operators.json_fields import computed_once, field, with_fields
+from postings_mart.operators.json_fields import FIELDS, computed_once, field, with_fields
 from postings_mart.operators.lookup import lookup
 from postings_mart.operators.ranking import running_total
 from postings_mart.schemas import POSTING_KEY, SEARCH_PAGES
 from postings_mart.settings import FieldNames
+from postings_mart.sources.scratch import materialized
 
 DEFAULT_PAGE_SIZE = 50
 DEFAULT_LOOKBACK_DAYS = 1
@@ -81,6 +82,24 @@ def fetched_postings(pages: DataFrame, names: FieldNames, *fields: str) -> DataF
     return postings_of(parse_pages(pages, names), names, *fields)
 
 
+def elements_of(parsed: DataFrame, names: FieldNames, *fields: str) -> DataFrame:
+    """Like `postings_of`, but with a row for every page and every element; `is_posting` tells them apart.
+
+    Only a failed page keeps its body. Stored once, these rows serve the postings and the quarantine alike.
+    """
+    lightened = parsed.withColumn("body_json", F.when(F.col("fault").isNotNull(), F.col("body_json")))
+    elements = lightened.select("*", F.posexplode_outer("results").alias("pos", "posting")).drop("results")
+    identified = {"job_id": field(names.job_id), "is_posting": F.col("posting").startswith("{")}
+    return with_fields(elements, "posting", names.job_id, *fields).withColumns(identified)
+
+
+def titled_and_failed(pages: DataFrame, names: FieldNames) -> tuple[DataFrame, DataFrame]:
+    """From one parse: each posting with its `job_id` and `job_title`, and the pages to quarantine."""
+    elements = elements_of(parse_pages(pages, names), names, "jobTitle").withColumn("job_title", field("jobTitle"))
+    stored = materialized(elements.drop("posting", FIELDS))
+    return stored.where("is_posting"), quarantined(stored)
+
+
 def page_summaries(parsed: DataFrame) -> DataFrame:
     """One row per run and page number: its `attempts`, and the last good delivery if it `is_good`."""
     deliveries = parsed.select(

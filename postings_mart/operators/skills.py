@@ -22,14 +22,16 @@ UNCATEGORIZED = "uncategorized"
 MAX_INLINE_TERMS = 1000
 
 
-def skill_dictionary(terms: DataFrame, aliases: DataFrame) -> DataFrame:
+def skill_dictionary(terms: DataFrame, aliases: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """One row per term: whether it is long enough to be `usable`, and the `skill` and `category` it reports.
 
     An alias applies once, never in a chain. A skill takes the category under which it was entered last.
+    If `wanted` lists the terms to look for, `terms` only gives the categories.
     """
     entered = terms.groupBy("term").agg(F.max_by("category", "term_id").alias("category"))
     return (
-        entered.select("term")
+        (entered if wanted is None else wanted.distinct())
+        .select("term")
         .join(aliases.withColumnRenamed("variation", "term"), "term", "left")
         .select("term", F.coalesce("canonical", "term").alias("skill"))
         .join(entered.withColumnRenamed("term", "skill"), "skill", "left")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from postings_mart.functions.dates import utc_date
 from postings_mart.operators.admission import TitleTest, take_in
 from postings_mart.operators.lookup import lookup
-from postings_mart.plans.landing import land, quarantine_writes
+from postings_mart.plans.landing import land, landing_updates, quarantine_writes
 from postings_mart.plans.title_model import title_test
 from postings_mart.schemas import (
     BLOCKED_JOBS,
@@ -25,6 +25,7 @@ from postings_mart.schemas import (
 from postings_mart.session import side_by_side
 from postings_mart.settings import Settings
 from postings_mart.sources.inputs import Inputs
+from postings_mart.sources.scratch import releases_scratch
 from postings_mart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -34,6 +35,7 @@ FINISHED_RUNS = Table("finished_runs", {"run_id": "bigint", "started_at": "times
 RUN_LOADS = Table("run_loads", FINISHED_RUNS.columns | {"source_name": "string", "job_id": "string"})
 
 
+@releases_scratch
 def _load_runs(
     warehouse: Warehouse, inputs: Inputs, settings: Settings, runs: DataFrame, pages: DataFrame, keeps_title: TitleTest
 ) -> int:
@@ -42,12 +44,10 @@ def _load_runs(
     timed = lookup(pages, runs.select(*RUN_ORDER), ["run_id"], spread_by=["page_id"], how="inner")
     intake = take_in(timed, runs, inputs.read(BLOCKED_JOBS), settings, keeps_title, clock)
     latest = intake.latest_admitted((*RUN_ORDER, *FETCH_ORDER))
-    details = inputs.read(JOB_DETAILS)
+    updates = landing_updates(latest, inputs.read(JOB_DETAILS), settings, loaded_at=clock)
     with warehouse.commit() as commit:
         writes = {
-            "landing": partial(
-                land, commit, latest, details, settings, loaded_at=clock, newer_by=("ingested_at", "run_id")
-            ),
+            "landing": partial(land, commit, updates, newer_by=("ingested_at", "run_id")),
             "loads": partial(commit.append, RUN_LOADS.name, intake.admitted.select(*RUN_LOADS.columns).distinct()),
             "runs": partial(commit.append, FINISHED_RUNS.name, runs.select(*FINISHED_RUNS.columns)),
         }

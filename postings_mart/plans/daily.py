@@ -1,37 +1,83 @@
 """The scheduled run, from landed search pages to the staging and skill tables."""
 
 import logging
+from functools import partial
 
-from postings_mart.plans.landing import load_landing
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from postings_mart.functions.basics import first_label
+from postings_mart.plans.landing import land, landing_counts, landing_updates, load_intake, load_landing, set_aside
 from postings_mart.plans.monitoring import write_quality_reports
-from postings_mart.plans.staging import stage
-from postings_mart.schemas import FETCH_RUNS, SEARCH_PAGES, ddl
+from postings_mart.plans.publishing import current_table
+from postings_mart.plans.staging import stage, stage_postings, stageable
+from postings_mart.schemas import FETCH_RUNS, JOB_DETAILS, JOB_KEY, LANDING, SEARCH_PAGES, Table, conform, ddl
+from postings_mart.session import side_by_side
 from postings_mart.settings import Settings
 from postings_mart.sources.inputs import Inputs, local_table
-from postings_mart.sources.scratch import shared_folder
+from postings_mart.sources.scratch import materialized, releases_scratch, result_only, shared_folder
 from postings_mart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 RUN_LOG = "ingest_log"
+STATUSES = ("new", "changed", "unchanged")
+
+
+def ingest_changes(warehouse: Warehouse, inputs: Inputs, settings: Settings) -> tuple[dict[str, int], DataFrame]:
+    """Land and stage only the postings whose content hash is new or differs from the stored one.
+
+    All three tables change in one commit. Were landing published first, a restart would take the changes for
+    unchanged and never stage them. Returns the counts, and the `status` of each loaded job.
+    """
+    counts = dict.fromkeys(STATUSES, 0)
+
+    def ingest() -> DataFrame:
+        intake = load_intake(warehouse, inputs, settings)
+        loaded = landing_updates(intake.latest_admitted(), inputs.read(JOB_DETAILS), settings)
+        with warehouse.commit() as commit:
+            commit.ensure(LANDING)
+            hashes = current_table(commit, LANDING, "content_hash").selectExpr(*JOB_KEY, "content_hash AS stored_hash")
+            tests = {"new": F.isnull("stored_hash"), "unchanged": F.col("stored_hash") == F.col("content_hash")}
+            status = first_label(tests, "changed").alias("status")
+            compared = materialized(loaded.join(hashes, list(JOB_KEY), "left").select(*loaded.columns, status))
+            work = compared.where("status != 'unchanged'").drop("status")
+            postings = stageable(conform(work, LANDING.columns), settings)
+            actions = {
+                "statuses": lambda: dict(compared.groupBy("status").count().collect()),
+                "rejects": partial(set_aside, commit, intake),
+                "landing": lambda: landing_counts(land(commit, work, staged_too=True)),
+                "staging": partial(stage_postings, commit, postings, inputs, settings),
+            }
+            for figures in side_by_side(warehouse.spark, actions).values():
+                counts.update(figures)
+        return compared.select(*JOB_KEY, "status")
+
+    statuses = result_only(warehouse.spark, ingest)
+    return counts, statuses
 
 
+@releases_scratch
 def daily_ingest(warehouse: Warehouse, inputs: Inputs, settings: Settings) -> dict[str, int]:
-    """Load landing, restage all of it, drop expired jobs, write the reports, and return the run's counts.
+    """Load landing, restage it, drop expired jobs, write the reports, and return the run's counts.
 
-    Every step is published all or nothing and leaves the same tables when repeated, so a run that stopped
-    anywhere is simply started again.
+    With `skip_unchanged`, only new and changed postings are landed and staged. Every step is published all or
+    nothing and leaves the same tables when repeated, so a run that stopped anywhere is simply started again.
     """
     inputs.require(FETCH_RUNS, SEARCH_PAGES)
     log.info("ingest as of %s, with scratch space in %s", settings.now, shared_folder(warehouse.spark))
 
-    counts = dict(load_landing(warehouse, inputs, settings).figures) | stage(warehouse, inputs, settings)
+    if settings.skip_unchanged:
+        counts, _ = ingest_changes(warehouse, inputs, settings)
+    else:
+        counts = dict(load_landing(warehouse, inputs, settings).figures) | stage(warehouse, inputs, settings)
     if settings.monitor:
         write_quality_reports(warehouse)
 
     columns = {"ran_at": "timestamp"} | dict.fromkeys(counts, "bigint")
     entry = local_table(warehouse.spark, [(settings.now.isoformat(), *counts.values())], ddl(columns))
     with warehouse.commit() as commit:
+        commit.ensure(Table(RUN_LOG, columns))
         commit.merge(RUN_LOG, entry, ["ran_at"])
     log.info("ingest finished: %s", counts)
     return counts

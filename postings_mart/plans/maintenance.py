@@ -1,21 +1,29 @@
-"""Housekeeping: removing expired jobs and repeated keys."""
+"""Housekeeping: removing expired jobs, excluded jobs and repeated keys."""
 
 import logging
-from functools import partial
+from functools import partial, reduce
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postings_mart.functions.basics import first_label
 from postings_mart.functions.dates import is_expired
-from postings_mart.operators.dedup import keep_latest
+from postings_mart.functions.titles import is_kept
+from postings_mart.operators.dedup import repeated_keys, without_repeats
+from postings_mart.operators.lookup import lookup
 from postings_mart.operators.quality import Layers, duplicate_report
-from postings_mart.plans.publishing import note_last_id
-from postings_mart.schemas import LAYERS, STAGING, Table
+from postings_mart.plans.publishing import note_last_id, rewrite_table
+from postings_mart.schemas import JOB_KEY, LAYERS, STAGING, Table, conform
 from postings_mart.session import side_by_side
 from postings_mart.settings import Settings
-from postings_mart.sources.warehouse import Commit, Snapshot, Warehouse, Written
+from postings_mart.sources.scratch import materialized, releases_scratch, result_only
+from postings_mart.sources.warehouse import DELETED, Commit, Snapshot, Warehouse, Written
 
 log = logging.getLogger(__name__)
 
+# The verdicts for which a purge removes a job from each table.
+PURGED_FOR = {"raw_jobs": ("blocked",), "staged_jobs": ("blocked", "title"), "job_skills": ("blocked", "title")}
+
 
 def layers_of(snapshot: Snapshot) -> Layers:
     return Layers(*(snapshot.read(table.name) for table in LAYERS))
@@ -31,8 +39,7 @@ def delete_expired(warehouse: Warehouse, settings: Settings) -> int:
     if deleted:
         with warehouse.commit() as commit:
             note_last_id(commit, STAGING, last_id)
-            key = STAGING.key if commit.is_keyed(STAGING.name) else ()
-            commit.replace(STAGING.name, staged.where(~expired), key=key)
+            rewrite_table(commit, STAGING, staged.where(~expired))
     log.info("deleted %d expired jobs", deleted)
     return deleted
 
@@ -46,14 +53,19 @@ def count_duplicates(warehouse: Warehouse) -> dict[str, int]:
 
 def _without_duplicates(commit: Commit, table: Table) -> Written:
     rows = commit.read(table.name)
-    latest = keep_latest(rows, table.key, [table.row_id], removed_rows=F.count("*") - 1)
+    repeats = None if commit.is_keyed(table.name) else repeated_keys(rows, table)
+    if repeats is None or repeats.isEmpty():
+        commit.vouch(table.name, table.key)
+        return Written(rows.selectExpr("*", "0L AS removed_rows"), rows.count(), {"removed": 0})
+
+    survivors = without_repeats(rows, table, repeats, removed_rows=F.count("*") - 1).fillna(0, "removed_rows")
     cleaned = commit.replace(
         table.name,
-        latest.select(*rows.columns, "removed_rows"),
+        survivors,
         key=table.key,
         partition_by=table.partition_by,
         audit=["removed_rows"],
-        figures={"removed": F.coalesce(F.sum("removed_rows"), F.lit(0))},
+        figures={"removed": F.sum("removed_rows")},
     )
     keys = cleaned.rows.select(*table.key).distinct().count()
     if keys != cleaned.count:
@@ -62,11 +74,70 @@ def _without_duplicates(commit: Commit, table: Table) -> Written:
     return cleaned
 
 
+@releases_scratch
 def remove_duplicates(warehouse: Warehouse) -> dict[str, Written]:
     """Keep the row written last of each key in landing, staging and skills: in all three or in none.
 
-    The written files are checked to hold one row per key before they are published.
+    Repeats are found from the keys alone, and a table without any is not written. The written files are checked
+    to hold one row per key before they are published.
     """
     with warehouse.commit() as commit:
         writes = {table.name: partial(_without_duplicates, commit, table) for table in LAYERS}
         return side_by_side(warehouse.spark, writes)
+
+
+def rows_per_job(snapshot: Snapshot, settings: Settings) -> DataFrame:
+    """Each job with its rows in each layer, under the table's name, and whether its staged title is `title_kept`."""
+
+    def entries(table: Table) -> DataFrame:
+        rows = snapshot.read(table.name).withColumn("layer", F.lit(table.name))
+        if table.name != STAGING.name:
+            return rows.select(*JOB_KEY, "layer")
+        return rows.select(*JOB_KEY, "layer", STAGING.row_id, is_kept("job_title", settings.titles).alias("title_kept"))
+
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(entries, LAYERS))
+    counts = (F.count_if(F.col("layer") == table.name).alias(table.name) for table in LAYERS)
+    return stacked.groupBy(*JOB_KEY).agg(*counts, F.max_by("title_kept", STAGING.row_id).alias("title_kept"))
+
+
+def _delete_jobs(commit: Commit, table: Table, jobs: DataFrame) -> None:
+    rows = commit.read(table.name)
+    note_last_id(commit, table, rows.select(F.max(table.row_id)).first()[0])
+    if not commit.buckets(table.name):
+        survivors = lookup(rows, jobs, JOB_KEY, spread_by=[table.row_id], how="left_anti")
+        rewrite_table(commit, table, survivors.select(*rows.columns))
+        return
+    doomed = rows.select(*table.key).join(jobs, list(JOB_KEY), "left_semi")
+    changes = conform(doomed.repartition(commit.buckets(table.name), *table.key), commit.columns(table.name))
+    commit.merge(table.name, changes.withColumn(DELETED, F.lit(True)), table.key, partition_by=table.partition_by)
+
+
+def purge_excluded(warehouse: Warehouse, blocked: DataFrame, settings: Settings) -> tuple[dict[str, dict], DataFrame]:
+    """Apply the block list and the title rules to stored jobs, in all three tables or in none.
+
+    A blocked job loses all its rows. A job whose current staged title is not kept stays in landing, from where
+    other rules can stage it again. Returns the removed rows by verdict and table, and each job's `verdict` with
+    its rows before the purge.
+    """
+    removed = {}
+
+    def purge() -> DataFrame:
+        ids = blocked.select("job_id").distinct().withColumn("is_blocked", F.lit(True))
+        verdict = first_label({"blocked": F.col("is_blocked"), "title": ~F.col("title_kept")}, "kept")
+        listed = rows_per_job(warehouse, settings).join(ids, "job_id", "left")
+        jobs = materialized(listed.withColumn("verdict", verdict))
+        sizes = [table.name for table in LAYERS]
+        for name, *rows in jobs.where("verdict != 'kept'").groupBy("verdict").sum(*sizes).collect():
+            removed[name] = {table: count for table, count in zip(sizes, rows) if name in PURGED_FOR[table]}
+        with warehouse.commit() as commit:
+            deletions = {}
+            for table in LAYERS:
+                if any(counts.get(table.name) for counts in removed.values()):
+                    doomed = materialized(jobs.where(F.col("verdict").isin(*PURGED_FOR[table.name])).select(*JOB_KEY))
+                    deletions[table.name] = partial(_delete_jobs, commit, table, doomed)
+            side_by_side(warehouse.spark, deletions)
+        log.info("purged rows: %s", removed)
+        return jobs.select(*JOB_KEY, "verdict", *sizes)
+
+    verdicts = result_only(warehouse.spark, purge)
+    return removed, verdicts

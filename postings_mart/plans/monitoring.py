@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from postings_mart.operators import quality
 from postings_mart.plans.maintenance import layers_of
 from postings_mart.session import side_by_side
-from postings_mart.sources.scratch import checkpointed
+from postings_mart.sources.scratch import checkpointed, releases_scratch
 from postings_mart.sources.warehouse import Commit, Warehouse, Written
 
 log = logging.getLogger(__name__)
@@ -35,6 +35,7 @@ def _publish(commit: Commit, name: str, report: DataFrame) -> Written:
     return written
 
 
+@releases_scratch
 def write_quality_reports(warehouse: Warehouse, *, detailed: bool = True) -> dict[str, Written]:
     """Publish the report per source and, if `detailed`, the description, duplicate and employer reports."""
     layers = layers_of(warehouse)

@@ -7,9 +7,10 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from postings_mart.operators.dedup import current_rows
+from postings_mart.operators.dedup import current_rows, repeated_keys, without_repeats
 from postings_mart.operators.upsert import ACTION, upsert
 from postings_mart.schemas import Table, conform
+from postings_mart.sources.buckets import bucket_count
 from postings_mart.sources.inputs import Inputs
 from postings_mart.sources.scratch import materialized
 from postings_mart.sources.warehouse import DELETED, Commit, Snapshot, Warehouse, Written
@@ -48,6 +49,13 @@ def _last_id(commit: Commit, table: Table) -> Column | int:
     return commit.read(table.name).select(F.greatest(F.max(table.row_id), F.lit(0))).scalar()
 
 
+def rewrite_table(commit: Commit, table: Table, rows: DataFrame, **options) -> Written:
+    """Replace a table by rows that have no keys beyond its own, keeping its layout."""
+    key = table.key if commit.is_keyed(table.name) else ()
+    layout = {"key": key, "buckets": commit.buckets(table.name), "partition_by": table.partition_by}
+    return commit.replace(table.name, rows, **layout, **options)
+
+
 def upsert_table(
     commit: Commit,
     table: Table,
@@ -55,6 +63,7 @@ def upsert_table(
     *,
     keep: Sequence[str] = (),
     newer_by: Sequence[str] = (),
+    new_id_on: Sequence[str] = (),
     delete_where: Column | None = None,
     rewrite: bool = False,
     figures: Mapping[str, Column] | None = None,
@@ -65,22 +74,30 @@ def upsert_table(
     `delete_where` go, whether updated or not. Columns of the updates that the table lacks, and each row's
     `action`, are written for audit only. The result's figures count inserted, updated and deleted rows.
 
-    Normally just the changed rows are written, and only narrow columns of the table are read. The whole
-    table is written if its keys may still repeat or a type changes, or with `rewrite` when most rows will.
+    The first upsert puts the table into buckets by its key. From then on stored rows stay where they are: only
+    the columns that an update keeps are shuffled, and only the changed rows are written. With `rewrite`, for when
+    most rows change, or if a type changes, the other rows are copied along.
     """
     commit.ensure(table)
     columns = commit.columns(table.name) | table.columns
-    whole = rewrite or not commit.is_keyed(table.name) or columns != commit.columns(table.name)
     audit = {column: kind for column, kind in updates.dtypes if column not in columns}
+    shape = columns | audit | {DELETED: "boolean"}
     keep = [column for column in columns if column in keep or column not in updates.columns]
     doomed = F.lit(False) if delete_where is None else delete_where
-
-    stored = current_table(commit, table).withColumn(DELETED, doomed)
-    if not whole:
+    buckets = commit.buckets(table.name) or bucket_count(commit.spark)
+    whole = rewrite or not commit.buckets(table.name) or columns != commit.columns(table.name)
+
+    stored, bystanders = commit.read(table.name), None
+    if not commit.is_keyed(table.name):
+        stored = without_repeats(stored, table, repeated_keys(stored, table))
+    stored = stored.withColumn(DELETED, doomed)
+    if commit.buckets(table.name):
         updates = materialized(updates)
-        touched = stored.join(updates.select(*table.key, F.lit(True).alias("touched")), list(table.key), "left")
-        stored = touched.where(f"touched OR {DELETED}").select(*dict.fromkeys([*table.key, *keep, *newer_by, DELETED]))
-    shape = columns | audit | {DELETED: "boolean"}
+        touched = updates.select(*table.key, F.lit(True).alias("touched")).hint("shuffle_hash")
+        marked = stored.join(touched, list(table.key), "left")
+        bystanders = marked.where(f"touched IS NULL AND NOT {DELETED}")
+        needed = columns if whole and newer_by else [*table.key, *keep, *newer_by, *new_id_on]
+        stored = marked.where(f"touched OR {DELETED}").select(*dict.fromkeys([*needed, DELETED]))
     merged = upsert(
         conform(stored, shape),
         conform(updates.withColumn(DELETED, doomed), shape),
@@ -89,6 +106,8 @@ def upsert_table(
         newer_by=newer_by,
         row_id=table.row_id,
         last_id=_last_id(commit, table),
+        new_id_on=new_id_on,
+        buckets=buckets,
     )
 
     seen = Observation()
@@ -96,10 +115,11 @@ def upsert_table(
     measures |= {"deleted": F.count_if(DELETED), "last_id": F.max(table.row_id), **(figures or {})}
     merged = merged.observe(seen, *(measure.alias(name) for name, measure in measures.items()))
     if whole:
-        survivors = merged.where(~F.col(DELETED)).drop(DELETED)
-        written = commit.replace(
-            table.name, survivors, key=table.key, partition_by=table.partition_by, audit=[*audit, ACTION]
-        )
+        survivors = merged.where(~F.col(DELETED))
+        if bystanders is not None:
+            survivors = survivors.union(conform(bystanders, shape).withColumn(ACTION, F.lit("kept")))
+        layout = {"key": table.key, "buckets": buckets, "partition_by": table.partition_by}
+        written = commit.replace(table.name, survivors.drop(DELETED), **layout, audit=[*audit, ACTION])
     else:
         changes = merged.where(f"{ACTION} != 'kept' OR {DELETED}")
         written = commit.merge(table.name, changes, table.key, partition_by=table.partition_by)

@@ -1,6 +1,7 @@
 """Transforming the landing table into the flat job table and the skill table."""
 
 import logging
+from dataclasses import replace
 from datetime import UTC, datetime
 from functools import partial
 
@@ -12,6 +13,7 @@ from postings_mart.operators.features import (
     LANDED_TIMES,
     TEXT_FIELDS,
     TYPED_FIELDS,
+    current_eligible,
     eligible,
     has_text,
     staging_rows,
@@ -19,9 +21,10 @@ from postings_mart.operators.features import (
 )
 from postings_mart.operators.json_fields import FIELDS, with_fields
 from postings_mart.operators.profiles import restage
-from postings_mart.operators.skills import job_skill_rows, skill_dictionary
+from postings_mart.operators.skills import job_skill_rows
 from postings_mart.plans.landing import UNSTAGED_SINCE
-from postings_mart.plans.publishing import current_table, note_last_id, upsert_table
+from postings_mart.plans.publishing import note_last_id, upsert_table
+from postings_mart.plans.rules import dictionary_of
 from postings_mart.schemas import (
     JOB_KEY,
     JOB_SKILLS,
@@ -35,6 +38,7 @@ from postings_mart.schemas import (
 from postings_mart.session import side_by_side
 from postings_mart.settings import Settings
 from postings_mart.sources.inputs import Inputs
+from postings_mart.sources.scratch import materialized, releases_scratch
 from postings_mart.sources.warehouse import Commit, Snapshot, Warehouse, Written
 
 log = logging.getLogger(__name__)
@@ -45,22 +49,29 @@ QUARANTINED_POSTINGS = "quarantined_postings"
 PROFILE_JOBS = "profile_jobs"
 
 
-def dictionary_of(inputs: Inputs) -> DataFrame:
-    return skill_dictionary(inputs.read(SKILL_TERMS), inputs.read(SKILL_ALIASES))
+def stageable(landed: DataFrame, settings: Settings) -> DataFrame:
+    """The eligible landing rows, parsed and cut down to what the transform reads."""
+    return eligible(landed, settings.titles).select(*JOB_KEY, LANDING.row_id, *LANDED_TIMES, FIELDS)
 
 
-def _landed(snapshot: Snapshot, since: datetime | None = None) -> DataFrame:
-    landing = current_table(snapshot, LANDING, "raw_json", *LANDED_TIMES)
-    return landing.where(F.col("ingested_at") >= since) if since else landing
+def _landed_postings(snapshot: Snapshot, settings: Settings) -> DataFrame:
+    landing = snapshot.read(LANDING.name)
+    if snapshot.is_keyed(LANDING.name):
+        return stageable(landing, settings)
+    return current_eligible(landing, settings.titles)
 
 
+@releases_scratch
 def rebuild_staging(warehouse: Warehouse, inputs: Inputs, settings: Settings) -> Written:
-    """Replace the staging table by the transform of landing; rows take their landing row's id.
+    """Start staging afresh from landing: rows take their landing row's id, and all other staged jobs go.
 
-    An unreadable value does not stop the job: it is staged as null and listed in a table of its own.
+    The figure `dropped` counts those. To apply new rules and keep them and their ids, use `stage`. An unreadable
+    value does not stop the job: it is staged as null and listed in a table of its own.
     """
-    rows = staging_rows(eligible(_landed(warehouse), settings.titles), inputs.read(POSTCODE_AREAS), settings)
+    rows = staging_rows(_landed_postings(warehouse, settings), inputs.read(POSTCODE_AREAS), settings)
     with warehouse.commit() as commit:
+        commit.ensure(STAGING)
+        former_jobs = commit.read(STAGING.name).select(*JOB_KEY).distinct()
         staged = commit.replace(
             STAGING.name,
             rows.withColumnRenamed(LANDING.row_id, STAGING.row_id).select(*STAGING.columns, "bad_fields"),
@@ -71,10 +82,13 @@ def rebuild_staging(warehouse: Warehouse, inputs: Inputs, settings: Settings) ->
         note_last_id(commit, STAGING, staged.figures["last_id"])
         bad = staged.rows.where("size(bad_fields) > 0").select(*JOB_KEY, "bad_fields")
         unreadable = commit.replace(UNREADABLE_VALUES, bad)
+        dropped = former_jobs.join(staged.rows, list(JOB_KEY), "left_anti").count()
     log.info("staged %d jobs", staged.count)
+    if dropped:
+        log.warning("the rebuild dropped %d staged jobs that have no eligible landing row", dropped)
     if unreadable.count:
         log.warning("%d staged jobs have unreadable values; see the table %s", unreadable.count, UNREADABLE_VALUES)
-    return staged
+    return replace(staged, figures={"staged": staged.count, "dropped": dropped, "unreadable": unreadable.count})
 
 
 def merge_jobs(commit: Commit, postings: DataFrame, inputs: Inputs, settings: Settings, *, rewrite: bool) -> Written:
@@ -96,36 +110,30 @@ def merge_jobs(commit: Commit, postings: DataFrame, inputs: Inputs, settings: Se
 
 def merge_skills(commit: Commit, postings: DataFrame, inputs: Inputs, settings: Settings, *, rewrite: bool) -> Written:
     """Upsert the skills of eligible postings. Stored rows keep their levels, and none is ever removed."""
-    rows = job_skill_rows(postings, dictionary_of(inputs), settings.now)
+    rows = job_skill_rows(postings, dictionary_of(inputs, settings), settings.now)
     return upsert_table(commit, JOB_SKILLS, rows, keep=["importance_level", "proficiency_level"], rewrite=rewrite)
 
 
-def upsert_jobs(commit: Commit, inputs: Inputs, settings: Settings, since: datetime | None = None) -> Written:
-    """Transform landing, or what was landed `since`, into staging. Rows keep their id and first load time."""
-    return merge_jobs(commit, eligible(_landed(commit, since), settings.titles), inputs, settings, rewrite=not since)
+def upsert_jobs(commit: Commit, inputs: Inputs, settings: Settings) -> Written:
+    """Transform landing into staging alone. Rows keep their id and first load time."""
+    return merge_jobs(commit, _landed_postings(commit, settings), inputs, settings, rewrite=True)
 
 
-def upsert_skills(commit: Commit, inputs: Inputs, settings: Settings, since: datetime | None = None) -> Written:
-    """Extract the skills of landing, or of what was landed `since`, into the skill table."""
-    postings = eligible(_landed(commit, since), settings.titles, TEXT_FIELDS)
-    return merge_skills(commit, postings, inputs, settings, rewrite=not since)
+def upsert_skills(commit: Commit, inputs: Inputs, settings: Settings) -> Written:
+    """Extract the skills of landing into the skill table alone."""
+    return merge_skills(commit, _landed_postings(commit, settings), inputs, settings, rewrite=True)
 
 
-def stage(warehouse: Warehouse, inputs: Inputs, settings: Settings) -> dict[str, int]:
-    """Bring the staging and skill tables up to date with landing, both or neither.
-
-    All of landing is transformed, so changed rules reach old rows. With `restage_all` off only the rows landed
-    since the last staging are, and the work is that of one load rather than of the whole history.
-    """
-    pending = None if settings.restage_all else warehouse.marks.get(UNSTAGED_SINCE)
-    since = None if pending is None else datetime.fromtimestamp(pending, UTC)
-    with warehouse.commit() as commit:
-        writes = {
-            "jobs": partial(upsert_jobs, commit, inputs, settings, since),
-            "skills": partial(upsert_skills, commit, inputs, settings, since),
-        }
-        done = side_by_side(warehouse.spark, writes)
-        commit.marks[UNSTAGED_SINCE] = int(settings.now.timestamp()) + 1
+def stage_postings(
+    commit: Commit, postings: DataFrame, inputs: Inputs, settings: Settings, *, rewrite: bool = False
+) -> dict[str, int]:
+    """Merge one `stageable` posting per job into staging and skills, parsing each once, and return the counts."""
+    parsed = materialized(postings)
+    writes = {
+        "jobs": partial(merge_jobs, commit, parsed, inputs, settings, rewrite=rewrite),
+        "skills": partial(merge_skills, commit, parsed, inputs, settings, rewrite=rewrite),
+    }
+    done = side_by_side(commit.spark, writes)
     jobs, skills = done["jobs"].figures, done["skills"].figures
     return {
         "staged": jobs["inserted"] + jobs["updated"],
@@ -135,6 +143,25 @@ def stage(warehouse: Warehouse, inputs: Inputs, settings: Settings) -> dict[str,
     }
 
 
+@releases_scratch
+def stage(warehouse: Warehouse, inputs: Inputs, settings: Settings) -> dict[str, int]:
+    """Bring the staging and skill tables up to date with landing, both or neither.
+
+    All of landing is transformed, so changed rules reach old rows. With `restage_all` off only the rows landed
+    since the last staging are, and the work is that of one load rather than of the whole history.
+    """
+    postings = _landed_postings(warehouse, settings)
+    everything = settings.restage_all or UNSTAGED_SINCE not in warehouse.marks
+    if not everything:
+        since = warehouse.marks[UNSTAGED_SINCE]
+        pending = F.lit(False) if since is None else F.col("ingested_at") >= datetime.fromtimestamp(since, UTC)
+        postings = postings.where(pending)
+    with warehouse.commit() as commit:
+        counts = stage_postings(commit, postings, inputs, settings, rewrite=everything)
+        commit.marks[UNSTAGED_SINCE] = None
+    return counts
+
+
 def append_staged_rows(warehouse: Warehouse, rows: DataFrame) -> Written:
     """Add rows to staging as they are. An older table first gains the columns that it lacks, as nulls."""
     with warehouse.commit() as commit:
@@ -164,6 +191,7 @@ def check_landed_values(warehouse: Warehouse, landing: DataFrame) -> DataFrame:
     return checked.rows.where("has_text").select(*values)
 
 
+@releases_scratch
 def restage_with_profiles(warehouse: Warehouse, inputs: Inputs, settings: Settings) -> Written:
     """Transform landing under every rule profile, into a table that is partitioned by profile."""
     rules = (inputs.read(table) for table in (RULE_PROFILES, SKILL_TERMS, SKILL_ALIASES))

@@ -11,6 +11,7 @@ from postings_mart.schemas import JOB_SKILLS, LANDING, STAGING
 from postings_mart.session import side_by_side
 from postings_mart.settings import Settings
 from postings_mart.sources.inputs import local_table
+from postings_mart.sources.scratch import releases_scratch
 from postings_mart.sources.warehouse import Snapshot, Warehouse, Written
 
 log = logging.getLogger(__name__)
@@ -66,6 +67,7 @@ def check_fact_keys(tables: Snapshot) -> dict[str, int]:
     return unmatched | {row.dimension: row.unmatched for row in found}
 
 
+@releases_scratch
 def build_star_schema(source: Snapshot, target: Warehouse, settings: Settings) -> DataFrame:
     """Replace the fourteen dimensions, two facts and the skill bridge in one step; one summary row per table.
 
@@ -91,6 +93,7 @@ def build_star_schema(source: Snapshot, target: Warehouse, settings: Settings) -
     return local_table(target.spark, summary, "table_name string, row_count bigint, unmatched_fact_rows bigint")
 
 
+@releases_scratch
 def refresh_salary_audit(warehouse: Warehouse, settings: Settings) -> Written:
     """Replace the salary fact, which is partitioned by band. A crowded band is split over several files."""
     audit = facts.fact_salary_audit(warehouse.read(LANDING.name), settings)
@@ -98,6 +101,7 @@ def refresh_salary_audit(warehouse: Warehouse, settings: Settings) -> Written:
         return commit.replace(SALARY_AUDIT, audit.hint("rebalance", "salaryband_key"), partition_by="salaryband_key")
 
 
+@releases_scratch
 def extend_employers(warehouse: Warehouse, jobs: DataFrame) -> Written:
     """Publish an employer dimension whose keys never change: each call only numbers the new employers."""
     members = dimensions.employers(jobs)

@@ -2,8 +2,11 @@
 
 from datetime import UTC, datetime
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from postings_mart.plans.publishing import adopt_tables
-from postings_mart.schemas import Table
+from postings_mart.schemas import JOB_KEY, JOB_SKILLS, Table
 from postings_mart.settings import Settings
 from postings_mart.sources.inputs import Inputs
 from postings_mart.sources.scratch import new_folder
@@ -21,3 +24,9 @@ def trial_warehouse(inputs: Inputs, *tables: Table) -> Warehouse:
     warehouse = Warehouse(inputs.spark, new_folder(inputs.spark, "warehouse"))
     adopt_tables(warehouse, inputs, tables)
     return warehouse
+
+
+def with_skill_rows(jobs: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Add each job's number of rows in the skill table."""
+    counts = warehouse.read(JOB_SKILLS.name).groupBy(*JOB_KEY).agg(F.count("*").alias("skill_rows"))
+    return jobs.join(counts, list(JOB_KEY), "left").fillna(0, "skill_rows").select(*jobs.columns, "skill_rows")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postings_mart.operators import audits, quality
 from postings_mart.plans.monitoring import SOURCE_REPORT, write_quality_reports
-from postings_mart.plans.staging import dictionary_of
+from postings_mart.plans.rules import dictionary_of
 from postings_mart.queries.context import FIXED, trial_warehouse
 from postings_mart.schemas import LAYERS, POSTCODE_AREAS, RAW_JOBS, STAGED_JOBS
 from postings_mart.settings import Settings
@@ -65,7 +65,7 @@ def pay_period_conflicts(spark: SparkSession, data_dir: str, settings: Settings
     return audits.pay_period_conflicts(Inputs(spark, data_dir).read(RAW_JOBS), settings)
 
 
-def stale_skills(spark: SparkSession, data_dir: str) -> DataFrame:
+def stale_skills(spark: SparkSession, data_dir: str, settings: Settings = FIXED) -> DataFrame:
     """Stored skills that a job's current posting and the dictionary no longer give."""
     layers = _layers(spark, data_dir)
-    return audits.stale_skills(layers.landing, layers.skills, dictionary_of(Inputs(spark, data_dir)))
+    return audits.stale_skills(layers.landing, layers.skills, dictionary_of(Inputs(spark, data_dir), settings))

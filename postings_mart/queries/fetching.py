@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from postings_mart.functions.descriptions import is_truncated, needs_detail
 from postings_mart.functions.json_values import canonical_json, content_hash
 from postings_mart.operators import admission, enrichment, landing, pages
-from postings_mart.operators.json_fields import field
+from postings_mart.operators.json_fields import FIELDS
 from postings_mart.plans.landing import quarantine_pages
 from postings_mart.queries.context import FIXED, trial_warehouse
 from postings_mart.schemas import BLOCKED_JOBS, FETCH_RUNS, JOB_DETAILS, JOB_KEY, POSTING_KEY, SEARCH_PAGES
 from postings_mart.settings import Settings
 from postings_mart.sources.inputs import Inputs
-from postings_mart.sources.scratch import checkpointed, new_folder
+from postings_mart.sources.scratch import checkpointed, materialized, new_folder
 
 
 def _postings(spark: SparkSession, data_dir: str, settings: Settings, *fields: str) -> DataFrame:
@@ -32,12 +32,10 @@ def page_postings(spark: SparkSession, data_dir: str, settings: Settings = FIXED
     if stored.format_of(SEARCH_PAGES) != "json":
         landed = Inputs(spark, new_folder(spark, "page-files"))
         landed.write(SEARCH_PAGES, stored.read_spread(SEARCH_PAGES), "json")
-    parsed = pages.parse_pages(landed.read(SEARCH_PAGES), settings.fields)
+    postings, failed = pages.titled_and_failed(landed.read(SEARCH_PAGES), settings.fields)
     with trial_warehouse(landed).commit() as commit:
-        quarantine_pages(commit, pages.quarantined(parsed))
-    return pages.postings_of(parsed, settings.fields, "jobTitle").select(
-        *POSTING_KEY, "run_id", "page_no", *JOB_KEY, field("jobTitle").alias("job_title"), "total_results"
-    )
+        quarantine_pages(commit, failed)
+    return postings.select(*POSTING_KEY, "run_id", "page_no", *JOB_KEY, "job_title", "total_results")
 
 
 def failed_pages(spark: SparkSession, data_dir: str, settings: Settings = FIXED) -> DataFrame:
@@ -67,8 +65,8 @@ def lookback_postings(spark: SparkSession, data_dir: str, settings: Settings = F
 def posting_admission(spark: SparkSession, data_dir: str, settings: Settings = FIXED) -> DataFrame:
     """For each posting 'admitted', or the first filter that stops it: title, expiry, block list or missing id."""
     postings = _postings(spark, data_dir, settings, settings.fields.expires, *admission.TITLE_FIELDS)
-    blocked = Inputs(spark, data_dir).read(BLOCKED_JOBS)
-    decided = admission.apply_blocklist(admission.screen(postings, settings), blocked)
+    screened = materialized(admission.screen(postings, settings).select(*POSTING_KEY, *JOB_KEY, "verdict"))
+    decided = admission.apply_blocklist(screened, Inputs(spark, data_dir).read(BLOCKED_JOBS))
     return decided.select(*POSTING_KEY, *JOB_KEY, "verdict")
 
 
@@ -83,8 +81,8 @@ def truncated_descriptions(spark: SparkSession, data_dir: str, settings: Setting
 def detail_enrichment(spark: SparkSession, data_dir: str, settings: Settings = FIXED) -> DataFrame:
     """Each posting's terms and description after cut ones are repaired from the latest detail answer."""
     postings = _postings(spark, data_dir, settings, "jobDescription", *enrichment.DETAIL_FIELDS.values())
-    merged = enrichment.merged_fields()
-    enriched = enrichment.with_details(postings, Inputs(spark, data_dir).read(JOB_DETAILS))
+    merged, details = enrichment.merged_fields(), Inputs(spark, data_dir).read(JOB_DETAILS)
+    enriched = enrichment.with_details(postings.select(*POSTING_KEY, *JOB_KEY, FIELDS), details)
     return enriched.withColumns(merged).select(*POSTING_KEY, "job_id", "outcome", *merged)
 
 

@@ -1,6 +1,8 @@
 """Queries that run a load or cleanup job on the input tables and return what it wrote."""
 
+import logging
 from dataclasses import replace
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,22 +12,137 @@ from postings_mart.functions.dates import utc_date
 from postings_mart.operators.features import STAGED_COLUMNS
 from postings_mart.operators.landing import DATE_COLUMNS, HEADER_FIELDS, version_history, with_description
 from postings_mart.operators.upsert import ACTION
-from postings_mart.plans import backfill, daily, landing, maintenance, staging
-from postings_mart.queries.context import FIXED, trial_warehouse
-from postings_mart.schemas import FETCH_RUNS, JOB_KEY, JOB_SKILLS, LAYERS, RAW_JOBS, SKILL_KEY, STAGED_JOBS, Table
+from postings_mart.plans import backfill, daily, landing, maintenance, repairs, reports, rules, staging
+from postings_mart.queries.context import FIXED, trial_warehouse, with_skill_rows
+from postings_mart.schemas import (
+    BLOCKED_JOBS,
+    FETCH_RUNS,
+    JOB_KEY,
+    JOB_SKILLS,
+    LAYERS,
+    RAW_JOBS,
+    SKILL_KEY,
+    STAGED_JOBS,
+    STAGING,
+    Table,
+    conform,
+)
 from postings_mart.settings import Settings
 from postings_mart.sources.inputs import Inputs
 from postings_mart.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
+# The columns that give each of the usual reports' member, jobs and share.
+_HEADLINES = {
+    "skill_counts": ("skill", "jobs", "job_share"),
+    "category_coverage": ("category", "jobs", "coverage"),
+    "salary_band_distribution": ("band_label", "postings", "posting_share"),
+    "employer_market": ("string(employer_id)", "jobs", "market_share"),
+    "location_market": ("place", "jobs", "flexible_share"),
+}
+
+
+def _staged(warehouse: Warehouse) -> DataFrame:
+    return warehouse.read(STAGING.name).select(*STAGING.columns)
+
+
+def _with_staged_columns(jobs: DataFrame, warehouse: Warehouse, how: str) -> DataFrame:
+    return with_skill_rows(jobs.join(_staged(warehouse), list(JOB_KEY), how), warehouse)
+
 
 def daily_ingest(spark: SparkSession, data_dir: str, settings: Settings = FIXED) -> DataFrame:
     """The staging table after a whole scheduled run, with each job's number of skill rows."""
     inputs = Inputs(spark, data_dir)
     warehouse = trial_warehouse(inputs, *LAYERS)
     daily.daily_ingest(warehouse, inputs, settings)
-    skills = warehouse.read(JOB_SKILLS.name).groupBy(*JOB_KEY).agg(F.count("*").alias("skill_rows"))
-    staged = warehouse.read(STAGED_JOBS.name).join(skills, list(JOB_KEY), "left")
-    return staged.fillna(0, "skill_rows").select(*STAGED_JOBS.columns, "skill_rows")
+    return with_skill_rows(_staged(warehouse), warehouse)
+
+
+def two_day_ingest(spark: SparkSession, data_dir: str, settings: Settings = FIXED) -> DataFrame:
+    """Staging after yesterday's run, which takes the searches started before it, and after today's with the rest."""
+    inputs, yesterday = Inputs(spark, data_dir), settings.now - timedelta(days=1)
+    root = trial_warehouse(inputs, *LAYERS).root
+
+    def run_day(day_no: int, **own_settings) -> DataFrame:
+        warehouse = Warehouse(spark, root)
+        daily.daily_ingest(warehouse, inputs, replace(settings, **own_settings))
+        return with_skill_rows(_staged(warehouse), warehouse).select(F.lit(day_no).alias("day_no"), "*")
+
+    return run_day(1, now=yesterday, runs_before=yesterday).union(run_day(2, runs_from=yesterday))
+
+
+def changed_only_ingest(spark: SparkSession, data_dir: str, settings: Settings = FIXED) -> DataFrame:
+    """Each job's status, landing row and staged row after a load that skips unchanged postings."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = trial_warehouse(inputs, *LAYERS)
+    _, statuses = daily.ingest_changes(warehouse, inputs, settings)
+    landed = warehouse.read(RAW_JOBS.name).join(statuses, list(JOB_KEY), "left")
+    jobs = landed.selectExpr(*JOB_KEY, "status", "content_hash", "ingested_at AS landed_at")
+    return _with_staged_columns(jobs, warehouse, "full").fillna("not_loaded", "status")
+
+
+def profile_ingest(
+    spark: SparkSession, data_dir: str, settings: Settings = FIXED, profile: str = "engineering"
+) -> DataFrame:
+    """Staging and each job's skills after a scheduled run under a stored rule profile; no rows if it is unknown."""
+    inputs = Inputs(spark, data_dir)
+    try:
+        settings = rules.under_profile(settings, inputs, profile)
+    except rules.UnknownProfile as error:
+        log.warning("%s, so nothing is loaded", error)
+        return conform(spark.range(0), STAGING.columns | {"skills": "array<string>"})
+    warehouse = trial_warehouse(inputs, *LAYERS)
+    daily.daily_ingest(warehouse, inputs, settings)
+    skills = warehouse.read(JOB_SKILLS.name).groupBy(*JOB_KEY).agg(F.sort_array(F.collect_set("skill")).alias("skills"))
+    listed = _staged(warehouse).join(skills, list(JOB_KEY), "left")
+    return listed.selectExpr(*STAGING.columns, "coalesce(skills, array()) AS skills")
+
+
+def warehouse_reports(spark: SparkSession, data_dir: str, settings: Settings = FIXED) -> DataFrame:
+    """The member, jobs and share of every row of the usual market reports, as published after a scheduled run."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = trial_warehouse(inputs, *LAYERS)
+    daily.daily_ingest(warehouse, inputs, settings)
+    reports.publish_reports(warehouse, settings, list(_HEADLINES))
+    headlines = (warehouse.read(name).selectExpr(f"'{name}'", *columns) for name, columns in _HEADLINES.items())
+    return reduce(DataFrame.union, headlines).toDF("report", "member", "jobs", "share")
+
+
+def description_repair(spark: SparkSession, data_dir: str, settings: Settings = FIXED) -> DataFrame:
+    """Each landed job's outcome, landing row and staged row after cut descriptions are repaired from details."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = trial_warehouse(inputs, *LAYERS)
+    _, outcomes = repairs.repair_descriptions(warehouse, inputs, settings)
+    landed = with_description(warehouse.read(RAW_JOBS.name)).join(outcomes, list(JOB_KEY), "left")
+    jobs = landed.fillna("not_needed", "outcome").selectExpr(
+        *JOB_KEY, "outcome", "job_description AS landed_description", "content_hash", "ingested_at AS landed_at"
+    )
+    return _with_staged_columns(jobs, warehouse, "left")
+
+
+def skill_level_backfill(spark: SparkSession, data_dir: str, settings: Settings = FIXED) -> DataFrame:
+    """The skill table with the levels that the current descriptions give, and which rows were rated."""
+    inputs = Inputs(spark, data_dir)
+    written = repairs.backfill_skill_levels(trial_warehouse(inputs, RAW_JOBS, JOB_SKILLS), inputs, settings)
+    return written.rows.select(JOB_SKILLS.row_id, *SKILL_KEY, "category", "extracted_at", *repairs.LEVELS, ACTION)
+
+
+def excluded_jobs_purge(spark: SparkSession, data_dir: str, settings: Settings = FIXED) -> DataFrame:
+    """Each stored job's verdict under the block list and title rules, with the rows that it keeps and loses."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = trial_warehouse(inputs, *LAYERS)
+    _, verdicts = maintenance.purge_excluded(warehouse, inputs.read(BLOCKED_JOBS), settings)
+    all_rows = " + ".join(table.name for table in LAYERS)
+    before = verdicts.selectExpr(*JOB_KEY, "verdict", f"{all_rows} AS former_rows")
+    return before.join(maintenance.rows_per_job(warehouse, settings), list(JOB_KEY), "left").fillna(0).selectExpr(
+        *JOB_KEY,
+        "verdict",
+        "raw_jobs AS landing_rows",
+        "staged_jobs AS staged_rows",
+        "job_skills AS skill_rows",
+        f"former_rows - ({all_rows}) AS removed_rows",
+    )
 
 
 def landing_load(spark: SparkSession, data_dir: str, settings: Settings = FIXED) -> DataFrame:

@@ -5,15 +5,14 @@ the progress that it saved.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from postings_mart.operators.landing import HEADER_FIELDS, with_description
 from postings_mart.plans.publishing import current_table
-from postings_mart.queries.context import FIXED, trial_warehouse
-from postings_mart.schemas import JOB_DETAILS, JOB_KEY, JOB_SKILLS, LANDING, RAW_JOBS, SEARCH_PAGES, STAGING
+from postings_mart.queries.context import FIXED, trial_warehouse, with_skill_rows
+from postings_mart.schemas import JOB_DETAILS, JOB_KEY, JOB_SKILLS, LANDING, LAYERS, RAW_JOBS, SEARCH_PAGES, STAGING
 from postings_mart.settings import Settings
 from postings_mart.sources.inputs import Inputs
-from postings_mart.streaming import pages, skill_demand, staging
+from postings_mart.streaming import daily, pages, skill_demand, staging
 from postings_mart.streaming.replay import replay
 
 
@@ -42,30 +41,34 @@ def stream_staging_upsert(spark: SparkSession, data_dir: str, settings: Settings
     warehouse = trial_warehouse(inputs)
     for arrived in replay(inputs, RAW_JOBS):
         staging.upsert_staging(warehouse, arrived, inputs, settings)
-    key = list(JOB_KEY)
-    skills = warehouse.read(JOB_SKILLS.name).groupBy(*key).agg(F.count("*").alias("skill_rows"))
-    return (
-        warehouse.read(STAGING.name)
-        .join(warehouse.read(staging.STAGED_VERSIONS.name), key)
-        .join(skills, key, "left")
-        .selectExpr(
-            *key,
-            "staged_row_id AS row_id",
-            "job_title",
-            "location_name",
-            "salary_min",
-            "salary_max",
-            "salary_type",
-            "work_location_type",
-            "seniority_level",
-            "job_role_category",
-            "contract_type",
-            "expires_at",
-            "coalesce(skill_rows, 0) AS skill_rows",
-        )
+    staged = warehouse.read(STAGING.name).join(warehouse.read(staging.STAGED_VERSIONS.name), list(JOB_KEY))
+    return with_skill_rows(staged, warehouse).selectExpr(
+        *JOB_KEY,
+        "staged_row_id AS row_id",
+        "job_title",
+        "location_name",
+        "salary_min",
+        "salary_max",
+        "salary_type",
+        "work_location_type",
+        "seniority_level",
+        "job_role_category",
+        "contract_type",
+        "expires_at",
+        "skill_rows",
     )
 
 
+def stream_daily_ingest(spark: SparkSession, data_dir: str, settings: Settings = FIXED) -> DataFrame:
+    """The staging table kept current from arriving pages, with each job's winning page and skill count."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = trial_warehouse(inputs, *LAYERS)
+    for arrived in replay(inputs, SEARCH_PAGES):
+        daily.ingest_stream(warehouse, arrived, inputs, settings)
+    staged = warehouse.read(STAGING.name).join(warehouse.read(daily.STREAMED_FETCHES.name), list(JOB_KEY), "left")
+    return with_skill_rows(staged.select(*STAGING.columns, "staged.page_id"), warehouse)
+
+
 def stream_repeat_suppression(spark: SparkSession, data_dir: str, settings: Settings = FIXED) -> DataFrame:
     """Each version of each posting once, however often it was fetched."""
     inputs = Inputs(spark, data_dir)

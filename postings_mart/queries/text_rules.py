@@ -11,7 +11,7 @@ from postings_mart.functions.text import decode_entities
 from postings_mart.operators import features, profiles, skills
 from postings_mart.operators.json_fields import field, with_fields
 from postings_mart.operators.locations import with_standard_location
-from postings_mart.plans.staging import dictionary_of
+from postings_mart.plans.rules import dictionary_of
 from postings_mart.queries.context import FIXED
 from postings_mart.schemas import POSTCODE_AREAS, RAW_JOBS, RULE_PROFILES
 from postings_mart.settings import Settings
@@ -31,8 +31,8 @@ def _paid(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     return features.with_pay(typed, settings.periods_per_year)
 
 
-def _mentions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return skills.skill_mentions(_landed(spark, data_dir), skill_dictionary(spark, data_dir))
+def _mentions(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    return skills.skill_mentions(_landed(spark, data_dir), skill_dictionary(spark, data_dir, settings))
 
 
 def title_filter(spark: SparkSession, data_dir: str, settings: Settings = FIXED) -> DataFrame:
@@ -126,24 +126,24 @@ def annual_salary(spark: SparkSession, data_dir: str, settings: Settings = FIXED
     return paid.select("row_id", "salary_type", "base_min", "base_max", "salary_min", "salary_max")
 
 
-def skill_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+def skill_dictionary(spark: SparkSession, data_dir: str, settings: Settings = FIXED) -> DataFrame:
     """Each dictionary term with the skill and category that it is reported under."""
-    return dictionary_of(Inputs(spark, data_dir))
+    return dictionary_of(Inputs(spark, data_dir), settings)
 
 
-def skill_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+def skill_extraction(spark: SparkSession, data_dir: str, settings: Settings = FIXED) -> DataFrame:
     """The dictionary skills in each description."""
-    return skills.extract_skills(_landed(spark, data_dir), skill_dictionary(spark, data_dir))
+    return skills.extract_skills(_landed(spark, data_dir), skill_dictionary(spark, data_dir, settings))
 
 
-def skill_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def skill_importance(spark: SparkSession, data_dir: str, settings: Settings = FIXED) -> DataFrame:
     """Whether each mentioned skill is essential, preferred or nice to have."""
-    return _mentions(spark, data_dir).select("row_id", "term", "skill", "importance_level")
+    return _mentions(spark, data_dir, settings).select("row_id", "term", "skill", "importance_level")
 
 
-def skill_proficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+def skill_proficiency(spark: SparkSession, data_dir: str, settings: Settings = FIXED) -> DataFrame:
     """The level at which each mentioned skill is asked for."""
-    return _mentions(spark, data_dir).select("row_id", "term", "skill", "proficiency_level")
+    return _mentions(spark, data_dir, settings).select("row_id", "term", "skill", "proficiency_level")
 
 
 def rule_profile_terms(spark: SparkSession, data_dir: str) -> DataFrame:

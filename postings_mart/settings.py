@@ -59,17 +59,26 @@ class FieldNames:
 
 @dataclass(frozen=True)
 class Settings:
-    """The clock and rules of one run. Jobs take the time from here, so a run can be repeated exactly."""
+    """The clock and rules of one run. Jobs take the time from here, so a run can be repeated exactly.
+
+    `skill_terms` and `skill_aliases` take the place of the dictionary tables unless they are None. A batch load
+    takes the runs that started from `runs_from` and before `runs_before`, where those are given.
+    """
 
     now: datetime = field(default_factory=lambda: datetime.now(UTC))
     titles: TitleRules = TitleRules()
     roles: Mapping[str, Sequence[str]] = field(default_factory=ROLE_CATEGORIES.copy)
     periods_per_year: Mapping[str, float] = field(default_factory=PERIODS_PER_YEAR.copy)
+    skill_terms: Sequence[str] | None = None
+    skill_aliases: Mapping[str, str] | None = None
+    runs_from: datetime | None = None
+    runs_before: datetime | None = None
     fields: FieldNames = FieldNames()
     default_source: str = "board_a"
     use_title_model: bool = False
     title_threshold: float = 0.7
     enrich: bool = True
+    skip_unchanged: bool = False
     restage_all: bool = True
     sweep_expired: bool = True
     monitor: bool = True
@@ -77,6 +86,10 @@ class Settings:
     def __post_init__(self) -> None:
         if not isinstance(self.now, datetime) or self.now.utcoffset() is None:
             raise ValueError(f"now must be a datetime with a time zone, not {self.now!r}")
+        if any(bound and bound.utcoffset() is None for bound in (self.runs_from, self.runs_before)):
+            raise ValueError("runs_from and runs_before need a time zone")
+        _check_terms("skill_terms", self.skill_terms or ())
+        _check_terms("the values of skill_aliases", list((self.skill_aliases or {}).values()))
         if not 0 <= self.title_threshold <= 1:
             raise ValueError(f"title_threshold must lie between 0 and 1, not {self.title_threshold}")
         if not self.default_source.strip():

@@ -6,7 +6,7 @@ import tempfile
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
+from functools import cache, wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,6 +54,17 @@ def released_afterwards(spark: SparkSession) -> Iterator[None]:
             system.delete(own_folder, True)
 
 
+def releases_scratch[**Arguments, Result](job: Callable[Arguments, Result]) -> Callable[Arguments, Result]:
+    """For a job whose first argument is a warehouse, and whose result refers only to what it has published."""
+
+    @wraps(job)
+    def run(warehouse, *arguments, **options) -> Result:
+        with released_afterwards(warehouse.spark):
+            return job(warehouse, *arguments, **options)
+
+    return run
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and freeze them, along with their split into partitions."""
     spark = rows.sparkSession

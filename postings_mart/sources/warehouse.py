@@ -19,9 +19,9 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from postings_mart.operators.dedup import keep_latest
 from postings_mart.schemas import Table, conform, ddl
 from postings_mart.sources import files
+from postings_mart.sources.buckets import read_buckets, write_buckets
 
 # A row of a change set with this flag removes its key from the table.
 DELETED = "is_deleted"
@@ -51,7 +51,7 @@ class Snapshot:
     """The tables and progress marks of a warehouse at one moment.
 
     A table is its `columns`, the `key` by which it is unique if any, the folders that hold its rows (`parts`),
-    and the folders of later `changes` to them.
+    and the folders of later `changes` to them. A table with `buckets` is stored in that many by its key.
     """
 
     def __init__(self, spark: SparkSession, root: str, tables: dict, marks: dict):
@@ -70,17 +70,17 @@ class Snapshot:
         """Whether the table is known to hold one row per key."""
         return name in self and bool(self.tables[name]["key"])
 
+    def buckets(self, name: str) -> int | None:
+        return self.tables.get(name, {}).get("buckets")
+
     def read(self, name: str, **equal_to: Any) -> DataFrame:
         """A table's rows. `read("raw_jobs", source_name="x")` opens only that partition's files."""
         if name not in self:
             raise LookupError(f"{self.root} has no table {name}")
         table = self.tables[name]
-        rows = self._read_parts(table["parts"], table["columns"], equal_to)
+        rows = self._unless_changed(name, self._read_parts(table["parts"], table["columns"], equal_to), 0, equal_to)
         if table["changes"]:
-            changes = self._net_changes(name, {c: v for c, v in equal_to.items() if c in table["key"]})
-            untouched = rows.join(changes, table["key"], "left_anti")
-            rows = untouched.unionByName(changes.where(~F.col(DELETED)).drop(DELETED))
-            rows = rows.select(*table["columns"])
+            rows = rows.union(self._net_changes(name, equal_to).where(~F.col(DELETED)).drop(DELETED))
         for column, value in equal_to.items():
             rows = rows.where(F.col(column).eqNullSafe(value))
         return rows
@@ -90,19 +90,29 @@ class Snapshot:
         for name in self.tables:
             self.read(name).createOrReplaceTempView(name)
 
-    def _net_changes(self, name: str, equal_to: Mapping[str, Any]) -> DataFrame:
+    def _unless_changed(self, name: str, rows: DataFrame, first_set: int, equal_to: Mapping[str, Any]) -> DataFrame:
+        """The rows whose key is in no change set from `first_set` on. Rows in buckets are neither moved nor sorted."""
         table = self.tables[name]
-        columns = table["columns"] | {DELETED: "boolean"}
-        sets = [self._read_parts([part], columns, equal_to) for part in table["changes"]]
-        if len(sets) == 1:
-            return sets[0]
-        stacked = reduce(DataFrame.union, (rows.withColumn("set_no", F.lit(n)) for n, rows in enumerate(sets)))
-        return keep_latest(stacked, table["key"], ["set_no"]).drop("set_no")
+        if not table["changes"][first_set:]:
+            return rows
+        key = {column: table["columns"][column] for column in table["key"]}
+        changed = self._read_parts(table["changes"][first_set:], key, {c: v for c, v in equal_to.items() if c in key})
+        return rows.join(changed.hint("shuffle_hash"), table["key"], "left_anti").select(*rows.columns)
+
+    def _net_changes(self, name: str, equal_to: Mapping[str, Any]) -> DataFrame:
+        columns = self.tables[name]["columns"] | {DELETED: "boolean"}
+        sets = (self._read_parts([part], columns, equal_to) for part in self.tables[name]["changes"])
+        standing = (self._unless_changed(name, rows, later, equal_to) for later, rows in enumerate(sets, 1))
+        return reduce(DataFrame.union, standing)
 
     def _read_parts(self, parts: list[dict], columns: Mapping[str, str], equal_to: Mapping) -> DataFrame:
         scans, plain = [], defaultdict(list)
         for part in parts:
             path = part.get("adopted") or f"{self.root}/{part['folder']}"
+            if part.get("buckets") and part["partition_by"] not in equal_to:
+                layout = ddl(part["columns"]), tuple(part["key"]), part["buckets"]
+                scans.append(read_buckets(self.spark, files.absolute(self.spark, path), *layout))
+                continue
             if not part["partition_by"]:
                 plain[ddl(part["columns"])].append(path)
                 continue
@@ -135,6 +145,7 @@ class Commit(Snapshot):
         rows: DataFrame,
         *,
         key: Sequence[str] = (),
+        buckets: int | None = None,
         partition_by: str | None = None,
         audit: Sequence[str] = (),
         figures: Mapping[str, Column] | None = None,
@@ -143,11 +154,15 @@ class Commit(Snapshot):
 
         The `audit` columns say what this write did to a row: they go into its files, not into the table.
         """
-        part, written = self._write(name, rows, partition_by, figures)
+        part, written = self._write(name, rows, partition_by, key, buckets, figures)
         columns = {column: kind for column, kind in rows.dtypes if column not in audit}
-        self._define(name, columns, key, [part])
+        self._define(name, columns, key, [part], buckets)
         return written
 
+    def vouch(self, name: str, key: Sequence[str]) -> None:
+        """Note that the table has been found to be unique by `key`."""
+        self.tables[name]["key"] = list(key)
+
     def append(self, name: str, rows: DataFrame) -> Written:
         """Add rows, and any new columns that they bring, without looking at keys."""
         self.ensure(Table(name, dict(rows.dtypes)))
@@ -156,7 +171,7 @@ class Commit(Snapshot):
         part, written = self._write(name, rows)
         if written.count:
             self.tables[name]["parts"].append(part)
-            self.tables[name]["key"] = []
+            self.tables[name] |= {"key": [], "buckets": None}
         return written
 
     def merge(self, name: str, changes: DataFrame, key: Sequence[str], *, partition_by: str | None = None) -> Written:
@@ -174,22 +189,32 @@ class Commit(Snapshot):
             raise ValueError(f"{name} is not known to be unique by {list(key)}; replace it first")
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
-        part, written = self._write(name, changes, partition_by)
+        part, written = self._write(name, changes, partition_by, key, self.buckets(name))
         if written.count:
             table["changes"].append(part)
         if len(table["changes"]) > MAX_CHANGE_SETS:
             changed, stored = (sum(part["rows"] for part in table[side]) for side in ("changes", "parts"))
             if changed > MAX_CHANGED_SHARE * stored:
-                self.replace(name, self.read(name), key=key, partition_by=partition_by)
+                self.replace(name, self.read(name), key=key, buckets=self.buckets(name), partition_by=partition_by)
             else:
-                table["changes"] = [self._write(name, self._net_changes(name, {}), partition_by)[0]]
+                folded, _ = self._write(name, self._net_changes(name, {}), partition_by, key, self.buckets(name))
+                table["changes"] = [folded]
         return written
 
-    def _define(self, name: str, columns: Mapping[str, str], key: Sequence[str], parts: list[dict]) -> None:
-        self.tables[name] = {"columns": dict(columns), "key": list(key), "parts": parts, "changes": []}
+    def _define(
+        self, name: str, columns: Mapping[str, str], key: Sequence[str], parts: list[dict], buckets: int | None = None
+    ) -> None:
+        shape = {"columns": dict(columns), "key": list(key), "buckets": buckets}
+        self.tables[name] = shape | {"parts": parts, "changes": []}
 
     def _write(
-        self, name: str, rows: DataFrame, partition_by: str | None = None, figures: Mapping[str, Column] | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        key: Sequence[str] = (),
+        buckets: int | None = None,
+        figures: Mapping[str, Column] | None = None,
     ) -> tuple[dict, Written]:
         part = {"folder": f"{name}/{uuid4().hex}", "columns": dict(rows.dtypes), "partition_by": partition_by}
         if partition_by:
@@ -197,7 +222,12 @@ class Commit(Snapshot):
         seen = Observation()
         measures = {"rows": F.count("*"), **(figures or {})}
         observed = rows.observe(seen, *(measure.alias(label) for label, measure in measures.items()))
-        observed.write.parquet(f"{self.root}/{part['folder']}", partitionBy=_PARTITION if partition_by else None)
+        path, label = files.absolute(self.spark, f"{self.root}/{part['folder']}"), _PARTITION if partition_by else None
+        if buckets:
+            part |= {"key": list(key), "buckets": buckets}
+            write_buckets(observed, path, key, buckets, label)
+        else:
+            observed.write.parquet(path, partitionBy=label)
         taken = seen.get
         part["rows"] = taken.pop("rows")
         return part, Written(self._read_parts([part], part["columns"], {}), part["rows"], taken)

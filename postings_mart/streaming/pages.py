@@ -1,6 +1,7 @@
 """Jobs on the stream of search pages."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,34 +12,50 @@ from postings_mart.functions.json_values import canonical_json, content_hash
 from postings_mart.functions.text import or_empty, stripped
 from postings_mart.operators.admission import TITLE_FIELDS, screen
 from postings_mart.operators.enrichment import own_text
-from postings_mart.operators.json_fields import field
 from postings_mart.operators.landing import latest_postings
-from postings_mart.operators.lookup import narrowed_to
-from postings_mart.operators.pages import fetched_postings, parse_pages, postings_of, quarantined
-from postings_mart.plans.landing import land
+from postings_mart.operators.lookup import lookup, narrowed_to
+from postings_mart.operators.pages import fetched_postings, titled_and_failed
+from postings_mart.plans.landing import land, landing_updates
 from postings_mart.plans.title_model import title_test
-from postings_mart.schemas import BLOCKED_JOBS, FETCH_ORDER, JOB_DETAILS, JOB_KEY, LANDING, POSTING_KEY
+from postings_mart.schemas import (
+    BLOCKED_JOBS,
+    FETCH_ORDER,
+    JOB_DETAILS,
+    JOB_KEY,
+    LANDING,
+    POSTING_KEY,
+    SEARCH_PAGES,
+    Table,
+)
+from postings_mart.session import side_by_side
 from postings_mart.settings import Settings
 from postings_mart.sources.inputs import Inputs
 from postings_mart.sources.scratch import materialized
 from postings_mart.sources.warehouse import Commit, Warehouse
-from postings_mart.streaming.runner import append_streams, thinned, update_tables, watermarked
+from postings_mart.streaming.runner import thinned, update_tables
 
 FETCHED_POSTINGS = "fetched_postings"
 QUARANTINED_STREAM_PAGES = "quarantined_stream_pages"
 POSTING_VERSIONS = "posting_versions"
 DETAIL_MATCHES = "detail_matches"
+CUT_POSTINGS = "cut_postings"
+DETAIL_CALLS = "detail_calls"
 
 DETAIL_WAIT = timedelta(hours=24)
 
 
 def ingest_pages(warehouse: Warehouse, pages: DataFrame, settings: Settings) -> None:
     """Append the postings of new page files exactly once, and quarantine the pages that are not good."""
-    parsed = parse_pages(pages, settings.fields)
-    postings = postings_of(parsed, settings.fields, "jobTitle").select(
-        *POSTING_KEY, "run_id", "source_name", "fetched_at", "job_id", field("jobTitle").alias("job_title")
-    )
-    append_streams(warehouse, {FETCHED_POSTINGS: postings, QUARANTINED_STREAM_PAGES: quarantined(parsed)})
+    origin = {column: LANDING.columns[column] for column in (*POSTING_KEY, "run_id", "source_name", "fetched_at")}
+    fetched = Table(FETCHED_POSTINGS, origin | {"job_id": "string", "job_title": "string"})
+    quarantine = Table(QUARANTINED_STREAM_PAGES, SEARCH_PAGES.columns | {"fault": "string"})
+
+    def step(commit: Commit, batch: DataFrame) -> None:
+        postings, failed = titled_and_failed(batch, settings.fields)
+        commit.append(fetched.name, postings.select(*fetched.columns))
+        commit.append(quarantine.name, failed)
+
+    update_tables(warehouse, [fetched, quarantine], pages, step)
 
 
 def upsert_landing(warehouse: Warehouse, pages: DataFrame, inputs: Inputs, settings: Settings) -> None:
@@ -49,79 +66,72 @@ def upsert_landing(warehouse: Warehouse, pages: DataFrame, inputs: Inputs, setti
         blocked = inputs.read(BLOCKED_JOBS).distinct()
         latest = materialized(latest_postings(passed).join(blocked, "job_id", "left_anti"))
         details = narrowed_to(inputs.read(JOB_DETAILS), latest, JOB_KEY)
-        land(commit, latest, details, settings, newer_by=FETCH_ORDER)
+        land(commit, landing_updates(latest, details, settings), newer_by=FETCH_ORDER)
 
     screened = screen(fetched_postings(pages, names, names.expires, *TITLE_FIELDS), settings, keeps_title)
     passed = screened.where("verdict = 'passed'").select(*JOB_KEY, "run_id", *FETCH_ORDER, "posting")
     update_tables(warehouse, [LANDING], passed, step)
 
 
-def suppress_repeats(
-    warehouse: Warehouse, pages: DataFrame, settings: Settings, *, max_lateness: timedelta | None = None
-) -> None:
-    """Append each version of a posting when it is first seen.
-
-    The state holds one short key per version, for good. With `max_lateness` a version is forgotten after that
-    long, so that a later repeat passes again, and pages that come later still are ignored.
-    """
+def suppress_repeats(warehouse: Warehouse, pages: DataFrame, settings: Settings) -> None:
+    """Append each version of a posting when it is first seen. The state holds one short key per version."""
     postings = fetched_postings(pages, settings.fields).dropna(subset="job_id")
-    hashed = postings.withColumn("content_hash", content_hash(canonical_json("posting")))
-    version = [*JOB_KEY, "content_hash"]
-    if max_lateness is None:
-        first_seen = thinned(hashed.select(*version)).dropDuplicates()
-    else:
-        timed = watermarked(thinned(hashed.select(*version, "fetched_at")), "fetched_at", max_lateness)
-        first_seen = timed.dropDuplicatesWithinWatermark(version).select(*version)
-    append_streams(warehouse, {POSTING_VERSIONS: first_seen})
-
-
-def match_details(
-    warehouse: Warehouse,
-    pages: DataFrame,
-    details: DataFrame,
-    settings: Settings,
-    *,
-    max_lateness: timedelta | None = None,
-    salts: int = 4,
-) -> None:
-    """Append each cut posting with each detail answer for its job that came within a day after it.
+    versions = postings.select(*JOB_KEY, content_hash(canonical_json("posting")).alias("content_hash"))
 
-    Either side may arrive first, however late. The state holds keys and text lengths, never texts; giving
-    `max_lateness` bounds it, at the price of rows that come later still.
+    def step(commit: Commit, first_seen: DataFrame) -> None:
+        commit.append(POSTING_VERSIONS, first_seen)
 
-    Besides the job, the join keys are the posting's day and one of `salts` values, so a job that is fetched
-    again and again is spread over tasks and compared only with answers of about its time.
-    """
+    update_tables(warehouse, [Table(POSTING_VERSIONS, dict(versions.dtypes))], thinned(versions).dropDuplicates(), step)
+
+
+def _described_matches(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr(
+        *POSTING_KEY,
+        "call_id",
+        *JOB_KEY,
+        "contract_type",
+        "answer_length > own_length AS description_replaced",
+        "greatest(answer_length, own_length) AS text_length",
+    )
+
+
+def _matches(cut: DataFrame, calls: DataFrame) -> DataFrame:
+    """Besides the job, the join key is the posting's day, so it is compared only with answers of about its time."""
 
     def period(instant: Column) -> Column:
         return F.floor(F.unix_seconds(instant) / DETAIL_WAIT.total_seconds())
 
     asked, answered = F.col("fetched_at"), F.col("answered_at")
+    answers = calls.withColumn("period", F.explode(F.array(period(answered) - 1, period(answered))))
+    dated = cut.withColumn("period", period(asked))
+    pairs = lookup(dated, answers, [*JOB_KEY, "period"], spread_by=POSTING_KEY, how="inner")
+    return _described_matches(pairs.where(answered.between(asked, asked + F.lit(DETAIL_WAIT))))
+
+
+def match_details(warehouse: Warehouse, pages: DataFrame, details: DataFrame, settings: Settings) -> None:
+    """Append each cut posting with each detail answer for its job that came within a day after it.
+
+    Either side may arrive first, however late. Each is kept once, as keys and text lengths in a table of its own,
+    and a batch's new rows are joined to the other side's table. The stream itself holds no state.
+    """
     cut = (
         fetched_postings(pages, settings.fields, "jobDescription")
-        .where(let(own_text(), needs_detail))
-        .select(*POSTING_KEY, *JOB_KEY, asked, F.length(own_text()).alias("own_length"))
-        .withColumns({"period": period(asked), "salt": F.pmod(F.hash(*POSTING_KEY), F.lit(salts))})
-    )
-    answer_length = F.length(stripped(or_empty("job_description"))).alias("answer_length")
-    calls = details.select("call_id", *JOB_KEY, asked.alias("answered_at"), "contract_type", answer_length)
-    answers = (
-        watermarked(thinned(calls), "answered_at", max_lateness)
-        .dropDuplicates()
-        .withColumn("period", F.explode(F.array(period(answered) - 1, period(answered))))
-        .withColumn("salt", F.explode(F.lit(list(range(salts)))))
-    )
-    matches = (
-        watermarked(cut, "fetched_at", max_lateness)
-        .join(answers, [*JOB_KEY, "period", "salt"])
-        .where(answered.between(asked, asked + F.lit(DETAIL_WAIT)))
-        .selectExpr(
-            *POSTING_KEY,
-            "call_id",
-            *JOB_KEY,
-            "contract_type",
-            "answer_length > own_length AS description_replaced",
-            "greatest(answer_length, own_length) AS text_length",
-        )
+        .where(F.col("job_id").isNotNull() & let(own_text(), needs_detail))
+        .select(*POSTING_KEY, *JOB_KEY, "fetched_at", F.length(own_text()).alias("own_length"))
     )
-    append_streams(warehouse, {DETAIL_MATCHES: matches})
+    length = F.length(stripped(or_empty("job_description"))).alias("answer_length")
+    calls = details.select("call_id", *JOB_KEY, F.col("fetched_at").alias("answered_at"), "contract_type", length)
+
+    def step(commit: Commit, batch: DataFrame) -> None:
+        arrived = materialized(batch)
+        new_cut = arrived.where("call_id IS NULL").select(*cut.columns)
+        old_cut, old_calls = (narrowed_to(commit.read(name), arrived, JOB_KEY) for name in (CUT_POSTINGS, DETAIL_CALLS))
+        delivered = arrived.where("call_id IS NOT NULL").select(*calls.columns).distinct()
+        new_calls = materialized(delivered.join(old_calls, "call_id", "left_anti"))
+        matches = _matches(new_cut, old_calls.unionByName(new_calls)).union(_matches(old_cut, new_calls))
+        added = {DETAIL_MATCHES: matches, CUT_POSTINGS: new_cut, DETAIL_CALLS: new_calls}
+        side_by_side(commit.spark, {name: partial(commit.append, name, rows) for name, rows in added.items()})
+
+    both = cut.unionByName(calls, allowMissingColumns=True)
+    shapes = {DETAIL_MATCHES: _described_matches(both), CUT_POSTINGS: cut, DETAIL_CALLS: calls}
+    update_tables(warehouse, [Table(name, dict(rows.dtypes)) for name, rows in shapes.items()], both, step)

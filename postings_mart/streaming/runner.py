@@ -1,55 +1,59 @@
 """Running a stream into a warehouse exactly once.
 
 A stream processes what has arrived since its last start and then ends. Its progress and state are kept inside
-the warehouse under the name of its table, so that they are backed up and restored along with it.
+the warehouse under the name of its first table, so that they are backed up and restored along with it.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from datetime import timedelta
+import hashlib
+import json
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from postings_mart.schemas import Table
-from postings_mart.session import side_by_side
+from postings_mart.sources import files
+from postings_mart.sources.scratch import releases_scratch
 from postings_mart.sources.warehouse import Commit, Warehouse
 
 type BatchStep = Callable[[Commit, DataFrame], object]
 
 
-def _run(warehouse: Warehouse, name: str, writer: DataStreamWriter) -> None:
-    progress = f"{warehouse.root}/_streams/{name}"
-    writer.option("checkpointLocation", progress).trigger(availableNow=True).start().awaitTermination()
+def _progress_folder(warehouse: Warehouse, name: str) -> str:
+    return f"{warehouse.root}/_streams/{name}"
 
 
-def append_streams(warehouse: Warehouse, streams: Mapping[str, DataFrame]) -> None:
-    """Append each stream to the table of its name through Spark's file sink, which writes no batch twice."""
-    folders = {name: f"{warehouse.root}/{name}/appended" for name in streams}
-    runs = {
-        name: partial(_run, warehouse, name, stream.writeStream.format("parquet").option("path", folders[name]))
-        for name, stream in streams.items()
-    }
-    side_by_side(warehouse.spark, runs)
-    with warehouse.commit() as commit:
-        for name, stream in streams.items():
-            commit.adopt(name, folders[name], dict(stream.dtypes))
+def _identity(warehouse: Warehouse, name: str, batch_id: int) -> dict:
+    """Which batch this is: Spark's id of the stream, the batch's number, and a digest of what was planned for it."""
+    folder = _progress_folder(warehouse, name)
+    stream_id = json.loads(files.read_bytes(warehouse.spark, f"{folder}/metadata"))["id"]
+    plan = hashlib.sha256(files.read_bytes(warehouse.spark, f"{folder}/offsets/{batch_id}")).hexdigest()
+    return {"stream": stream_id, "number": batch_id, "plan": plan}
 
 
+@releases_scratch
 def apply_once(warehouse: Warehouse, name: str, step: BatchStep, batch: DataFrame, batch_id: int) -> None:
-    """Publish a batch's writes together with its number, so that a replayed batch changes nothing."""
-    mark = f"last_batch/{name}"
-    published = warehouse.marks.get(mark, -1)
-    if batch_id < published:
-        raise RuntimeError(f"the saved progress of {name} is lost: batch {batch_id} came after batch {published}")
-    if batch_id == published:
+    """Publish a batch's writes together with its identity, so that a replayed batch changes nothing.
+
+    Any other batch must be the next of the same stream. Numbers alone would not do: after progress is lost or
+    restored from an older copy, new files come under a number that has been published before.
+    """
+    mark = f"published_batch/{name}"
+    this, published = _identity(warehouse, name, batch_id), warehouse.marks.get(mark)
+    if this == published:
         # Stateful operators rebuild their state only if the batch is read to its end.
         batch.write.save(format="noop", mode="append")
         return
+    published = published or this | {"number": -1}
+    if (this["stream"], batch_id) != (published["stream"], published["number"] + 1):
+        raise RuntimeError(
+            f"the saved progress of {name} is lost: batch {batch_id} does not follow the published batch "
+            f"{published['number']}. Restore {_progress_folder(warehouse, name)} to match the tables."
+        )
     with warehouse.commit() as commit:
         step(commit, batch)
-        commit.marks[mark] = batch_id
+        commit.marks[mark] = this
 
 
 def update_tables(
@@ -60,15 +64,8 @@ def update_tables(
         for table in tables:
             commit.ensure(table)
     name = tables[0].name
-    each_batch = partial(apply_once, warehouse, name, step)
-    _run(warehouse, name, stream.writeStream.outputMode(output_mode).foreachBatch(each_batch))
-
-
-def watermarked(stream: DataFrame, column: str, max_lateness: timedelta | None) -> DataFrame:
-    """Let state go once it is older than `max_lateness`. Without a limit it is kept, and no late row is lost."""
-    if max_lateness is None:
-        return stream
-    return stream.withWatermark(column, f"{int(max_lateness.total_seconds())} seconds")
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(partial(apply_once, warehouse, name, step))
+    writer.trigger(availableNow=True).start(checkpointLocation=_progress_folder(warehouse, name)).awaitTermination()
 
 
 def thinned(stream: DataFrame) -> DataFrame:

@@ -1,35 +1,24 @@
 """Daily skill demand from a stream of skill rows."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postings_mart.functions.dates import SECONDS_PER_DAY, utc_date
+from postings_mart.functions.dates import utc_date
 from postings_mart.operators.skill_demand import named_skills
 from postings_mart.schemas import SKILL_KEY, Table
 from postings_mart.sources.warehouse import Commit, Warehouse
-from postings_mart.streaming.runner import thinned, update_tables, watermarked
+from postings_mart.streaming.runner import thinned, update_tables
 
 DAILY_SKILL_DEMAND = "daily_skill_demand"
 
 
-def count_skill_demand(warehouse: Warehouse, skills: DataFrame, *, max_lateness: timedelta | None = None) -> None:
+def count_skill_demand(warehouse: Warehouse, skills: DataFrame) -> None:
     """Keep the number of distinct jobs per skill and UTC day current; each batch writes only changed counts.
 
-    A late row counts on its own day. With `max_lateness`, the state of older days is let go, and rows that
-    come later still are ignored.
+    A row counts on its own day, however late it comes.
     """
-    day = F.timestamp_seconds(F.unix_date(utc_date("extracted_at")).cast("bigint") * SECONDS_PER_DAY)
-    mentions = thinned(named_skills(skills).select(day.alias("day"), *SKILL_KEY))
-    since_start_of_day = None if max_lateness is None else max_lateness + timedelta(days=1)
-    counts = (
-        watermarked(mentions, "day", since_start_of_day)
-        .dropDuplicates()
-        .groupBy("day", "skill")
-        .agg(F.count("*").alias("jobs"))
-        .select(utc_date("day").alias("extracted_date"), "skill", "jobs")
-    )
+    mentions = thinned(named_skills(skills).select(utc_date("extracted_at").alias("extracted_date"), *SKILL_KEY))
+    counts = mentions.dropDuplicates().groupBy("extracted_date", "skill").agg(F.count("*").alias("jobs"))
 
     def step(commit: Commit, changed: DataFrame) -> None:
         commit.merge(DAILY_SKILL_DEMAND, changed, ["extracted_date", "skill"])

@@ -5,10 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from postings_mart.operators.dedup import current_rows
-from postings_mart.operators.features import LANDED_TIMES, eligible
-from postings_mart.operators.json_fields import FIELDS
 from postings_mart.operators.lookup import narrowed_to
-from postings_mart.plans.staging import merge_jobs, merge_skills
+from postings_mart.plans.staging import merge_jobs, merge_skills, stageable
 from postings_mart.schemas import JOB_KEY, JOB_SKILLS, LANDING, STAGING, Table
 from postings_mart.session import side_by_side
 from postings_mart.settings import Settings
@@ -39,5 +37,5 @@ def stage_batch(inputs: Inputs, settings: Settings, commit: Commit, postings: Da
 
 def upsert_staging(warehouse: Warehouse, landed: DataFrame, inputs: Inputs, settings: Settings) -> None:
     """Transform landing rows as they arrive. Of a job's eligible rows the greatest id wins, in any order."""
-    postings = eligible(landed, settings.titles).select(*JOB_KEY, "row_id", *LANDED_TIMES, FIELDS)
+    postings = stageable(landed, settings)
     update_tables(warehouse, [STAGING, JOB_SKILLS, STAGED_VERSIONS], postings, partial(stage_batch, inputs, settings))

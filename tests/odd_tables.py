@@ -187,6 +187,8 @@ def _write_rules(folder: Path) -> None:
              '{"Last": ["engineer"], "Capital": ["Analyst"], "First": ["data"]}'),
             ("listed", None, None, None, " SQL,c++,r", None, "[]"),
             ("broken", "bi", None, '{"a": ["sql"', "nosql", "no arrow", '{"a": ["data", 1]}'),
+            ("engineering", "Engineer, chef,DATA", "bi", '{"a": ["python", "marrow"]}', None, "python->py",
+             '{"Builder": ["engineer"]}'),
             ("hollow", None, None, "{}", "sql", None, '{"a": null}'),
         ],
     )

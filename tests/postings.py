@@ -1,8 +1,13 @@
 """Builders for small search pages and landing rows. All postings are made up for the tests."""
 
 import json
+from pathlib import Path
 
-from tests.support import at
+from pyspark.sql import SparkSession
+
+from postings_mart.schemas import FETCH_RUNS, SEARCH_PAGES
+from postings_mart.sources.inputs import Inputs
+from tests.support import at, write_table
 
 
 def posting(job_id: int | None, title: str = "Data Analyst", **fields) -> dict:
@@ -23,3 +28,9 @@ def run(run_id: int, started: str = "2026-03-10") -> dict:
 def landed(row_id: int, content: dict, expires: str | None = None) -> dict:
     row = {"row_id": row_id, "source_name": "board_a", "job_id": str(content["jobId"]), "raw_json": json.dumps(content)}
     return row | {"content_hash": "0" * 64, "ingested_at": at("2026-03-01"), "expires_at": expires and at(expires)}
+
+
+def feed(spark: SparkSession, folder: Path, *pages: dict, runs: list[dict] | None = None) -> Inputs:
+    write_table(folder, SEARCH_PAGES, pages)
+    write_table(folder, FETCH_RUNS, runs or [run(one["run_id"]) for one in pages])
+    return Inputs(spark, str(folder))

@@ -1,6 +1,5 @@
 """How each ready-made query is checked: against its SQL statement, or by brute force where SQL falls short."""
 
-import hashlib
 import json
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
@@ -11,41 +10,13 @@ import pytest
 from pyspark.sql import SparkSession
 
 from postings_mart.cli import QUERIES
+from tests.load_checks import LOAD_CHECKS, by_job, latest_merged_hashes, loaded_hashes, posting_hash
 from tests.support import assert_same_rows, rows_of, stated, without
 
-DETAIL_FIELDS = {
-    "contractType": "contract_type",
-    "fullTime": "full_time",
-    "partTime": "part_time",
-    "salaryType": "salary_type",
-}
-
-
-def _hash(posting: dict) -> str:
-    return hashlib.sha256(json.dumps(posting, sort_keys=True, separators=(",", ":")).encode()).hexdigest()
-
-
-def _by_job(rows: list[dict]) -> dict[tuple, dict]:
-    return {(row["source_name"], row["job_id"]): row for row in rows}
-
-
-def _latest_merged_hashes(postings: list[dict], folder: Path) -> dict[tuple, str]:
-    merges = {(row["page_id"], row["pos"]): row for row in stated("detail_enrichment", folder)}
-    in_order = sorted(postings, key=lambda row: (row["fetched_at"], row["page_id"], row["pos"]))
-    hashes = {}
-    for job, row in _by_job([row for row in in_order if row["job_id"] is not None]).items():
-        posting, merge = json.loads(row["posting"]), merges[row["page_id"], row["pos"]]
-        if merge["outcome"] == "enriched":
-            posting |= {name: merge[column] for name, column in DETAIL_FIELDS.items()}
-            if merge["job_description"] is not None:
-                posting["jobDescription"] = merge["job_description"]
-        hashes[job] = _hash(posting)
-    return hashes
-
 
 def _posting_content_hash(rows: list[dict], folder: Path) -> None:
     expected = [
-        {"page_id": row["page_id"], "pos": row["pos"], "content_hash": _hash(json.loads(row["posting"]))}
+        {"page_id": row["page_id"], "pos": row["pos"], "content_hash": posting_hash(json.loads(row["posting"]))}
         for row in stated("fetched", folder)
     ]
     assert_same_rows(rows, expected)
@@ -53,13 +24,13 @@ def _posting_content_hash(rows: list[dict], folder: Path) -> None:
 
 def _stream_repeat_suppression(rows: list[dict], folder: Path) -> None:
     identified = [row for row in stated("fetched", folder) if row["job_id"] is not None]
-    versions = {(row["source_name"], row["job_id"], _hash(json.loads(row["posting"]))) for row in identified}
+    versions = {(row["source_name"], row["job_id"], posting_hash(json.loads(row["posting"]))) for row in identified}
     assert sorted(tuple(row.values()) for row in rows) == sorted(versions)
 
 
 def _posting_changes(rows: list[dict], folder: Path) -> None:
-    new = _latest_merged_hashes(stated("fetched", folder), folder)
-    old = {job: row["content_hash"] for job, row in _by_job(stated("current_landing", folder)).items()}
+    new = latest_merged_hashes(stated("fetched", folder), folder)
+    old = {job: row["content_hash"] for job, row in by_job(stated("current_landing", folder)).items()}
     statuses = dict.fromkeys(old, "not_fetched") | dict.fromkeys(new, "new")
     statuses |= {job: "unchanged" if old[job] == new[job] else "changed" for job in old.keys() & new.keys()}
     expected = [(*job, old.get(job), new.get(job), status) for job, status in statuses.items()]
@@ -67,13 +38,9 @@ def _posting_changes(rows: list[dict], folder: Path) -> None:
 
 
 def _landing_load(rows: list[dict], folder: Path) -> None:
-    kept = {row["page_id"] for row in stated("page_window", folder)}
-    admitted = [
-        row for row in stated("shaped_postings", folder) if row["verdict"] == "admitted" and row["page_id"] in kept
-    ]
-    stored = {job: row["content_hash"] for job, row in _by_job(stated("current_landing", folder)).items()}
-    hashes = stored | _latest_merged_hashes(admitted, folder)
-    expected = [row | {"content_hash": hashes[job]} for job, row in _by_job(stated("loaded_landing", folder)).items()]
+    stored = {job: row["content_hash"] for job, row in by_job(stated("current_landing", folder)).items()}
+    hashes = stored | loaded_hashes(folder)
+    expected = [row | {"content_hash": hashes[job]} for job, row in by_job(stated("loaded_landing", folder)).items()]
     assert_same_rows(rows, without(expected, "raw_json"))
 
 
@@ -107,7 +74,7 @@ def _approx_salary_quantiles(rows: list[dict], folder: Path) -> None:
             assert any(abs(position - percent * len(pay) / 100) <= 0.01 * len(pay) + 1 for position in positions)
 
 
-OWN_CHECKS = {
+OWN_CHECKS = LOAD_CHECKS | {
     "posting_content_hash": _posting_content_hash,
     "stream_repeat_suppression": _stream_repeat_suppression,
     "posting_changes": _posting_changes,

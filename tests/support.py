@@ -5,6 +5,7 @@ import math
 from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -60,12 +61,26 @@ def values(spark: SparkSession, expression: Column, texts: Iterable[str | None])
     return [row["value"] for row in rows_of(spark.createDataFrame(table).select(expression.alias("value")))]
 
 
-def sql_rows(sql: str, data_dir: str | Path) -> list[dict]:
-    """The rows of a DuckDB statement over the tables in a folder."""
-    with duckdb.connect() as database:
+class Database:
+    """The tables of a folder in DuckDB, where a test can replace them step by step."""
+
+    def __init__(self, data_dir: str | Path):
+        self._connection = duckdb.connect()
         for path in Path(data_dir).glob("*.parquet"):
-            database.read_parquet(str(path)).create_view(path.stem)
-        return _plain(database.sql(sql).to_arrow_table())
+            self._connection.read_parquet(str(path)).create_view(path.stem)
+
+    def rows(self, sql: str) -> list[dict]:
+        return _plain(self._connection.sql(sql).to_arrow_table())
+
+    def replace(self, name: str, content: str | pa.Table) -> None:
+        """Make the table hold the given rows, or those that an SQL query gives now."""
+        rows = self._connection.sql(content) if isinstance(content, str) else self._connection.from_arrow(content)
+        rows.to_table(stored := f"stored_{uuid4().hex}")
+        self._connection.table(stored).create_view(name)
+
+
+def sql_rows(sql: str, data_dir: str | Path) -> list[dict]:
+    return Database(data_dir).rows(sql)
 
 
 def stated(name: str, data_dir: str | Path) -> list[dict]:

@@ -21,7 +21,8 @@ def test_the_fact_has_one_row_per_staged_row(request, session):
 def test_a_job_gets_only_its_own_skills(as_if_large, monkeypatch, inline_terms):
     monkeypatch.setattr(skills, "MAX_INLINE_TERMS", inline_terms)
     texts = [(1, "Python"), (1, "Power BI"), (None, "Python"), (2, None)]
-    landing = frame(as_if_large, RAW_JOBS, [landed(n, posting(job, jobDescription=t)) for job, (n, t) in enumerate(texts)])
+    rows = [landed(row_id, posting(job, jobDescription=text)) for job, (row_id, text) in enumerate(texts)]
+    landing = frame(as_if_large, RAW_JOBS, rows)
     terms = frame(as_if_large, SKILL_TERMS, [{"term_id": 1, "term": "python"}, {"term_id": 2, "term": "power bi"}])
     dictionary = skills.skill_dictionary(terms, frame(as_if_large, SKILL_ALIASES, []))
     found = skills.extract_skills(features.eligible(landing, FIXED.titles), dictionary)

@@ -6,8 +6,8 @@ import json
 import pytest
 
 from postings_mart.cli import main
-from postings_mart.schemas import FETCH_RUNS, SEARCH_PAGES
-from tests.postings import page, posting, run
+from postings_mart.schemas import FETCH_RUNS, RULE_PROFILES, SEARCH_PAGES
+from tests.postings import feed, page, posting, run
 from tests.support import write_table
 
 
@@ -64,3 +64,21 @@ def test_a_query_takes_the_settings(spark, tmp_path, capsys):
     write_table(tmp_path, SEARCH_PAGES, [page(1, posting(1, expirationDate="2020-01-02"))])
     main(["query", "posting_admission", "--inputs", str(tmp_path), "--now", "2020-01-01T00:00Z"])
     assert "admitted" in capsys.readouterr().out
+
+
+def test_from_pages_under_a_profile_to_a_report(spark, tmp_path, capsys):
+    feed(spark, tmp_path, page(1, posting(1, "Chef", jobDescription="Pastry and Python"), posting(2)))
+    kitchen = {"title_include": "chef", "skill_patterns": "pastry", "alias_pairs": "pastry->baking"}
+    write_table(tmp_path, RULE_PROFILES, [{"profile_name": "kitchen", **kitchen}])
+    warehouse = ["--warehouse", str(tmp_path / "it's a warehouse")]
+    ingest = ["ingest", "--inputs", str(tmp_path), *warehouse, "--no-monitor", "--profile"]
+
+    with pytest.raises(SystemExit):
+        main([*ingest, "garden"])
+    assert "no rule profile 'garden'" in capsys.readouterr().err and not list(tmp_path.glob("*warehouse"))
+
+    main([*ingest, "kitchen"])
+    main(["report", "skill_counts", "stale_skills", *warehouse, "--rules", str(tmp_path)])
+    assert json.loads(capsys.readouterr().out.splitlines()[-1]) == {"skill_counts": 1, "stale_skills": 1}
+    main(["sql", "SELECT skill FROM skill_counts", *warehouse])
+    assert "baking" in capsys.readouterr().out

@@ -4,20 +4,23 @@ import json
 from dataclasses import replace
 from datetime import date
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from postings_mart.operators import facts
 from postings_mart.operators.title_model import NoRelevantTitles
-from postings_mart.plans import backfill, landing, maintenance, monitoring, staging, star_schema, title_model
+from postings_mart.plans import backfill, landing, maintenance, monitoring, repairs, staging, star_schema, title_model
 from postings_mart.plans.daily import RUN_LOG, daily_ingest
 from postings_mart.plans.publishing import adopt_tables
 from postings_mart.queries.context import FIXED
 from postings_mart.schemas import (
+    BLOCKED_JOBS,
     FETCH_RUNS,
     JOB_DETAILS,
     JOB_SKILLS,
+    LABEL_COLUMNS,
     LAYERS,
     RAW_JOBS,
     REJECTED_TITLES,
@@ -27,8 +30,9 @@ from postings_mart.schemas import (
 from postings_mart.settings import FieldNames, TitleRules
 from postings_mart.sources import files
 from postings_mart.sources.inputs import Inputs
+from postings_mart.sources.scratch import shared_folder
 from postings_mart.sources.warehouse import Warehouse
-from tests.postings import landed, page, posting, run
+from tests.postings import feed, landed, page, posting, run
 from tests.support import assert_same_rows, at, frame, rows_of, stated, write_table
 
 
@@ -47,12 +51,6 @@ def stop_every_other_commit(monkeypatch):
     monkeypatch.setattr(files, "publish", unreliable)
 
 
-def feed(spark, folder, *pages, runs=None) -> Inputs:
-    write_table(folder, SEARCH_PAGES, pages)
-    write_table(folder, FETCH_RUNS, runs or [run(one["run_id"]) for one in pages])
-    return Inputs(spark, str(folder))
-
-
 def by_job(warehouse, table, column) -> dict:
     return {row["job_id"]: row[column] for row in rows_of(warehouse.read(table.name).select("job_id", column))}
 
@@ -224,6 +222,9 @@ def test_duplicates_are_detected_without_writing_and_removed_once(adopted):
 
     assert {name: table.figures["removed"] for name, table in maintenance.remove_duplicates(adopted).items()} == found
     assert not any(maintenance.count_duplicates(adopted).values())
+    written = set(Path(adopted.root).rglob("*"))
+    assert not any(table.figures["removed"] for table in maintenance.remove_duplicates(adopted).values())
+    assert set(Path(adopted.root).rglob("*")) == written
     assert [adopted.read(table.name).columns for table in LAYERS] == [list(table.columns) for table in LAYERS]
 
 
@@ -285,3 +286,59 @@ def test_a_saved_title_model_is_reused_and_filters_a_load(spark, warehouse, tmp_
 
     landing.load_landing(warehouse, inputs, by_model)
     assert by_job(warehouse, RAW_JOBS, "title") == {"1": "Insight Specialist"}
+
+
+def test_only_changed_postings_are_written_and_a_job_leaves_no_scratch(spark, warehouse, tmp_path):
+    lean, shared = replace(FIXED, skip_unchanged=True), Path(shared_folder(spark))
+    scratch_before = set(shared.rglob("part-*"))
+    daily_ingest(warehouse, feed(spark, tmp_path / "first", page(1, posting(1), posting(2))), lean)
+    assert set(shared.rglob("part-*")) <= scratch_before
+
+    second = feed(spark, tmp_path / "second", page(2, posting(1), posting(2, "BI Lead"), posting(3)))
+    later = replace(lean, now=at("2026-03-16"), monitor=False)
+    counts = daily_ingest(warehouse, second, later)
+    assert [counts[name] for name in ("new", "changed", "unchanged", "landed", "staged")] == [1, 1, 1, 2, 2]
+    assert by_job(warehouse, STAGED_JOBS, "updated_at") == {"1": FIXED.now, "2": later.now, "3": later.now}
+
+    layers = {table.name: warehouse.tables[table.name] for table in LAYERS}
+    assert daily_ingest(warehouse, second, later)["unchanged"] == 3
+    assert layers.items() <= warehouse.tables.items()
+
+
+def test_loaded_tables_are_repaired_rated_and_purged(spark, warehouse, tmp_path):
+    inputs = feed(spark, tmp_path, page(1, posting(1), posting(2), posting(3, "BI Lead")))
+    daily_ingest(warehouse, inputs, replace(FIXED, monitor=False))
+    ids = by_job(warehouse, STAGED_JOBS, "staging_id")
+
+    full_text = "Python would be a plus. " * 30
+    write_table(tmp_path, JOB_DETAILS, [{"source_name": "board_a", "job_id": "1", "job_description": full_text}])
+    assert repairs.repair_descriptions(warehouse, inputs, FIXED)[0] == {"enriched": 1, "no_detail": 2, "staged": 1}
+    assert by_job(warehouse, STAGED_JOBS, "job_description")["1"] == full_text.strip()
+
+    assert repairs.backfill_skill_levels(warehouse, inputs, FIXED).figures == {"rated": 3}
+    levels = by_job(warehouse, JOB_SKILLS, "importance_level")
+    assert levels == {"1": "nice_to_have", "2": "essential", "3": "essential"}
+
+    blocked, stricter = frame(spark, BLOCKED_JOBS, [{"job_id": "2"}] * 2), replace(FIXED, titles=TitleRules(["data"]))
+    assert maintenance.purge_excluded(warehouse, blocked, stricter)[0] == {
+        "blocked": {"raw_jobs": 1, "staged_jobs": 1, "job_skills": 1},
+        "title": {"staged_jobs": 1, "job_skills": 1},
+    }
+    assert [sorted(by_job(warehouse, table, "source_name")) for table in LAYERS] == [["1", "3"], ["1"], ["1"]]
+    assert by_job(warehouse, STAGED_JOBS, "staging_id") == {"1": ids["1"]}
+    assert maintenance.purge_excluded(warehouse, blocked, stricter)[0] == {}
+
+
+def test_an_older_staging_table_takes_new_rows_and_a_rebuild_reports_what_it_drops(spark, warehouse, tmp_path):
+    def staged(number: int, **labels):
+        row = {"staging_id": number, "source_name": "board_a", "job_id": str(number), **labels}
+        return frame(spark, STAGED_JOBS, [row])
+
+    with warehouse.commit() as commit:
+        commit.replace(STAGED_JOBS.name, staged(1).drop(*LABEL_COLUMNS))
+        commit.replace(RAW_JOBS.name, frame(spark, RAW_JOBS, [landed(9, posting(2))]))
+    staging.append_staged_rows(warehouse, staged(2, seniority_level="lead"))
+    assert by_job(warehouse, STAGED_JOBS, "seniority_level") == {"1": None, "2": "lead"}
+
+    rebuilt = staging.rebuild_staging(warehouse, Inputs(spark, str(tmp_path)), FIXED)
+    assert rebuilt.figures == {"staged": 1, "dropped": 1, "unreadable": 0}

@@ -1,6 +1,7 @@
 """The shape of the plans that matter most on large tables."""
 
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import DataFrame
@@ -8,10 +9,14 @@ from pyspark.sql import DataFrame
 from postings_mart.operators import admission, dimensions, facts, features, pages, quality, skills
 from postings_mart.operators.dedup import current_rows
 from postings_mart.operators.upsert import upsert
-from postings_mart.plans.staging import dictionary_of
+from postings_mart.plans.daily import daily_ingest
+from postings_mart.plans.rules import dictionary_of
+from postings_mart.queries import fetching
 from postings_mart.queries.context import FIXED
 from postings_mart.schemas import JOB_KEY, LAYERS, POSTCODE_AREAS, RAW_JOBS, SEARCH_PAGES, STAGED_JOBS
+from postings_mart.sources import scratch, warehouse
 from postings_mart.sources.inputs import Inputs
+from tests.postings import feed, page, posting
 
 
 @pytest.fixture
@@ -43,7 +48,7 @@ def test_the_transform_parses_and_searches_each_posting_once_without_a_shuffle(i
 
 def test_skills_are_found_without_a_shuffle_or_join(inputs, plan_of):
     postings = features.eligible(inputs.read(RAW_JOBS), FIXED.titles)
-    plan = plan_of(skills.extract_skills(postings, dictionary_of(inputs)))
+    plan = plan_of(skills.extract_skills(postings, dictionary_of(inputs, FIXED)))
     assert shuffles(plan) == 0 and "Join" not in plan and plan.count("array_intersect") == 1
 
 
@@ -80,3 +85,56 @@ def test_the_duplicate_check_reads_only_keys(inputs, plan_of):
 def test_the_members_of_all_job_dimensions_come_from_one_scan(inputs, plan_of):
     plan = plan_of(dimensions.job_members(inputs.read(STAGED_JOBS), FIXED.default_source).stacked())
     assert plan.count("FileScan") == 1 and "job_description" not in plan
+
+
+@pytest.fixture
+def written(monkeypatch) -> list[DataFrame]:
+    """Collects what is written to the scratch space or to buckets."""
+    frames = []
+
+    def watch(module, name: str) -> None:
+        write = getattr(module, name)
+        monkeypatch.setattr(module, name, lambda rows, *rest: frames.append(rows) or write(rows, *rest))
+
+    watch(scratch, "_stored")
+    watch(warehouse, "write_buckets")
+    return frames
+
+
+def shuffled_from_store(rows: DataFrame) -> set[str]:
+    """The columns that go from a scan of a bucketed table into a shuffle or sort, by their names there."""
+    moved = set()
+
+    def visit(node) -> bool:
+        """Whether stored rows reach this node without having been shuffled."""
+        children = node.children()
+        if children.isEmpty():
+            return "postings_mart_" in node.nodeName()
+        in_place = any([visit(children.apply(number)) for number in range(children.size())])
+        if in_place and node.nodeName() in ("Exchange", "Sort"):
+            moved.update(node.schema().fieldNames())
+        return in_place and node.nodeName() != "Exchange"
+
+    plan = rows._jdf.queryExecution().executedPlan()
+    visit(plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan)
+    return moved
+
+
+def test_later_days_leave_stored_texts_in_place_and_parse_landing_once(as_if_large, tmp_path, plan_of, written):
+    tables = warehouse.Warehouse(as_if_large, str(tmp_path / "warehouse"))
+    for day in (1, 2, 3):
+        written.clear()
+        pages_of_day = feed(as_if_large, tmp_path / str(day), page(day, posting(day), posting(0, f"Data {day}")))
+        daily_ingest(tables, pages_of_day, replace(FIXED, monitor=False))
+
+    as_if_large.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    scans = re.findall(r"FileScan parquet \S+postings_mart_\w+\[(.*?)\]", "".join(map(plan_of, written)))
+    assert sum("raw_json" in columns for columns in scans) == 3, "one scan for each day's files"
+    assert sum("job_description" in columns for columns in scans) == 1, "only to copy the untouched rows"
+    assert not any({"raw_json", "json_fields", "job_description"} & shuffled_from_store(rows) for rows in written)
+
+
+@pytest.mark.parametrize("query", [fetching.page_postings, fetching.posting_admission, fetching.detail_enrichment])
+def test_pages_are_parsed_once(as_if_large, odd_tables, plan_of, written, query):
+    result = query(as_if_large, str(odd_tables))
+    assert sum("from_json" in plan_of(rows) for rows in (*written, result)) == 1

@@ -1,20 +1,21 @@
 """Streams resume from their saved progress, and a batch that is run twice changes nothing."""
 
+import shutil
 from dataclasses import replace
-from datetime import date, timedelta
+from datetime import date
 from itertools import count
 from pathlib import Path
 
 import pytest
 
+from postings_mart.plans.daily import daily_ingest
 from postings_mart.queries.context import FIXED
 from postings_mart.schemas import JOB_DETAILS, JOB_SKILLS, RAW_JOBS, SEARCH_PAGES, STAGED_JOBS
 from postings_mart.sources.inputs import Inputs
 from postings_mart.sources.warehouse import Warehouse
-from postings_mart.streaming import pages, skill_demand, staging
-from postings_mart.streaming.runner import apply_once
-from tests.postings import landed, page, posting
-from tests.support import at, write_table
+from postings_mart.streaming import daily, pages, skill_demand, staging
+from tests.postings import feed, landed, page, posting
+from tests.support import at, rows_of, write_table
 
 
 @pytest.fixture
@@ -56,13 +57,41 @@ def test_postings_are_appended_exactly_once(warehouse, deliver):
     assert contents(warehouse, pages.QUARANTINED_STREAM_PAGES, "page_id", "fault") == [(2, "not_a_json_object")]
 
 
-def test_lost_progress_stops_the_stream_instead_of_skipping_batches(spark, warehouse):
-    def step(commit, batch):
-        commit.append("numbers", batch)
+@pytest.mark.parametrize("lost", ["_streams", "offsets commits sources"], ids=["all of it", "since the start"])
+def test_lost_progress_stops_the_stream_instead_of_skipping_files(spark, warehouse, deliver, tmp_path, lost):
+    pages.ingest_pages(warehouse, deliver(SEARCH_PAGES, page(1, posting(1))), FIXED)
+    shutil.copytree(warehouse.root, tmp_path / "copy", ignore=shutil.ignore_patterns(*lost.split()))
+    arrived = deliver(SEARCH_PAGES, page(2, posting(2)))
+    for _ in range(2):
+        with pytest.raises(Exception, match="progress of fetched_postings is lost"):
+            pages.ingest_pages(Warehouse(spark, str(tmp_path / "copy")), arrived, FIXED)
 
-    apply_once(warehouse, "numbers", step, spark.range(1), batch_id=5)
-    with pytest.raises(RuntimeError, match="progress of numbers is lost"):
-        apply_once(warehouse, "numbers", step, spark.range(1), batch_id=0)
+
+def test_pages_flow_into_staging_after_a_batch_run(spark, warehouse, inbox, deliver, tmp_path):
+    first = page(1, posting(1, "Data A"), posting(2, "Data A"), fetched="2026-03-05")
+    daily_ingest(warehouse, feed(spark, tmp_path / "batch", first), replace(FIXED, monitor=False))
+    ids = contents(warehouse, STAGED_JOBS.name, "job_id", "staging_id")
+
+    changed = page(2, posting(1, "Data B"), posting(3, "Data C", jobDescription=None), posting(None))
+    daily.ingest_stream(warehouse, deliver(SEARCH_PAGES, changed, page(3, http_status=500)), inbox, FIXED)
+    forget_last_batch(warehouse)
+    late = page(4, *(posting(job, "Data Old", jobDescription="Tableau") for job in (1, 2, 3)), fetched="2026-03-01")
+    daily.ingest_stream(warehouse, deliver(SEARCH_PAGES, late), inbox, FIXED)
+
+    assert contents(warehouse, RAW_JOBS.name, "title") == [("Data A",), ("Data B",), ("Data C",)]
+    staged = contents(warehouse, STAGED_JOBS.name, "job_id", "staging_id", "job_title")
+    assert [row.job_title for row in staged] == ["Data B", "Data A", "Data Old"]
+    assert [row[:2] for row in staged[:2]] == ids
+    assert contents(warehouse, JOB_SKILLS.name, "skill") == [("python",)] * 2 + [("tableau",)] * 3
+    assert contents(warehouse, "quarantined_pages", "page_id") == [(3,)]
+    assert contents(warehouse, "postings_without_id", "page_id", "pos") == [(2, 2)]
+
+
+def test_a_change_in_streamed_landing_reaches_streamed_staging(warehouse, inbox, deliver):
+    for page_id, title in enumerate(["Data Analyst", "Senior Data Analyst"]):
+        pages.upsert_landing(warehouse, deliver(SEARCH_PAGES, page(page_id, posting(1, title))), inbox, FIXED)
+        staging.upsert_staging(warehouse, deliver(RAW_JOBS, *rows_of(warehouse.read(RAW_JOBS.name))), inbox, FIXED)
+        assert contents(warehouse, STAGED_JOBS.name, "job_title") == [(title,)]
 
 
 def test_a_late_page_does_not_overwrite_newer_content(warehouse, inbox, deliver):
@@ -103,15 +132,7 @@ def test_a_repeat_is_suppressed_after_a_restart_and_changed_content_passes(wareh
     assert contents(warehouse, pages.POSTING_VERSIONS, "job_id") == [("1",), ("2",), ("2",)]
 
 
-def test_with_a_lateness_limit_old_versions_are_forgotten(warehouse, deliver):
-    for page_id, (job_id, day) in enumerate([(1, 1), (1, 2), (2, 10), (2, 11), (1, 12)]):
-        arrived = deliver(SEARCH_PAGES, page(page_id, posting(job_id), fetched=f"2026-03-{day:02}"))
-        pages.suppress_repeats(warehouse, arrived, FIXED, max_lateness=timedelta(days=3))
-    assert contents(warehouse, pages.POSTING_VERSIONS, "job_id") == [("1",), ("1",), ("2",)]
-
-
-@pytest.mark.parametrize("max_lateness", [None, timedelta(days=3)])
-def test_detail_answers_match_within_a_day_whichever_side_comes_first(warehouse, deliver, max_lateness):
+def test_detail_answers_match_within_a_day_whichever_side_comes_first(warehouse, deliver):
     def answer(call_id: int, job_id: str, time: str) -> dict:
         return {"call_id": call_id, "source_name": "board_a", "job_id": job_id, "fetched_at": at(time)}
 
@@ -125,12 +146,12 @@ def test_detail_answers_match_within_a_day_whichever_side_comes_first(warehouse,
         ),
     ):
         sides = deliver(SEARCH_PAGES, arrived), deliver(JOB_DETAILS, *answers)
-        pages.match_details(warehouse, *sides, FIXED, max_lateness=max_lateness)
+        pages.match_details(warehouse, *sides, FIXED)
     assert contents(warehouse, pages.DETAIL_MATCHES, "page_id", "call_id") == [(1, 3), (2, 1)]
+    assert contents(warehouse, pages.DETAIL_CALLS, "call_id") == [(1,), (2,), (3,), (4,)]
 
 
-@pytest.mark.parametrize(("max_lateness", "on_first_day"), [(None, 2), (timedelta(days=3), 1)])
-def test_late_skill_rows_count_on_their_own_day_unless_too_late(warehouse, deliver, max_lateness, on_first_day):
+def test_late_skill_rows_count_on_their_own_day(warehouse, deliver):
     def row(job_id: str, skill: str, day: int) -> dict:
         return {
             "source_name": "board_a",
@@ -142,7 +163,7 @@ def test_late_skill_rows_count_on_their_own_day_unless_too_late(warehouse, deliv
     first = [row("1", "sql", 1), row("1", "sql", 10)]
     second = [row("2", " SQL", 1), row("1", "SQL", 10), row("1", "sql", 8)]
     for rows in (first, second):
-        skill_demand.count_skill_demand(warehouse, deliver(JOB_SKILLS, *rows), max_lateness=max_lateness)
+        skill_demand.count_skill_demand(warehouse, deliver(JOB_SKILLS, *rows))
         forget_last_batch(warehouse)
-    expected = [(date(2026, 3, 1), on_first_day), (date(2026, 3, 8), 1), (date(2026, 3, 10), 1)]
+    expected = [(date(2026, 3, 1), 2), (date(2026, 3, 8), 1), (date(2026, 3, 10), 1)]
     assert contents(warehouse, skill_demand.DAILY_SKILL_DEMAND, "extracted_date", "jobs") == expected
