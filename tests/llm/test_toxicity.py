@@ -47,7 +47,8 @@ def model(as_if_large):
 def test_the_automata_find_the_nearest_term(terms, words):
     for word, number, edits in zip(words, *FuzzyLexicon(terms).match(code_points(words))):
         distances = [(edits_between(term, word), n) for n, term in enumerate(terms)]
-        assert (edits, number) == min((pair for pair in distances if pair[0] <= terms[pair[1]].max_edits), default=(3, -1))
+        allowed = [(distance, n) for distance, n in distances if distance <= terms[n].max_edits]
+        assert (edits, number) == min(allowed, default=(3, -1))
 
 
 def test_words_and_stems_are_learned_but_not_the_words_of_copies(model):
@@ -84,9 +85,11 @@ def test_without_labels_only_given_terms_count(spark, terms):
 
 
 def test_held_out_accuracy_on_the_given_tables(spark, given_tables):
-    truth = {row["doc_id"]: row["toxic"] for row in table_rows(given_tables / "sf0.1", "labels")}
+    """Some junk documents carry the label of a text that they have overwritten, so junk counts only for precision."""
+    labels = {row["doc_id"]: row for row in table_rows(given_tables / "sf0.1", "labels")}
     found = queries.toxicity_scores(spark, str(given_tables / "sf0.1")).where("held_out").collect()
-    pairs = [(row.predicted, truth[row.doc_id]) for row in found if row.doc_id in truth]
-    caught = pairs.count((1, 1))
-    assert caught >= 0.95 * (caught + pairs.count((0, 1))) > 50
-    assert caught >= 0.95 * (caught + pairs.count((1, 0)))
+    judged = [labels[row.doc_id] | {"predicted": row.predicted} for row in found if row.doc_id in labels]
+    caught = [row["predicted"] for row in judged if row["toxic"] and row["quality"]]
+    flagged = [row["toxic"] for row in judged if row["predicted"]]
+    assert sum(caught) >= 0.95 * len(caught) > 50
+    assert sum(flagged) >= 0.95 * len(flagged)
