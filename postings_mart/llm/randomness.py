@@ -29,6 +29,16 @@ TESTS = ("uniformity", "classes", "runs", "serial")
 # Words and identifiers add at least about this much per character to the sum of squared scores.
 STRUCTURE_PER_CHARACTER = 0.6
 
+_ENCODING_TYPE = (
+    "struct<name string, alphabet string, class_numbers string, places array<double>, shares array<double>, "
+    "two_alike double, three_alike double>"
+)
+
+
+def _standard_places(count: int) -> list[float]:
+    """The numbers below `count`, shifted and scaled to mean 0 and variance 1."""
+    return [(place - (count - 1) / 2) / math.sqrt((count * count - 1) / 12) for place in range(count)]
+
 
 def _described(name: str, classes: tuple[str, ...]) -> dict:
     alphabet = "".join(classes)
@@ -37,6 +47,7 @@ def _described(name: str, classes: tuple[str, ...]) -> dict:
         "name": name,
         "alphabet": alphabet,
         "class_numbers": "".join(str(number) * len(members) for number, members in enumerate(classes)),
+        "places": [place for members in classes for place in _standard_places(len(members))],
         "shares": shares,
         "two_alike": sum(share**2 for share in shares),
         "three_alike": sum(share**3 for share in shares),
@@ -45,8 +56,7 @@ def _described(name: str, classes: tuple[str, ...]) -> dict:
 
 def inferred_encoding(value: Column) -> Column:
     """The description of the narrowest encoding of the value, or null if none has all its characters."""
-    fields = "name string, alphabet string, class_numbers string, shares array<double>, two_alike double"
-    known = constant([_described(*entry) for entry in ENCODINGS.items()], f"array<struct<{fields}, three_alike double>>")
+    known = constant([_described(*entry) for entry in ENCODINGS.items()], f"array<{_ENCODING_TYPE}>")
     return F.get(F.filter(known, lambda encoding: F.btrim(value, encoding["alphabet"]) == ""), 0)
 
 
@@ -82,13 +92,20 @@ def _runs(classes: Column, encoding: Column) -> Column:
     return (changes - pairs * (1 - alike)) / F.sqrt(variance)
 
 
-def _serial_correlation(value: Column, alphabet: Column) -> Column:
-    """The correlation of each character's place in the alphabet with the next one's, as in counting or keyboard rows."""
-    size = F.length(alphabet)
-    centred = F.transform(F.split(value, ""), lambda character: F.instr(alphabet, character) - (size + 1) / 2)
+def _serial_correlation(value: Column, encoding: Column) -> Column:
+    """The correlation of each character's place with the next one's, as in counting.
+
+    Places are taken within a character's class; those in the whole alphabet would measure the runs once more.
+    """
     pairs = F.octet_length(value) - 1
-    products = let(centred, lambda x: total(F.zip_with(F.slice(x, 1, pairs), F.slice(x, 2, pairs), lambda a, b: a * b)))
-    return products / ((size * size - 1) / 12 * F.sqrt(pairs))
+
+    def place(character: Column) -> Column:
+        return F.element_at(encoding["places"], F.instr(encoding["alphabet"], character))
+
+    def products(places: Column) -> Column:
+        return total(F.zip_with(F.slice(places, 1, pairs), F.slice(places, 2, pairs), lambda one, other: one * other))
+
+    return let(F.transform(F.split(value, ""), place), products) / F.sqrt(pairs)
 
 
 def battery(value: Column, encoding: Column) -> Column:
@@ -99,7 +116,7 @@ def battery(value: Column, encoding: Column) -> Column:
             _uniformity(value, encoding["alphabet"]).alias("uniformity"),
             _class_balance(classes, encoding["shares"]).alias("classes"),
             _runs(classes, encoding).alias("runs"),
-            _serial_correlation(value, encoding["alphabet"]).alias("serial"),
+            _serial_correlation(value, encoding).alias("serial"),
         )
 
     return let(F.call_function("translate", value, encoding["alphabet"], encoding["class_numbers"]), scores)
