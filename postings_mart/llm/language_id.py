@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postings_mart.llm.common.documents import balanced_sample, doc_id, uniform, whole_text
-from postings_mart.llm.common.ragged import Ragged, offsets_of, ranges
+from postings_mart.llm.common.ragged import Ragged, ranges
 from postings_mart.llm.common.tasks import Columns, map_chunks
 from postings_mart.llm.common.words import Kind, Words, code_points, is_of_kind, unicode_lower
 from postings_mart.llm.crf import forward_backward

@@ -34,7 +34,8 @@ WITH texts AS (
     FROM places JOIN (SELECT DISTINCT width FROM windows) ON width <= len(ahead)
 ), hits AS (
     SELECT doc_id, count(DISTINCT hit) AS n_hit, list_sort(list(DISTINCT item_id::VARCHAR)) AS items
-    FROM (SELECT doc_id, item_id, unnest(range(place, place + width)) AS hit FROM runs JOIN windows USING (phrase, width))
+    FROM (SELECT doc_id, item_id, unnest(range(place, place + width)) AS hit
+          FROM runs JOIN windows USING (phrase, width))
     GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(items), 0) AS n_items,

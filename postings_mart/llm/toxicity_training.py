@@ -111,7 +111,7 @@ def _weighed(sample: DataFrame, model: ToxicityModel, given: Sequence[Term]) ->
     everyday = spellings.where((F.col("clean") > 1) & (F.col("toxic") < MIN_RATIO * size_ratio * F.col("clean")))
     ordinary = everyday.orderBy(F.desc("clean"), "word").limit(MAX_ORDINARY_WORDS).select("word")
     suspect = spellings.join(F.broadcast(ordinary), "word", "left_anti").groupBy("term", "edits").sum("toxic", "clean")
-    uses = defaultdict(lambda: (0, 0), {(term, edits): (toxic, clean) for term, edits, toxic, clean in suspect.collect()})
+    uses = defaultdict(lambda: (0, 0), {(term, edits): counts for term, edits, *counts in suspect.collect()})
 
     weights = np.zeros_like(model.weights)
     for number, term in enumerate(model.lexicon.terms):

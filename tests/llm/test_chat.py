@@ -27,7 +27,8 @@ def rendered_by_hand(rows: list[dict]) -> list[dict]:
         for assistant in {speaker for _, speaker, _ in turns} - {"system"} or [None]:
             whole, spans = "", []
             for _, speaker, text in sorted(turns):
-                header = {"system": "system", assistant: "assistant"}.get(speaker, f"user name={speaker.replace(' ', '_')}")
+                as_user = f"user name={speaker.replace(' ', '_')}"
+                header = {"system": "system", assistant: "assistant"}.get(speaker, as_user)
                 whole += f"<|im_start|>{header}\n"
                 if speaker == assistant:
                     spans.append(f"{len(whole)}:{len(whole + text + '<|im_end|>')}")

@@ -1,8 +1,6 @@
 from collections import Counter
 from random import Random
 
-import pytest
-
 from postings_mart.llm import phrase_index, queries
 from postings_mart.llm.decontamination import contamination, drop_contaminated
 from postings_mart.llm.phrase_index import PhraseIndex
@@ -53,7 +51,8 @@ def test_query_on_odd_rows(as_if_large, tmp_path):
     items = [(10, " ".join(item)), (9, " ".join(item[5:])), (2, "two, words"), (2, "école"), (3, None), (4, "...")] * 2
     folder = write_corpus(tmp_path, documents=arrow_table(DOCUMENT_COLUMNS, rows), benchmark=benchmark(items))
     expected = sql_rows(BENCHMARK_OVERLAP_SQL, folder)
-    assert {row["doc_id"]: row["n_hit"] for row in expected if row["n_hit"]} == {1: 21, 2: 10, 3: 30, 4: 45, 9004: 2, 9006: 1}
+    hits = {row["doc_id"]: row["n_hit"] for row in expected if row["n_hit"]}
+    assert hits == {1: 21, 2: 10, 3: 30, 4: 45, 9004: 2, 9006: 1}
     assert_same_rows(queries.benchmark_overlap(as_if_large, folder), expected)
 
 

@@ -15,7 +15,7 @@ from tests.llm.corpus import SYLLABLES, documents, numbered, odd_documents, pros
 def model(spark):
     random = Random(9)
     languages = ["ka"] * 300 + ["vo"] * 30 + ["ел"] * 3
-    rows = [{"doc_id": n, "text": prose(random, 80, language), "lang": language} for n, language in enumerate(languages)]
+    rows = [{"doc_id": n, "text": prose(random, 80, lang), "lang": lang} for n, lang in enumerate(languages)]
     useless = [{"doc_id": 800, "text": "123", "lang": "digits"}, {"doc_id": 801, "text": None, "lang": "none"}]
     return train_language_model(documents(spark, rows + useless + odd_documents()), sample_size=50, steps=60)
 

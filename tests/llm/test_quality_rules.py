@@ -11,6 +11,8 @@ from postings_mart.llm.quality_rules import RULES, Profile, Rule, Texts, cascade
 from tests.llm.corpus import DOCUMENT_COLUMNS, documents, odd_documents, prose, table_rows, words_of, write_corpus
 from tests.support import arrow_table, assert_same_rows, rows_of, without
 
+PIECES = ["a ", "a ", "a ", "é#", "\n", "\t", "😀 "]
+
 
 def measured(text: str | None) -> dict:
     words = words_of(text)
@@ -32,7 +34,7 @@ def expected_row(row: dict) -> dict:
     return {"doc_id": row["doc_id"], **taken, "base_failed": failed}
 
 
-@given(st.lists(st.lists(st.sampled_from(["a ", "a ", "a ", "é#", "\n", "\t", "😀 "]), max_size=40).map("".join), min_size=1))
+@given(st.lists(st.lists(st.sampled_from(PIECES), max_size=40).map("".join), min_size=1))
 def test_measures_equal_plain_python(texts):
     chunk = Texts(pa.array(["cut off", *texts])[1:])
     for name in measured(""):
@@ -97,5 +99,6 @@ def test_query_on_the_given_tables(spark, given_tables):
     assert_same_rows(without(verdicts, "kept"), [expected_row(row) for row in table_rows(folder, "documents")])
     assert not any(row["kept"] and row["base_failed"] for row in verdicts)
     good = {row["doc_id"]: row["quality"] == 1 for row in table_rows(folder, "labels")}
-    agreed = [row["kept"] == good[row["doc_id"]] for row in verdicts if row["doc_id"] in good and not row["base_failed"]]
+    judged = [row for row in verdicts if row["doc_id"] in good and not row["base_failed"]]
+    agreed = [row["kept"] == good[row["doc_id"]] for row in judged]
     assert sum(agreed) >= 0.99 * len(agreed)

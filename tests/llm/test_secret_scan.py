@@ -30,7 +30,8 @@ def scanned_by_hand(row: dict) -> dict:
     )
     joined = ",".join(f"{kind}:{start}:{end}" for start, _, end, kind in spans)
     counts = {f"n_{kind}": sum(span[3] == kind for span in spans) for kind in PATTERNS}
-    return {"doc_id": row["doc_id"], **counts, "base_sha256": hashlib.sha256(joined.encode()).hexdigest(), "spans": joined}
+    digest = hashlib.sha256(joined.encode()).hexdigest()
+    return {"doc_id": row["doc_id"], **counts, "base_sha256": digest, "spans": joined}
 
 
 def known_formats_only(rows: list[dict]) -> list[dict]:
@@ -53,7 +54,7 @@ def test_scores_of_random_strings_are_about_standard_normal(spark):
 
 def test_random_keys_are_found_and_lookalikes_are_not(spark):
     random = Random(14)
-    keys = [random_key(random, encoding, length) for encoding in randomness.ENCODINGS for length in (32, 40, 64, 500) * 5]
+    keys = [random_key(random, name, length) for name in randomness.ENCODINGS for length in (32, 40, 64, 500) * 5]
     lookalikes = [
         "AbstractSingletonProxyFactoryBean",
         "internationalization_and_localization",

@@ -46,7 +46,8 @@ def test_odd_rows_come_back_as_the_tokenizer_encodes_them(as_if_large, tmp_path,
     expected = encoded(rows, tokenizer_file(name), end_id)
     stored = Counter((row["doc_id"], tuple(np.frombuffer(row["ids"], "<u4").tolist())) for row in found)
     assert stored == Counter((row["doc_id"], tuple(ids)) for row, ids in zip(rows, expected))
-    assert [row["doc_id"] for row in found] == [None, None, *sorted(r["doc_id"] for r in rows if r["doc_id"] is not None)]
+    ascending = sorted(row["doc_id"] for row in rows if row["doc_id"] is not None)
+    assert [row["doc_id"] for row in found] == [None, None, *ascending]
     assert [row["start"] for row in found] == [0, *accumulate(row["n_tokens"] for row in found[:-1])]
 
     uses = Counter(chain.from_iterable(expected))

@@ -21,8 +21,8 @@ def made_up_pages() -> list[dict]:
     """A third of the pages share a payload; others sit on both sides of the size from which pages are revisited."""
     random = Random(1)
     shared = prose(random, 80)
-    odd = [None, "", "a" * 99, "a" * 99, "é" * 50, "é" * 50, "\r\n\r\nWARC/1.1\r\nContent-Length: 0", prose(random, 30_000)]
-    bodies = [shared if n % 3 == 1 else prose(random, 80) for n in range(90)] + odd
+    odd = [None, "", "a" * 99, "a" * 99, "é" * 50, "é" * 50, "\r\n\r\nWARC/1.1\r\nContent-Length: 0"]
+    bodies = [shared if n % 3 == 1 else prose(random, 80) for n in range(90)] + [*odd, prose(random, 30_000)]
     urls = [None, "", "https://example.com/a b\r\nWARC-Type: forged", "https://example.com/é"]
     return [{"page_id": 50 - n, "url": urls[n % 4], "html": html} for n, html in enumerate(bodies)]
 
@@ -62,9 +62,13 @@ def test_repeated_rows_and_null_ids_are_records_of_their_own(spark, tmp_path):
     write_archives(pages(spark, rows), str(tmp_path), queries.CAPTURED_AT)
     records = read_archives(spark, str(tmp_path)).collect()
     assert len({record.record_id for record in records}) == 5
-    assert Counter((record.page_id, record.record_type, record.refers_to) for record in records) == Counter(
-        [(4, "response", None), (4, "revisit", 4), (None, "revisit", 4), (None, "response", None), (None, "revisit", None)]
-    )
+    assert Counter((record.page_id, record.record_type, record.refers_to) for record in records) == {
+        (4, "response", None): 1,
+        (4, "revisit", 4): 1,
+        (None, "revisit", 4): 1,
+        (None, "response", None): 1,
+        (None, "revisit", None): 1,
+    }
 
     with pytest.raises(FileExistsError):
         write_archives(pages(spark, rows), str(tmp_path), queries.CAPTURED_AT)
@@ -80,8 +84,9 @@ def test_a_failed_write_publishes_nothing(spark, tmp_path):
         yield shards.Piece(b"first", 1, 1, 0, 0)
         raise OSError("the disk is full")
 
+    failing = shards.FileFormat(".bin", str.encode, fail_late)
     with pytest.raises(Exception, match="the disk is full"):
-        shards.write_shards(spark.range(1, numPartitions=1), str(tmp_path), shards.FileFormat("", str.encode, fail_late), 1)
+        shards.write_shards(spark.range(1, numPartitions=1), str(tmp_path), failing, max_file_bytes=1)
     assert not list(tmp_path.iterdir())
 
 
