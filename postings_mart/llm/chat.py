@@ -48,12 +48,13 @@ def _with_parts(turns: DataFrame, max_chars: int) -> DataFrame:
     if long.isEmpty():
         return turns.withColumn("part", F.lit(0).cast("bigint"))
 
-    distinguished = turns.withColumn("copy", F.monotonically_increasing_id())
+    # The partition of origin spreads even rows that are all alike.
+    distinguished = turns.withColumn("origin", F.spark_partition_id())
     short_turns, long_turns = (
-        lookup(distinguished, long, ["conversation"], spread_by=["copy"], how=how, keys=turns)
+        lookup(distinguished, long, ["conversation"], spread_by=["place", "origin"], how=how, keys=turns)
         for how in ("left_anti", "left_semi")
     )
-    counted = running_total(long_turns, size, ["place", "copy"], ["conversation"])
+    counted = running_total(long_turns, size, ["place", "origin"], ["conversation"])
     parted = counted.select(*turns.columns, F.floor((F.col("running_total") - size) / max_chars).alias("part"))
     return parted.union(short_turns.select(*turns.columns, F.lit(0)))
 

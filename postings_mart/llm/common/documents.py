@@ -36,10 +36,11 @@ def uniform(seed: int, *columns: str | Column) -> Column:
 def joined_by_key(docs: DataFrame, key: Column, decisions: DataFrame, how: str, all_keys: DataFrame) -> DataFrame:
     """Join whole documents, each packed into the struct `row`, to decisions that have one row per `key`.
 
-    `all_keys` has the key of every document, so that hot keys are found without reading the texts twice.
+    `all_keys` has the key of every document, so that hot keys are found without reading the texts twice. Their
+    rows are alike, so they are spread by the partition that they come from, which a retry does not change.
     """
-    packed = docs.select(key.alias("key"), F.struct("*").alias("row"), F.monotonically_increasing_id().alias("place"))
-    return lookup(packed, decisions, ["key"], spread_by=["place"], how=how, keys=all_keys).drop("place")
+    packed = docs.select(key.alias("key"), F.struct("*").alias("row"), F.spark_partition_id().alias("origin"))
+    return lookup(packed, decisions, ["key"], spread_by=["origin"], how=how, keys=all_keys).drop("origin")
 
 
 def balanced_sample(rows: DataFrame, size: int, seed: int) -> tuple[DataFrame, dict[str, int]]:
