@@ -28,7 +28,7 @@ from postings_mart.sources.scratch import materialized, new_folder, released_aft
 MANIFEST = "manifest"
 MANIFEST_SCHEMA = "file string, bytes bigint, sha256 string, records bigint, units bigint, first_id long, last_id long"
 
-SHARD_BYTES = 4 << 30
+SHARD_BYTES = 512 << 20
 MIN_SHARDS = 24
 MAX_SHARDS = 50_000
 SAMPLES_PER_SHARD = 40
