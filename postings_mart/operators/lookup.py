@@ -22,6 +22,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= options.autoBroadcastJoinThreshold()
 
 
+def hashed(keys: DataFrame) -> DataFrame:
+    """Make narrow rows the hashed side of a join, so that the other side is not sorted, nor moved from its buckets."""
+    return F.broadcast(keys) if fits_broadcast(keys) else keys.hint("shuffle_hash")
+
+
 def rows_if_few(table: DataFrame, most: int) -> list[Row] | None:
     """A rule table's rows if there are at most `most`, else None: the caller must then join instead."""
     rows = table.limit(most + 1).collect()

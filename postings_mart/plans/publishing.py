@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from postings_mart.operators.dedup import current_rows, repeated_keys, without_repeats
+from postings_mart.operators.lookup import hashed
 from postings_mart.operators.upsert import ACTION, upsert
 from postings_mart.schemas import Table, conform
 from postings_mart.sources.buckets import bucket_count
@@ -93,7 +94,7 @@ def upsert_table(
     stored = stored.withColumn(DELETED, doomed)
     if commit.buckets(table.name):
         updates = materialized(updates)
-        touched = updates.select(*table.key, F.lit(True).alias("touched")).hint("shuffle_hash")
+        touched = hashed(updates.select(*table.key, F.lit(True).alias("touched")))
         marked = stored.join(touched, list(table.key), "left")
         bystanders = marked.where(f"touched IS NULL AND NOT {DELETED}")
         needed = columns if whole and newer_by else [*table.key, *keep, *newer_by, *new_id_on]

@@ -19,6 +19,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from postings_mart.operators.lookup import hashed
 from postings_mart.schemas import Table, conform, ddl
 from postings_mart.sources import files
 from postings_mart.sources.buckets import read_buckets, write_buckets
@@ -97,7 +98,7 @@ class Snapshot:
             return rows
         key = {column: table["columns"][column] for column in table["key"]}
         changed = self._read_parts(table["changes"][first_set:], key, {c: v for c, v in equal_to.items() if c in key})
-        return rows.join(changed.hint("shuffle_hash"), table["key"], "left_anti").select(*rows.columns)
+        return rows.join(hashed(changed), table["key"], "left_anti").select(*rows.columns)
 
     def _net_changes(self, name: str, equal_to: Mapping[str, Any]) -> DataFrame:
         columns = self.tables[name]["columns"] | {DELETED: "boolean"}
