@@ -1,7 +1,5 @@
 """Forward-backward for a linear-chain conditional random field (Lafferty, McCallum and Pereira, 2001)."""
 
-from itertools import pairwise
-
 import numpy as np
 
 from postings_mart.llm.common.ragged import Ragged, offsets_of
@@ -17,8 +15,12 @@ def forward_backward(scores: Ragged, transitions: np.ndarray) -> tuple[np.ndarra
     steps = np.arange(len(scores.values)) - scores.offsets[scores.owners]
     bounds = offsets_of(np.bincount(steps))
     layout = bounds[steps] + rank[scores.owners]
-    spans = [slice(start, end) for start, end in pairwise(bounds.tolist())]
-    links = [(slice(before.start, before.start + now.stop - now.start), now) for before, now in pairwise(spans)]
+    later_steps = range(1, len(bounds) - 1)
+
+    def rows_at(step: int) -> tuple[slice, slice]:
+        """The sequences that reach a step: their rows one step earlier, and at that step."""
+        earlier, start, end = bounds[step - 1 : step + 2].tolist()
+        return slice(earlier, earlier + end - start), slice(start, end)
 
     weights = np.empty_like(scores.values)
     weights[layout] = np.exp(np.maximum(scores.values - scores.values.max(axis=1, keepdims=True), -30))
@@ -26,13 +28,13 @@ def forward_backward(scores: Ragged, transitions: np.ndarray) -> tuple[np.ndarra
     ones = np.ones((len(moves), 1), weights.dtype)
 
     forward = weights / (weights @ ones)
-    for before, now in links:
+    for before, now in map(rows_at, later_steps):
         arriving = forward[before] @ moves
         weights[now] /= (arriving * weights[now]) @ ones
         np.multiply(arriving, weights[now], out=forward[now])
 
     backward, expected_moves = np.ones_like(weights), np.zeros(moves.shape)
-    for before, now in reversed(links):
+    for before, now in map(rows_at, reversed(later_steps)):
         ahead = weights[now] * backward[now]
         np.matmul(ahead, moves.T, out=backward[before])
         expected_moves += forward[before].T @ ahead

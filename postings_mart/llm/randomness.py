@@ -97,15 +97,17 @@ def _serial_correlation(value: Column, encoding: Column) -> Column:
 
     Places are taken within a character's class; those in the whole alphabet would measure the runs once more.
     """
-    pairs = F.octet_length(value) - 1
 
     def place(character: Column) -> Column:
         return F.element_at(encoding["places"], F.instr(encoding["alphabet"], character))
 
     def products(places: Column) -> Column:
-        return total(F.zip_with(F.slice(places, 1, pairs), F.slice(places, 2, pairs), lambda one, other: one * other))
+        return total(F.transform(places, lambda own, index: own * F.coalesce(F.get(places, index + 1), F.lit(0.0))))
 
-    return let(F.transform(F.split(value, ""), place), products) / F.sqrt(pairs)
+    # Pieces that overlap by one character keep the arrays small, however long the value is.
+    pieces = F.regexp_extract_all(value, F.lit("(?=(.{2,4097})).{1,4096}"), 1)
+    sums = F.transform(pieces, lambda piece: let(F.transform(F.split(piece, ""), place), products))
+    return total(sums) / F.sqrt(F.octet_length(value) - 1)
 
 
 def battery(value: Column, encoding: Column) -> Column:
