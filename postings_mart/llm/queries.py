@@ -40,10 +40,10 @@ def _held_out() -> Column:
     return F.expr("coalesce(crc32(string(doc_id)) % 5 = 0, true)")
 
 
-def stored_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Write token files and read them back. The tokenizer's folder defaults to the variable TOKENIZER_DIR."""
+def stored_tokens(docs: DataFrame, tokenizer_dir: str | None = None, folder: str | None = None) -> DataFrame:
+    """Write token files to `folder` and read them back. `tokenizer_dir` defaults to the variable TOKENIZER_DIR."""
     spark = docs.sparkSession
-    folder = new_folder(spark, "tokens")
+    folder = folder or new_folder(spark, "tokens")
     tokenizer_file = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     token_files.write_token_files(docs, folder, tokenizer_file, END_OF_DOCUMENT)
     stored = token_files.read_token_files(spark, folder)
@@ -68,7 +68,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     plan = mixing.plan_mix(docs, mixing.repeating_weights(docs, SOURCE_WEIGHTS))
     per_row = plan.withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
-    return per_row.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "rate", "copies")
+    return per_row.selectExpr(
+        "doc_id", "size", "source_size", "target", "size * copies AS taken", "round(rate, 6) AS rate", "copies"
+    )
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,14 +89,14 @@ def _page_record(page: dict, repeat: int, original: dict | None, date: str) -> b
     block = _head("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(page["html"])})
     if not original:
         return _member(fields, block + page["html"])
-    reference = {
+    pointer = {
         "WARC-Profile": REVISIT_PROFILE,
         "WARC-Refers-To": _record_id(date, original["id"], page["digest"], 0),
         "WARC-Refers-To-Target-URI": _target_uri(original["id"], original["url"]),
         "WARC-Refers-To-Date": date,
         "WARC-Refers-To-Page-ID": original["id"],
     }
-    return _member(fields | reference, block)
+    return _member(fields | pointer, block)
 
 
 def _encode_records(batches: Iterator[pa.RecordBatch], date: str) -> Iterator[shards.Piece]:
