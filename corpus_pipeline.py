@@ -1,16 +1,20 @@
 """From raw documents to token files for training: filter, deduplicate, decontaminate, mix and tokenize.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of input tables.
-All but the last return the columns that they were given.
+All but the last return the columns that they were given. To run it:
+
+    spark-submit corpus_pipeline.py --inputs /data/corpus --output /data/tokens
 """
 
+from argparse import ArgumentParser
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from postings_mart.llm import decontamination, mixing, quality_rules, simhash
 from postings_mart.llm.queries import SOURCE_WEIGHTS, read_table, stored_tokens
-from postings_mart.sources.scratch import materialized, result_only
+from postings_mart.session import start_session
+from postings_mart.sources.scratch import new_folder, released_afterwards, result_only
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,9 +37,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.mix(docs, mixing.repeating_weights(docs, SOURCE_WEIGHTS), max_copies=3)
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, token_dir: str | None = None) -> DataFrame:
     """Write the token files, and return the place, length and checksum of every copy of a document in them."""
-    return stored_tokens(docs)
+    return stored_tokens(docs, folder=token_dir)
 
 
 STAGES = [
@@ -47,10 +51,32 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the `documents` table, storing each result as Parquet in the shared scratch folder."""
-    docs = read_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, token_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the `documents` table, storing each result as Parquet in the shared scratch folder.
+
+    The token files go to `token_dir`, by default a new folder there. The results in between are removed at the end.
+    """
+    token_dir = token_dir or new_folder(spark, "tokens")
     *selections, (_, last) = STAGES
-    for _, stage in selections:
-        docs = result_only(spark, partial(stage, spark, docs, sf_dir))
-    return materialized(last(spark, docs, sf_dir))
+
+    def all_stages() -> DataFrame:
+        docs = read_table(spark, sf_dir, "documents")
+        for _, stage in selections:
+            docs = result_only(spark, partial(stage, spark, docs, sf_dir))
+        return last(spark, docs, sf_dir, token_dir)
+
+    return result_only(spark, all_stages)
+
+
+def main(arguments: list[str] | None = None) -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--inputs", required=True, help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the token files")
+    args = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or start_session()
+    with released_afterwards(spark):
+        run(spark, args.inputs, args.output).selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
