@@ -1,8 +1,10 @@
 from collections import Counter
+from pathlib import Path
 from random import Random
 
 import corpus_pipeline
-from postings_mart.sources.scratch import materialized
+from postings_mart.llm.token_files import read_token_files
+from postings_mart.sources.scratch import materialized, shared_folder
 from tests.llm.corpus import DOCUMENT_COLUMNS, documents, numbered, odd_documents, prose, write_corpus
 from tests.support import arrow_table
 
@@ -34,3 +36,12 @@ def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     folder = write_corpus(tmp_path, documents=arrow_table(DOCUMENT_COLUMNS, []), benchmark=BENCHMARK)
     stored = corpus_pipeline.run(spark, folder)
     assert stored.columns == ["doc_id", "start", "n_tokens", "ids_crc32"] and stored.isEmpty()
+
+
+def test_the_command_leaves_token_files_and_no_scratch(spark, given_tables, tmp_path, capsys):
+    shared = Path(shared_folder(spark))
+    before = set(shared.rglob("part-*"))
+    corpus_pipeline.main(["--inputs", str(given_tables / "sf0.001"), "--output", str(tmp_path)])
+    assert set(shared.rglob("part-*")) <= before
+    (tokens,) = read_token_files(spark, str(tmp_path)).selectExpr("sum(n_tokens)").first()
+    assert tokens and str(tokens) in capsys.readouterr().out
