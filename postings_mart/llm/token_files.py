@@ -4,7 +4,7 @@ The 256 most frequent tokens of the corpus take one byte and the next 65,280 tak
 little-endian, and every file can be read by itself:
 
     file    "TOKRANK1", uint32 number of ranks, uint32 token id of each rank, blocks
-    block   uint32 documents, uint64 size of the body, uint32 CRC-32 of the body, body
+    block   uint32 documents, uint32 how many of the first lack an id, uint64 size and uint32 CRC-32 of the body, body
     body    int64 doc_id of each document, uint32 number of tokens of each, their ranks in Stream VByte
 """
 
@@ -31,10 +31,9 @@ from postings_mart.sources.scratch import materialized, released_afterwards
 
 MAGIC = b"TOKRANK1"
 BLOCK_BYTES = 512 << 10
-NO_ID = -(2**63)
 
 _FILE_HEAD = struct.Struct("<8sI")
-_BLOCK_HEAD = struct.Struct("<IQI")
+_BLOCK_HEAD = struct.Struct("<IIQI")
 
 
 def _tokenize(
@@ -61,9 +60,9 @@ def _ranked_tokens(counts: DataFrame) -> np.ndarray:
 def _encode_blocks(batches: Iterator[pa.RecordBatch], rank_of: np.ndarray, width: np.dtype) -> Iterator[shards.Piece]:
     for block in chunks(batches, BLOCK_BYTES, "ids"):
         ids = Ragged.from_binary(block["ids"], width)
-        doc_ids = block["id"].fill_null(NO_ID).to_numpy().astype("<i8")
+        doc_ids = block["id"].fill_null(0).to_numpy().astype("<i8")
         body = doc_ids.tobytes() + ids.lengths.astype("<u4").tobytes() + stream_vbyte.encode(rank_of.take(ids.values))
-        content = _BLOCK_HEAD.pack(len(ids), len(body), zlib.crc32(body)) + body
+        content = _BLOCK_HEAD.pack(len(ids), block["id"].null_count, len(body), zlib.crc32(body)) + body
         yield shards.Piece(content, len(ids), len(ids.values), block["id"][0].as_py(), block["id"][-1].as_py())
 
 
@@ -115,7 +114,7 @@ def _decode_file(entry: dict) -> Iterator[Columns]:
             raise ValueError(f"{entry['address']} is not a token file")
         token_of = np.frombuffer(stream.read(4 * ranks), "<u4")
         while head := stream.read(_BLOCK_HEAD.size):
-            documents, size, checksum = _BLOCK_HEAD.unpack(head)
+            documents, without_id, size, checksum = _BLOCK_HEAD.unpack(head)
             body = stream.read(size)
             if zlib.crc32(body) != checksum:
                 raise ValueError(f"{entry['address']} is damaged: a block fails its checksum")
@@ -123,7 +122,7 @@ def _decode_file(entry: dict) -> Iterator[Columns]:
             offsets = offsets_of(np.frombuffer(body, "<u4", documents, doc_ids.nbytes))
             ids = Ragged(token_of.take(stream_vbyte.decode(memoryview(body)[12 * documents :], offsets[-1])), offsets)
             yield {
-                "doc_id": pa.array(doc_ids, mask=doc_ids == NO_ID),
+                "doc_id": pa.array(doc_ids, mask=np.arange(documents) < without_id),
                 "start": start + offsets[:-1],
                 "n_tokens": ids.lengths,
                 "ids": ids.to_binary(),

@@ -37,7 +37,7 @@ def ascii_lower(text: str | None) -> str:
 
 
 def odd_documents() -> list[dict]:
-    """Null, empty, blank and very long texts, unusual characters, null ids and repeated rows."""
+    """Null, empty, blank and very long texts, unusual characters, null and extreme ids, and repeated rows."""
     random = Random(0)
     texts = [
         None,
@@ -53,6 +53,7 @@ def odd_documents() -> list[dict]:
         prose(random, 40_000),
     ]
     rows = [{"doc_id": 9000 + n, "text": text, "source": [None, "", "web"][n % 3]} for n, text in enumerate(texts)]
+    rows[3]["doc_id"], rows[5]["doc_id"] = -(2**63), 2**63 - 1
     twice = {"doc_id": -7, "text": prose(random, 30), "lang": "ka", "source": "web"}
     nameless = [{"doc_id": None, "text": prose(random, 30), "source": "web"} for _ in range(2)]
     return [dict.fromkeys(DOCUMENT_COLUMNS) | row for row in (*rows, twice, twice, *nameless)]
