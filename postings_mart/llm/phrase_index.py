@@ -83,8 +83,12 @@ class _Phrases:
         codes, terms = _coded_words(items["text"].combine_chunks())
         lengths = codes.lengths if window is None else np.minimum(codes.lengths, window)
         counts = np.where(lengths > 0, codes.lengths - lengths + 1, 0)
-        item_nos = items["item_no"].to_numpy().repeat(counts)
-        return cls(terms, codes.values, ranges(codes.offsets[:-1], counts), lengths.repeat(counts), item_nos)
+        firsts = Ragged(ranges(codes.offsets[:-1], counts), offsets_of(counts))
+        lengths, item_nos = lengths[firsts.owners], items["item_no"].to_numpy()[firsts.owners]
+        # An item that repeats a phrase needs it looked for only once.
+        same, distinct = Ragged(codes.values[ranges(firsts.values, lengths)], offsets_of(lengths)).distinct()
+        _, once = np.unique(firsts.owners * len(distinct) + same, return_index=True)
+        return cls(terms, codes.values, firsts.values[once], lengths[once], item_nos[once])
 
 
 class _Segment:
