@@ -48,20 +48,20 @@ def _uncapped_rates(words: np.ndarray, targets: np.ndarray, tilts: np.ndarray, c
 
 
 def _dual_terms(batches: Iterator[pa.RecordBatch], tilts: np.ndarray, cap: float) -> Iterator[Columns]:
+    """A task's part of the dual's value, of the words held and taken per band, and of the reduced Hessian."""
+    value, held, taken, curvature = 0.0, np.zeros(BANDS), np.zeros(BANDS), np.zeros((BANDS, BANDS))
     for words, targets in map(_cells, batches):
-        held = words.sum(axis=0)
+        held += words.sum(axis=0)
         words, targets = words[targets > 0], targets[targets > 0]
         rates = _uncapped_rates(words, targets, tilts, cap)
-        taken, free = words * np.minimum(rates, cap), words * rates * (rates < cap)
+        mixed, free = words * np.minimum(rates, cap), words * rates * (rates < cap)
         beyond_cap = words * cap * np.log(np.maximum(rates / cap, 1))
         levels = np.log(rates[:, 0]) - tilts[0]
         shares = free / np.maximum(free.sum(axis=1, keepdims=True), np.finfo(float).tiny)
-        yield {
-            "value": [taken.sum() + beyond_cap.sum() - levels @ targets],
-            "held": [held],
-            "taken": [taken.sum(axis=0)],
-            "curvature": [(np.diag(free.sum(axis=0)) - free.T @ shares).reshape(-1)],
-        }
+        value += mixed.sum() + beyond_cap.sum() - levels @ targets
+        taken += mixed.sum(axis=0)
+        curvature += np.diag(free.sum(axis=0)) - free.T @ shares
+    yield {"value": [value], "held": [held], "taken": [taken], "curvature": [curvature.reshape(-1)]}
 
 
 @dataclass(frozen=True)
