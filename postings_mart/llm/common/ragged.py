@@ -61,6 +61,11 @@ class Ragged:
     def from_lists(cls, cells: pa.Array) -> Self:
         return cls(cells.flatten().to_numpy(), offsets_of(cells.value_lengths().to_numpy()))
 
+    @classmethod
+    def joined(cls, parts: list[Self]) -> Self:
+        lengths = np.concatenate([part.lengths for part in parts])
+        return cls(np.concatenate([part.values for part in parts]), offsets_of(lengths))
+
     def to_binary(self) -> pa.Array:
         buffers = [None, pa.py_buffer(self.offsets * self.values.itemsize), pa.py_buffer(self.values)]
         return pa.Array.from_buffers(pa.large_binary(), len(self), buffers)

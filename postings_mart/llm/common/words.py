@@ -84,9 +84,12 @@ class Words:
     def ends(self) -> np.ndarray:
         return self._edges(self.texts.offsets[1:] - 1, shift=-1) + 1
 
+    def spellings(self) -> Ragged:
+        return Ragged(self.texts.values[self.inside], offsets_of(self.ends - self.starts))
+
     def coded(self) -> tuple[Ragged, Ragged]:
         """Each text as a list of word codes, and the spelling of each code."""
-        codes, vocabulary = Ragged(self.texts.values[self.inside], offsets_of(self.ends - self.starts)).distinct()
+        codes, vocabulary = self.spellings().distinct()
         return self.by_text.holding(codes), vocabulary
 
 

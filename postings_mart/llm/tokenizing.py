@@ -1,35 +1,88 @@
 """Turning chunks of texts into token ids with a tokenizer file of the `tokenizers` library."""
 
-from array import array
+import re
 from functools import cached_property
-from itertools import batched, chain, islice
+from itertools import batched
+from string import ascii_letters, ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from postings_mart.llm.common.ragged import Ragged
-from postings_mart.llm.common.words import split_at
-
-MAX_REMEMBERED_WORDS = 600_000
-MAX_REMEMBERED_WORD_BYTES = 32
-_WORDS_PER_CALL = 200
-
-# Words next to every kind of ASCII white space, alone and in runs.
-_PROBE = " The cat's  2nd\tnap,\nthe\r\n\n(last) one\vof\f1999 ... é ! "
+from postings_mart.llm.common.ragged import Ragged, offsets_of
+from postings_mart.llm.common.words import is_byte_in, split_at
+
+MEMORY_SLOT_BITS = 21
+_KEY_BYTES = 24
+_IDS_PER_SLOT = 10
+_KEY_FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
+_WORDS_PER_CALL = 100
+
+# Words next to punctuation and to every kind of ASCII white space, alone and in runs.
+_PROBE = " The cat's  2nd\tnap,\nthe\r\n\n(last) one\vof\f1999 ... é ! e.g. U.S.A. wait.., it's. unbelievably zqxjk. "
+# An added token such as <|endoftext|> or [SEP], which no cut between words can split or imitate.
+_BRACKETED = re.compile(r"[<\[]\S*[>\]]")
+
+
+class _WordMemory:
+    """The ids of recently seen words, in a table of fixed size in which each word has one slot by its hash."""
+
+    def __init__(self, id_type: np.dtype):
+        self._keys = np.zeros((1 << MEMORY_SLOT_BITS, len(_KEY_FACTORS)), np.uint64)
+        self._ids = np.zeros((len(self._keys), _IDS_PER_SLOT), id_type)
+        self._counts = np.zeros(len(self._keys), np.uint8)
+
+    @staticmethod
+    def _keys_and_slots(words: Ragged) -> tuple[np.ndarray, np.ndarray]:
+        """A key is a word's first bytes and, in its last byte, the word's length."""
+        padded = np.append(words.values, np.zeros(_KEY_BYTES, np.uint8))
+        keys = np.lib.stride_tricks.sliding_window_view(padded, _KEY_BYTES)[words.offsets[:-1]]
+        lengths = np.minimum(words.lengths, _KEY_BYTES).astype(np.uint8)
+        keys *= np.arange(_KEY_BYTES, dtype=np.uint8) < lengths[:, None]
+        keys[:, -1] = lengths
+        keys = keys.view(np.uint64)
+        return keys, ((keys ^ keys >> 29) @ _KEY_FACTORS >> 64 - MEMORY_SLOT_BITS).astype(np.int64)
+
+    def recall(self, words: Ragged) -> tuple[np.ndarray, Ragged]:
+        """Which of the words are known, and the ids of those."""
+        keys, slots = self._keys_and_slots(words)
+        known = (self._keys.take(slots, axis=0) == keys).all(axis=1)
+        counts, ids = self._counts.take(slots[known]), self._ids.take(slots[known], axis=0)
+        return known, Ragged(ids[np.arange(_IDS_PER_SLOT, dtype=np.uint8) < counts[:, None]], offsets_of(counts))
+
+    def keep(self, words: Ragged, ids: Ragged) -> None:
+        """Put the words that fit into their slots, in place of earlier ones."""
+        keys, slots = self._keys_and_slots(words)
+        fitting = np.flatnonzero((words.lengths < _KEY_BYTES) & (ids.lengths <= _IDS_PER_SLOT))
+        slots, firsts = np.unique(slots[fitting], return_index=True)
+        kept = ids.take(fitting[firsts])
+        self._keys[slots], self._counts[slots] = keys[fitting[firsts]], kept.lengths
+        self._ids[slots[kept.owners], np.arange(len(kept.values)) - kept.offsets[kept.owners]] = kept.values
+
+
+def _coded_words(texts: pa.Array) -> tuple[Ragged, Ragged]:
+    """Like `Words.coded` between white space, but a last full stop or comma after a letter is a word of its own."""
+    words = split_at(Ragged.from_binary(texts))
+    spelled = words.spellings()
+    ends = spelled.offsets[1:]
+    last, before_last = (words.by_text.holding(spelled.values.take(ends - back, mode="clip")) for back in (1, 2))
+    follows_letter = is_byte_in(before_last, ascii_letters.encode()) & (spelled.lengths > 1)
+    cut = np.flatnonzero(is_byte_in(last, b".,") & follows_letter)
+    codes, vocabulary = Ragged(spelled.values, np.insert(spelled.offsets, cut + 1, ends[cut] - 1)).distinct()
+    return Ragged(codes, words.by_text.offsets + np.searchsorted(cut, words.by_text.offsets)), vocabulary
 
 
 class TextEncoder:
     """Encodes whole texts without special tokens.
 
-    Many tokenizers drop white space and encode each word by itself. With those, each distinct word of a chunk is
-    encoded once, and a bounded number of words is remembered for later chunks. Any other tokenizer is given the
-    texts as they are. Broadcast an encoder, and each Python worker keeps its words until the job ends.
+    Many tokenizers drop white space and encode each word by itself. With those, a word is encoded only if it is
+    not remembered from an earlier chunk, and one of plain small letters goes straight to the tokenizer's model. A
+    tokenizer that treats a probe text otherwise is given the texts as they are. Broadcast an encoder, and each
+    Python worker keeps its words until the job ends.
     """
 
     def __init__(self, definition: str):
         self.definition = definition
-        self._remembered: dict[bytes, bytes] = {}
 
     def __reduce__(self) -> tuple:
         return TextEncoder, (self.definition,)
@@ -45,32 +98,53 @@ class TextEncoder:
     def id_count(self) -> int:
         return max(self._tokenizer.get_vocab().values()) + 1
 
+    @cached_property
+    def _memory(self) -> _WordMemory:
+        return _WordMemory(np.min_scalar_type(self.id_count))
+
     @cached_property
     def works_word_by_word(self) -> bool:
-        return self._ids(_PROBE) == list(chain.from_iterable(map(self._ids, _PROBE.split())))
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        if not all(_BRACKETED.fullmatch(token.content) for token in added):
+            return False
+        return self._word_by_word(pa.array([_PROBE])).values.tolist() == self._ids(_PROBE)
 
     def encode(self, texts: pa.Array) -> Ragged:
-        if not self.works_word_by_word:
-            return Ragged.from_lists(pa.array(map(self._ids, texts.to_pylist()), pa.list_(pa.uint32())))
-        words, vocabulary = split_at(Ragged.from_binary(texts)).coded()
-        spellings = vocabulary.to_binary().to_numpy(zero_copy_only=False)
-        packed = list(map(self._remembered.get, spellings))
-        unknown = [code for code, ids in enumerate(packed) if ids is None]
-        for codes in batched(unknown, _WORDS_PER_CALL):
-            for code, ids in zip(codes, self._packed_ids([spellings[code].decode() for code in codes])):
-                packed[code] = ids
-        short = (code for code in unknown if len(spellings[code]) <= MAX_REMEMBERED_WORD_BYTES)
-        for code in islice(short, MAX_REMEMBERED_WORDS - len(self._remembered)):
-            self._remembered[spellings[code]] = packed[code]
-        by_word = Ragged.from_binary(pa.array(packed, pa.large_binary()), np.uint32).take(words.values)
-        return Ragged(by_word.values, by_word.offsets[words.offsets])
+        if self.works_word_by_word:
+            return self._word_by_word(texts)
+        return Ragged.from_lists(pa.array(map(self._ids, texts.to_pylist()), pa.list_(pa.uint32())))
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def _packed_ids(self, words: list[str]) -> list[bytes]:
-        """The ids of each word as 32-bit numbers. One call for many words starts no threads, unlike a batch."""
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = array("I", encoding.ids).tobytes()
-        cuts = (4 * np.searchsorted(array("q", encoding.word_ids), np.arange(len(words) + 1))).tolist()
-        return [ids[start:end] for start, end in zip(cuts, cuts[1:])]
+    def _word_by_word(self, texts: pa.Array) -> Ragged:
+        codes, vocabulary = _coded_words(texts)
+        known, recalled = self._memory.recall(vocabulary)
+        unknown = np.flatnonzero(~known)
+        new = vocabulary.take(unknown)
+        plain = new.holding(is_byte_in(new, ascii_lowercase.encode())).sums() == new.lengths
+
+        numbers, found = [np.flatnonzero(known)], [recalled]
+        for chosen, encode in (unknown[plain], self._by_model), (unknown[~plain], self._by_tokenizer):
+            words = vocabulary.take(chosen)
+            ids = encode(words.to_binary().cast(pa.string()).to_numpy(zero_copy_only=False))
+            self._memory.keep(words, ids)
+            numbers.append(chosen)
+            found.append(ids)
+        by_word = Ragged.joined(found).take(np.argsort(np.concatenate(numbers)).take(codes.values))
+        return Ragged(by_word.values, by_word.offsets[codes.offsets])
+
+    def _by_model(self, words: np.ndarray) -> Ragged:
+        ids, offsets, tokenize = [], [0], self._tokenizer.model.tokenize
+        for word in words:
+            ids += [token.id for token in tokenize(word)]
+            offsets.append(len(ids))
+        return Ragged(np.array(ids, np.uint32), np.array(offsets))
+
+    def _by_tokenizer(self, words: np.ndarray) -> Ragged:
+        ids, counts = [], []
+        for some in batched(words, _WORDS_PER_CALL):
+            encoding = self._tokenizer.encode(list(some), is_pretokenized=True, add_special_tokens=False)
+            ids += encoding.ids
+            counts += np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)).tolist()
+        return Ragged(np.array(ids, np.uint32), offsets_of(np.array(counts, np.int64)))

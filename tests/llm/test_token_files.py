@@ -6,17 +6,21 @@ from pathlib import Path
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from postings_mart.llm import queries, stream_vbyte
 from postings_mart.llm.token_files import read_token_files, write_token_files
+from postings_mart.llm.tokenizing import TextEncoder
 from tests.llm.corpus import documents, numbered, odd_documents, prose, table_rows
 from tests.support import assert_same_rows, rows_of
 
+PIECES = [" ", " ", "\n", ".", ",", "'s", "a", "The", "qzx", "internationalisation", "\0", "\u0301", "<|endoftext|>"]
+
 
 def tokenizer_file(name: str = queries.TOKENIZER_FILE) -> Path:
     return Path(os.environ["TOKENIZER_DIR"], name)
@@ -36,6 +40,20 @@ def test_control_bytes_come_before_the_data_bytes():
     assert stream_vbyte.encode(np.array([1, 256, 65536, 2**24])).hex(" ") == "e4 01 00 01 00 00 01 00 00 00 01"
 
 
+@pytest.fixture(scope="module")
+def encoders() -> tuple[TextEncoder, Tokenizer]:
+    return TextEncoder(tokenizer_file().read_text(encoding="utf-8")), Tokenizer.from_file(str(tokenizer_file()))
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.lists(st.sampled_from(PIECES) | st.text(max_size=3)).map("".join), min_size=1))
+def test_encoding_word_by_word_changes_no_id(encoders, texts):
+    encoder, tokenizer = encoders
+    assert encoder.works_word_by_word
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert encoder.encode(pa.array(texts)).to_lists().to_pylist() == expected
+
+
 @pytest.mark.parametrize(("name", "end_id"), [("word_bpe_49k.json", 1), ("byte_bpe_50k.json", 70_000)])
 def test_odd_rows_come_back_as_the_tokenizer_encodes_them(as_if_large, tmp_path, name, end_id):
     rows = odd_documents() + numbered(prose(Random(n), 50) for n in range(60))
