@@ -3,10 +3,11 @@
 import re
 from functools import cached_property
 from itertools import batched
-from string import ascii_letters, ascii_lowercase
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from postings_mart.llm.common.ragged import Ragged, offsets_of
@@ -19,7 +20,12 @@ _KEY_FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E377
 _WORDS_PER_CALL = 100
 
 # Words next to punctuation and to every kind of ASCII white space, alone and in runs.
-_PROBE = " The cat's  2nd\tnap,\nthe\r\n\n(last) one\vof\f1999 ... é ! e.g. U.S.A. wait.., it's. unbelievably zqxjk. "
+_PROBE = (
+    " The cat's  2nd\tnap,\nthe\r\n\n(last) one\vof\f1999 ... é ! e.g. U.S.A. wait.., it's. unbelievably zqxjk. "
+    "camelCase Größe ÉTÉ ΟΔΟΣ Жизнь mixЖΩé "
+)
+# The Latin, Greek and Cyrillic blocks, in which no letter is normalized together with the next.
+_ALPHABETS_END = 0x530
 # An added token such as <|endoftext|> or [SEP], which no cut between words can split or imitate.
 _BRACKETED = re.compile(r"[<\[]\S*[>\]]")
 
@@ -76,7 +82,7 @@ class TextEncoder:
     """Encodes whole texts without special tokens.
 
     Many tokenizers drop white space and encode each word by itself. With those, a word is encoded only if it is
-    not remembered from an earlier chunk, and one of plain small letters goes straight to the tokenizer's model. A
+    not remembered from an earlier chunk, and one of nothing but letters goes straight to the tokenizer's model. A
     tokenizer that treats a probe text otherwise is given the texts as they are. Broadcast an encoder, and each
     Python worker keeps its words until the job ends.
     """
@@ -102,6 +108,17 @@ class TextEncoder:
     def _memory(self) -> _WordMemory:
         return _WordMemory(np.min_scalar_type(self.id_count))
 
+    @cached_property
+    def _model_spellings(self) -> dict[int, str]:
+        """What the tokenizer makes of each letter on its way to the model, where that is a single piece."""
+        normalizer, splitter, spellings = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer, {}
+        for letter in filter(str.isalpha, map(chr, range(_ALPHABETS_END))):
+            normal = normalizer.normalize_str(letter) if normalizer is not None else letter
+            pieces = splitter.pre_tokenize_str(normal) if splitter is not None else []
+            if normal.isalpha() and len(pieces) == 1:
+                spellings[ord(letter)] = pieces[0][0]
+        return spellings
+
     @cached_property
     def works_word_by_word(self) -> bool:
         added = self._tokenizer.get_added_tokens_decoder().values()
@@ -121,23 +138,22 @@ class TextEncoder:
         codes, vocabulary = _coded_words(texts)
         known, recalled = self._memory.recall(vocabulary)
         unknown = np.flatnonzero(~known)
-        new = vocabulary.take(unknown)
-        plain = new.holding(is_byte_in(new, ascii_lowercase.encode())).sums() == new.lengths
+        new = vocabulary.take(unknown).to_binary().cast(pa.string())
+        plain = pc.binary_length(pc.utf8_ltrim(new, "".join(map(chr, self._model_spellings)))).to_numpy() == 0
 
         numbers, found = [np.flatnonzero(known)], [recalled]
-        for chosen, encode in (unknown[plain], self._by_model), (unknown[~plain], self._by_tokenizer):
-            words = vocabulary.take(chosen)
-            ids = encode(words.to_binary().cast(pa.string()).to_numpy(zero_copy_only=False))
-            self._memory.keep(words, ids)
-            numbers.append(chosen)
+        for chosen, encode in (plain, self._by_model), (~plain, self._by_tokenizer):
+            ids = encode(new.filter(chosen).to_numpy(zero_copy_only=False))
+            self._memory.keep(vocabulary.take(unknown[chosen]), ids)
+            numbers.append(unknown[chosen])
             found.append(ids)
         by_word = Ragged.joined(found).take(np.argsort(np.concatenate(numbers)).take(codes.values))
         return Ragged(by_word.values, by_word.offsets[codes.offsets])
 
     def _by_model(self, words: np.ndarray) -> Ragged:
-        ids, offsets, tokenize = [], [0], self._tokenizer.model.tokenize
+        ids, offsets, tokenize, spellings = [], [0], self._tokenizer.model.tokenize, self._model_spellings
         for word in words:
-            ids += [token.id for token in tokenize(word)]
+            ids += [token.id for token in tokenize(word.translate(spellings))]
             offsets.append(len(ids))
         return Ragged(np.array(ids, np.uint32), np.array(offsets))
 

@@ -54,6 +54,13 @@ def test_encoding_word_by_word_changes_no_id(encoders, texts):
     assert encoder.encode(pa.array(texts)).to_lists().to_pylist() == expected
 
 
+def test_every_letter_is_encoded_alike_at_any_place_in_a_word(encoders):
+    encoder, tokenizer = encoders
+    letters = [*filter(str.isalpha, map(chr, range(0x600)))]
+    text = " ".join(f"{letter} a{letter} {letter}{Random(letter).choice(letters)}{letter}z." for letter in letters)
+    assert encoder.encode(pa.array([text])).values.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize(("name", "end_id"), [("word_bpe_49k.json", 1), ("byte_bpe_50k.json", 70_000)])
 def test_odd_rows_come_back_as_the_tokenizer_encodes_them(as_if_large, tmp_path, name, end_id):
     rows = odd_documents() + numbered(prose(Random(n), 50) for n in range(60))
