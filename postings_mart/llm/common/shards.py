@@ -55,9 +55,10 @@ class FileFormat:
     encode: Callable[[Iterator[pa.RecordBatch]], Iterable[Piece]]
 
 
-def range_bounds(weights: DataFrame, shards: int | None = None) -> list[int]:
-    """The ids at which ranges of about equal `bytes` begin, for rows of `id` and `bytes`.
+def range_bounds(weights: DataFrame, shards: int | None = None) -> list[dict]:
+    """The `id` and `tie` at which ranges of about equal weight begin, for rows of `id`, `tie` and `bytes`.
 
+    `tie` is a hash of a row's content, by which the rows of a hot or null id spread over several ranges.
     Spark's own range partitioning draws a new sample in each run. This one is drawn by hash, so the bounds
     depend on the rows alone. By default there is a range per `SHARD_BYTES`.
     """
@@ -67,26 +68,28 @@ def range_bounds(weights: DataFrame, shards: int | None = None) -> list[int]:
     if not 1 <= shards <= MAX_SHARDS:
         raise ValueError(f"shards must lie between 1 and {MAX_SHARDS}, not {shards}")
     wanted = shards * SAMPLES_PER_SHARD
-    drawn = weights.where(F.col("id").isNotNull() & (uniform(0, "id") * total / wanted < F.col("bytes")))
-    ids = sorted(drawn.select("id").distinct().toArrow()["id"].to_pylist())
-    return sorted({ids[len(ids) * shard // shards] for shard in range(1, shards)}) if ids else []
+    drawn = weights.where(uniform(0, "id", "tie") * total / wanted < F.col("bytes"))
+    keys = drawn.select("id", "tie").distinct().toArrow()
+    keys = keys.sort_by([("id", "ascending"), ("tie", "ascending")], null_placement="at_start")
+    places = sorted({len(keys) * shard // shards for shard in range(1, shards)} - {0})
+    return keys.take(pa.array(places, pa.int64())).to_pylist()
 
 
-def _range_number(bounds: Sequence[int]) -> Column:
-    """How many bounds are at most `id`, by binary search; 0 for a null id."""
-    listed = constant(list(bounds), "array<bigint>")
+def _range_number(bounds: Sequence[dict]) -> Column:
+    """How many bounds are at most the row's `id` and `tie`, by binary search. Within a struct, null is least."""
+    listed = constant(list(bounds), "array<struct<id bigint, tie bigint>>")
     steps = constant([1 << bit for bit in reversed(range(len(bounds).bit_length()))], "array<int>")
 
     def advance(below: Column, step: Column) -> Column:
-        return F.when(F.get(listed, below + step - 1) <= F.col("id"), below + step).otherwise(below)
+        return F.when(F.get(listed, below + step - 1) <= F.struct("id", "tie"), below + step).otherwise(below)
 
     return F.aggregate(steps, F.lit(0), advance)
 
 
-def range_sorted(rows: DataFrame, bounds: Sequence[int], *ties: str) -> DataFrame:
-    """One partition per range, sorted by `id` with nulls first, and then by the `ties` columns."""
+def range_sorted(rows: DataFrame, bounds: Sequence[dict], *then_by: str) -> DataFrame:
+    """One partition per range, sorted by `id` with nulls first, by `tie`, and then by the given columns."""
     dealt = rows.withColumn("shard", _range_number(bounds)).repartitionById(len(bounds) + 1, "shard")
-    return dealt.sortWithinPartitions("id", *ties).drop("shard")
+    return dealt.sortWithinPartitions("id", "tie", *then_by).drop("shard", "tie")
 
 
 def _locate(address: str) -> tuple[fs.FileSystem, str]:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from postings_mart.llm import stream_vbyte
 from postings_mart.llm.common import shards
-from postings_mart.llm.common.documents import doc_id, whole_text
+from postings_mart.llm.common.documents import doc_id, text_hash, whole_text
 from postings_mart.llm.common.ragged import Ragged, offsets_of
 from postings_mart.llm.common.tasks import CHUNK_BYTES, Columns, chunks, map_batches
 from postings_mart.llm.tokenizing import TextEncoder
@@ -46,7 +46,8 @@ def _tokenize(
         ended = np.insert(plain.values.astype(width), plain.offsets[1:], end_id)
         ids = Ragged(ended, offsets_of(plain.lengths + 1))
         uses += np.bincount(ids.values, minlength=id_count)
-        yield {"id": chunk["doc_id"], "ids": ids.to_binary(), "bytes": ids.lengths * width.itemsize}
+        sizes = ids.lengths * width.itemsize
+        yield {"id": chunk["doc_id"], "tie": chunk["text_hash"], "ids": ids.to_binary(), "bytes": sizes}
     used = np.flatnonzero(uses)
     yield {"token": used, "uses": uses[used]}
 
@@ -92,14 +93,16 @@ def write_token_files(
     tokenize = partial(_tokenize, encoder=shared, end_id=end_id, id_count=id_count, width=width)
 
     with released_afterwards(spark):
-        columns = "id bigint, ids binary, bytes bigint, token int, uses bigint"
-        stored = materialized(map_batches(docs.select(doc_id(), whole_text()), tokenize, columns), compression="zstd")
+        texts = docs.select(doc_id(), text_hash(), whole_text())
+        columns = "id bigint, tie bigint, ids binary, bytes bigint, token int, uses bigint"
+        stored = materialized(map_batches(texts, tokenize, columns), compression="zstd")
         ranked = _ranked_tokens(stored.where("token IS NOT NULL"))
         rank_of = np.zeros(id_count, np.uint32)
         rank_of[ranked] = np.arange(len(ranked))
 
         tokenized = stored.where("token IS NULL")
-        ordered = shards.range_sorted(tokenized.select("id", "ids"), shards.range_bounds(tokenized, shard_count), "ids")
+        bounds = shards.range_bounds(tokenized, shard_count)
+        ordered = shards.range_sorted(tokenized.select("id", "tie", "ids"), bounds, "ids")
         header = _FILE_HEAD.pack(MAGIC, len(ranked)) + ranked.tobytes()
         encode = partial(_encode_blocks, rank_of=rank_of, width=width)
         file_format = shards.FileFormat(".tok", lambda _: header, encode)

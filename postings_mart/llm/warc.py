@@ -118,7 +118,7 @@ def _revisit_notes(digests: DataFrame) -> DataFrame:
     """For each `id` whose payload occurs more than once, the id and url of the first page that has it."""
     first = F.min(F.struct(F.isnull("id").alias("lacks_id"), "id", "url")).alias("original")
     shared = digests.groupBy("digest").agg(first, F.count("*").alias("copies")).where("copies > 1").drop("copies")
-    pages = digests.select("id", "digest")
+    pages = digests.select("id", "tie", "digest")
     return lookup(pages, materialized(shared), ["digest"], spread_by=["id"], how="inner")
 
 
@@ -152,7 +152,7 @@ def write_archives(
         F.make_valid_utf8(F.col("url").cast("string")).alias("url"),
         F.sha2(payload, 256).alias("digest"),
         payload.alias("html"),
-    )
+    ).withColumn("tie", F.xxhash64("digest"))
 
     with released_afterwards(spark):
         digests = materialized(records.withColumn("size", F.length("html")).drop("html"))
