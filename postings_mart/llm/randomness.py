@@ -5,6 +5,8 @@ draws from that alphabet. Each test gives a score that is about standard normal
 """
 
 import math
+from collections.abc import Sequence
+from statistics import fmean, pstdev
 from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column
@@ -26,31 +28,42 @@ ENCODINGS = {
 }
 TESTS = ("uniformity", "classes", "runs", "serial")
 
-# Words and identifiers add at least about this much per character to the sum of squared scores.
-STRUCTURE_PER_CHARACTER = 0.6
+# Words and identifiers add at least about this much per character to the sum of squared scores, by the number of
+# letters in the encoding. In a single case, words with numbers between them mix their classes much as keys do.
+STRUCTURE_PER_CHARACTER = {6: 0.6, 26: 0.1, 52: 0.4}
+
+# How often each of a to z occurs in a thousand letters of English.
+LETTER_USES = (82, 15, 28, 43, 127, 22, 20, 61, 70, 2, 8, 40, 24, 67, 75, 19, 1, 60, 63, 91, 28, 10, 24, 2, 20, 1)
+# The mean and spread of a letter's commonness in written text. English has 0.7 and 0.5; the margin is for code
+# and for other languages.
+WRITTEN_COMMONNESS, WRITTEN_SPREAD = 0.55, 0.65
 
 _ENCODING_TYPE = (
     "struct<name string, alphabet string, class_numbers string, places array<double>, shares array<double>, "
-    "two_alike double, three_alike double>"
+    "two_alike double, three_alike double, structure double, spells_words boolean>"
 )
 
 
-def _standard_places(count: int) -> list[float]:
-    """The numbers below `count`, shifted and scaled to mean 0 and variance 1."""
-    return [(place - (count - 1) / 2) / math.sqrt((count * count - 1) / 12) for place in range(count)]
+def _standardized(numbers: Sequence[float]) -> list[float]:
+    """The numbers, shifted and scaled to mean 0 and variance 1."""
+    mean, spread = fmean(numbers), pstdev(numbers)
+    return [(number - mean) / spread for number in numbers]
 
 
 def _described(name: str, classes: tuple[str, ...]) -> dict:
     alphabet = "".join(classes)
     shares = [len(members) / len(alphabet) for members in classes]
+    letters = sum(map(str.isalpha, alphabet))
     return {
         "name": name,
         "alphabet": alphabet,
         "class_numbers": "".join(str(number) * len(members) for number, members in enumerate(classes)),
-        "places": [place for members in classes for place in _standard_places(len(members))],
+        "places": [place for members in classes for place in _standardized(range(len(members)))],
         "shares": shares,
         "two_alike": sum(share**2 for share in shares),
         "three_alike": sum(share**3 for share in shares),
+        "structure": STRUCTURE_PER_CHARACTER[letters],
+        "spells_words": letters >= len(ascii_lowercase),
     }
 
 
@@ -60,10 +73,13 @@ def inferred_encoding(value: Column) -> Column:
     return F.get(F.filter(known, lambda encoding: F.btrim(value, encoding["alphabet"]) == ""), 0)
 
 
+def _uses(value: Column, character: Column) -> Column:
+    return F.octet_length(value) - F.octet_length(F.replace(value, character, F.lit("")))
+
+
 def _squared_error(value: Column, character: Column, share: Column) -> Column:
-    size = F.octet_length(value)
-    seen = size - F.octet_length(F.replace(value, character, F.lit("")))
-    return F.pow(seen - size * share, 2) / (size * share)
+    expected = F.octet_length(value) * share
+    return F.pow(_uses(value, character) - expected, 2) / expected
 
 
 def _normal_score(chi_squared: Column, freedom: Column) -> Column:
@@ -134,17 +150,35 @@ def p_random(scores: Column) -> Column:
     return F.exp(-half) * (1 + half)
 
 
-def p_written(scores: Column, length: Column) -> Column:
-    """How often a word or identifier of this length does as well.
+def _commonness(letters: Column) -> Column:
+    """The sum of the letters' standardized log frequencies: their departure from uniformity towards language."""
+    weights = constant(_standardized([math.log(uses) for uses in LETTER_USES]), "array<double>")
+    alphabet = constant(list(ascii_lowercase), "array<string>")
+    return total(F.zip_with(alphabet, weights, lambda letter, weight: weight * _uses(letters, letter)))
 
-    Passing the tests proves little about a short string, in which structure has no room to show. The evidence
-    against structure grows with the length, as the distance that structure would have put between the scores and 0.
-    """
 
-    def normal_tail(z: Column) -> Column:
-        # The approximation of Börjesson and Sundberg (1979), which stays accurate far out.
-        far_side = F.exp(-z * z / 2) / math.sqrt(2 * math.pi) / (0.661 * F.abs(z) + 0.339 * F.sqrt(z * z + 5.51))
-        return F.when(z < 0, far_side).otherwise(1 - far_side)
+def _normal_tail(z: Column) -> Column:
+    """The approximation of Börjesson and Sundberg (1979), which stays accurate far out."""
+    far_side = F.exp(-z * z / 2) / math.sqrt(2 * math.pi) / (0.661 * F.abs(z) + 0.339 * F.sqrt(z * z + 5.51))
+    return F.when(z < 0, far_side).otherwise(1 - far_side)
 
-    expected = F.sqrt(STRUCTURE_PER_CHARACTER * length + len(TESTS) - 1)
-    return let(F.sqrt(_sum_of_squares(scores)) - expected, normal_tail)
+
+def p_written(scores: Column, value: Column, encoding: Column) -> Column:
+    """How often a word or identifier of the value's length and encoding looks as random.
+
+    Passing the tests proves little about a short string, in which structure has no room to show. The longer it
+    is, the further writing would have moved the `scores` from 0 and the letters towards the common ones. Both
+    shortfalls are added by Stouffer's method, each weighted by the distance that writing would have made.
+    """
+    random_norm = math.sqrt(len(TESTS) - 1)
+    written_norm = F.sqrt(encoding["structure"] * F.octet_length(value) + random_norm**2)
+    structure, structure_weight = F.sqrt(_sum_of_squares(scores)) - written_norm, written_norm - random_norm
+
+    def combined(letters: Column) -> Column:
+        root = F.sqrt(F.octet_length(letters))
+        spelling_weight = WRITTEN_COMMONNESS * root / WRITTEN_SPREAD
+        spelling = _commonness(letters) / F.greatest(root, F.lit(1.0)) / WRITTEN_SPREAD - spelling_weight
+        return (structure_weight * structure + spelling_weight * spelling) / F.hypot(structure_weight, spelling_weight)
+
+    letters = F.when(encoding["spells_words"], F.lower(F.regexp_replace(value, "[^A-Za-z]+", ""))).otherwise("")
+    return let(let(letters, combined), _normal_tail)

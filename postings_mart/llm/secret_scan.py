@@ -70,14 +70,14 @@ def _matches(text: Column, secret: SecretFormat) -> Column:
 
 def _tested(span: Column) -> Column:
     """The span without its value, with its `stratum` and the `decibels` of evidence that it is no written text."""
-    length = span["end"] - span["start"]
-
-    def evidence(scores: Column) -> Column:
-        p_value = F.greatest(randomness.p_written(scores, length), F.lit(10 ** (-MAX_DECIBELS / 10)))
-        return F.when(randomness.p_random(scores) >= BATTERY_LEVEL, F.floor(-10 * F.log10(p_value))).otherwise(0)
 
     def judged(encoding: Column) -> Column:
-        stratum = F.concat_ws("/", encoding["name"], F.floor(2 * F.log2(length)))
+        def evidence(scores: Column) -> Column:
+            p_value = randomness.p_written(scores, span["value"], encoding)
+            decibels = F.floor(-10 * F.log10(F.greatest(p_value, F.lit(10 ** (-MAX_DECIBELS / 10)))))
+            return F.when(randomness.p_random(scores) >= BATTERY_LEVEL, decibels).otherwise(0)
+
+        stratum = F.concat_ws("/", encoding["name"], F.floor(2 * F.log2(span["end"] - span["start"])))
         decibels = F.when(encoding.isNotNull(), let(randomness.battery(span["value"], encoding), evidence))
         return span.dropFields("value").withField("stratum", stratum).withField("decibels", decibels)
 

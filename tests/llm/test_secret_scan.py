@@ -74,6 +74,27 @@ def test_random_keys_are_found_and_lookalikes_are_not(spark):
     assert not [texts[n] for n in range(len(keys), len(texts)) if found[n]]
 
 
+def test_false_discoveries_stay_within_the_rate_where_identifiers_far_outnumber_keys(spark):
+    random = Random(17)
+    words = sorted({word for name in dir(F) for word in re.findall("[a-z]{2,}", name)})
+    styles = [
+        lambda parts: "".join(map(str.title, parts)),
+        lambda parts: "".join(map(str.title, parts)) + str(random.randrange(3000)),
+        lambda parts: "_".join(parts).upper(),
+        lambda parts: f"{'/'.join(parts)}/V{random.randrange(20)}",
+        lambda parts: f"{'-'.join(parts).title()}-{random.randrange(1990, 2030)}",
+        lambda parts: "".join(f"{part}{random.randrange(100)}" for part in parts),
+        "_".join,
+        "".join,
+    ]
+    keys = [random_key(random, name, length) for name in randomness.ENCODINGS for length in (24, 32, 40, 64) * 5]
+    identifiers = [style(random.choices(words, k=random.randint(4, 7))) for style in styles * 1000]
+    found = find_secrets(documents(spark, numbered(keys + identifiers)), formats={}, false_discovery_rate=0.05)
+    is_key = [row.doc_id < len(keys) for row in found.where("size(spans) > 0").collect()]
+    assert is_key.count(False) <= 0.05 * len(is_key)
+    assert is_key.count(True) >= 0.85 * len(keys)
+
+
 def test_each_stratum_has_its_own_step_up_threshold(spark):
     tested = [("keys", 14)] * 9 + [("keys", 0)] + [("words", 14), ("words", 40)] + [("words", 0)] * 98 + [("none", 10)]
     candidates = spark.createDataFrame(tested, "stratum string, decibels int")
