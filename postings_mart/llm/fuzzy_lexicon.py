@@ -3,7 +3,7 @@
 Each word has a nondeterministic Levenshtein automaton, held as one bit vector per number of edits (Wu and Manber,
 1992): bit n of vector e says that the letters read so far are within e edits of the word's first n letters. The
 trie is walked once, feeding its letters to the automata of all words together, and a word is left behind as soon
-as it has no state from which a term below the node could be reached.
+as it has no state from which a term below the node could be reached. Swapping two neighbouring letters is one edit.
 """
 
 from collections.abc import Sequence
@@ -46,12 +46,16 @@ class _Node:
     max_edits: int = 0
 
 
-def _advance(states: np.ndarray, places_of_letter: np.ndarray) -> np.ndarray:
-    """The states after one more letter of the term: matched, or inserted, substituted or deleted at one edit."""
+def _advance(states: np.ndarray, half_swaps: np.ndarray, places_of_letter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The states after one more letter of the term: matched, or inserted, substituted, deleted or swapped at one edit.
+
+    `half_swaps` are the states in which the letter before was matched one place late. The new ones are returned too.
+    """
     advanced = states << 1 & places_of_letter
+    advanced[1:] |= half_swaps[: len(states) - 1] & places_of_letter << 1
     for edits in range(1, len(states)):
         advanced[edits] |= states[edits - 1] | (states[edits - 1] | advanced[edits - 1]) << 1
-    return advanced
+    return advanced, states[:-1] << 2 & places_of_letter
 
 
 class FuzzyLexicon:
@@ -79,18 +83,19 @@ class FuzzyLexicon:
         scale = len(self.terms) + 1
         best = np.full(len(words), (MAX_EDITS + 1) * scale)
         initial = np.array([[(2 << edits) - 1] for edits in range(MAX_EDITS + 1)], np.uint32)
-        waiting = [(self._root, np.arange(len(words)), initial.repeat(len(words), axis=1))]
+        initial = initial.repeat(len(words), axis=1)
+        waiting = [(self._root, np.arange(len(words)), initial, np.zeros_like(initial[1:]))]
         while waiting:
-            node, alive, states = waiting.pop()
+            node, alive, states, half_swaps = waiting.pop()
             for number in node.ending_here:
                 term = self.terms[number]
                 for edits, state in enumerate(states[: term.max_edits + 1]):
                     accepted = alive[(state if term.is_stem else state & word_read[alive]) > 0]
                     best[accepted] = np.minimum(best[accepted], edits * scale + number)
             for letter, child in node.children.items():
-                advanced = _advance(states[: child.max_edits + 1], places_of(letter).take(alive))
+                advanced, begun = _advance(states[: child.max_edits + 1], half_swaps, places_of(letter).take(alive))
                 open_still = np.flatnonzero(advanced[-1] > 0)
                 if len(open_still):
-                    waiting.append((child, alive.take(open_still), advanced.take(open_still, axis=1)))
+                    waiting.append((child, *(part.take(open_still, axis=-1) for part in (alive, advanced, begun))))
         edits, numbers = np.divmod(best, scale)
         return np.where(edits <= MAX_EDITS, numbers, -1), edits

@@ -1,7 +1,7 @@
 """Toxicity scores from lexicon terms, however they are spelled, weighed by the words around them.
 
-A mention counts by how telling its term is at that number of edits, times a context factor: it counts for little
-within quotation marks or next to words of reporting, and for more next to words that address someone. A logistic
+A mention counts by how telling its term is at that number of edits, times a factor for each cue in its context:
+it stands within quotation marks, next to words of reporting, or next to words that address someone. A logistic
 function of the summed evidence and its density gives the score. `toxicity_training` learns the model.
 """
 
@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from postings_mart.llm.common.documents import doc_id, whole_text
-from postings_mart.llm.common.ragged import Ragged
+from postings_mart.llm.common.ragged import Ragged, offsets_of
 from postings_mart.llm.common.tasks import Columns, map_chunks
 from postings_mart.llm.common.words import Kind, Words, code_points, is_of_kind, strings, unicode_lower
 from postings_mart.llm.fuzzy_lexicon import FuzzyLexicon
@@ -34,7 +34,7 @@ ADDRESSING_WORDS = "you your yourself du dich dir dein deine tu toi vous tú ust
 
 CONTEXT_WORDS = 4
 QUOTATION_WORDS = 25
-QUOTED, REPORTED, ADDRESSED = 0.15, 0.3, 1.5
+CUES = ("quoted", "reported", "addressed")
 
 _FOLDED = np.array([ord(LOOKALIKES.get(chr(point), chr(point))) for point in range(0x80)], np.uint32)
 
@@ -43,13 +43,15 @@ _FOLDED = np.array([ord(LOOKALIKES.get(chr(point), chr(point))) for point in ran
 class ToxicityModel:
     """`weights` has a row per term and a column per number of edits.
 
-    `ordinary` lists the everyday words that merely resemble a term, and `coefficients` apply to `predictors`.
+    `ordinary` lists the everyday words that merely resemble a term, `coefficients` apply to `predictors`, and
+    `cue_factors` says by how much each of `CUES` multiplies a mention's weight.
     """
 
     lexicon: FuzzyLexicon
     weights: np.ndarray
     ordinary: list[str]
     coefficients: np.ndarray
+    cue_factors: dict[str, float]
 
 
 def predictors(evidence: np.ndarray, n_words: np.ndarray) -> np.ndarray:
@@ -66,8 +68,17 @@ def _places_of(texts: Ragged, characters: str) -> np.ndarray:
     return np.flatnonzero(np.isin(texts.values, code_points([characters]).values, kind="sort"))
 
 
+def _unstretched(words: Ragged) -> Ragged:
+    """Write a letter once where it is drawn out to three or more, unless that is the whole word."""
+    heads = np.flatnonzero(np.diff(words.owners << 32 | words.values, prepend=-1))
+    runs = Ragged(np.diff(heads, append=len(words.values)), np.searchsorted(heads, words.offsets))
+    drawn_out = (runs.values >= 3) & (runs.lengths > 1)[runs.owners] & is_of_kind(words, Kind.LETTER)[heads]
+    kept = np.where(drawn_out, 1, runs.values)
+    return Ragged(words.values[heads].repeat(kept), offsets_of(kept)[runs.offsets])
+
+
 def split_words(texts: list[str]) -> tuple[Words, Ragged, Ragged]:
-    """The words of the texts, their codes, and the spelling of each code in lower case with lookalikes replaced."""
+    """The words of the texts, their codes, and each code's spelling without capitals, lookalikes or stretching."""
     lowered = unicode_lower(code_points(texts))
     inside = is_of_kind(lowered, Kind.LETTER | Kind.MARK | Kind.DIGIT)
     signs = _places_of(lowered, INNER_SIGNS)
@@ -77,7 +88,7 @@ def split_words(texts: list[str]) -> tuple[Words, Ragged, Ragged]:
     has_letter = vocabulary.holding(is_of_kind(vocabulary, Kind.LETTER)).sums() > 0
     foldable = (vocabulary.values < len(_FOLDED)) & has_letter[vocabulary.owners]
     folded = np.where(foldable, _FOLDED.take(vocabulary.values, mode="clip"), vocabulary.values)
-    return words, codes, vocabulary.holding(folded)
+    return words, codes, _unstretched(vocabulary.holding(folded))
 
 
 def _is_one_of(vocabulary: Ragged, listed: list[str]) -> np.ndarray:
@@ -106,6 +117,17 @@ def _is_quoted(words: Words, mentions: np.ndarray, owners: np.ndarray) -> np.nda
     return opens[after - 1] & ~opens[after] & in_same_text & is_short
 
 
+def context_cues(words: Words, codes: Ragged, vocabulary: Ragged, mentions: np.ndarray) -> dict[str, np.ndarray]:
+    """Which of the words at the positions `mentions` have each of `CUES`. Within a quotation, nobody is addressed."""
+    owners = np.searchsorted(codes.offsets, mentions, "right") - 1
+
+    def near(cue_words: list[str]) -> np.ndarray:
+        return _has_cue_nearby(codes.holding(_is_one_of(vocabulary, cue_words).take(codes.values)), mentions, owners)
+
+    quoted = _is_quoted(words, mentions, owners)
+    return dict(zip(CUES, (quoted, near(REPORTING_WORDS), near(ADDRESSING_WORDS) & ~quoted)))
+
+
 def _score_chunk(chunk: pa.RecordBatch, shared: Broadcast) -> Columns:
     model: ToxicityModel = shared.value
     words, codes, vocabulary = split_words(chunk["text"].to_pylist())
@@ -113,13 +135,10 @@ def _score_chunk(chunk: pa.RecordBatch, shared: Broadcast) -> Columns:
     mentions = np.flatnonzero(((terms >= 0) & ~_is_one_of(vocabulary, model.ordinary)).take(codes.values))
     owners, spelled = np.searchsorted(codes.offsets, mentions, "right") - 1, codes.values[mentions]
 
-    def near(cue_words: list[str]) -> np.ndarray:
-        return _has_cue_nearby(codes.holding(_is_one_of(vocabulary, cue_words).take(codes.values)), mentions, owners)
-
-    quoted = _is_quoted(words, mentions, owners)
-    context = np.select([quoted, near(ADDRESSING_WORDS)], [QUOTED, ADDRESSED], 1.0)
-    context[near(REPORTING_WORDS)] *= REPORTED
-    evidence = np.bincount(owners, model.weights[terms[spelled], edits[spelled]] * context, len(codes))
+    cues = context_cues(words, codes, vocabulary, mentions)
+    context = np.prod([np.where(cues[cue], model.cue_factors[cue], 1.0) for cue in CUES], axis=0)
+    weights = model.weights[terms[spelled], edits[spelled]]
+    evidence = np.bincount(owners, weights * context, len(codes))
 
     found = {
         "start": words.starts[mentions] - words.texts.offsets[owners],
@@ -127,6 +146,8 @@ def _score_chunk(chunk: pa.RecordBatch, shared: Broadcast) -> Columns:
         "word": strings(vocabulary.take(spelled)),
         "term": pa.array(map(str, model.lexicon.terms), pa.string()).take(terms[spelled]),
         "edits": edits[spelled],
+        "weight": weights,
+        **cues,
         "context": context,
     }
     return {
@@ -143,10 +164,14 @@ def _score_chunk(chunk: pa.RecordBatch, shared: Broadcast) -> Columns:
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """One row per input row: `doc_id`, `n_words`, `evidence`, a `score` from 0 to 1, and its `mentions`.
 
-    A mention has its span in code points, the word as read, the term, the edits between them and the context
-    factor. Only the whole text decides; a null or empty one has no evidence and the lowest score. Nothing is shuffled.
+    A mention has its span in code points, the word as read, the term, the edits between them, their weight, its
+    cues and their joint factor. Only the whole text decides; a null or empty one has no evidence and the lowest
+    score. Nothing is shuffled.
     """
-    mention = "struct<start bigint, end bigint, word string, term string, edits bigint, context double>"
+    mention = (
+        "struct<start bigint, end bigint, word string, term string, edits bigint, weight double, "
+        "quoted boolean, reported boolean, addressed boolean, context double>"
+    )
     schema = f"doc_id bigint, n_words bigint, evidence double, score double, mentions array<{mention}>"
     score = partial(_score_chunk, shared=docs.sparkSession.sparkContext.broadcast(model))
     return map_chunks(docs.select(doc_id(), whole_text()), score, schema)

@@ -1,7 +1,9 @@
 """Learning a toxicity model from documents that are labelled toxic or clean.
 
 Three passes over a bounded sample find the terms and stems that mark toxic documents, weigh each of them per
-number of edits, and fit the logistic function. Spark does the counting; only bounded summaries are collected.
+number of edits, and fit the context factors together with the logistic function. Terms are found and weighed
+where they are neither quoted nor reported, so clean texts that discuss an insult do not make it look harmless.
+Spark does the counting; only bounded summaries are collected.
 """
 
 import math
@@ -12,14 +14,15 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from postings_mart.llm.common.arrays import total
 from postings_mart.llm.common.documents import balanced_sample, doc_id, whole_text
 from postings_mart.llm.common.tasks import Columns, map_chunks
 from postings_mart.llm.common.words import strings
 from postings_mart.llm.fuzzy_lexicon import MAX_EDITS, MAX_TERM_LETTERS, FuzzyLexicon, Term
-from postings_mart.llm.toxicity import ToxicityModel, predictors, score_toxicity, split_words
+from postings_mart.llm.toxicity import CUES, ToxicityModel, context_cues, predictors, score_toxicity, split_words
 from postings_mart.sources.scratch import materialized, released_afterwards
 
 MIN_TERM_LETTERS = 3
@@ -33,21 +36,28 @@ MISSPELLING_RATE = 0.2
 GIVEN_TERM_RATIO = 200
 PRIOR_COEFFICIENTS = (-5.0, 1.5, 1.5)
 PRIOR_PRECISION = 0.2
+# The factors that cues keep if the sample does not show them, and the precision of their logarithms.
+PRIOR_CUE_FACTORS = {"quoted": 0.15, "reported": 0.3, "addressed": 1.5}
+CUE_PRECISION = 1.0
 
 _WORD_END = " "
+# A context is a set of cues, numbered by their bits.
+_CUES_OF_CONTEXT = np.arange(2 ** len(CUES))[:, None] >> np.arange(len(CUES)) & 1
 
 
 def _word_contexts(chunk: pa.RecordBatch) -> Columns:
-    _, codes, vocabulary = split_words(chunk["text"].to_pylist())
+    words, codes, vocabulary = split_words(chunk["text"].to_pylist())
     spellings = strings(vocabulary)
     hashes = pd.util.hash_array(spellings.to_numpy(zero_copy_only=False), categorize=False)[codes.values]
     contexts, pairs = np.zeros_like(hashes), codes.window_starts(2).values
     contexts[pairs] += hashes[pairs + 1]
     contexts[pairs + 1] += hashes[pairs] >> 32
+    cues = context_cues(words, codes, vocabulary, np.arange(len(codes.values)))
+    meant = ~(cues["quoted"] | cues["reported"])
     return {
-        "word": spellings.take(codes.values),
-        "context": contexts.astype(np.int32),
-        "toxic": chunk["toxic"].take(codes.owners),
+        "word": spellings.take(codes.values[meant]),
+        "context": contexts[meant].astype(np.int32),
+        "toxic": chunk["toxic"].take(codes.owners[meant]),
     }
 
 
@@ -103,6 +113,7 @@ def _weighed(sample: DataFrame, model: ToxicityModel, given: Sequence[Term]) ->
     size_ratio = (words.get(True, 0) + 1) / (words.get(False, 0) + 1)
     spellings = (
         scored.select("doc_id", "toxic", F.inline("mentions"))
+        .where("NOT quoted AND NOT reported")
         .dropDuplicates(["doc_id", "toxic", "word", "term", "edits"])
         .groupBy("word", "term", "edits")
         .agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"))
@@ -123,16 +134,45 @@ def _weighed(sample: DataFrame, model: ToxicityModel, given: Sequence[Term]) ->
     return replace(model, weights=weights, ordinary=[row.word for row in ordinary.collect()])
 
 
-def _logistic_fit(inputs: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Weighted logistic regression by damped Newton steps. A prior keeps it finite when the classes separate."""
-    coefficients = prior = np.array(PRIOR_COEFFICIENTS)
+def _weight_by_context() -> Column:
+    """The summed weights of a document's `mentions` in each context."""
+
+    def weight_in(context: Column) -> Column:
+        def counted(mention: Column) -> Column:
+            number = sum(mention[cue].cast("int") * 2**bit for bit, cue in enumerate(CUES))
+            return F.when(number == context, mention["weight"]).otherwise(0.0)
+
+        return total(F.transform("mentions", counted))
+
+    return F.transform(F.sequence(F.lit(0), F.lit(len(_CUES_OF_CONTEXT) - 1)), weight_in)
+
+
+def _logistic_fit(
+    by_context: np.ndarray, n_words: np.ndarray, labels: np.ndarray, weights: np.ndarray
+) -> tuple[np.ndarray, dict[str, float]]:
+    """The coefficients and cue factors of a weighted logistic regression, by damped Gauss-Newton steps.
+
+    The unknowns are their shifts from the priors, which keep them finite when the classes separate.
+    """
+    prior_factors = np.array([PRIOR_CUE_FACTORS[cue] for cue in CUES])
+    precision = np.diag([PRIOR_PRECISION] * len(PRIOR_COEFFICIENTS) + [CUE_PRECISION] * len(CUES))
+
+    def shifted(shifts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return PRIOR_COEFFICIENTS + shifts[: -len(CUES)], prior_factors * np.exp(shifts[-len(CUES) :])
+
+    shifts = np.zeros(len(precision))
     for _ in range(100):
+        coefficients, factors = shifted(shifts)
+        parts = by_context * np.prod(factors**_CUES_OF_CONTEXT, axis=1)
+        inputs = predictors(parts.sum(axis=1), n_words)
+        slopes = (predictors(parts.sum(axis=1) + 1e-6, n_words) - inputs) @ coefficients / 1e-6
+        jacobian = np.column_stack([inputs, slopes[:, None] * (parts @ _CUES_OF_CONTEXT)])
         fitted = 0.5 + 0.5 * np.tanh(inputs @ coefficients / 2)
-        gradient = inputs.T @ (weights * (fitted - labels)) + PRIOR_PRECISION * (coefficients - prior)
-        curvature = (inputs.T * weights * fitted * (1 - fitted)) @ inputs + PRIOR_PRECISION * np.eye(len(prior))
-        step = np.linalg.solve(curvature, gradient)
-        coefficients = coefficients - step / (1 + np.linalg.norm(step))
-    return coefficients
+        gradient = jacobian.T @ (weights * (fitted - labels)) + precision @ shifts
+        step = np.linalg.solve((jacobian.T * weights * fitted * (1 - fitted)) @ jacobian + precision, gradient)
+        shifts -= step / (1 + np.linalg.norm(step))
+    coefficients, factors = shifted(shifts)
+    return coefficients, dict(zip(CUES, factors.tolist()))
 
 
 def train_toxicity_model(
@@ -152,12 +192,14 @@ def train_toxicity_model(
         sample = materialized(labelled.agg(F.max("text").alias("text")))
 
         lexicon = FuzzyLexicon(list(dict.fromkeys([*terms, *learn_terms(sample)])))
-        unweighed = ToxicityModel(lexicon, np.zeros((len(lexicon.terms), MAX_EDITS + 1)), [], np.zeros(3))
-        model = _weighed(sample, unweighed, terms)
-        seen = _scored(sample, model).select("doc_id", "toxic", "evidence", "n_words").toArrow().sort_by("doc_id")
+        no_weights = np.zeros((len(lexicon.terms), MAX_EDITS + 1))
+        model = _weighed(sample, ToxicityModel(lexicon, no_weights, [], np.zeros(3), PRIOR_CUE_FACTORS), terms)
+        summed = _scored(sample, model).select("doc_id", "toxic", "n_words", _weight_by_context().alias("by_context"))
+        seen = summed.toArrow().sort_by("doc_id")
 
     toxic = seen["toxic"].to_numpy()
     stands_for = np.where(toxic, counts.get("true", 0), counts.get("false", 0)) / np.bincount(toxic)[toxic.astype(int)]
-    inputs = predictors(seen["evidence"].to_numpy(), seen["n_words"].to_numpy())
     weights = stands_for * len(toxic) / max(stands_for.sum(), 1)
-    return replace(model, coefficients=_logistic_fit(inputs, toxic, weights))
+    by_context = np.reshape(seen["by_context"].to_pylist(), (-1, len(_CUES_OF_CONTEXT)))
+    coefficients, cue_factors = _logistic_fit(by_context, seen["n_words"].to_numpy(), toxic, weights)
+    return replace(model, coefficients=coefficients, cue_factors=cue_factors)

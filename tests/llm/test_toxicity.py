@@ -10,21 +10,27 @@ from postings_mart.llm import queries
 from postings_mart.llm.common.words import code_points
 from postings_mart.llm.fuzzy_lexicon import FuzzyLexicon, Term
 from postings_mart.llm.toxicity import score_toxicity
-from postings_mart.llm.toxicity_training import train_toxicity_model
+from postings_mart.llm.toxicity_training import PRIOR_CUE_FACTORS, train_toxicity_model
 from tests.llm.corpus import documents, numbered, odd_documents, prose, table_rows, with_clashing_columns
 
 LABELS = "doc_id bigint, toxic int"
 
 
 def edits_between(term: Term, word: str) -> int:
-    row = list(range(len(word) + 1))
+    above, row = [], list(range(len(word) + 1))
     for done, letter in enumerate(term.letters, 1):
-        above, row = row, [done]
+        two_above, above, row = above, row, [done]
         for place, other in enumerate(word):
             row.append(min(above[place] + (letter != other), above[place + 1] + 1, row[-1] + 1))
+            if done > 1 and place and (letter, other) == (word[place - 1], term.letters[done - 2]):
+                row[-1] = min(row[-1], two_above[place - 1] + 1)
     return min(row) if term.is_stem else row[-1]
 
 
+def flagged(spark, model, texts) -> list[bool]:
+    return [row.score >= 0.5 for row in score_toxicity(documents(spark, numbered(texts)), model).collect()]
+
+
 @pytest.fixture(scope="module")
 def model(as_if_large):
     random = Random(11)
@@ -66,7 +72,31 @@ def test_misspelled_abuse_is_caught_and_quotation_is_not(spark, model):
     }
     found = score_toxicity(documents(spark, numbered(verdicts)), model).collect()
     assert [row.score >= 0.5 for row in found] == list(verdicts.values())
-    assert found[0].mentions == [(4, 10, "nitwit", "nitwit", 0, 1.5), (16, 23, "blokhed", "blockhead", 2, 1.5)]
+    described = [(m.start, m.end, m.word, m.term, m.edits, m.context) for m in found[0].mentions]
+    assert described == [(4, 10, "nitwit", "nitwit", 0, 1.5), (16, 23, "blokhed", "blockhead", 2, 1.5)]
+    assert [(m.quoted, m.reported, m.addressed) for m in found[2].mentions] == [(1, 1, 0), (1, 0, 0)]
+
+
+def test_swapped_and_drawn_out_letters_are_caught(spark, model):
+    (found,) = score_toxicity(documents(spark, numbered(["you nitiwt, you niiiitwiiit www 1000"])), model).collect()
+    assert [(m.start, m.end, m.word, m.edits) for m in found.mentions] == [(4, 10, "nitiwt", 1), (16, 27, "nitwit", 0)]
+    assert found.score >= 0.5
+
+
+@pytest.mark.parametrize("quoting_is_toxic", [False, True])
+def test_the_labels_decide_what_a_quotation_counts_for(spark, quoting_is_toxic):
+    """The insult is quoted more often than it is used, so only its context tells the documents apart."""
+    random = Random(15)
+
+    def around(middle: str) -> str:
+        return f"{prose(random, 15)} {middle} {prose(random, 15)}"
+
+    kinds = [("nitwit", True)] * 80 + [('"nitwit"', quoting_is_toxic)] * 160 + [("", False)] * 240
+    labels = spark.createDataFrame([(n, int(toxic)) for n, (_, toxic) in enumerate(kinds)], LABELS)
+    taught = train_toxicity_model(documents(spark, numbered(around(middle) for middle, _ in kinds)), labels)
+    unseen = [around(middle) for middle in ("nitwit", "„nitwit“", '"fine"')]
+    assert flagged(spark, taught, unseen) == [True, quoting_is_toxic, False]
+    assert (taught.cue_factors["quoted"] > PRIOR_CUE_FACTORS["quoted"]) == quoting_is_toxic
 
 
 def test_odd_rows(as_if_large, model):
@@ -90,6 +120,6 @@ def test_held_out_accuracy_on_the_given_tables(spark, given_tables):
     found = queries.toxicity_scores(spark, str(given_tables / "sf0.1")).where("held_out").collect()
     judged = [labels[row.doc_id] | {"predicted": row.predicted} for row in found if row.doc_id in labels]
     caught = [row["predicted"] for row in judged if row["toxic"] and row["quality"]]
-    flagged = [row["toxic"] for row in judged if row["predicted"]]
+    alarms = [row["toxic"] for row in judged if row["predicted"]]
     assert sum(caught) >= 0.95 * len(caught) > 50
-    assert sum(flagged) >= 0.95 * len(flagged)
+    assert sum(alarms) >= 0.95 * len(alarms)
