@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from postings_mart.functions.basics import constant
 from postings_mart.llm.common.documents import doc_id, joined_by_key, text_hash, uniform, whole_text
 from postings_mart.llm.common.ragged import Ragged
-from postings_mart.llm.common.tasks import Columns, map_chunks
+from postings_mart.llm.common.tasks import Columns, map_chunks, shuffle_partitions
 from postings_mart.llm.common.words import split_at
 from postings_mart.llm.entropy_balancing import BANDS, balanced_rates
 from postings_mart.operators.lookup import lookup
@@ -22,6 +22,7 @@ from postings_mart.operators.ranking import row_numbers, running_total
 from postings_mart.sources.scratch import materialized, result_only
 
 DOCUMENT = ("doc_id", "text_hash", "source")
+ROWS_PER_BLOCK = 100_000
 
 
 def _source() -> Column:
@@ -93,9 +94,9 @@ def _gap_fillers(queue: DataFrame) -> DataFrame:
     The next document in the queue of each size class is a candidate, which makes at most 252 per source. They
     are packed largest first, and the smallest one left over is added if that misses the target by less.
     """
-    waiting = "IF(turn IS NULL OR fits, NULL, struct(turn, struct(words, struct(doc_id, text_hash) AS key) AS offer))"
-    by_size = queue.groupBy("source", "short", F.floor(4 * F.log2("words"))).agg(
-        F.expr(f"min({waiting}).offer AS offer"), F.expr("sum(IF(fits, words, 0)) AS taken")
+    waiting = "IF(turn IS NULL OR fits, NULL, struct(turn, struct(size, struct(doc_id, text_hash) AS key) AS offer))"
+    by_size = queue.groupBy("source", "short", F.floor(4 * F.log2("size"))).agg(
+        F.expr(f"min({waiting}).offer AS offer"), F.expr("sum(IF(fits, size, 0)) AS taken")
     )
     offers = by_size.groupBy("source", "short").agg(
         F.expr("short - sum(taken) AS gap"), F.expr("sort_array(collect_list(offer), false) AS offers")
@@ -104,33 +105,34 @@ def _gap_fillers(queue: DataFrame) -> DataFrame:
         offers,
         struct(gap, slice(offers.key, 1, 0) AS keys, get(offers, -1) AS spare),
         (bin, offer) -> IF(
-            offer.words <= bin.gap,
-            struct(bin.gap - offer.words AS gap, array_append(bin.keys, offer.key) AS keys, bin.spare AS spare),
+            offer.size <= bin.gap,
+            struct(bin.gap - offer.size AS gap, array_append(bin.keys, offer.key) AS keys, bin.spare AS spare),
             struct(bin.gap AS gap, bin.keys AS keys, offer AS spare)),
-        bin -> IF(bin.spare.words < 2 * bin.gap, array_append(bin.keys, bin.spare.key), bin.keys))"""
+        bin -> IF(bin.spare.size < 2 * bin.gap, array_append(bin.keys, bin.spare.key), bin.keys))"""
     return offers.select("source", F.expr(packing).alias("fillers"))
 
 
 def _rounded(rated: DataFrame, seed: int) -> DataFrame:
-    """Add `copies`: each `rate` rounded down or up, so that every source's words come close to its target.
+    """Add `copies`: `rate` times `rows`, rounded down or up so that every source's words come close to its target.
 
     Documents queue for a further copy in an order that favours large fractions (Pareto sampling; Rosén, 1997),
     and get it as long as they fit into what their source is short of. A few smaller ones then fill the gap.
     """
-    rated = rated.withColumn("whole", F.floor("rate"))
-    short = F.first("target") - F.sum(F.col("whole") * F.col("words"))
+    due = F.col("rate") * F.col("rows")
+    rated = rated.withColumn("whole", F.floor(due))
+    short = F.first("target") - F.sum(F.col("whole") * F.col("size"))
     shortfalls = materialized(rated.groupBy("source").agg(F.round(short).cast("bigint").alias("short")))
 
-    draw, fraction = uniform(seed, *DOCUMENT), F.col("rate") - F.col("whole")
+    draw, fraction = uniform(seed, *DOCUMENT), due - F.col("whole")
     turn = F.try_divide(draw * (1 - fraction), (1 - draw) * fraction)
     waiting = _with_source_columns(rated.withColumn("turn", turn), shortfalls)
     order = [F.asc_nulls_last("turn"), "doc_id", "text_hash"]
-    queue = running_total(waiting, F.col("words"), order, ["source"])
+    queue = running_total(waiting, F.col("size"), order, ["source"])
     queue = materialized(queue.withColumn("fits", F.expr("turn IS NOT NULL AND running_total <= short")))
 
     decided = _with_source_columns(queue, materialized(_gap_fillers(queue)))
     further = F.col("fits") | F.array_contains("fillers", F.struct("doc_id", "text_hash"))
-    return decided.withColumn("copies", F.col("whole").cast("int") + further.cast("int"))
+    return decided.withColumn("copies", F.col("whole") + further.cast("int"))
 
 
 def plan_mix(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_copies: int = 3, seed: int = 0) -> DataFrame:
@@ -140,9 +142,9 @@ def plan_mix(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_copies
     the excess goes to the others. A source ends within half of one of its documents of its target.
 
     Returns a row per distinct `doc_id`, `text_hash` and `source`, with `rows`, `size`, `source_size`, `target`,
-    `rate` and `copies`. Repeated rows all count and all get the same copies. Null is an id and a source like any
-    other, and a null text has size 0. A source without a positive weight is not taken, and of several weights
-    the greatest counts. The result depends on the rows and `seed` alone.
+    `rate` and `copies`. Repeated rows all count, and `copies` is for all of them together. Null is an id and a
+    source like any other, and a null text has size 0. A source without a positive weight is not taken, and of
+    several weights the greatest counts. The result depends on the rows and `seed` alone.
     """
     if share < 0 or max_copies < 1:
         raise ValueError("share must be at least 0, and max_copies at least 1")
@@ -157,10 +159,42 @@ def plan_mix(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_copies
     return result_only(docs.sparkSession, plan)
 
 
+def _dealt(numbered: DataFrame) -> DataFrame:
+    """Share a document's `copies` among its `rows`, each with its `number` from 1, so that they differ by at most 1."""
+    return numbered.withColumn("copies", F.expr("int((copies + number - 1) div rows)"))
+
+
+def per_row(plan: DataFrame) -> DataFrame:
+    """A plan with one row per input row and that row's own `copies`. Much-repeated rows are spread over tasks."""
+    starts = F.sequence(F.lit(1), "rows", F.lit(ROWS_PER_BLOCK))
+    blocks, is_hot = plan.withColumn("first", F.explode(starts)), F.col("rows") > ROWS_PER_BLOCK
+    hot = blocks.where(is_hot).repartition(shuffle_partitions(plan.sparkSession), *DOCUMENT, "first")
+    numbers = F.sequence("first", F.least(F.col("first") + ROWS_PER_BLOCK - 1, "rows"))
+    numbered = blocks.where(~is_hot).union(hot).withColumn("number", F.explode(numbers))
+    return _dealt(numbered).drop("rows", "first", "number")
+
+
+def _numbered_repeats(chosen: DataFrame) -> DataFrame:
+    """Add each row's `number` within its `key`. The partition of origin spreads even rows that are all alike."""
+    distinguished = chosen.withColumns({"content": F.xxhash64(F.to_json("row")), "origin": F.spark_partition_id()})
+    counted = running_total(distinguished, F.lit(1), ["content", "origin"], ["key"])
+    return counted.select(*chosen.columns, F.col("running_total").alias("number"))
+
+
 def mix(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_copies: int = 3, seed: int = 0) -> DataFrame:
-    """Each row as often as `plan_mix` takes it, with its id and all other columns unchanged."""
+    """Each row as often as `plan_mix` takes it, with its id and all other columns unchanged.
+
+    Repeated rows share their copies as evenly as possible, so none is taken more than `max_copies` times.
+    """
     plan = plan_mix(docs, weights, share, max_copies, seed).withColumn("key", F.struct(*DOCUMENT))
-    taken = plan.where("copies > 0").select("key", "copies")
-    every_key = plan.select(F.explode(F.array_repeat("key", F.col("rows").cast("int"))).alias("key"))
-    chosen = joined_by_key(docs, F.struct(doc_id(), text_hash(), _source()), taken, "inner", every_key)
-    return chosen.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    key, divides_evenly = F.struct(doc_id(), text_hash(), _source()), F.col("copies") % F.col("rows") == 0
+
+    def rows_of(taken: DataFrame) -> DataFrame:
+        return joined_by_key(docs, key, taken.select("key", "rows", "copies"), "inner", per_row(plan))
+
+    chosen = rows_of(plan.where(divides_evenly).where("copies > 0")).withColumn("number", F.lit(1))
+    uneven = plan.where(~divides_evenly)
+    if not uneven.isEmpty():
+        chosen = chosen.union(_numbered_repeats(materialized(rows_of(materialized(uneven)))))
+    taken = _dealt(chosen).where("copies > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

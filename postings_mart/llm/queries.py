@@ -67,8 +67,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of the corpus's size takes of each document, with sources weighing 5, 2, 1 in turn."""
     docs = read_table(spark, data_dir, "documents")
     plan = mixing.plan_mix(docs, mixing.repeating_weights(docs, SOURCE_WEIGHTS))
-    per_row = plan.withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
-    return per_row.selectExpr(
+    return mixing.per_row(plan).selectExpr(
         "doc_id", "size", "source_size", "target", "size * copies AS taken", "round(rate, 6) AS rate", "copies"
     )
 

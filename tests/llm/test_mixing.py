@@ -4,10 +4,11 @@ from random import Random
 import numpy as np
 import pytest
 
-from postings_mart.llm import queries
+from postings_mart.llm import mixing, queries
 from postings_mart.llm.entropy_balancing import BANDS, SLACK, balanced_rates, solve_tilts
 from postings_mart.llm.mixing import mix, plan_mix, repeating_weights
-from tests.llm.corpus import documents, odd_documents, prose, table_rows, words_of
+from tests.llm.corpus import DOCUMENT_COLUMNS, documents, odd_documents, prose, table_rows, words_of, write_corpus
+from tests.support import arrow_table
 
 
 def targets_of(rows: list[dict]) -> tuple[Counter, dict]:
@@ -57,17 +58,45 @@ def test_odd_rows_with_a_hot_source_and_capped_ones(spark, as_if_large):
     for source, target in targets.items():
         own = [row for row in plan if row.source == source]
         assert all(row.source_size == sizes[source] and row.target == pytest.approx(target) for row in own)
-        assert all(abs(row.copies - row.rate) < 1 and row.copies <= 3 for row in own)
-        taken = sum(row.copies * row.size * row.rows for row in own)
-        assert abs(taken - target) <= max(row.size * row.rows for row in own) / 2 + 1
+        assert all(abs(row.copies - row.rate * row.rows) < 1 and row.copies <= 3 * row.rows for row in own)
+        taken = sum(row.copies * row.size for row in own)
+        assert abs(taken - target) <= max(row.size for row in own) / 2 + 1
 
     reordered = documents(spark, rows[::-1])
     mixed = mix(reordered, repeating_weights(reordered, (5, 2, 1)))
     assert mixed.dtypes == docs.dtypes
-    expected = Counter(row.doc_id for row in plan for _ in range(row.copies * row.rows))
+    expected = Counter(row.doc_id for row in plan for _ in range(row.copies))
     assert Counter(row.doc_id for row in mixed.collect()) == expected
 
 
+def mostly_repeated_rows() -> list[dict]:
+    """Documents of 10 words: 100 of one source that share id and text, and 110 different ones of another."""
+    random = Random(3)
+    text = prose(random, 10)
+    repeated = [{"doc_id": None, "text": text, "lang": str(n % 7), "source": "a"} for n in range(100)]
+    return repeated + [{"doc_id": n, "text": prose(random, 10), "source": "b"} for n in range(110)]
+
+
+def test_a_source_of_one_repeated_row_meets_its_target(as_if_large, tmp_path, monkeypatch):
+    monkeypatch.setattr(mixing, "ROWS_PER_BLOCK", 8)
+    rows = mostly_repeated_rows()
+    folder = write_corpus(tmp_path, documents=arrow_table(DOCUMENT_COLUMNS, rows))
+    found = queries.source_mix(as_if_large, folder).collect()
+    assert targets_of(rows)[1] == {"a": 1500, "b": 600}
+    assert Counter(row.taken for row in found if row.doc_id is None) == {10: 50, 20: 50}
+    assert Counter(row.taken for row in found if row.doc_id is not None) == {0: 50, 10: 60}
+
+
+def test_repeated_rows_share_their_copies_the_same_way_in_any_order(spark, as_if_large):
+    rows, mixes = mostly_repeated_rows(), []
+    for docs in documents(as_if_large, rows), documents(spark, rows[::-1]):
+        mixed = mix(docs, repeating_weights(docs, (5, 2)), share=0.5)
+        assert mixed.dtypes == docs.dtypes
+        mixes.append(Counter(mixed.collect()))
+    assert mixes[0] == mixes[1]
+    assert Counter(row.source for row in mixes[0].elements()) == {"a": 75, "b": 30}
+
+
 def test_query_on_the_given_tables(spark, given_tables):
     rows = {row["doc_id"]: row for row in table_rows(given_tables / "sf0.01", "documents")}
     sizes, targets = targets_of(list(rows.values()))
