@@ -24,6 +24,7 @@ from postings_mart.llm.common.words import WHITE_SPACE, Words, is_byte_in, split
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 5
+SAMPLE_SIZE = 5000
 
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 # ASCII letters, and the first byte of every other character, which in running text is nearly always a letter.
@@ -163,7 +164,9 @@ def _try_rules(batches: Iterator[pa.RecordBatch], rules: Sequence[Rule]) -> Iter
     yield {"failed": list(failures), "amount": list(failures.values())}
 
 
-def profile_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_size: int = 5000, seed: int = 0) -> Profile:
+def profile_rules(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, sample_size: int = SAMPLE_SIZE, seed: int = 0
+) -> Profile:
     """Try every rule on about `sample_size` documents. Only totals leave the executors."""
     sample = docs.sample(min(sample_size / max(docs.count(), 1), 1.0), seed).select(whole_text())
     tried = map_batches(sample, partial(_try_rules, rules=rules), "measure string, failed array<string>, amount double")
@@ -209,13 +212,16 @@ def first_rejection(texts: Texts, ordered: Sequence[Rule], taken: Mapping[Measur
     return pa.array(verdicts, pa.string())
 
 
-def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, report: Sequence[Measure] = ()) -> DataFrame:
+def judge_quality(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, report: Sequence[Measure] = (), sample_size: int = SAMPLE_SIZE
+) -> DataFrame:
     """One row per document: `doc_id`, a column per `report` measure, and `rejected_by`, null if it passes.
 
     Every row is judged by its own whole text, whatever its id and however often it occurs. All measures of a
-    null or empty text are 0, which the default rules reject as too short.
+    null or empty text are 0, which the default rules reject as too short. About `sample_size` documents decide
+    the order of the rules.
     """
-    ordered = cascade_order(rules, profile_rules(docs, rules), report)
+    ordered = cascade_order(rules, profile_rules(docs, rules, sample_size), report)
 
     def work(chunk: pa.RecordBatch) -> Columns:
         texts = Texts(chunk["text"])
@@ -227,9 +233,9 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, report: Sequen
     return map_chunks(docs.select(doc_id(), whole_text()), work, ", ".join(columns))
 
 
-def drop_low_quality(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """The rows that no rule rejects. Nothing is shuffled."""
-    ordered = cascade_order(rules, profile_rules(docs, rules))
+def drop_low_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_size: int = SAMPLE_SIZE) -> DataFrame:
+    """The rows that pass in `judge_quality`, with all their columns. Nothing is shuffled."""
+    ordered = cascade_order(rules, profile_rules(docs, rules, sample_size))
     ship_library(docs.sparkSession)
 
     @F.arrow_udf("boolean")

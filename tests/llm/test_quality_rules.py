@@ -93,6 +93,15 @@ def test_odd_rows(as_if_large, tmp_path):
     assert quality_rules.judge_quality(docs.limit(0)).collect() == []
 
 
+def test_the_sample_never_decides_what_is_kept(spark):
+    docs = documents(spark, odd_documents())
+    kept = Counter(row.doc_id for row in quality_rules.drop_low_quality(docs).collect())
+    for size in (0, 4):
+        passed = quality_rules.judge_quality(docs, sample_size=size).where("rejected_by IS NULL")
+        for rows in passed, quality_rules.drop_low_quality(docs, sample_size=size):
+            assert Counter(row.doc_id for row in rows.collect()) == kept
+
+
 def test_query_on_the_given_tables(spark, given_tables):
     folder = given_tables / "sf0.01"
     verdicts = rows_of(queries.quality_verdicts(spark, str(folder)))
