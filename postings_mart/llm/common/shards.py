@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from postings_mart.functions.basics import constant
 from postings_mart.llm.common.documents import uniform
 from postings_mart.llm.common.tasks import Columns, map_batches, shuffle_partitions
+from postings_mart.operators.lookup import lookup
+from postings_mart.operators.ranking import running_total
 from postings_mart.sources import files
 from postings_mart.sources.scratch import materialized, new_folder, released_afterwards
 
@@ -55,6 +57,30 @@ class FileFormat:
     encode: Callable[[Iterator[pa.RecordBatch]], Iterable[Piece]]
 
 
+def heavy_repeats(weights: DataFrame) -> DataFrame:
+    """As the struct `key`, each `id` and `tie` whose repeated rows together have more `bytes` than a range should."""
+    grouped = weights.groupBy("id", "tie").agg(F.count("*").alias("rows"), F.sum("bytes").alias("bytes"))
+    heavy = grouped.where((F.col("rows") > 1) & (F.col("bytes") > SHARD_BYTES))
+    return materialized(heavy.select(F.struct("id", "tie").alias("key")))
+
+
+def told_apart(rows: DataFrame, heavy: DataFrame, *order: str) -> DataFrame:
+    """Number the rows of `heavy_repeats` from 0 as `repeat`, and give them consecutive ties that a bound can part.
+
+    Other rows keep their tie, and their `repeat` is null. Rows that agree in `order` must be interchangeable.
+    """
+    if heavy.isEmpty():
+        return rows.withColumn("repeat", F.lit(None).cast("bigint"))
+    keyed = rows.withColumns({"key": F.struct("id", "tie"), "origin": F.spark_partition_id()})
+    others, repeats = (
+        lookup(keyed, heavy, ["key"], spread_by=["origin"], how=how) for how in ("left_anti", "left_semi")
+    )
+    counted, repeat = running_total(repeats, F.lit(1), [*order, "origin"], ["key"]), F.col("running_total") - 1
+    # Halving the hash leaves room to count on from it without an overflow.
+    numbered = counted.withColumns({"repeat": repeat, "tie": F.shiftright("tie", 1) + repeat})
+    return numbered.unionByName(others, allowMissingColumns=True).select(*rows.columns, "repeat")
+
+
 def range_bounds(weights: DataFrame, shards: int | None = None) -> list[dict]:
     """The `id` and `tie` at which ranges of about equal weight begin, for rows of `id`, `tie` and `bytes`.
 

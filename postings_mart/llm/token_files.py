@@ -101,6 +101,7 @@ def write_token_files(
         rank_of[ranked] = np.arange(len(ranked))
 
         tokenized = stored.where("token IS NULL")
+        tokenized = shards.told_apart(tokenized, shards.heavy_repeats(tokenized))
         bounds = shards.range_bounds(tokenized, shard_count)
         ordered = shards.range_sorted(tokenized.select("id", "tie", "ids"), bounds, "ids")
         header = _FILE_HEAD.pack(MAGIC, len(ranked)) + ranked.tobytes()

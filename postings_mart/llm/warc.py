@@ -100,7 +100,10 @@ def _page_record(page: dict, repeat: int, original: dict | None, date: str) -> b
 
 
 def _encode_records(batches: Iterator[pa.RecordBatch], date: str) -> Iterator[shards.Piece]:
-    """Rows are pages, each preceded by a note that names its `original` if its payload is shared."""
+    """Rows are pages, each preceded by a note that names its `original` if its payload is shared.
+
+    Repeated rows are counted here, unless they may span several ranges and so bring their `repeat` along.
+    """
     rows = (row for chunk in chunks(batches, CHUNK_BYTES, "html") for row in chunk.to_pylist())
     for (page_id, _), alike in groupby(rows, itemgetter("id", "digest")):
         original, repeat = None, 0
@@ -108,6 +111,7 @@ def _encode_records(batches: Iterator[pa.RecordBatch], date: str) -> Iterator[sh
             if row["original"]:
                 original = row["original"]
                 continue
+            repeat = repeat if row["repeat"] is None else row["repeat"]
             revisits = original and (repeat > 0 or original["id"] != page_id)
             record = _page_record(row, repeat, original if revisits else None, date)
             yield shards.Piece(record, 1, len(row["html"]), page_id, page_id)
@@ -119,7 +123,7 @@ def _revisit_notes(digests: DataFrame) -> DataFrame:
     first = F.min(F.struct(F.isnull("id").alias("lacks_id"), "id", "url")).alias("original")
     shared = digests.groupBy("digest").agg(first, F.count("*").alias("copies")).where("copies > 1").drop("copies")
     pages = digests.select("id", "tie", "digest")
-    return lookup(pages, materialized(shared), ["digest"], spread_by=["id"], how="inner")
+    return lookup(pages, materialized(shared), ["digest"], spread_by=["id", "tie"], how="inner")
 
 
 def write_archives(
@@ -156,9 +160,12 @@ def write_archives(
 
     with released_afterwards(spark):
         digests = materialized(records.withColumn("size", F.length("html")).drop("html"))
+        digests = digests.withColumn("bytes", F.col("size") + _HEADER_BYTES)
+        heavy = shards.heavy_repeats(digests)
+        digests, records = (shards.told_apart(rows, heavy, "url") for rows in (digests, records))
         notes = _revisit_notes(digests.where(F.col("size") >= min_revisit_bytes)).withColumn("html", F.lit(b""))
         both = records.unionByName(notes, allowMissingColumns=True).withColumn("is_page", F.isnull("original"))
-        bounds = shards.range_bounds(digests.withColumn("bytes", F.col("size") + _HEADER_BYTES), shard_count)
+        bounds = shards.range_bounds(digests, shard_count)
         ordered = shards.range_sorted(both, bounds, "digest", "is_page", "url").drop("is_page")
         file_format = shards.FileFormat(".warc.gz", partial(_info_record, date), partial(_encode_records, date=date))
         return shards.write_shards(ordered, folder, file_format, max_file_bytes)

@@ -9,6 +9,7 @@ from random import Random
 import pytest
 
 from postings_mart.llm import queries
+from postings_mart.llm.common import shards
 from postings_mart.llm.token_files import read_token_files, write_token_files
 from postings_mart.llm.warc import read_archives, write_archives
 from tests.llm.corpus import documents, prose
@@ -45,6 +46,43 @@ def test_archives_spread_an_id_that_holds_a_third_of_the_rows(spark, tmp_path, h
     assert [row.refers_to_record for row in stored[1::2]] == [row.record_id for row in stored[::2]]
 
 
+def rows_with_one_repeated(hot_id: int | None) -> list[dict]:
+    text = prose(Random(17), 30)
+    return [row | {"text": text} if row["doc_id"] == hot_id else row for row in skewed_rows(hot_id)]
+
+
+def test_token_files_spread_a_row_that_is_a_third_of_the_table(spark, as_if_large, tmp_path, monkeypatch):
+    rows, tokenizer_file = rows_with_one_repeated(None), Path(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE)
+
+    def written(session, name: str) -> tuple[int, list]:
+        folder = str(tmp_path / name)
+        manifest = write_token_files(documents(session, rows), folder, tokenizer_file, 1, shard_count=SHARDS)
+        stored = sorted(read_token_files(session, folder).collect(), key=lambda row: row.start)
+        return max(entry.records for entry in manifest.collect()), stored
+
+    _, expected = written(spark, "light")
+    monkeypatch.setattr(shards, "SHARD_BYTES", 10_000)
+    fullest, stored = written(as_if_large, "heavy")
+    assert fullest < 2 * ROWS / SHARDS and stored == expected
+
+
+def test_archives_spread_a_page_that_is_a_third_of_the_table(spark, as_if_large, tmp_path, monkeypatch):
+    urls = [None, "https://example.com/a", "https://example.com/b", "https://example.com/c"]
+    rows = [row | {"source": urls[n % 4]} for n, row in enumerate(rows_with_one_repeated(600))]
+
+    def written(session, name: str, rows: list[dict]) -> tuple[dict[str, int], list]:
+        pages = documents(session, rows).selectExpr("doc_id AS page_id", "source AS url", "text AS html")
+        manifest = write_archives(pages, str(tmp_path / name), queries.CAPTURED_AT, shard_count=SHARDS)
+        records = read_archives(session, str(tmp_path / name)).orderBy("file", "offset")
+        return dict(manifest.select("file", "records").collect()), records.drop("file", "offset").collect()
+
+    _, expected = written(spark, "light", rows)
+    monkeypatch.setattr(shards, "SHARD_BYTES", 10_000)
+    files, records = written(as_if_large, "heavy", rows)
+    assert max(files.values()) < 2 * ROWS / SHARDS and records == expected
+    assert written(spark, "reversed", rows[::-1]) == (files, records)
+
+
 def test_workers_that_die_in_mid_write_change_no_byte(tmp_path):
     command = [sys.executable, "-m", "tests.llm.dying_workers", str(tmp_path)]
     subprocess.run(command, cwd=Path(__file__).parents[2], check=True, timeout=300)
