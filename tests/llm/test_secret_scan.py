@@ -23,7 +23,7 @@ PATTERNS = {
 
 def scanned_by_hand(row: dict) -> dict:
     spans = sorted(
-        (match.start(group), rank, match.end(group), kind)
+        (match.start(), rank, match.end(), kind)
         for rank, (kind, (pattern, group, least)) in enumerate(PATTERNS.items())
         for match in re.finditer(pattern, row["text"] or "")
         if len(match[group]) >= least
@@ -101,6 +101,12 @@ def test_each_stratum_has_its_own_step_up_threshold(spark):
     assert discovery_thresholds(candidates, 0.05) == {"keys": 14, "words": 40}
 
 
+def test_an_assignment_spans_its_name_and_value_but_only_the_value_must_be_long(spark):
+    texts = ['😀 Token = "abcdef"', "password = abcde", f"secret={'a' * 24}"]
+    found = {row.doc_id: row.spans for row in find_secrets(documents(spark, numbered(texts))).collect()}
+    assert found == {0: [(2, 17, "assign")], 1: [], 2: [(0, 31, "assign"), (7, 31, "hex")]}
+
+
 def test_odd_rows(as_if_large, tmp_path):
     texts = [
         '😀 PassWord = "hunter22" and api_key:short, APIKEY\': abc.def=ghi',
