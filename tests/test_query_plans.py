@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from postings_mart.operators import admission, dimensions, facts, features, pages, quality, skills
 from postings_mart.operators.dedup import current_rows
+from postings_mart.operators.lookup import estimated_bytes, fits_broadcast, hashed, sort_merged
 from postings_mart.operators.upsert import upsert
 from postings_mart.plans.daily import daily_ingest
 from postings_mart.plans.rules import dictionary_of
@@ -76,6 +77,15 @@ def test_the_fact_is_not_shuffled_for_small_dimensions(inputs, plan_of):
     assert plan.count("Join") == plan.count("BroadcastHashJoin") == 7
 
 
+def test_well_compressed_keys_are_not_taken_for_few(spark, plan_of):
+    rows = spark.range(600_000).selectExpr("'board_a' AS source_name", "string(id DIV 5) AS job_id", "id % 5 AS skill")
+    keys = scratch.materialized(rows)
+    assert estimated_bytes(keys) < 2 * 2**20
+    assert not fits_broadcast(keys) and fits_broadcast(keys.where("job_id LIKE '%00'"))
+    for side in (hashed, sort_merged):
+        assert "Broadcast" not in plan_of(rows.join(side(keys), keys.columns, "left_semi"))
+
+
 def test_the_duplicate_check_reads_only_keys(inputs, plan_of):
     plan = plan_of(quality.duplicate_report(quality.Layers(*map(inputs.read, LAYERS))))
     read = {column for schema in re.findall("ReadSchema: struct<(.*)>", plan) for column in schema.split(",")}
