@@ -10,7 +10,7 @@ from postings_mart.functions.text import cleaned
 from postings_mart.operators.components import lowest_connected
 from postings_mart.operators.dedup import current_rows
 from postings_mart.operators.dimensions import dim_salaryband, numbered
-from postings_mart.operators.lookup import lookup
+from postings_mart.operators.lookup import hashed, lookup
 from postings_mart.operators.ranking import exact_median, rank_by_count, row_numbers
 from postings_mart.operators.skill_demand import distinct_skills
 from postings_mart.schemas import JOB_KEY, STAGED_JOBS
@@ -171,7 +171,8 @@ def location_market(jobs: DataFrame, skills: DataFrame) -> DataFrame:
         F.avg("flexible").alias("flexible_share"),
     )
     leading = (
-        current.join(distinct_skills(skills), list(JOB_KEY))
+        distinct_skills(skills)
+        .join(hashed(current.select(*JOB_KEY, "place")), list(JOB_KEY))
         .groupBy("place", "skill")
         .count()
         .withColumn("position", F.row_number().over(Window.partitionBy("place").orderBy(F.desc("count"), "skill")))

@@ -30,14 +30,17 @@ class Layers(NamedTuple):
     skills: DataFrame
 
 
-def _all_keys(layers: Layers) -> DataFrame:
+def _all_keys(layers: Layers, *columns: str) -> DataFrame:
     """The key of every row of the three tables; `skill` is null for the two job tables."""
-    keys = (rows.select(F.lit(table.name).alias("table_name"), *table.key) for table, rows in zip(LAYERS, layers))
+    named = zip(LAYERS, layers)
+    keys = (rows.select(F.lit(table.name).alias("table_name"), *table.key, *columns) for table, rows in named)
     return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), keys)
 
 
 def _key_counts(layers: Layers) -> DataFrame:
-    return _all_keys(layers).groupBy("table_name", *SKILL_KEY).agg(F.count("*").alias("copies"))
+    """Each table is counted by itself, so that one stored in buckets is not shuffled."""
+    counts = (rows.groupBy(*table.key).agg(F.count("*").alias("copies")) for table, rows in zip(LAYERS, layers))
+    return _all_keys(Layers(*counts), "copies")
 
 
 def duplicate_groups(layers: Layers) -> DataFrame:

@@ -9,7 +9,7 @@ from postings_mart.functions.dates import utc_week
 from postings_mart.functions.measures import TOP_BAND_END, pay
 from postings_mart.functions.text import cleaned
 from postings_mart.operators.dedup import current_rows
-from postings_mart.operators.lookup import lookup
+from postings_mart.operators.lookup import hashed, lookup
 from postings_mart.operators.ranking import rank_by_count
 from postings_mart.operators.skills import UNCATEGORIZED
 from postings_mart.schemas import JOB_KEY, SKILL_KEY, STAGED_JOBS
@@ -43,7 +43,7 @@ def skill_counts(jobs: DataFrame, skills: DataFrame) -> DataFrame:
         named_skills(skills)
         .groupBy(*SKILL_KEY)
         .agg(F.bool_or(cleaned("importance_level") == "essential").alias("essential"))
-        .join(keys, list(JOB_KEY))
+        .join(hashed(keys), list(JOB_KEY))
         .groupBy("skill")
         .agg(F.count("*").alias("jobs"), F.count_if("essential").alias("essential_jobs"))
         .withColumn("job_share", F.col("jobs") / _count_of(keys))
@@ -59,7 +59,7 @@ def category_coverage(jobs: DataFrame, skills: DataFrame) -> DataFrame:
         named_skills(skills)
         .select(*SKILL_KEY, cleaned("category", UNCATEGORIZED).alias("category"))
         .distinct()
-        .join(keys, list(JOB_KEY))
+        .join(hashed(keys), list(JOB_KEY))
         .groupBy("category")
         .agg(F.count_distinct(*JOB_KEY).alias("jobs"), F.count_distinct("skill").alias("skills"))
         .withColumn("coverage", F.col("jobs") / _count_of(keys))

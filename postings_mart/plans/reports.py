@@ -8,8 +8,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from postings_mart.operators import audits, market, skill_demand
+from postings_mart.plans.publishing import skills_by_job
 from postings_mart.plans.rules import dictionary_of
-from postings_mart.schemas import JOB_SKILLS, LANDING, POSTCODE_AREAS, STAGING
+from postings_mart.schemas import LANDING, POSTCODE_AREAS, STAGING
 from postings_mart.session import side_by_side
 from postings_mart.settings import Settings
 from postings_mart.sources.inputs import Inputs
@@ -37,7 +38,7 @@ class Loaded:
 
     @property
     def skills(self) -> DataFrame:
-        return self.tables.read(JOB_SKILLS.name)
+        return skills_by_job(self.tables)
 
     @property
     def rules(self) -> Inputs:

@@ -11,6 +11,8 @@ from postings_mart.operators.dedup import current_rows
 from postings_mart.operators.lookup import estimated_bytes, fits_broadcast, hashed, sort_merged
 from postings_mart.operators.upsert import upsert
 from postings_mart.plans.daily import daily_ingest
+from postings_mart.plans.maintenance import layers_of
+from postings_mart.plans.reports import REPORTS, Loaded
 from postings_mart.plans.rules import dictionary_of
 from postings_mart.queries import fetching
 from postings_mart.queries.context import FIXED
@@ -144,6 +146,18 @@ def test_later_days_leave_stored_texts_in_place_and_parse_landing_once(as_if_lar
     assert not any({"raw_json", "json_fields", "job_description"} & shuffled_from_store(rows) for rows in written)
 
 
+def test_reports_on_loaded_tables_move_skills_once_and_count_keys_in_place(as_if_large, tmp_path, plan_of):
+    tables = warehouse.Warehouse(as_if_large, str(tmp_path / "warehouse"))
+    daily_ingest(tables, feed(as_if_large, tmp_path / "pages", page(1, posting(1))), replace(FIXED, monitor=False))
+
+    def key_shuffles(report: DataFrame) -> int:
+        return plan_of(report).count("Exchange hashpartitioning(source_name")
+
+    for name in ("category_coverage", "location_market"):
+        assert key_shuffles(REPORTS[name](Loaded(tables, None, FIXED))) == 1
+    assert not re.search("Exchange hashpartitioning.*job_id", plan_of(quality.duplicate_report(layers_of(tables))))
+
+
 @pytest.mark.parametrize("query", [fetching.page_postings, fetching.posting_admission, fetching.detail_enrichment])
 def test_pages_are_parsed_once(as_if_large, odd_tables, plan_of, written, query):
     result = query(as_if_large, str(odd_tables))
