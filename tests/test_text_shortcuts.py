@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from postings_mart.functions import pay_period, salary
+from postings_mart.functions.patterns import has_substring, has_word, whole_words
 from postings_mart.functions.skill_levels import IMPORTANCE, PROFICIENCY
 from postings_mart.functions.working_terms import WORK_MODE_CUES, work_mode
 from postings_mart.operators import features, skills
-from postings_mart.operators.json_fields import with_fields
+from postings_mart.operators.json_fields import field, with_fields
 from postings_mart.queries.context import FIXED
 from postings_mart.schemas import POSTCODE_AREAS, RAW_JOBS, SKILL_ALIASES, SKILL_TERMS
 from tests.postings import landed, posting
@@ -51,6 +52,32 @@ def test_work_mode(spark):
     assert values(spark, work_mode(F.col("text")), texts) == list(map(plainly, texts))
 
 
+def test_whole_words_and_substrings(spark):
+    terms = ["data", "data protection", "database", "bi", "c++", ".net", "é", "r", "a_1"]
+    texts = jumbles("|".join(terms) + "|dat|x|y|7", 5000, 2)
+    words = [any(re.search(rf"\b{re.escape(term)}\b", text) for term in terms) for text in texts]
+    assert values(spark, has_word(F.col("text"), terms), texts) == words
+    parts = [any(term in text for term in terms[1:4]) for text in texts]
+    assert values(spark, has_substring(F.col("text"), terms[1:4]), texts) == parts
+
+
+def test_a_title_pattern_is_little_longer_than_its_terms():
+    assert len(whole_words(FIXED.titles.exclude)) < 2 * len("".join(FIXED.titles.exclude))
+
+
+def test_any_number_stays_as_written_even_if_it_is_the_only_one(spark):
+    numbers = [
+        sign + whole + fraction + exponent
+        for sign in ("", "-")
+        for whole in ("0", "10", "9999999", "10000000", "9" * 25)
+        for fraction in ("", ".0", ".5", ".00", ".50", ".05", ".001", ".120", ".0001", ".12345678901234567891")
+        for exponent in ("", "e3", "E+2", "e-05")
+    ]
+    texts = [(number, f'{{"n":{number}{end}') for number in numbers for end in ("}", ' \n,"a":1}')]
+    parsed = with_fields(spark.createDataFrame(texts, "written string, text string"), "text", "n")
+    assert parsed.where(~field("n").eqNullSafe(F.col("written"))).collect() == []
+
+
 def test_pound_amounts(spark):
     def plainly(text: str) -> list[float]:
         figures = [
