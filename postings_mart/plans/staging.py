@@ -91,11 +91,14 @@ def rebuild_staging(warehouse: Warehouse, inputs: Inputs, settings: Settings) ->
     return replace(staged, figures={"staged": staged.count, "dropped": dropped, "unreadable": unreadable.count})
 
 
-def merge_jobs(commit: Commit, postings: DataFrame, inputs: Inputs, settings: Settings, *, rewrite: bool) -> Written:
+def merge_jobs(
+    commit: Commit, postings: DataFrame, inputs: Inputs, settings: Settings, *, rewrite: bool, sweep_later: bool = False
+) -> Written:
     """Transform eligible postings and upsert them into staging.
 
     If the settings say so, expired jobs go in the same write. They are most of a long history, so their
-    texts are neither searched nor shuffled.
+    texts are neither searched nor shuffled. With `sweep_later` they stay, holding only their ids and times,
+    for another merge in the same commit to renew or remove.
     """
     expired = None
     if settings.sweep_expired:
@@ -103,8 +106,9 @@ def merge_jobs(commit: Commit, postings: DataFrame, inputs: Inputs, settings: Se
         postings = postings.withColumn(FIELDS, F.when(~expired, F.col(FIELDS)))
     rows = staging_rows(postings, inputs.read(POSTCODE_AREAS), settings)
     unreadable = {"unreadable": F.count_if(F.size("bad_fields") > 0)}
+    swept = None if sweep_later else expired
     return upsert_table(
-        commit, STAGING, rows, keep=["ingested_at"], delete_where=expired, rewrite=rewrite, figures=unreadable
+        commit, STAGING, rows, keep=["ingested_at"], delete_where=swept, rewrite=rewrite, figures=unreadable
     )
 
 
@@ -125,12 +129,18 @@ def upsert_skills(commit: Commit, inputs: Inputs, settings: Settings) -> Written
 
 
 def stage_postings(
-    commit: Commit, postings: DataFrame, inputs: Inputs, settings: Settings, *, rewrite: bool = False
+    commit: Commit,
+    postings: DataFrame,
+    inputs: Inputs,
+    settings: Settings,
+    *,
+    rewrite: bool = False,
+    sweep_later: bool = False,
 ) -> dict[str, int]:
     """Merge one `stageable` posting per job into staging and skills, parsing each once, and return the counts."""
     parsed = materialized(postings)
     writes = {
-        "jobs": partial(merge_jobs, commit, parsed, inputs, settings, rewrite=rewrite),
+        "jobs": partial(merge_jobs, commit, parsed, inputs, settings, rewrite=rewrite, sweep_later=sweep_later),
         "skills": partial(merge_skills, commit, parsed, inputs, settings, rewrite=rewrite),
     }
     done = side_by_side(commit.spark, writes)
@@ -143,6 +153,19 @@ def stage_postings(
     }
 
 
+def stage_landing(commit: Commit, inputs: Inputs, settings: Settings, *, sweep_later: bool = False) -> dict[str, int]:
+    """`stage` as part of a larger commit."""
+    postings = _landed_postings(commit, settings)
+    everything = settings.restage_all or UNSTAGED_SINCE not in commit.marks
+    if not everything:
+        since = commit.marks[UNSTAGED_SINCE]
+        pending = F.lit(False) if since is None else F.col("ingested_at") >= datetime.fromtimestamp(since, UTC)
+        postings = postings.where(pending)
+    counts = stage_postings(commit, postings, inputs, settings, rewrite=everything, sweep_later=sweep_later)
+    commit.marks[UNSTAGED_SINCE] = None
+    return counts
+
+
 @releases_scratch
 def stage(warehouse: Warehouse, inputs: Inputs, settings: Settings) -> dict[str, int]:
     """Bring the staging and skill tables up to date with landing, both or neither.
@@ -150,16 +173,8 @@ def stage(warehouse: Warehouse, inputs: Inputs, settings: Settings) -> dict[str,
     All of landing is transformed, so changed rules reach old rows. With `restage_all` off only the rows landed
     since the last staging are, and the work is that of one load rather than of the whole history.
     """
-    postings = _landed_postings(warehouse, settings)
-    everything = settings.restage_all or UNSTAGED_SINCE not in warehouse.marks
-    if not everything:
-        since = warehouse.marks[UNSTAGED_SINCE]
-        pending = F.lit(False) if since is None else F.col("ingested_at") >= datetime.fromtimestamp(since, UTC)
-        postings = postings.where(pending)
     with warehouse.commit() as commit:
-        counts = stage_postings(commit, postings, inputs, settings, rewrite=everything)
-        commit.marks[UNSTAGED_SINCE] = None
-    return counts
+        return stage_landing(commit, inputs, settings)
 
 
 def append_staged_rows(warehouse: Warehouse, rows: DataFrame) -> Written:

@@ -7,6 +7,7 @@ the progress that it saved.
 from pyspark.sql import DataFrame, SparkSession
 
 from postings_mart.operators.landing import HEADER_FIELDS, with_description
+from postings_mart.operators.lookup import hashed
 from postings_mart.plans.publishing import current_table
 from postings_mart.queries.context import FIXED, trial_warehouse, with_skill_rows
 from postings_mart.schemas import JOB_DETAILS, JOB_KEY, JOB_SKILLS, LANDING, LAYERS, RAW_JOBS, SEARCH_PAGES, STAGING
@@ -65,7 +66,8 @@ def stream_daily_ingest(spark: SparkSession, data_dir: str, settings: Settings =
     warehouse = trial_warehouse(inputs, *LAYERS)
     for arrived in replay(inputs, SEARCH_PAGES):
         daily.ingest_stream(warehouse, arrived, inputs, settings)
-    staged = warehouse.read(STAGING.name).join(warehouse.read(daily.STREAMED_FETCHES.name), list(JOB_KEY), "left")
+    fetches = hashed(warehouse.read(daily.STREAMED_FETCHES.name))
+    staged = warehouse.read(STAGING.name).join(fetches, list(JOB_KEY), "left")
     return with_skill_rows(staged.select(*STAGING.columns, "staged.page_id"), warehouse)
 
 

@@ -6,13 +6,13 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postings_mart.operators.admission import TitleTest, take_in
+from postings_mart.operators.admission import TitleTest, only_postings, take_in
 from postings_mart.operators.features import eligible
-from postings_mart.operators.lookup import narrowed_to
+from postings_mart.operators.lookup import hashed, narrowed_to
 from postings_mart.plans.landing import UNSTAGED_SINCE, land, landing_updates, quarantine_writes
 from postings_mart.plans.maintenance import delete_expired
 from postings_mart.plans.publishing import current_table
-from postings_mart.plans.staging import merge_jobs, merge_skills, stage
+from postings_mart.plans.staging import merge_jobs, merge_skills, stage, stage_landing
 from postings_mart.plans.title_model import title_test
 from postings_mart.schemas import (
     BLOCKED_JOBS,
@@ -21,7 +21,6 @@ from postings_mart.schemas import (
     JOB_KEY,
     JOB_SKILLS,
     LANDING,
-    POSTING_KEY,
     STAGING,
     Table,
     conform,
@@ -30,7 +29,7 @@ from postings_mart.session import side_by_side
 from postings_mart.settings import Settings
 from postings_mart.sources.inputs import Inputs
 from postings_mart.sources.scratch import materialized
-from postings_mart.sources.warehouse import Commit, Warehouse
+from postings_mart.sources.warehouse import Commit, Snapshot, Warehouse
 from postings_mart.streaming.runner import update_tables
 
 _FETCH = "struct<fetched_at:timestamp,page_id:bigint,pos:int>"
@@ -53,9 +52,9 @@ def _advances(commit: Commit, versions: DataFrame, postings: DataFrame) -> DataF
     latest_eligible = postings.groupBy(*key).agg(F.max(_fetch()).alias("latest_eligible"))
     landing = current_table(commit, LANDING, *FETCH_ORDER).select(*key, _fetch().alias("stored"))
     known = (
-        latest.join(latest_eligible, key, "left")
-        .join(narrowed_to(landing, versions, key), key, "left")
-        .join(narrowed_to(commit.read(STREAMED_FETCHES.name), versions, key), key, "left")
+        latest.join(hashed(latest_eligible), key, "left")
+        .join(hashed(narrowed_to(landing, versions, key)), key, "left")
+        .join(hashed(narrowed_to(commit.read(STREAMED_FETCHES.name), versions, key)), key, "left")
     )
     # A landing row that some other job wrote has been staged too, so only a later posting may replace it.
     return known.withColumns({"landed": F.col("stored"), "staged": F.expr("IF(landed <=> stored, staged, stored)")})
@@ -71,7 +70,7 @@ def ingest_batch(inputs: Inputs, settings: Settings, keeps_title: TitleTest, com
 
     def later(rows: DataFrame, fetch: str, stored: str) -> DataFrame:
         winners = jobs.where(f"{stored} IS NULL OR {fetch} > {stored}").select(f"{fetch}.*")
-        return rows.join(winners, list(POSTING_KEY), "left_semi")
+        return only_postings(rows, winners)
 
     fetches = jobs.selectExpr(
         *JOB_KEY, "greatest(landed, latest) AS landed", "greatest(staged, latest_eligible) AS staged"
@@ -86,16 +85,28 @@ def ingest_batch(inputs: Inputs, settings: Settings, keeps_title: TitleTest, com
     side_by_side(commit.spark, writes | quarantine_writes(commit, intake))
 
 
+def _has_unstaged(snapshot: Snapshot) -> bool:
+    return snapshot.marks.get(UNSTAGED_SINCE, 0) is not None
+
+
 def ingest_stream(warehouse: Warehouse, pages: DataFrame, inputs: Inputs, settings: Settings) -> None:
     """Take new page files through landing into staging and skills, with the expiry sweep, in one commit per batch.
 
-    Landing rows that other jobs have left unstaged are staged first. A changed posting reaches staging under its
+    Landing rows that other jobs have left unstaged are staged first, in the first batch's commit. That batch renews
+    or sweeps the expired ones, so only their skills are extracted. A changed posting reaches staging under its
     job's old id, and a late older page adds only its skills.
     """
-    if LANDING.name in warehouse and warehouse.marks.get(UNSTAGED_SINCE, 0) is not None:
-        stage(warehouse, inputs, replace(settings, restage_all=False, sweep_expired=False))
-    with warehouse.commit() as commit:
-        commit.marks[UNSTAGED_SINCE] = None
-    step = partial(ingest_batch, inputs, settings, title_test(warehouse, inputs, settings))
+    if LANDING.name not in warehouse:
+        with warehouse.commit() as commit:
+            commit.marks[UNSTAGED_SINCE] = None
+    catching_up, keeps_title = replace(settings, restage_all=False), title_test(warehouse, inputs, settings)
+
+    def step(commit: Commit, batch: DataFrame) -> None:
+        if _has_unstaged(commit):
+            stage_landing(commit, inputs, catching_up, sweep_later=True)
+        ingest_batch(inputs, settings, keeps_title, commit, batch)
+
     update_tables(warehouse, [STREAMED_FETCHES, LANDING, STAGING, JOB_SKILLS], pages, step)
+    if _has_unstaged(warehouse):
+        stage(warehouse, inputs, catching_up)
     delete_expired(warehouse, settings)

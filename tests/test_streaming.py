@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 
 from postings_mart.plans.daily import daily_ingest
+from postings_mart.plans.publishing import adopt_tables
 from postings_mart.queries.context import FIXED
 from postings_mart.schemas import JOB_DETAILS, JOB_SKILLS, RAW_JOBS, SEARCH_PAGES, STAGED_JOBS
 from postings_mart.sources.inputs import Inputs
@@ -87,6 +88,19 @@ def test_pages_flow_into_staging_after_a_batch_run(spark, warehouse, inbox, deli
     assert contents(warehouse, "postings_without_id", "page_id", "pos") == [(2, 2)]
 
 
+def test_catching_up_does_not_transform_what_the_first_batch_sweeps(spark, warehouse, inbox, deliver):
+    history = [landed(job, posting(job, "Data Old"), expires="2026-03-02") for job in (1, 2)]
+    write_table(Path(inbox.folder), RAW_JOBS, [*history, landed(3, posting(3, "Data Live"))])
+    adopt_tables(warehouse, inbox, [RAW_JOBS])
+    daily.ingest_stream(warehouse, deliver(SEARCH_PAGES, page(1, posting(2, "Data New"))), inbox, FIXED)
+
+    staged = rows_of(warehouse.read(STAGED_JOBS.name).select("job_title", "ingested_at").orderBy("job_title"))
+    assert staged == [{"job_title": title, "ingested_at": at("2026-03-01")} for title in ("Data Live", "Data New")]
+    assert contents(warehouse, JOB_SKILLS.name, "job_id") == [("1",), ("2",), ("3",)]
+    ever_written = spark.read.parquet(f"{warehouse.root}/{STAGED_JOBS.name}", recursiveFileLookup=True)
+    assert ever_written.where("job_title = 'Data Old'").isEmpty()
+
+
 def test_a_change_in_streamed_landing_reaches_streamed_staging(warehouse, inbox, deliver):
     for page_id, title in enumerate(["Data Analyst", "Senior Data Analyst"]):
         pages.upsert_landing(warehouse, deliver(SEARCH_PAGES, page(page_id, posting(1, title))), inbox, FIXED)
